@@ -75,5 +75,12 @@ class Cipher:
         cipher_name, fingerprint_name = sealed_names(column)
         return rows.withColumn(column, self.decrypt(F.col(cipher_name))).drop(cipher_name, fingerprint_name)
 
+    def require_own(self, sealed: DataFrame, column: str) -> None:
+        """Refuse to add to a table that was sealed under another key, whose fingerprints would never match."""
+        ciphertext = F.col(sealed_names(column)[0])
+        witness = sealed.where(ciphertext.isNotNull()).select(self.can_decrypt(ciphertext)).first()
+        if witness and not witness[0]:
+            raise ValueError(f"the stored {column} values were encrypted under another key")
+
     def _key(self, part: str) -> Column:
         return self._material.select(part).scalar()

@@ -94,13 +94,11 @@ def heavy_services(bill: DataFrame, min_share: float = 0.002) -> DataFrame:
         .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(service_key, {tracked}) AS sketch"), F.count("*").alias("bills"))
+        .groupBy(F.lit("all").alias("lane"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("bills").alias("total_bills"))
     )
-    return (
-        merged.where("total_bills > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (service_key, estimated_bills)", "total_bills")
-        .where(F.col("estimated_bills") >= 0.75 * min_share * F.col("total_bills"))
-    )
+    leaders = f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (service_key, estimated_bills)"
+    return merged.selectExpr(leaders, "total_bills").where(f"estimated_bills >= {0.75 * min_share} * total_bills")
 
 
 def frequent_bundles(

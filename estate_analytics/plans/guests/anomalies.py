@@ -10,7 +10,9 @@ from estate_analytics.sources.workspace import materialize
 NIGHT_ENDS_AT_HOUR = 6
 # A building's norm is blended with the portfolio's as if it had this many average hosts more.
 PRIOR_HOSTS = 20
-REVIEW_THRESHOLD = 3.5
+# Where all hosts are alike, one extra guest would otherwise be many standard deviations.
+LEAST_SPREAD = 0.25
+FLAG_ABOVE = 3.5
 
 
 def score_hosts(visit: DataFrame, person: DataFrame, apartment: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def score_hosts(visit: DataFrame, person: DataFrame, apartment: DataFrame) -> Da
         *(f"{name}_score" for name in signals),
         strongest["score"].alias("anomaly_score"),
         strongest["name"].alias("main_signal"),
-        (strongest["score"] > REVIEW_THRESHOLD).alias("flagged"),
+        (strongest["score"] > FLAG_ABOVE).alias("flagged"),
     )
 
 
@@ -67,8 +69,9 @@ def _against_building(hosts: DataFrame, signals: list[str]) -> DataFrame:
     buildings = hosts.groupBy("building_id").agg(F.count("*").alias("peers"), *sums)
 
     def score(name: str) -> Column:
-        norm = (F.zeroifnull(f"{name}_sum") + PRIOR_HOSTS * F.col(f"portfolio.{name}.mean")) / (F.zeroifnull("peers") + PRIOR_HOSTS)
-        return F.zeroifnull(F.try_divide(F.col(name) - norm, f"portfolio.{name}.spread"))
+        blended = F.zeroifnull(f"{name}_sum") + PRIOR_HOSTS * F.col(f"portfolio.{name}.mean")
+        norm = blended / (F.zeroifnull("peers") + PRIOR_HOSTS)
+        return (F.col(name) - norm) / F.greatest(f"portfolio.{name}.spread", F.lit(LEAST_SPREAD))
 
     compared = lookup(hosts, buildings, "building_id", "left").withColumn("portfolio", portfolio)
     return compared.withColumns({f"{name}_score": score(name) for name in signals})

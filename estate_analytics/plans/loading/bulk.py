@@ -94,6 +94,8 @@ def _load_table(database: Database, name: str, rows: DataFrame, as_of: date, cip
 
 
 def _screen_against(database: Database, table: Table, rows: DataFrame, as_of: date, cipher: Cipher | None) -> DataFrame:
+    if table.secret and cipher:
+        cipher.require_own(database.read(table.name), table.secret)
     needed = table.parents | ({"contractor"} if table.needs_contract else set())
     return screen(rows, table, {name: database.read(name) for name in needed}, written_on=as_of, cipher=cipher)
 

@@ -25,6 +25,7 @@ def register_residents(
     An identity number is taken if a stored resident or an earlier good registration has it. Ciphertexts are
     random and cannot show that, so the comparison is between keyed fingerprints.
     """
+    cipher.require_own(table.read(), "ssn")
     screened = materialize(screen(person, PERSON, {"apartment": apartment}, cipher=cipher))
     judged = reject_repeats(screened, ["ssn_fingerprint"], "duplicate_ssn", first_by="person_id", stored=table.read())
     append_numbered(table, judged, "resident_no", ["person_id"], label)

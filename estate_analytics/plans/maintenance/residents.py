@@ -30,6 +30,7 @@ class ResidentRegister:
         counters = dict.fromkeys(("first_person_id", "last_person_id", "registrations"), "bigint")
         details = {column: PERSON.stored_types[column] for column in ("ssn_fingerprint", *LATEST)}
         self.records = SnapshotTable(folder / "records", ddl(counters | details))
+        cipher.require_own(self.registrations.read(), "ssn")
 
     def merge(self, person: DataFrame, apartment: DataFrame, label: str) -> None:
         """Log an instalment of registrations and merge the good ones in; the greatest ``person_id`` is current.

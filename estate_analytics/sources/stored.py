@@ -50,8 +50,7 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new subfolder that readers do not see yet, and return its name."""
         subfolder = _new_subfolder()
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.parquet((self.folder / subfolder).path)
+        rows.to(self.schema).write.partitionBy(*self.partition_by).parquet((self.folder / subfolder).path)
         return subfolder
 
     def finish(self, subfolder: str, label: str) -> None:

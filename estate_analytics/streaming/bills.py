@@ -1,7 +1,5 @@
 """Streams of bills. Deliveries may come in any order, and a bill counts however late it is."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +18,11 @@ class BillIngest(Feed):
     """Stores arriving bills that keep the rules and quarantines the others, each receipt number once."""
 
     source = MONTHLY_BILL
+    static_tables = ("apartment", "service", "contractor")
 
-    def __init__(self, inbox: Folder, output: Folder, parents: Mapping[str, DataFrame]):
+    def __init__(self, inbox: Folder, output: Folder, apartment: DataFrame, service: DataFrame, contractor: DataFrame):
         super().__init__(inbox, output)
-        self.parents = parents
+        self.parents = {"apartment": apartment, "service": service, "contractor": contractor}
         self.bills = bill_table(output / "bills")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
@@ -46,6 +45,7 @@ class ApartmentTotals(Feed):
     """Keeps each apartment's number of bills and all-time total, at the prices in force when the bills arrive."""
 
     source = MONTHLY_BILL
+    static_tables = ("apartment", "service")
 
     def __init__(self, inbox: Folder, output: Folder, apartment: DataFrame, service: DataFrame):
         super().__init__(inbox, output)
@@ -86,6 +86,7 @@ class ServiceLeaderboard(Feed):
     """
 
     source = MONTHLY_BILL
+    static_tables = ("apartment", "service")
 
     def __init__(self, inbox: Folder, output: Folder, apartment: DataFrame, service: DataFrame, places: int = 10):
         super().__init__(inbox, output)

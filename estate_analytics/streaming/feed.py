@@ -16,9 +16,14 @@ class Feed(ABC):
     Spark saves which files make up a micro-batch before it runs it, and after a stop runs an unfinished one again
     under the same number. That number is the label of every write, and a stored table skips a label it already has.
     The saved progress lies in ``output`` and belongs to the tables there; never reset one without the other.
+
+    Attributes:
+        source: the table whose rows arrive.
+        static_tables: the other tables that the constructor takes, in order.
     """
 
     source: ClassVar[Table]
+    static_tables: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, inbox: Folder, output: Folder):
         self.spark = output.spark

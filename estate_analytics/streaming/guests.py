@@ -57,6 +57,8 @@ class VisitFeed(Feed):
 class GuestCounts(VisitFeed):
     """Keeps the number of visits per building and day, those logged on time apart from the late ones."""
 
+    static_tables = ("person", "apartment")
+
     def __init__(self, inbox: Folder, output: Folder, person: DataFrame, apartment: DataFrame):
         super().__init__(inbox, output)
         self.homes = facts.resident_homes(person, apartment).select("person_id", "building_id").dropna()

@@ -23,6 +23,7 @@ class EventSignups(Feed):
     """
 
     source = EVENT_ATTENDEE
+    static_tables = ("person", "community_event")
 
     def __init__(self, inbox: Folder, output: Folder, person: DataFrame, event: DataFrame):
         super().__init__(inbox, output)

@@ -1,7 +1,9 @@
 """Comparing a job's result with its SQL statement."""
 
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -64,3 +66,10 @@ def _close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-14)
     return found == wanted
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; after an action, the one that adaptive execution ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
