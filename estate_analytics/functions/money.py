@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from estate_analytics.model import TOTAL_TYPE
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
-
-
 def as_total(amount: Column | str) -> Column:
     """An amount in the type that reports show, with 0 in place of null."""
-    return or_zero(amount).cast(TOTAL_TYPE)
+    return F.zeroifnull(amount).cast(TOTAL_TYPE)
 
 
 def sum_money(amount: Column | str) -> Column:

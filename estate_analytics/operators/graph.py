@@ -83,7 +83,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     matrix = materialize(_update_matrix(edges, size, damping))
     state = nodes.sparkSession.range(1).select(_entry().alias("entry"), F.lit(1 / size).alias("value"))
     for step in range(1, iterations + 1):
-        flows = lookup(matrix, state, "entry", "left")
+        flows = lookup(matrix, state, "entry")
         state = flows.groupBy(F.col("next_entry").alias("entry")).agg(F.expr("sum(factor * value) AS value"))
         if step % STEPS_PER_CUT == 0 or step == iterations:
             state = materialize(state)

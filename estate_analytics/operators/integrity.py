@@ -5,8 +5,6 @@ per input partition. Text is compared by its match key.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +18,9 @@ def comparable(rows: DataFrame, column: str) -> Column:
     return match_key(column).alias(column) if dict(rows.dtypes)[column] == "string" else F.col(column)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if any of the conditions is; false if none is or there are none. Null counts as false."""
-    return F.coalesce(reduce(or_, conditions, F.lit(False)), F.lit(False))
+def any_null(columns: Iterable[str]) -> Column:
+    """Whether any of the columns is null; false if there are none."""
+    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns) or "false")
 
 
 def key_violations(batch: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
@@ -38,7 +36,7 @@ def key_violations(batch: DataFrame, key: Sequence[str], stored: DataFrame | Non
     in_batch = F.col("_in_batch")
     counts = rows.groupBy(*key).agg(F.count_if(in_batch).alias("batch_rows"), F.count_if(~in_batch).alias("stored_rows"))
     rule = (
-        F.when(any_of(F.isnull(column) for column in key), "null_key")
+        F.when(any_null(key), "null_key")
         .when(F.col("stored_rows") > 0, "already_stored")
         .when(F.col("batch_rows") > 1, "repeated_in_batch")
     )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.sources.workspace import materialize, materialize_and_count
+
 TILE_ROWS = 500
 
 
@@ -23,14 +25,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_hash")
 
 
+def matching(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a long ``history`` whose key occurs in ``batch``.
+
+    An anti or outer join from the batch would shuffle the whole history. Asking this first lets Spark broadcast a
+    small batch's keys, and then the history is only scanned.
+    """
+    return history.join(materialize(batch.select(*on).distinct()), list(on), "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner many-to-many join that spreads the output of a crowded key over many tasks.
 
     Adaptive execution judges skew by input size, and so misses a key whose few megabytes join to billions of
     pairs. Here the right rows of a crowded key are dealt into tiles of about ``tile_rows``, and its left rows
-    are repeated for each tile. The explicit partition count keeps the tiles from being merged again.
+    are repeated for each tile. The explicit partition count keeps the tiles from being merged again. Without a
+    crowded key this is a plain join.
     """
-    crowded = right.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
+    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    crowded, found = materialize_and_count(sizes.where("_tiles > 1"))
+    if not found:
+        return lookup(left, right, on)
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(right, crowded, on, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
     repeated = lookup(left, crowded, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))

@@ -4,8 +4,9 @@ Both joins give each row a few signatures such that every qualifying pair must s
 share one are compared, and the comparison is exact, so no pair is missed and none is reported wrongly.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,59 +14,80 @@ from pyspark.sql import functions as F
 from estate_analytics.operators.joins import lookup, spread, tiled_join
 from estate_analytics.sources.workspace import materialize, materialize_and_count
 
-KEPT_PIECES = 2
+SMALL_GROUP = 2000
 SMALL_SET = 64
 
 
-def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
+class Landing(NamedTuple):
+    """One way in which edits can fall on a text that is cut into ``pieces``.
+
+    ``growth`` is how much longer the text gets, and ``intact`` has each untouched piece with how far it moves.
+    """
+
+    pieces: int
+    growth: int
+    intact: tuple[tuple[int, int], ...]
+
+    @property
+    def is_in_place(self) -> bool:
+        return not self.growth and not any(shift for _, shift in self.intact)
+
+
+def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, small_group: int = SMALL_GROUP) -> DataFrame:
     """Pairs of different texts of one group that are at most ``max_edits`` single-character edits apart.
 
     Returns ``group``, ``text_a``, ``text_b`` and ``distance``, each pair once.
 
-    Cut into ``max_edits + 2`` pieces, a text keeps at least two of them intact under the edits, shifted by at
-    most the net insertions before them (the partition filter of Li, Deng, Wang and Feng, 2011). The shorter text
-    of a pair signs each choice of two pieces, and the longer one signs every place where they could have landed.
-    The number of signatures does not depend on the length of the text.
+    Cut into ``max_edits + k`` pieces, a text keeps k of them intact under the edits (the partition filter of Li, Deng,
+    Wang and Feng, 2011). The shorter text of a pair signs each choice of k pieces, and the longer one signs every place
+    where they could have landed; how many signatures that makes does not depend on the length of the text. Groups of
+    up to ``small_group`` texts use k = 1. Larger ones use k = 2, which takes more signatures but matches far fewer
+    strangers.
     """
-    texts = spread(rows.select(group, F.col(text).alias("_text")).distinct(), group, "_text")
-    landings = _landings(max_edits)
-    unedited = [landing for landing in landings if landing[0] == 0 and not any(shift for _, shift in landing[1])]
+    distinct = rows.select(group, F.col(text).alias("_text")).dropna().distinct()
+    sizes = distinct.groupBy(group).agg((F.count("*") <= small_group).alias("_is_small"))
+    texts = materialize(spread(lookup(distinct, sizes, group, "left"), group, "_text"))
 
-    def signed(name: str, layouts) -> DataFrame:
-        signatures = ", ".join(_signature(group, growth, pieces, max_edits) for growth, pieces in layouts)
-        return texts.selectExpr(group, f"_text AS {name}", f"explode(array({signatures})) AS _signature")
+    def signed(name: str, applies: Callable[[Landing], bool]) -> DataFrame:
+        coarse, fine = (_as_array(filter(applies, _landings(max_edits, kept))) for kept in (1, 2))
+        landed = texts.select(group, "_text", F.inline(F.when(F.col("_is_small"), coarse).otherwise(fine)))
+        signature = f"xxhash64(length(_text) - growth, {_piece('first')}, {_piece('last')})"
+        return landed.selectExpr(group, f"_text AS {name}", f"{signature} AS _signature")
 
-    candidates = tiled_join(signed("text_b", landings), signed("text_a", unedited), [group, "_signature"])
+    shorter, longer = signed("text_a", lambda landing: landing.is_in_place), signed("text_b", lambda landing: True)
     return (
-        candidates.where("length(text_a) < length(text_b) OR text_a < text_b")
+        tiled_join(longer, shorter, [group, "_signature"])
+        .where("length(text_a) < length(text_b) OR text_a < text_b")
         .select(group, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _landings(max_edits: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
-    """Every way to edit a text into one at least as long: its growth, and each intact piece with its shift."""
-    pieces = range(max_edits + KEPT_PIECES)
+def _landings(max_edits: int, kept: int) -> list[Landing]:
+    """Every way to edit a text into one at least as long while ``kept`` pieces stay intact."""
+    pieces = range(max_edits + kept)
     landings = set()
     for edited in combinations(pieces, max_edits):
         for growths in product(range(-max_edits, max_edits + 1), repeat=max_edits):
             if sum(map(abs, growths)) <= max_edits and sum(growths) >= 0:
                 grown = dict(zip(edited, growths))
                 intact = tuple((p, sum(grown.get(q, 0) for q in range(p))) for p in pieces if p not in grown)
-                landings.add((sum(growths), intact))
+                landings.add(Landing(len(pieces), sum(growths), intact))
     return sorted(landings)
 
 
-def _signature(group: str, growth: int, intact: tuple[tuple[int, int], ...], max_edits: int) -> str:
-    """SQL that hashes the intact pieces of a text which was ``growth`` characters shorter before the edits."""
-    length = f"(length(_text) - {growth})"
+def _as_array(landings: Iterable[Landing]) -> Column:
+    """Landings with one or two intact pieces as a constant array of structs."""
+    values = ", ".join(f"struct{(pieces, growth, *intact[0], *intact[-1])}" for pieces, growth, intact in landings)
+    fields = "pieces int, growth int, first_piece int, first_shift int, last_piece int, last_shift int"
+    return F.expr(f"CAST(array({values}) AS array<struct<{fields}>>)")
 
-    def cut(piece: int) -> str:
-        return f"int({length} * {piece} DIV {max_edits + KEPT_PIECES})"
 
-    parts = (f"{p}, substring(_text, {cut(p)} + {1 + shift}, {cut(p + 1)} - {cut(p)})" for p, shift in intact)
-    return f"xxhash64({group}, {length}, {', '.join(parts)})"
+def _piece(which: str) -> str:
+    """SQL for the number and the text of an intact piece, cut as the text was before it grew."""
+    start, end = (f"int((length(_text) - growth) * ({which}_piece + {n}) DIV pieces)" for n in (0, 1))
+    return f"{which}_piece, substring(_text, 1 + {start} + {which}_shift, {end} - {start})"
 
 
 def overlapping_sets(

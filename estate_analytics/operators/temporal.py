@@ -5,32 +5,54 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.periods import hour_number
+from estate_analytics.operators.joins import union_all
 from estate_analytics.operators.ordering import running_totals
 
+BEFORE_PROBES, AFTER_PROBES = -1, 1
 
-def trailing_counts(
-    events: DataFrame, key: str, time: str, width: timedelta, probes: DataFrame | None = None
-) -> DataFrame:
-    """For each distinct key and instant t, the key's events ``at_instant`` t and ``in_window`` (t - width, t].
 
-    The instants are those of ``probes``, or else of the events themselves. An event adds 1 when it happens and takes
-    it back one width later, so the count is a running total. That costs one sort, where a range frame would
-    recount its whole frame for every row, and it splits a busy key by day.
+def trailing_counts(events: DataFrame, key: str, time: str, width: timedelta) -> DataFrame:
+    """For each key and instant t with an event, the key's events ``at_instant`` t and ``in_window`` (t - width, t].
+
+    An event adds 1 when it happens and takes it back one width later, so the count is a running total. That costs
+    one sort, where a range frame would recount its whole frame for every row, and it splits a busy key by the hour.
     """
-    instant = F.col(time)
+    steps = F.stack(F.lit(2), time, F.lit(1), F.col(time) + width, F.lit(-1)).alias(time, "_change")
+    net = events.select(key, steps).groupBy(key, time).agg(
+        F.count_if(F.col("_change") > 0).alias("at_instant"), F.sum("_change").alias("in_window")
+    )
+    counted = running_totals(net, {"in_window": F.col("in_window")}, order_by=[time], band=hour_number(time), within=[key])
+    return counted.where("at_instant > 0")
+
 
-    def step(at: Column, arrived: int = 0, expired: int = 0, probed: int = 0) -> Column:
-        counts = {"at_instant": arrived, "_expired": expired, "_probed": probed}
-        return F.struct(at.alias(time), *(F.lit(count).alias(name) for name, count in counts.items()))
+def count_nearby(probes: DataFrame, events: DataFrame, key: str, time: str, margin: timedelta) -> DataFrame:
+    """Add to each probe ``nearby``: the key's events within ``margin`` of its instant, both ends included.
 
-    steps = events.select(key, F.inline(F.array(step(instant, arrived=1), step(instant + width, expired=1))))
-    if probes is not None:
-        steps = steps.union(probes.select(key, F.inline(F.array(step(instant, probed=1)))))
-    net = steps.groupBy(key, time).agg(*(F.sum(name).alias(name) for name in steps.columns[2:]))
-    change = F.col("at_instant") - F.col("_expired")
-    counted = running_totals(net, {"in_window": change}, order_by=[time], band=F.to_date(time), within=[key])
-    wanted = F.col("at_instant" if probes is None else "_probed") > 0
-    return counted.where(wanted).select(key, time, "at_instant", "in_window")
+    Probes and events are never paired, so many of both cost their sum and not their product. Time is cut into
+    periods as long as an event's reach. The reach then opens in one period and closes in the next, and a running
+    count of open reaches inside each key's period answers all of its probes. It is meant for short margins, as one
+    task sees a whole period of a key.
+    """
+    instant, size = F.col(time), F.col("count")
+    period = _step_number(instant - margin, 2 * margin)
+
+    def change(in_period: Column, at: Column, turn: int, by: Column) -> Column:
+        return F.struct(in_period.alias("_period"), at.alias(time), F.lit(turn).alias("_turn"), by.alias("nearby"))
+
+    changes = F.array(
+        change(period, instant - margin, BEFORE_PROBES, size),
+        change(period + 1, instant - margin, BEFORE_PROBES, size),
+        change(period + 1, instant + margin, AFTER_PROBES, -size),
+    )
+    asked = probes.withColumns({"_period": _step_number(instant, 2 * margin), "_turn": F.lit(0), "nearby": F.lit(0)})
+    sweep = Window.partitionBy(key, "_period").orderBy(time, "_turn").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all([asked, events.groupBy(key, time).count().select(key, F.inline(changes))])
+        .withColumn("nearby", F.sum("nearby").over(sweep))
+        .where("_turn = 0")
+        .drop("_period", "_turn")
+    )
 
 
 def merge_spans(spans: DataFrame, key: str, start: str, end: str, size: str, gap: timedelta) -> DataFrame:
@@ -40,9 +62,8 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, size: str, gap
     the calendar always merge, so they are combined before the shuffle; the window that follows sees at most one
     row per step, however many events a key has.
     """
-    seconds = (F.col(start) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
     extent = (F.min(start).alias(start), F.max(end).alias(end), F.sum(size).alias(size))
-    steps = spans.groupBy(key, F.floor(seconds / gap.total_seconds()).alias("_step")).agg(*extent)
+    steps = spans.groupBy(key, _step_number(F.col(start), gap).alias("_step")).agg(*extent)
     in_order = Window.partitionBy(key).orderBy("_step")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -52,3 +73,8 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, size: str, gap
         .agg(*extent)
         .drop("_span")
     )
+
+
+def _step_number(instant: Column, step: timedelta) -> Column:
+    """How many whole steps lie between the start of the calendar and the instant."""
+    return F.call_function("div", instant - F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'"), F.lit(step))

@@ -8,6 +8,7 @@ from estate_analytics.functions.periods import month_start
 from estate_analytics.operators.integrity import shared_values
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
+from estate_analytics.sources.workspace import materialize
 
 CHARGE = ["apartment_key", "service_key", "bill_date"]
 
@@ -18,7 +19,7 @@ def reconciliation(bill: DataFrame, apartment: DataFrame, service: DataFrame, co
     The spending report leaves out bills of unknown apartments, and the detail report also those whose service has
     no known contractor.
     """
-    terms = facts.service_terms(service, contractor).select("service_key", "cost", "contractor_id")
+    terms = facts.terms_table(service, contractor, "cost", "contractor_id")
     homes = facts.keyed_apartments(apartment).select("apartment_key", "apartment_no")
     bills = lookup(lookup(facts.keyed_bills(bill), terms, "service_key", "left"), homes, "apartment_key", "left")
     housed, contracted, cost = F.isnotnull("apartment_no"), F.isnotnull("contractor_id"), F.col("cost")
@@ -41,8 +42,9 @@ def duplicate_charges(bill: DataFrame, service: DataFrame) -> DataFrame:
         F.min_by("batch_id", "receipt_no").alias("original_batch_id"),
         F.count("*").alias("entries"),
     )
-    repeats = lookup(bills, originals.where("entries > 1"), CHARGE).where("receipt_no != original_receipt_no")
-    return facts.with_cost(repeats, service).selectExpr(
+    repeated = materialize(facts.with_cost(originals.where("entries > 1"), service))
+    repeats = lookup(bills, repeated, CHARGE).where("receipt_no != original_receipt_no")
+    return repeats.selectExpr(
         "receipt_no", "original_receipt_no", "batch_id = original_batch_id AS same_batch", "cost AS amount"
     )
 
@@ -57,7 +59,8 @@ def resubmitted_batches(bill: DataFrame) -> DataFrame:
     # The hash function skips nulls, so which columns are null is hashed as well.
     charge = [*map(F.isnull, CHARGE), *CHARGE]
     sums = (F.sum(F.xxhash64(F.lit(seed), *charge).cast("decimal(20,0)")) for seed in (1, 2))
-    contents = facts.keyed_bills(bill).groupBy("batch_id").agg(F.struct(F.count("*").alias("bills"), *sums).alias("content"))
+    batches = facts.keyed_bills(bill.where("batch_id IS NOT NULL")).groupBy("batch_id")
+    contents = batches.agg(F.struct(F.count("*").alias("bills"), *sums).alias("content"))
     copies = shared_values(contents, "content", "batch_id").where("batch_id > first_id")
     return copies.selectExpr("batch_id", "first_id AS original_batch_id", "content.bills")
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.money import as_total, or_zero, share, sum_money
+from estate_analytics.functions.money import as_total, share, sum_money
 from estate_analytics.functions.periods import month_number
 from estate_analytics.model import TOTAL_TYPE
 from estate_analytics.operators.joins import lookup, union_all
@@ -46,7 +46,7 @@ def building_rollup(bill: DataFrame, apartment: DataFrame, building: DataFrame,
         )
     )
     levels = ("building_id", "bill_year", "bill_month")
-    bills, amount = or_zero(F.sum("bills")).alias("bills"), sum_money("amount").alias("amount")
+    bills, amount = F.zeroifnull(F.sum("bills")).alias("bills"), sum_money("amount").alias("amount")
     by_month, by_year = F.grouping("bill_month") == 0, F.grouping("bill_year") == 0
     subtotals = months.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
         F.when(by_month, "month").when(by_year, "year").otherwise("building").alias("level"),
@@ -55,7 +55,7 @@ def building_rollup(bill: DataFrame, apartment: DataFrame, building: DataFrame,
         amount,
     )
     # A rollup of no rows has no grand total, so that row comes from an aggregate of its own.
-    total = months.agg(F.lit("total").alias("level"), or_zero(F.sum("new")).alias("apartments"), bills, amount)
+    total = months.agg(F.lit("total").alias("level"), F.zeroifnull(F.sum("new")).alias("apartments"), bills, amount)
     return union_all([subtotals, total]).select("level", *levels, "bills", "apartments", "amount")
 
 
@@ -140,9 +140,11 @@ def estimated_quantiles(bill: DataFrame, apartment: DataFrame, service: DataFram
     so each estimate is traced back to an exact amount of that month.
     """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    amounts = facts.of_known_apartments(facts.apartment_months(bill, service), apartment).select("bill_month", "amount")
+    months = facts.of_known_apartments(facts.apartment_months(bill, service), apartment)
+    amounts = materialize(months.select("bill_month", "amount"))
     number = F.col("amount").cast("double")
     estimates = F.percentile_approx(number, list(quantiles.values()), accuracy).alias("estimates")
     exact = (F.max(F.when(number == F.col("estimates")[n], F.col("amount"))).alias(q) for n, q in enumerate(quantiles))
-    traced = lookup(amounts, amounts.groupBy("bill_month").agg(estimates), "bill_month", "left")
+    # There is one row of estimates for each month of the calendar.
+    traced = amounts.join(F.broadcast(amounts.groupBy("bill_month").agg(estimates)), "bill_month")
     return traced.groupBy("bill_month").agg(F.count("*").alias("apartments"), *exact)

@@ -88,8 +88,8 @@ def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame, ite
     visits = materialize(lookup(pairs, weights, "event_key"))
     members = _heaviest_label(visits.withColumn("label", F.xxhash64("event_key")), "person_id")
     for _ in range(iterations):
-        events = _heaviest_label(lookup(visits, members, "person_id", "left"), "event_key")
-        members = _heaviest_label(lookup(visits, events, "event_key", "left"), "person_id")
+        events = _heaviest_label(lookup(visits, members, "person_id"), "event_key")
+        members = _heaviest_label(lookup(visits, events, "event_key"), "person_id")
     return name_groups(person, members, "person_id", "label").toDF("person_id", "community_id", "community_size")
 
 

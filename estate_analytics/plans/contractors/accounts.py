@@ -37,7 +37,7 @@ def reach_sketches(bill: DataFrame, service: DataFrame, contractor: DataFrame) -
     # The key is hashed first because the sketch would ignore empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("apartment_key"), SKETCH_BITS)
     return (
-        lookup(bills, _owners(service, contractor), "service_key")
+        lookup(bills, facts.terms_table(service, contractor, "contractor_id", how="inner"), "service_key")
         .groupBy("contractor_id", F.year("bill_date").alias("bill_year"))
         .agg(F.count("*").alias("bills"), sketch.alias("sketch"))
     )
@@ -60,14 +60,11 @@ def audit_sample(bill: DataFrame, service: DataFrame, contractor: DataFrame, one
 
     ``weight`` is the number of the contractor's bills that a drawn one stands for.
     """
-    bills, owners = facts.keyed_bills(bill).select("receipt_no", "service_key"), _owners(service, contractor)
+    bills = facts.keyed_bills(bill).select("receipt_no", "service_key")
+    owners = facts.service_terms(service, contractor, "inner").select("service_key", "contractor_id")
     billed = lookup(bills.groupBy("service_key").count(), owners, "service_key")
     sizes = billed.groupBy("contractor_id").agg(F.sum("count").alias("contractor_bills"))
     quotas = lookup(owners, sizes, "contractor_id").withColumn("quota", F.ceil(F.col("contractor_bills") / one_in))
     population = lookup(bills, materialize(quotas), "service_key")
     drawn = sample_exactly(population, "receipt_no", ["contractor_id"], size="contractor_bills", quota="quota", seed=seed)
     return drawn.selectExpr("receipt_no", "contractor_id", "contractor_bills", "contractor_bills / quota AS weight")
-
-
-def _owners(service: DataFrame, contractor: DataFrame) -> DataFrame:
-    return facts.service_terms(service, contractor, "inner").select("service_key", "contractor_id")

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.money import as_total, or_zero
+from estate_analytics.functions.money import as_total
 from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.ordering import nearest_values
 from estate_analytics.plans import facts
@@ -28,8 +28,8 @@ def expiring_contracts(
         "contractor_id",
         "contract_end",
         F.datediff("contract_end", F.lit(as_of)).alias("days_left"),
-        or_zero("services").alias("services"),
-        or_zero("apartments").alias("apartments"),
+        F.zeroifnull("services").alias("services"),
+        F.zeroifnull("apartments").alias("apartments"),
         as_total("amount").alias("amount_last_year"),
     )
 

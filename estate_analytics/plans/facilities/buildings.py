@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.keys import match_key
-from estate_analytics.functions.money import as_total, or_zero
+from estate_analytics.functions.money import as_total
 from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.reports.computed import apartment_costs
@@ -43,7 +43,7 @@ def overview(
     return building.join(totals, "building_id", "left").select(
         "building_id",
         "building_name",
-        *(or_zero(name).alias(name) for name in COUNTS),
+        *(F.zeroifnull(name).alias(name) for name in COUNTS),
         as_total("service_total").alias("service_total"),
     )
 

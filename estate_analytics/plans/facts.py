@@ -15,6 +15,7 @@ from estate_analytics.functions.parsing import conform
 from estate_analytics.functions.periods import month_start
 from estate_analytics.model import COMMUNITY_EVENT
 from estate_analytics.operators.joins import lookup
+from estate_analytics.sources.workspace import materialize
 
 
 def keyed_bills(bill: DataFrame) -> DataFrame:
@@ -48,6 +49,15 @@ def service_terms(service: DataFrame, contractor: DataFrame, how: str = "left")
     return lookup(services, with_keys(contractor, "contractor_id"), "contractor_key", how)
 
 
+def terms_table(service: DataFrame, contractor: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+    """``service_key`` and the named columns of :func:`service_terms`, for joining to single bills.
+
+    Spark can only guess the size of a join's result, and would shuffle all bills rather than trust the guess.
+    Materialized, the terms have a measured size and are broadcast whenever that allows it.
+    """
+    return materialize(service_terms(service, contractor, how).select("service_key", *columns))
+
+
 def contract_runs(day: Column | date) -> Column:
     """Whether ``contract_end``, the first day without a contract, lies after ``day``. No end means no."""
     return F.coalesce(F.col("contract_end") > F.lit(day), F.lit(False))

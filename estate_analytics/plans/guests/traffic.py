@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.keys import to_keys
 from estate_analytics.operators.joins import lookup
-from estate_analytics.operators.temporal import trailing_counts
+from estate_analytics.operators.temporal import count_nearby, trailing_counts
 from estate_analytics.plans import facts
 
 # A sketch has 2**14 registers, for a standard error near 0.8%.
@@ -42,20 +42,17 @@ def guests_around_events(
 ) -> DataFrame:
     """For each event with a readable start, the visits to its participants within ``margin`` of that start.
 
-    Visits are never paired with events. Each participant's visits are counted in a sliding window that is read off
-    where the event's period ends, so a host with many visits and many events costs their sum and not their product.
+    Its participants are its organiser and its listed attendees, each once. ``hosts`` are those who had a guest.
     """
     events = facts.keyed_events(event).where("starts_at IS NOT NULL")
     listed = to_keys(attendee, "event_id").select("person_id", "event_key")
     taking_part = facts.of_known_persons(listed.union(events.select("organizer_id", "event_key")).distinct(), person)
-    period_ends = events.select("event_key", (F.col("starts_at") + margin).alias("visited_at"))
-    probes = lookup(taking_part, period_ends, "event_key")
-    both_ends_included = 2 * margin + timedelta(microseconds=1)
-    counts = trailing_counts(facts.timed_visits(visit), "person_id", "visited_at", both_ends_included, probes)
+    probes = lookup(taking_part, events.selectExpr("event_key", "starts_at AS visited_at"), "event_key")
     totals = (
-        lookup(probes, counts.where("in_window > 0"), ["person_id", "visited_at"])
+        count_nearby(probes, facts.timed_visits(visit), "person_id", "visited_at", margin)
+        .where("nearby > 0")
         .groupBy("event_key")
-        .agg(F.sum("in_window").alias("guest_visits"), F.count("*").alias("hosts"))
+        .agg(F.sum("nearby").alias("guest_visits"), F.count("*").alias("hosts"))
     )
     return events.join(totals, "event_key", "left").select("event_id", "starts_at", "guest_visits", "hosts").fillna(0)
 

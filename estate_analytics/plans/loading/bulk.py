@@ -102,7 +102,7 @@ def _screen_against(database: Database, table: Table, rows: DataFrame, as_of: da
 
 def _reject_taken_keys(database: Database, table: Table, screened: DataFrame) -> DataFrame:
     """Apply the uniqueness rules. The rows are frozen first, so that every later step sees the same verdicts."""
-    stored, key = database.snapshot(table.name), [field.name for field in table.key]
+    stored, key = database.read(table.name), [field.name for field in table.key]
     frozen = materialize(screened.withColumn("_row", F.monotonically_increasing_id()))
     judged = reject_repeats(frozen, key, "duplicate_key", first_by="_row", stored=stored).drop("_row")
     if table.secret:

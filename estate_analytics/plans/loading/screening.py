@@ -13,10 +13,11 @@ from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.parsing import is_valid_phone
 from estate_analytics.model import Table
 from estate_analytics.operators.integrity import comparable
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.joins import lookup, matching, union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.quality import rules
 from estate_analytics.sources.stored import REASON
+from estate_analytics.sources.workspace import materialize_and_count
 
 
 def screen(
@@ -41,14 +42,11 @@ def screen(
     """
     if table.secret and cipher is None:
         raise ValueError(f"{table.name} holds a secret column and cannot be loaded without a cipher")
-    if table.needs_contract:
-        if written_on is None:
-            raise ValueError(f"{table.name} cannot be loaded without a day of writing")
-        parents = {**parents, "service": facts.service_terms(parents["service"], parents["contractor"])}
-    faults = {name: fault for name, fault in _faults(rows, table, written_on).items() if name not in waived}
-    judged = rules.join_parents(rows, table, parents, also=("contract_end",)).withColumn(
-        REASON, F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
-    )
+    if table.needs_contract and written_on is None:
+        raise ValueError(f"{table.name} cannot be loaded without a day of writing")
+    faults = _faults(rows, table, written_on)
+    reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items() if name not in waived))
+    judged = rules.join_parents(rows, table, parents).withColumn(REASON, reason)
     respelled = {
         field.name: F.when(F.isnull(REASON), rules.parent_spelling(field)).otherwise(F.col(field.name))
         for field in table.foreign_keys
@@ -87,12 +85,13 @@ def reject_repeats(
     keys = {f"_unique_{n}": comparable(screened, column) for n, column in enumerate(unique)}
     keyed = screened.withColumns(keys)
     claims = keyed.where(F.isnull(REASON)).select(*keys, F.col(first_by).alias("_claim"))
-    contested = (
-        claims.unionByName(stored.withColumns(keys).select(*keys), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS _claims"), F.expr("if(count(_claim) = count(*), min(_claim), NULL) AS _winner"))
-        .where("_claims > 1")
+    if not stored.isEmpty():
+        claims = union_all([claims, matching(stored.withColumns(keys).select(*keys), claims, list(keys))])
+    winner = F.expr("if(count(_claim) = count(*), min(_claim), NULL) AS _winner")
+    contested, found = materialize_and_count(
+        claims.groupBy(*keys).agg(F.expr("count(*) AS _claims"), winner).where("_claims > 1")
     )
-    lost = F.isnotnull("_claims") & ~F.col(first_by).eqNullSafe(F.col("_winner"))
-    judged = lookup(keyed, contested, list(keys), "left").withColumn(REASON, F.coalesce(REASON, F.when(lost, reason)))
-    return judged.select(*screened.columns)
+    if not found:
+        return screened
+    verdict = F.coalesce(REASON, F.when(F.expr(f"_claims > 1 AND {first_by} IS DISTINCT FROM _winner"), reason))
+    return lookup(keyed, contested, list(keys), "left").withColumn(REASON, verdict).select(*screened.columns)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.keys import to_keys, with_keys
-from estate_analytics.functions.money import as_total, or_zero
+from estate_analytics.functions.money import as_total
 from estate_analytics.model import PRICE_TYPE
 from estate_analytics.operators.integrity import key_violations
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import SnapshotTable
+from estate_analytics.sources.workspace import materialize
 
 
 def price_table(folder: Folder) -> SnapshotTable:
@@ -42,7 +43,7 @@ def reprice(prices: SnapshotTable, changes: DataFrame, bill: DataFrame, apartmen
     before = prices.read().selectExpr("service_key", "cost AS cost_before")
     merge_prices(prices, changes)
     listed = to_keys(changes, "service_id").selectExpr("service_key", "true AS listed")
-    both = prices.read().join(before, "service_key", "left").join(listed, "service_key", "left")
+    both = materialize(prices.read().join(before, "service_key", "left").join(listed, "service_key", "left"))
     totals = (
         lookup(facts.keyed_bills(bill), both, "service_key", "left")
         .groupBy("apartment_key")
@@ -52,5 +53,5 @@ def reprice(prices: SnapshotTable, changes: DataFrame, bill: DataFrame, apartmen
         "apartment_no",
         as_total("before").alias("total_before"),
         as_total("after").alias("total_after"),
-        or_zero("repriced").alias("repriced_bills"),
+        F.zeroifnull("repriced").alias("repriced_bills"),
     )

@@ -7,7 +7,6 @@ from estate_analytics.functions.money import as_total
 from estate_analytics.plans import facts
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import PartitionedTable
-from estate_analytics.sources.workspace import materialize
 
 
 class MonthlySummary:
@@ -25,21 +24,9 @@ class MonthlySummary:
 
         Only the months in which the increment has bills are read and rewritten.
         """
-        merged_before = self.table.labels()
-        if label in merged_before:
-            return
-        this_merge = F.lit(len(merged_before))
-        counts = materialize(facts.service_months(bills))
-        # The number of distinct months is bounded by the calendar.
-        months = counts.agg(F.collect_set("bill_month")).first()[0]
-        increment = counts.withColumns({"first_merge": this_merge, "last_merge": this_merge})
-        rows = self.table.read().where(F.col("bill_month").isin(months)).unionByName(increment)
-        merged = rows.groupBy("service_key", "bill_month").agg(
-            F.sum("bills").alias("bills"),
-            F.min("first_merge").alias("first_merge"),
-            F.max("last_merge").alias("last_merge"),
-        )
-        self.table.replace_partitions(merged, label)
+        this_merge = F.lit(len(self.table.labels()))
+        singles = facts.dated(bills).withColumns({"bills": F.lit(1), "first_merge": this_merge, "last_merge": this_merge})
+        self.table.merge(singles, _add_up_months, label)
 
     def report(self, service: DataFrame) -> DataFrame:
         """Bills and amount of known services by month, and whether the last merge kept, inserted or updated each."""
@@ -54,3 +41,11 @@ class MonthlySummary:
             as_total(F.col("bills") * F.col("cost")).alias("amount"),
             action.alias("merge_action"),
         )
+
+
+def _add_up_months(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("service_key", "bill_month").agg(
+        F.sum("bills").alias("bills"),
+        F.min("first_merge").alias("first_merge"),
+        F.max("last_merge").alias("last_merge"),
+    )

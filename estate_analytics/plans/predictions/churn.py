@@ -13,6 +13,8 @@ from estate_analytics.plans.predictions.features import as_vector, linear_score,
 from estate_analytics.sources.workspace import materialize
 
 HORIZON_MONTHS = 3
+# The cutoff itself and the quarters of the five years before it, in months before the cutoff.
+QUARTER_ENDS = range(0, 61, HORIZON_MONTHS)
 PRIOR_ROWS = 10
 
 
@@ -49,7 +51,7 @@ def _cases(bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor
             "stopped": F.coalesce(F.lead(month).over(in_order) > month + HORIZON_MONTHS, F.lit(True)),
         }
     )
-    running = described.where(f"running AND age >= 0 AND age % {HORIZON_MONTHS} = 0")
+    running = described.where(F.col("running") & F.col("age").isin(*QUARTER_ENDS))
     named = facts.of_known_apartments(running, apartment, "apartment_no")
     months_left = month_number("contract_end") - month
     return lookup(named, facts.service_terms(service, contractor), "service_key").select(

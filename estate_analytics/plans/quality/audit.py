@@ -6,10 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.money import or_zero
 from estate_analytics.functions.parsing import is_valid_phone
 from estate_analytics.model import RAW_TABLES, Table
-from estate_analytics.operators.integrity import any_of, comparable
+from estate_analytics.operators.integrity import any_null, comparable
 from estate_analytics.operators.joins import union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.quality import rules
@@ -17,50 +16,46 @@ from estate_analytics.plans.quality import rules
 
 def audit(dataset: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """One row per table and declared rule, zeros included. Each rule is judged on its own, with no cascade."""
-    parents = dict(dataset)
-    if "service" in dataset:
-        parents["service"] = facts.service_terms(dataset["service"], dataset["contractor"])
     tallies = union_all(
-        tally.withColumn("table_name", F.lit(name))
-        for name, rows in dataset.items()
-        for tally in _audit_one(rows, RAW_TABLES[name], parents, as_of)
+        tally.selectExpr("*", f"'{name}' AS table_name")
+        for name in dataset
+        for tally in _audit_one(RAW_TABLES[name], dataset, as_of)
     )
     return tallies.selectExpr("table_name", "rule", "rows_checked", "rows_failing", "rows_failing = 0 AS can_add")
 
 
-def count_failures(rows: DataFrame, failures: Mapping[str, Column], weight: Column | None = None) -> DataFrame:
+def count_failures(rows: DataFrame, failures: Mapping[str, Column], weight: str = "1") -> DataFrame:
     """One pass that gives ``rule``, ``rows_checked`` and ``rows_failing`` for each named failure condition.
 
-    Call it with a condition of your own to try a new rule on stored rows before enforcing it.
+    Call it with a condition of your own to try a new rule on stored rows before enforcing it. ``weight`` names a
+    column that says how many rows each row stands for.
     """
-    weight = F.lit(1) if weight is None else weight
-    tallies = (
-        F.struct(F.lit(rule).alias("rule"), or_zero(F.sum(F.when(fails, weight))).alias("rows_failing"))
-        for rule, fails in failures.items()
-    )
-    totals = rows.agg(or_zero(F.sum(weight)).alias("rows_checked"), F.array(*tallies).alias("tallies"))
-    return totals.select("rows_checked", F.inline("tallies"))
+    flagged = rows.withColumns({f"_fails_{rule}": fails for rule, fails in failures.items()})
+    counts = ", ".join(f"'{rule}', zeroifnull(sum({weight}) FILTER (WHERE _fails_{rule}))" for rule in failures)
+    totals = flagged.selectExpr(f"zeroifnull(sum({weight})) AS rows_checked", f"map({counts}) AS counts")
+    return totals.selectExpr("rows_checked", "explode(counts) AS (rule, rows_failing)")
 
 
-def _audit_one(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], as_of: date) -> list[DataFrame]:
+def _audit_one(table: Table, dataset: Mapping[str, DataFrame], as_of: date) -> list[DataFrame]:
+    rows = dataset[table.name]
     failures = {
         "required": rules.lacks_value(table.fields),
         "length": rules.is_too_long(table.fields),
         "format": rules.is_unreadable(table.fields),
-        "parent": any_of(map(rules.is_orphan, table.foreign_keys)),
+        "parent": rules.any_of(map(rules.is_orphan, table.foreign_keys)),
     }
     if table.phone:
         failures["phone"] = ~is_valid_phone(F.col(table.phone))
     if table.needs_contract:
         failures["contract"] = ~facts.contract_runs(as_of)
-    key, is_repeated = [field.name for field in table.key], F.col("count") > 1
+    key, is_repeated = [field.name for field in table.key], F.expr("count > 1")
     tallies = [
-        count_failures(rules.join_parents(rows, table, parents, also=("contract_end",)), failures),
-        count_failures(_value_counts(rows, key), {"key": is_repeated | any_of(map(F.isnull, key))}, F.col("count")),
+        count_failures(rules.join_parents(rows, table, dataset), failures),
+        count_failures(_value_counts(rows, key), {"key": is_repeated | any_null(key)}, "count"),
     ]
     if table.secret:
         is_shared = is_repeated & F.isnotnull(table.secret)
-        tallies.append(count_failures(_value_counts(rows, [table.secret]), {table.secret: is_shared}, F.col("count")))
+        tallies.append(count_failures(_value_counts(rows, [table.secret]), {table.secret: is_shared}, "count"))
     return tallies
 
 

@@ -50,7 +50,7 @@ def converted_values(dataset: Dataset) -> DataFrame:
         ]
         return [text.alias("raw_text"), *values]
 
-    converted = integrity.any_of(F.isnotnull(name) for name in VALUE_COLUMNS.values())
+    converted = rules.any_of(F.isnotnull(name) for name in VALUE_COLUMNS.values())
     cells = _cells(dataset, lambda field: field.text_format, conversion)
     return cells.withColumn("failed", F.isnotnull("raw_text") & ~converted)
 
@@ -98,15 +98,15 @@ def bills_without_contract(bill: DataFrame, service: DataFrame, contractor: Data
 
     The rule concerns the day of writing; the bill's own date plays no part.
     """
-    obstacle = (
-        F.when(F.isnull("contractor_id"), "unknown_contractor")
+    reason = (
+        F.when(F.isnull("known_id"), "unknown_service")
+        .when(F.isnull("contractor_id"), "unknown_contractor")
         .when(F.isnull("contract_end"), "no_end_date")
         .otherwise("ended")
     )
-    terms = facts.service_terms(service, contractor).select("service_key", "contract_end", obstacle.alias("reason"))
-    refused = lookup(with_keys(bill, "service_id"), terms, "service_key", "left").where(~facts.contract_runs(as_of))
-    reason = F.coalesce("reason", F.lit("unknown_service")).alias("reason")
-    return refused.select("receipt_no", "service_id", "contract_end", reason)
+    terms = facts.terms_table(service, contractor, "service_id", "contractor_id", "contract_end")
+    found = lookup(with_keys(bill, "service_id"), terms.withColumnRenamed("service_id", "known_id"), "service_key", "left")
+    return found.where(~facts.contract_runs(as_of)).select("receipt_no", "service_id", "contract_end", reason.alias("reason"))
 
 
 def invalid_phones(person: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The declared rules as conditions on a row. The checks, the audit and the loaders all use these."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +10,19 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.keys import significant_length
 from estate_analytics.functions.parsing import PARSERS
 from estate_analytics.model import STORED_TABLES, Field, Table
-from estate_analytics.operators.integrity import any_of, comparable
+from estate_analytics.operators.integrity import any_null, comparable
 from estate_analytics.operators.joins import lookup
+from estate_analytics.plans import facts
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds; false if there are none."""
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def lacks_value(fields: tuple[Field, ...]) -> Column:
     """A required column is null."""
-    return any_of(F.isnull(field.name) for field in fields if field.required)
+    return any_null(field.name for field in fields if field.required)
 
 
 def is_too_long(fields: tuple[Field, ...]) -> Column:
@@ -43,13 +51,12 @@ def is_orphan(field: Field) -> Column:
     return F.col(field.name).isNotNull() & parent_spelling(field).isNull()
 
 
-def join_parents(
-    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], also: tuple[str, ...] = ()
-) -> DataFrame:
-    """Look up each of the table's foreign keys in its parent, bringing along the parent columns named in ``also``."""
+def join_parents(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Look up each of the table's foreign keys in its parent; bills also get their service's ``contract_end``."""
     for field in table.foreign_keys:
-        parent, key = parents[field.parent], parent_key(field)
-        extra = [column for column in also if column in parent.columns]
+        parent, key, extra = parents[field.parent], parent_key(field), []
+        if table.needs_contract and field.parent == "service":
+            parent, extra = facts.terms_table(parent, parents["contractor"], key, "contract_end"), ["contract_end"]
         known = parent.select(comparable(parent, key), key, *extra).toDF("_key", f"_parent_{field.name}", *extra)
         rows = lookup(rows.withColumn("_key", comparable(rows, field.name)), known, "_key", "left").drop("_key")
     return rows

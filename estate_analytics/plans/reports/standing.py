@@ -8,6 +8,7 @@ from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.ordering import rank_descending
 from estate_analytics.plans import facts
 from estate_analytics.plans.reports.computed import apartment_costs
+from estate_analytics.sources.workspace import materialize
 
 SERVICE_COLUMNS = ("service_id", "service_name", "contractor_id")
 
@@ -18,9 +19,9 @@ def monthly_bill_details(bill: DataFrame, apartment: DataFrame, service: DataFra
     ``total_so_far`` is the apartment's all-time total and the same on each of its rows; for a running total see
     the monthly statements.
     """
-    totals = facts.of_known_apartments(apartment_costs(bill, service), apartment, "apartment_no")
-    details = lookup(facts.keyed_bills(bill), totals, "apartment_key")
-    return lookup(details, facts.service_terms(service, contractor, "inner"), "service_key").select(
+    totals = materialize(facts.of_known_apartments(apartment_costs(bill, service), apartment, "apartment_no"))
+    terms = facts.terms_table(service, contractor, *SERVICE_COLUMNS, "cost", "contract_end", how="inner")
+    return lookup(lookup(facts.keyed_bills(bill), totals, "apartment_key"), terms, "service_key").select(
         "receipt_no",
         "bill_date",
         "cost",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.keys import match_key, to_keys
-from estate_analytics.functions.money import or_zero
 from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.plans import facts
 
@@ -16,7 +15,7 @@ def tenant_count_mismatches(apartment: DataFrame, person: DataFrame) -> DataFram
     """
     heads = (F.count_distinct(match_key("ssn")) + F.count_if(F.isnull("ssn"))).alias("residents")
     registered = to_keys(person, "apartment_no").groupBy("apartment_key").agg(heads)
-    declared, residents = F.col("tenant_count"), or_zero("residents")
+    declared, residents = F.col("tenant_count"), F.zeroifnull("residents")
     finding = (
         F.when(declared.isNull(), "undeclared")
         .when(residents > declared, "more_registered")
@@ -45,4 +44,4 @@ def engagement(person: DataFrame, event: DataFrame, attendee: DataFrame, visit:
     counts = (F.count(name).alias(name) for name in activities)
     totals = stacked.groupBy("person_id").agg(*counts, F.max("day").alias("last_active"))
     profiles = person.join(totals, "person_id", "left")
-    return profiles.select("person_id", *(or_zero(name).alias(name) for name in activities), "last_active")
+    return profiles.select("person_id", *(F.zeroifnull(name).alias(name) for name in activities), "last_active")

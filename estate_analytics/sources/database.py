@@ -53,10 +53,6 @@ class Database:
         """The rows of a table or view. Call it again after a write."""
         return self.spark.table(self.qualified(name))
 
-    def snapshot(self, name: str) -> DataFrame:
-        """The files that a table has at this moment, which rows appended later can be compared with."""
-        return self._versions(name).read()
-
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, taking the table's columns from them by name."""
         rows.select(*self.tables[name].stored_types).write.insertInto(self.qualified(name))

@@ -1,5 +1,7 @@
 """Folders on whatever file system the cluster shares: HDFS, an object store or a local disk."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,15 +28,6 @@ class Folder:
         file_system.mkdirs(path)
         return self
 
-    def make_temporary(self) -> "Folder":
-        """Create a new folder that is removed again when the application ends."""
-        file_system, path = self.hadoop()
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return self
-
     def mark(self, name: str) -> None:
         """Create an empty marker file. Having no content, it is either all there or not there."""
         file_system, path = (self / name).hadoop()
@@ -49,3 +42,18 @@ class Folder:
         """Hadoop's file system and path objects for this folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class ScratchFolder(Folder):
+    """A new folder with a random name, gone by the end of the application. No other folder is ever removed."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
+        file_system, path = self.make().hadoop()
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        file_system, path = self.hadoop()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estate_analytics.sources.folders import Folder
+from estate_analytics.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +102,9 @@ class SnapshotTable(StoredTable):
 
     def upsert(self, changes: DataFrame, key: str, label: str | None = None) -> bool:
         """Replace the stored rows whose ``key`` occurs in ``changes``, add the new ones, and keep the others."""
+        if label in self.labels():
+            return False
+        changes = materialize(changes.to(self.schema))
         return self.replace(self.read().join(changes, key, "left_anti").unionByName(changes), label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
@@ -135,6 +139,18 @@ class PartitionedTable(StoredTable):
         """Replace the partitions that occur in ``rows``. Returns False if ``label`` was written before."""
         return self._write(rows.hint("rebalance", *self.partition_by), label)
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
+        """Upsert by aggregation, reading and rewriting only the partitions that ``rows`` fall in.
+
+        ``combine`` reduces rows to one per key, and the partition column must be part of that key.
+        """
+        if label in self.labels():
+            return False
+        changes, column = materialize(combine(rows)), F.col(self.partition_by[0])
+        # One value per partition folder.
+        touched = changes.agg(F.collect_set(column)).first()[0]
+        return self.replace_partitions(combine(self.read().where(column.isin(touched)).unionByName(changes)), label)
+
 
 class AppendTable(StoredTable):
     """A table whose content is all of its writes together."""

@@ -3,11 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.sources.folders import Folder
+from estate_analytics.sources.folders import Folder, ScratchFolder
+
+_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+_by_application: dict[str, ScratchFolder] = {}
 
 
 def shared_root(spark: SparkSession) -> Folder:
@@ -28,13 +34,13 @@ def output_folder(spark: SparkSession, purpose: str, path: str | None = None) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once, into a Parquet table that lasts until the application or the :func:`scratch_scope` ends.
 
     This cuts the lineage, survives the loss of executors, freezes values that would differ on a second
     evaluation, and gives the optimizer the true size of the rows instead of an estimate.
     """
     spark = rows.sparkSession
-    path = (output_folder(spark, "scratch").make_temporary() / "rows").path
+    path = ((_scope.get() or _application_scratch(spark)) / uuid.uuid4().hex).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -44,3 +50,22 @@ def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[Dat
     observation = Observation()
     stored = materialize(rows.observe(observation, F.count_if(F.expr(condition)).alias("rows")))
     return stored, observation.get["rows"]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes inside the block when the block ends, as a long-running job must."""
+    scratch = ScratchFolder(shared_root(spark))
+    token = _scope.set(scratch)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        scratch.remove()
+
+
+def _application_scratch(spark: SparkSession) -> ScratchFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _by_application:
+        _by_application[application] = ScratchFolder(shared_root(spark))
+    return _by_application[application]

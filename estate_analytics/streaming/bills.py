@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.money import as_total, or_zero, sum_money
+from estate_analytics.functions.money import as_total, sum_money
 from estate_analytics.model import MONTHLY_BILL, TOTAL_TYPE
 from estate_analytics.operators.ordering import top_ranks
 from estate_analytics.plans import facts
@@ -51,31 +51,27 @@ class ApartmentTotals(Feed):
         super().__init__(inbox, output)
         self.apartment = apartment
         self.service = service
-        schema = f"apartment_key string, bills bigint, service_total {TOTAL_TYPE}, last_bill_date date"
+        schema = f"apartment_no string, bills bigint, service_total {TOTAL_TYPE}, last_bill_date date"
         self.totals = SnapshotTable(output / "totals", schema)
+        opening = apartment.selectExpr("apartment_no", "0 AS bills", "0 AS service_total", "NULL AS last_bill_date")
+        self.totals.replace(opening, "opening")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        singles = facts.priced_bills(batch.where("apartment_no IS NOT NULL"), self.service).selectExpr(
-            "apartment_key", "1 AS bills", "cost AS service_total", "bill_date AS last_bill_date"
+        arrived = facts.priced_bills(batch, self.service).groupBy("apartment_key").agg(
+            F.count("*").alias("new_bills"), sum_money("cost").alias("new_total"), F.max("bill_date").alias("new_date")
         )
-        self.totals.merge(singles, _add_up_totals, label)
-
-    def result(self) -> DataFrame:
-        """One row for every apartment, with zeros if it was never billed."""
-        return facts.keyed_apartments(self.apartment).join(self.totals.read(), "apartment_key", "left").select(
+        known = facts.of_known_apartments(arrived, self.apartment, "apartment_no")
+        changed = known.join(self.totals.read(), "apartment_no", "left").selectExpr(
             "apartment_no",
-            or_zero("bills").alias("bills"),
-            as_total("service_total").alias("service_total"),
-            "last_bill_date",
+            "zeroifnull(bills) + new_bills AS bills",
+            "zeroifnull(service_total) + new_total AS service_total",
+            "greatest(last_bill_date, new_date) AS last_bill_date",
         )
+        self.totals.upsert(changed, "apartment_no", label)
 
-
-def _add_up_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("apartment_key").agg(
-        F.sum("bills").alias("bills"),
-        sum_money("service_total").alias("service_total"),
-        F.max("last_bill_date").alias("last_bill_date"),
-    )
+    def result(self) -> DataFrame:
+        """One row for every apartment, with zeros if it was never billed."""
+        return self.totals.read()
 
 
 class ServiceLeaderboard(Feed):
@@ -102,7 +98,7 @@ class ServiceLeaderboard(Feed):
         touched = facts.of_known_services(self.counts.table.written_by(label), self.service, "service_id", "cost")
         spend = touched.withColumns({"times_used": F.col("bills"), "total_amount": as_total(F.expr("bills * cost"))})
         leaders = top_ranks(spend, "total_amount", "spend_rank", within=["bill_month"], limit=self.places)
-        self.board.upsert(leaders.select(*self.board.schema.names), "bill_month", label)
+        self.board.upsert(leaders, "bill_month", label)
 
     def result(self) -> DataFrame:
         """The board as last published."""

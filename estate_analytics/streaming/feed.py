@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estate_analytics.model import Table, ddl
 from estate_analytics.sources.folders import Folder
+from estate_analytics.sources.workspace import scratch_scope
 
 
 class Feed(ABC):
@@ -55,7 +56,7 @@ class Feed(ABC):
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         return (
             self.prepare(reader.parquet(self.inbox.make().path))
-            .writeStream.foreachBatch(lambda batch, number: self.absorb(batch, f"batch-{number}"))
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", (self.output / "progress").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -64,3 +65,7 @@ class Feed(ABC):
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.absorb(batch, f"batch-{number}")

@@ -6,12 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.periods import month_start
 from estate_analytics.model import GUEST_VISIT, ddl
 from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.temporal import merge_spans
 from estate_analytics.plans import facts
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.stored import REASON, AppendTable, IntakeTable, SnapshotTable
+from estate_analytics.sources.stored import REASON, AppendTable, IntakeTable, PartitionedTable
 from estate_analytics.streaming.feed import Feed
 
 DISORDER = timedelta(days=1)
@@ -62,8 +63,8 @@ class GuestCounts(VisitFeed):
     def __init__(self, inbox: Folder, output: Folder, person: DataFrame, apartment: DataFrame):
         super().__init__(inbox, output)
         self.homes = facts.resident_homes(person, apartment).select("person_id", "building_id").dropna()
-        schema = "building_id bigint, visit_day date, visits bigint, late_visits bigint"
-        self.counts = SnapshotTable(output / "daily_counts", schema)
+        schema = "building_id bigint, visit_day date, visits bigint, late_visits bigint, visit_month date"
+        self.counts = PartitionedTable(output / "daily_counts", schema, "visit_month")
 
     def update(self, visits: DataFrame, label: str) -> None:
         singles = lookup(visits, self.homes, "person_id").select(
@@ -76,11 +77,11 @@ class GuestCounts(VisitFeed):
 
     def result(self) -> DataFrame:
         """The counts of all days so far; the latest ones can still rise."""
-        return self.counts.read()
+        return self.counts.read().drop("visit_month")
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
-    days = rows.groupBy("building_id", "visit_day")
+    days = rows.groupBy("building_id", "visit_day", month_start("visit_day").alias("visit_month"))
     return days.agg(F.sum("visits").alias("visits"), F.sum("late_visits").alias("late_visits"))
 
 

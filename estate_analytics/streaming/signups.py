@@ -9,6 +9,7 @@ from estate_analytics.plans import facts
 from estate_analytics.plans.loading.screening import screen
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import REASON, IntakeTable
+from estate_analytics.sources.workspace import materialize
 from estate_analytics.streaming.feed import Feed
 
 PAIR = ["person_id", "event_id"]
@@ -31,8 +32,10 @@ class EventSignups(Feed):
         self.signups = IntakeTable(output / "signups", ddl(EVENT_ATTENDEE.stored_types | {"copies": "bigint"}))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        offered = screen(batch, EVENT_ATTENDEE, self.parents).groupBy(*PAIR, REASON).count()
-        compared = offered.join(self.signups.read().withColumnRenamed("copies", "stored"), PAIR, "left")
+        screened = screen(batch, EVENT_ATTENDEE, self.parents, waived=["too_long"])
+        offered = materialize(screened.groupBy(*PAIR, REASON).count())
+        stored = self.signups.read().join(offered.where(F.isnull(REASON)), PAIR, "left_semi")
+        compared = offered.join(stored.withColumnRenamed("copies", "stored"), PAIR, "left")
         admitted = (F.isnull(REASON) & F.isnull("stored")).cast("bigint")
         verdicts = F.array(
             F.struct(F.lit(None).cast("string").alias(REASON), admitted.alias("copies")),

@@ -80,14 +80,24 @@ def test_tiled_join_equals_a_plain_join(spark, chance):
     assert_same_rows(rows_of(joined), [(k, a, b) for (k, a), (j, b) in product(left, right) if k == j and k is not None])
 
 
+def hourly_events(chance: random.Random) -> list[tuple]:
+    return [(chance.choice([1, 1, 2]), NOON + timedelta(hours=chance.randint(0, 99))) for _ in range(150)]
+
+
 def test_trailing_counts_include_the_end_but_not_the_start(spark, chance):
-    width = timedelta(hours=30)
-    events, probes = ([(chance.choice([1, 1, 2]), NOON + timedelta(hours=chance.randint(0, 99))) for _ in range(150)] for _ in range(2))
-    frames = [frame(spark, "k int, t timestamp_ntz", rows) for rows in (events, probes)]
-    expected = [
-        (k, t, events.count((k, t)), sum(key == k and t - width < time <= t for key, time in events)) for k, t in set(probes)
-    ]
-    assert_same_rows(rows_of(temporal.trailing_counts(frames[0], "k", "t", width, frames[1])), expected)
+    events, width = hourly_events(chance), timedelta(hours=30)
+    counted = temporal.trailing_counts(frame(spark, "k int, t timestamp_ntz", events), "k", "t", width)
+    times = grouped(events)
+    expected = [(k, t, times[k].count(t), sum(t - width < time <= t for time in times[k])) for k, t in set(events)]
+    assert_same_rows(rows_of(counted), expected)
+
+
+def test_nearby_counts_include_both_ends(spark, chance):
+    probes, events, margin = [*hourly_events(chance), (3, NOON)], hourly_events(chance), timedelta(hours=2)
+    frames = [frame(spark, "k int, t timestamp_ntz", rows) for rows in (probes, events)]
+    times = grouped(events)
+    expected = [(k, t, sum(abs(time - t) <= margin for time in times[k])) for k, t in probes]
+    assert_same_rows(rows_of(temporal.count_nearby(*frames, "k", "t", margin)), expected)
 
 
 def test_spans_merge_across_exactly_the_gap_and_under_a_long_span(spark):
@@ -130,8 +140,8 @@ def test_page_rank_equals_the_plain_iteration(spark, chance):
     assert_same_rows(rows_of(ranked), scores.items())
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_no_similar_text_is_missed(spark, chance, max_edits):
+@pytest.mark.parametrize(("max_edits", "small_group"), [(1, 90), (2, 0), (2, 1000), (3, 90)])
+def test_no_similar_text_is_missed(spark, chance, max_edits, small_group):
     def edited(text: str) -> str:
         for _ in range(chance.randint(0, 3)):
             at = chance.randint(0, len(text))
@@ -140,7 +150,8 @@ def test_no_similar_text_is_missed(spark, chance, max_edits):
 
     originals = ["".join(chance.choices("abé😀", k=length)) for length in (1, 2, 3, 4, 5, 7, 9, 14, 41)]
     rows = {(chance.choice([1, 1, 2]), edited(text)) for text in originals for _ in range(30)}
-    found = rows_of(similarity.similar_texts(frame(spark, "g int, text string", list(rows)), "g", "text", max_edits))
+    texts = frame(spark, "g int, text string", list(rows))
+    found = rows_of(similarity.similar_texts(texts, "g", "text", max_edits, small_group))
     distances = [(g, a, b, edit_distance(a, b)) for g, texts in grouped(rows).items() for a, b in combinations(sorted(texts), 2)]
     assert_same_rows([(g, *sorted((a, b)), d) for g, a, b, d in found], [row for row in distances if row[3] <= max_edits])
 

@@ -1,6 +1,5 @@
 """Models: held-out accuracy against a naive guess, the rows they cover, and no peeking past the cutoff."""
 
-import math
 from collections import Counter
 from datetime import date
 
