@@ -124,6 +124,8 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    """Write or show a result. A decrypted identity number goes neither to a file nor to the terminal."""
+    result = result.drop("ssn_restored")
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(edges.select("a", "b")), []
     while True:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-        merged = ends.groupBy("node").agg(F.min_by("near", F.xxhash64("near", F.lit(len(merges)))).alias("component"))
+        # Each hash order serves two passes: a hub takes the least hash around it in one and absorbs all in the next.
+        order = F.xxhash64("near", F.lit(len(merges) // 2))
+        merged = ends.groupBy("node").agg(F.min_by("near", order).alias("component"))
         merges.append(merged)
         for end in ("a", "b"):
             edges = lookup(edges, merged.toDF(end, "_merged"), end).withColumn(end, F.col("_merged")).drop("_merged")
@@ -50,7 +52,7 @@ def name_groups(nodes: DataFrame, members: DataFrame, node: str, label: str) ->
     members = materialize(members.select(node, label))
     groups = members.groupBy(label).agg(F.min(node).alias("_least"), F.count("*").alias("_size"))
     named = nodes.select(node).join(lookup(members, groups, label), node, "left")
-    return named.select(node, F.coalesce("_least", node).alias("group_id"), F.coalesce("_size", F.lit(1)).alias("group_size"))
+    return named.selectExpr(node, f"coalesce(_least, {node}) AS group_id", "coalesce(_size, 1) AS group_size")
 
 
 def chain_roots(links: DataFrame) -> DataFrame:

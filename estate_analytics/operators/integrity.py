@@ -34,7 +34,9 @@ def key_violations(batch: DataFrame, key: Sequence[str], stored: DataFrame | Non
     if stored is not None:
         rows = rows.union(stored.dropna(subset=list(key)).select(*keys, F.lit(False)))
     in_batch = F.col("_in_batch")
-    counts = rows.groupBy(*key).agg(F.count_if(in_batch).alias("batch_rows"), F.count_if(~in_batch).alias("stored_rows"))
+    counts = rows.groupBy(*key).agg(
+        F.count_if(in_batch).alias("batch_rows"), F.count_if(~in_batch).alias("stored_rows")
+    )
     rule = (
         F.when(any_null(key), "null_key")
         .when(F.col("stored_rows") > 0, "already_stored")

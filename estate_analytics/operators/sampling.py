@@ -12,7 +12,9 @@ from estate_analytics.sources.workspace import materialize
 SAFETY = 60
 
 
-def sample_exactly(rows: DataFrame, row_id: str, within: Sequence[str], *, size: str, quota: str, seed: int) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, row_id: str, within: Sequence[str], *, size: str, quota: str, seed: int
+) -> DataFrame:
     """Draw from each group, uniformly and without replacement, the number of rows in its ``quota`` column.
 
     Every row gets a lot from a hash of its id and the seed, and the lowest lots win, so the sample does not depend

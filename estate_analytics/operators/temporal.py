@@ -19,11 +19,14 @@ def trailing_counts(events: DataFrame, key: str, time: str, width: timedelta) ->
     one sort, where a range frame would recount its whole frame for every row, and it splits a busy key by the hour.
     """
     steps = F.stack(F.lit(2), time, F.lit(1), F.col(time) + width, F.lit(-1)).alias(time, "_change")
-    net = events.select(key, steps).groupBy(key, time).agg(
-        F.count_if(F.col("_change") > 0).alias("at_instant"), F.sum("_change").alias("in_window")
+    change = F.col("_change")
+    net = (
+        events.select(key, steps)
+        .groupBy(key, time)
+        .agg(F.count_if(change > 0).alias("at_instant"), F.sum(change).alias("_change"))
     )
-    counted = running_totals(net, {"in_window": F.col("in_window")}, order_by=[time], band=hour_number(time), within=[key])
-    return counted.where("at_instant > 0")
+    counted = running_totals(net, {"in_window": change}, order_by=[time], band=hour_number(time), within=[key])
+    return counted.where("at_instant > 0").drop("_change")
 
 
 def count_nearby(probes: DataFrame, events: DataFrame, key: str, time: str, margin: timedelta) -> DataFrame:

@@ -81,7 +81,9 @@ def arrival_lag(bill: DataFrame, service: DataFrame) -> DataFrame:
         )
     )
     month = Window.partitionBy("bill_month")
-    running = histogram.withColumns({"reached": F.sum("bills").over(month.orderBy("lag")), "size": F.sum("bills").over(month)})
+    running = histogram.withColumns(
+        {"reached": F.sum("bills").over(month.orderBy("lag")), "size": F.sum("bills").over(month)}
+    )
     return running.groupBy("bill_month").agg(
         F.sum("bills").alias("bills"),
         F.expr("min(lag) FILTER (WHERE 2 * reached >= size)").alias("median_lag"),

@@ -6,6 +6,7 @@ monthly AS (
     SELECT kind, bill_month, count(receipt_no) AS bills, CAST(coalesce(sum(price), 0) AS DECIMAL(29, 4)) AS amount
     FROM calendar LEFT JOIN charges USING (kind, bill_month) GROUP BY ALL
 )
-SELECT *, CAST(sum(amount) OVER (PARTITION BY kind ORDER BY bill_month ROWS 2 PRECEDING) AS DECIMAL(29, 4)) AS amount_3m,
+SELECT *,
+       CAST(sum(amount) OVER (PARTITION BY kind ORDER BY bill_month ROWS 2 PRECEDING) AS DECIMAL(29, 4)) AS amount_3m,
        CAST(amount - lag(amount, 12) OVER (PARTITION BY kind ORDER BY bill_month) AS DECIMAL(29, 4)) AS year_change
 FROM monthly

@@ -1,6 +1,7 @@
 WITH used AS (
     SELECT *, count(*) OVER (PARTITION BY apartment_no) AS size
-    FROM (SELECT DISTINCT apartment_no, service_id FROM charges WHERE apartment_no IS NOT NULL AND service_id IS NOT NULL)
+    FROM (SELECT DISTINCT apartment_no, service_id FROM charges)
+    WHERE apartment_no IS NOT NULL AND service_id IS NOT NULL
     QUALIFY size >= 5
 )
 SELECT a.apartment_no AS apartment_a, b.apartment_no AS apartment_b, count(*) AS shared_services,

@@ -14,15 +14,18 @@ from estate_analytics.plans import facts
 from estate_analytics.plans.reports.computed import with_service_total
 from estate_analytics.sources.workspace import materialize
 
+QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+
 
 def monthly_statements(bill: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFrame:
     """Each known apartment's bills and amount for every billed month, with the total up to that month.
 
     The window runs over an apartment's months and not its bills, so the calendar bounds its size.
     """
-    months = facts.of_known_apartments(facts.apartment_months(bill, service), apartment, "apartment_no")
-    to_date = F.sum("amount").over(Window.partitionBy("apartment_no").orderBy("bill_month"))
-    return months.select("apartment_no", "bill_month", "bills", "amount", as_total(to_date).alias("running_total"))
+    to_date = F.sum("amount").over(Window.partitionBy("apartment_key").orderBy("bill_month"))
+    months = facts.apartment_months(bill, service).withColumn("running_total", as_total(to_date))
+    statements = months.join(facts.keyed_apartments(apartment), "apartment_key")
+    return statements.select("apartment_no", "bill_month", "bills", "amount", "running_total")
 
 
 def building_rollup(bill: DataFrame, apartment: DataFrame, building: DataFrame, service: DataFrame) -> DataFrame:
@@ -31,10 +34,26 @@ def building_rollup(bill: DataFrame, apartment: DataFrame, building: DataFrame,
     Distinct counts do not add up across levels, and Spark would expand every row once per level to get them. An
     apartment lies in one building, so here it is simply counted in its first month of a year, or of all time.
     """
+    months = materialize(_building_months(bill, apartment, building, service))
+    levels = ("building_id", "bill_year", "bill_month")
+    by_month, by_year = F.grouping("bill_month") == 0, F.grouping("bill_year") == 0
+    level = F.when(by_month, "month").when(by_year, "year").otherwise("building")
+    apartments = F.when(by_month, F.sum("in_month")).when(by_year, F.sum("new_in_year")).otherwise(F.sum("new"))
+    sums = (F.zeroifnull(F.sum("bills")).alias("bills"), sum_money("amount").alias("amount"))
+    subtotals = months.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
+        level.alias("level"), apartments.alias("apartments"), *sums
+    )
+    # A rollup of no rows has no grand total, so that row comes from an aggregate of its own.
+    total = months.agg(F.lit("total").alias("level"), F.zeroifnull(F.sum("new")).alias("apartments"), *sums)
+    return union_all([subtotals, total]).select("level", *levels, "bills", "apartments", "amount")
+
+
+def _building_months(bill: DataFrame, apartment: DataFrame, building: DataFrame, service: DataFrame) -> DataFrame:
     homes = facts.housed_apartments(apartment, building).select("apartment_key", "building_id")
-    previous_year = F.year(F.lag("bill_month").over(Window.partitionBy("apartment_key").orderBy("bill_month")))
-    months = materialize(
-        lookup(facts.apartment_months(bill, service).withColumn("previous_year", previous_year), homes, "apartment_key")
+    previous_month = F.lag("bill_month").over(Window.partitionBy("apartment_key").orderBy("bill_month"))
+    months = facts.apartment_months(bill, service).withColumn("previous_year", F.year(previous_month))
+    return (
+        months.join(homes, "apartment_key")
         .withColumns({"bill_year": F.year("bill_month"), "bill_month": F.month("bill_month")})
         .groupBy("building_id", "bill_year", "bill_month")
         .agg(
@@ -45,18 +64,6 @@ def building_rollup(bill: DataFrame, apartment: DataFrame, building: DataFrame,
             F.count_if(F.isnull("previous_year")).alias("new"),
         )
     )
-    levels = ("building_id", "bill_year", "bill_month")
-    bills, amount = F.zeroifnull(F.sum("bills")).alias("bills"), sum_money("amount").alias("amount")
-    by_month, by_year = F.grouping("bill_month") == 0, F.grouping("bill_year") == 0
-    subtotals = months.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
-        F.when(by_month, "month").when(by_year, "year").otherwise("building").alias("level"),
-        F.when(by_month, F.sum("in_month")).when(by_year, F.sum("new_in_year")).otherwise(F.sum("new")).alias("apartments"),
-        bills,
-        amount,
-    )
-    # A rollup of no rows has no grand total, so that row comes from an aggregate of its own.
-    total = months.agg(F.lit("total").alias("level"), F.zeroifnull(F.sum("new")).alias("apartments"), bills, amount)
-    return union_all([subtotals, total]).select("level", *levels, "bills", "apartments", "amount")
 
 
 def apartment_ranks(apartment: DataFrame, bill: DataFrame, service: DataFrame) -> DataFrame:
@@ -123,12 +130,14 @@ def yearly_outliers(
 ) -> DataFrame:
     """Apartments whose spend in a year lies over ``spreads`` interquartile ranges above their building's q3."""
     peers = ["building_id", "bill_year"]
-    years = facts.dated(facts.priced_bills(bill, service)).groupBy("apartment_key", F.year("bill_date").alias("bill_year"))
-    homes = facts.housed_apartments(apartment, building)
-    housed = lookup(years.agg(sum_money("cost").alias("amount")), homes, "apartment_key")
+    years = (
+        facts.dated(facts.priced_bills(bill, service))
+        .groupBy("apartment_key", F.year("bill_date").alias("bill_year"))
+        .agg(sum_money("cost").alias("amount"))
+    )
+    housed = lookup(years, facts.housed_apartments(apartment, building), "apartment_key")
     amounts = materialize(housed.select("apartment_no", "bill_year", "building_id", "amount"))
-    histogram = amounts.groupBy(*peers, "amount").count()
-    quartiles = exact_quantiles(histogram, "amount", "count", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}, within=peers)
+    quartiles = exact_quantiles(amounts.groupBy(*peers, "amount").count(), "amount", "count", QUARTILES, within=peers)
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     return lookup(amounts, quartiles, peers).where(F.col("amount") > fence).select(*amounts.columns, "q1", "q3")
 

@@ -7,7 +7,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.money import as_total
@@ -46,7 +46,8 @@ def subscription_spells(bill: DataFrame, apartment: DataFrame, service: DataFram
 def missed_charges(bill: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFrame:
     """Months without a bill for a service that was billed in the two months before and the month after."""
     month = month_number("bill_month")
-    skips_one = (F.lag(month).over(_in_month_order()) == month - 1) & (F.lead(month).over(_in_month_order()) == month + 2)
+    before, after = F.lag(month).over(_in_month_order()), F.lead(month).over(_in_month_order())
+    skips_one = (before == month - 1) & (after == month + 2)
     before_gap = _billed_months(bill).withColumn("skips_one", skips_one).where("skips_one")
     return _named(before_gap, apartment, service).selectExpr(
         "apartment_no", "service_id", "add_months(bill_month, 1) AS missed_month", "cost AS amount"
@@ -57,7 +58,7 @@ def _billed_months(bill: DataFrame) -> DataFrame:
     return facts.dated(facts.keyed_bills(bill)).groupBy(*SUBSCRIPTION, "bill_month").agg(F.count("*").alias("bills"))
 
 
-def _in_month_order():
+def _in_month_order() -> WindowSpec:
     return Window.partitionBy(*SUBSCRIPTION).orderBy("bill_month")
 
 
@@ -140,7 +141,7 @@ def similar_apartments(
         raise ValueError("similar apartments must be required to share at least two services")
     used = _named(facts.keyed_bills(bill).select(*SUBSCRIPTION).distinct(), apartment, service)
 
-    def least_shared(size):
+    def least_shared(size: Column) -> Column:
         return F.when(size >= min_services, F.ceil(size * threshold.numerator / threshold.denominator))
 
     pairs = overlapping_sets(used.selectExpr("apartment_no AS owner", "service_key AS item"), least_shared)

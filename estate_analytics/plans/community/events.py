@@ -58,7 +58,8 @@ def location_clashes(event: DataFrame) -> DataFrame:
     An event meets only those that start in its own clock hour or the next, so the pairs that are compared stay in
     proportion to the pairs that clash, however busy the place.
     """
-    booked = facts.keyed_events(event).select(match_key("location").alias("location_key"), "starts_at", "event_id").dropna()
+    placed = facts.keyed_events(event).withColumn("location_key", match_key("location"))
+    booked = placed.dropna(subset=["location_key", "starts_at"])
     hour, booking = hour_number("starts_at"), F.struct("starts_at", "event_id")
     earlier = booked.select("location_key", F.explode(F.array(hour, hour + 1)).alias("hour"), booking.alias("a"))
     later = booked.select("location_key", hour.alias("hour"), booking.alias("b"))

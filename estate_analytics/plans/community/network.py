@@ -56,7 +56,7 @@ def trace_exposure(attendee: DataFrame, person: DataFrame, event: DataFrame, sou
     source = sizes.orderBy(F.desc("count"), "event_id").limit(1)
     reached = lookup(visits, source, "event_id", "left_semi")
     exposed, improved = materialize_and_count(
-        reached.selectExpr("person_id", "event_date AS exposed_on", "CAST(NULL AS date) AS known_before", "true AS at_source")
+        reached.selectExpr("person_id", "event_date AS exposed_on", "date(NULL) AS known_before", "true AS at_source")
     )
     is_news = "exposed_on IS DISTINCT FROM known_before"
     while improved:
@@ -89,7 +89,7 @@ def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame, ite
     members = _heaviest_label(visits.withColumn("label", F.xxhash64("event_key")), "person_id")
     for _ in range(iterations):
         events = _heaviest_label(lookup(visits, members, "person_id"), "event_key")
-        members = _heaviest_label(lookup(visits, events, "event_key"), "person_id")
+        members = _heaviest_label(lookup(visits, materialize(events), "event_key"), "person_id")
     return name_groups(person, members, "person_id", "label").toDF("person_id", "community_id", "community_size")
 
 

@@ -11,7 +11,8 @@ scores AS (
            + (0.15 + 0.85 * sum(if(s.person_id IN (SELECT person_id FROM edges), 0, score)) OVER ()) / count(*) OVER ()
     FROM scores s
     LEFT JOIN (
-        SELECT organizer_id, sum(score * part) AS received FROM scores JOIN edges USING (person_id) GROUP BY organizer_id
+        SELECT organizer_id, sum(score * part) AS received
+        FROM scores JOIN edges USING (person_id) GROUP BY organizer_id
     ) ON s.person_id = organizer_id
     WHERE step < 20
 )

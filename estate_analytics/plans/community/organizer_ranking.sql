@@ -1,6 +1,7 @@
 WITH audiences AS (
     SELECT organizer_id, sum(times) AS came, count(*) AS people, count(*) FILTER (times > 1) AS regulars
-    FROM (SELECT organizer_id, person_id, count(*) AS times FROM attendance WHERE person_id <> organizer_id GROUP BY ALL)
+    FROM (SELECT organizer_id, person_id, count(*) AS times FROM attendance GROUP BY ALL)
+    WHERE person_id <> organizer_id
     GROUP BY organizer_id
 )
 SELECT organizer_id, person_name AS organizer_name, held AS events, CAST(coalesce(came, 0) AS BIGINT) AS attendances,

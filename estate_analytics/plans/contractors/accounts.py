@@ -66,5 +66,7 @@ def audit_sample(bill: DataFrame, service: DataFrame, contractor: DataFrame, one
     sizes = billed.groupBy("contractor_id").agg(F.sum("count").alias("contractor_bills"))
     quotas = lookup(owners, sizes, "contractor_id").withColumn("quota", F.ceil(F.col("contractor_bills") / one_in))
     population = lookup(bills, materialize(quotas), "service_key")
-    drawn = sample_exactly(population, "receipt_no", ["contractor_id"], size="contractor_bills", quota="quota", seed=seed)
+    drawn = sample_exactly(
+        population, "receipt_no", ["contractor_id"], size="contractor_bills", quota="quota", seed=seed
+    )
     return drawn.selectExpr("receipt_no", "contractor_id", "contractor_bills", "contractor_bills / quota AS weight")

@@ -52,9 +52,10 @@ def plan_visits(demand: DataFrame, first_day: date, days: int = 28, jobs_per_shi
     ).withColumns({"line_start": F.expr("line_end - jobs"), "open_days": open_days})
     start, end, shift, day_count = F.col("line_start"), F.col("line_end"), F.col("shift"), F.size("open_days")
     shifts = F.sequence(F.floor(start / jobs_per_shift), F.floor((end - 1) / jobs_per_shift))
+    day = F.pmod(shift + F.hash("contractor_id"), F.nullifzero(day_count)).cast("int")
     return lined_up.withColumn("shift", F.explode_outer(F.when(day_count > 0, shifts))).select(
         "contractor_id",
-        F.get("open_days", F.pmod(shift + F.hash("contractor_id"), F.nullifzero(day_count)).cast("int")).alias("visit_date"),
+        F.get("open_days", day).alias("visit_date"),
         (F.floor(F.try_divide(shift, day_count)) + 1).alias("crew"),
         "building_id",
         (F.least(end, (shift + 1) * jobs_per_shift) - F.greatest(start, shift * jobs_per_shift)).alias("jobs"),

@@ -33,7 +33,9 @@ def overview(
     hosts = facts.resident_homes(person, apartment).join(guests, "person_id", "left")
     rooms = room.where("room_no IS NOT NULL").select("building_id", match_key("room_no")).distinct()
     contributions = [
-        units.selectExpr("building_id", "1 AS apartments", "int(service_total IS NULL) AS unbilled_apartments", "service_total"),
+        units.selectExpr(
+            "building_id", "1 AS apartments", "int(service_total IS NULL) AS unbilled_apartments", "service_total"
+        ),
         hosts.selectExpr("building_id", "1 AS residents", "guest_visits"),
         staff.selectExpr("building_id", "1 AS staff_members"),
         rooms.selectExpr("building_id", "1 AS rooms"),

@@ -27,7 +27,8 @@ def _latest(entries: DataFrame) -> DataFrame:
 
 def space_table(folder: Folder) -> SnapshotTable:
     """The stored current assignment of every space."""
-    return SnapshotTable(folder, "parking_key string, apartment_no string, parking_type string, assigned_at timestamp_ntz")
+    schema = "parking_key string, apartment_no string, parking_type string, assigned_at timestamp_ntz"
+    return SnapshotTable(folder, schema)
 
 
 def merge_assignments(spaces: SnapshotTable, parking: DataFrame) -> None:

@@ -33,7 +33,7 @@ def score_hosts(visit: DataFrame, person: DataFrame, apartment: DataFrame) -> Da
         "burst": F.log(F.expr("busiest_day_visits * active_days / visits")),
     }
     scored = _against_building(hosts.withColumns(signals), list(signals))
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in signals))
+    strongest = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in signals))
     return scored.select(
         "person_id",
         "building_id",

@@ -19,12 +19,14 @@ def weekly_profile(visit: DataFrame, person: DataFrame, apartment: DataFrame, bu
     homes = lookup(facts.resident_homes(person, apartment), building, "building_id", "left_semi")
     hours = (
         lookup(facts.timed_visits(visit), homes.select("person_id", "building_id"), "person_id")
-        .groupBy("building_id", (F.weekday("visited_at") + 1).alias("day_of_week"), F.hour("visited_at").alias("hour_of_day"))
+        .withColumns({"day_of_week": F.weekday("visited_at") + 1, "hour_of_day": F.hour("visited_at")})
+        .groupBy("building_id", "day_of_week", "hour_of_day")
         .agg(F.count("*").alias("visits"), F.count_distinct("person_id").alias("hosts"))
     )
     # A building has at most one row for each of the week's 168 hours.
     week, visits = Window.partitionBy("building_id"), F.col("visits")
-    return hours.withColumns({"share": visits / F.sum(visits).over(week), "is_peak": visits == F.max(visits).over(week)})
+    total, peak = F.sum(visits).over(week), F.max(visits).over(week)
+    return hours.withColumns({"share": visits / total, "is_peak": visits == peak})
 
 
 def peak_weeks(visit: DataFrame, person: DataFrame, width: timedelta = timedelta(days=7)) -> DataFrame:

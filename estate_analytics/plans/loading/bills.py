@@ -41,8 +41,9 @@ def insert_batches(
     """
     screened = materialize(screen_on_arrival(bill, parents))
     spoiled = screened.where(F.isnotnull(REASON)).select("batch_id", F.lit(WITH_BATCH).alias("_batch")).distinct()
-    judged = lookup(screened, spoiled, "batch_id", "left").withColumn(REASON, F.coalesce(REASON, "_batch"))
-    append_numbered(table, judged.drop("_batch"), "bill_no", ["batch_id", "receipt_no"], label)
+    marked = lookup(screened, materialize(spoiled), "batch_id", "left")
+    judged = marked.withColumn(REASON, F.coalesce(REASON, "_batch")).drop("_batch")
+    append_numbered(table, judged, "bill_no", ["batch_id", "receipt_no"], label)
 
 
 def batch_outcomes(table: IntakeTable) -> DataFrame:

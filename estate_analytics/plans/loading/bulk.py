@@ -25,12 +25,19 @@ log = logging.getLogger(__name__)
 
 
 class RuleViolation(ValueError):
-    """An insert was refused. ``counts`` has the number of bad rows by reason, and ``rows`` the rows themselves."""
+    """An insert was refused.
 
-    def __init__(self, table: str, counts: dict[str, int], rows: DataFrame):
+    Attributes:
+        counts: the number of bad rows by reason.
+        bad_rows: those rows, with their ``reason``.
+        good_rows: the other rows of the insert.
+    """
+
+    def __init__(self, table: str, counts: dict[str, int], judged: DataFrame):
         super().__init__(f"nothing was inserted into {table}: {counts}")
         self.counts = counts
-        self.rows = rows
+        self.bad_rows = judged.where(F.isnotnull(REASON))
+        self.good_rows = judged.where(F.isnull(REASON)).drop(REASON)
 
 
 def insert_rows(
@@ -65,12 +72,14 @@ def insert_rows(
     counts = dict(judged.groupBy(REASON).count().collect())
     good = counts.pop(None, 0)
     if counts:
-        raise RuleViolation(name, counts, judged.where(F.isnotnull(REASON)))
+        raise RuleViolation(name, counts, judged)
     database.append(name, conform(judged, table))
     return good
 
 
-def load_tables(database: Database, offered: Mapping[str, DataFrame], as_of: date, cipher: Cipher) -> None:
+def load_tables(
+    database: Database, offered: Mapping[str, DataFrame], as_of: date, cipher: Cipher | None = None
+) -> None:
     """Load the offered tables parents first, storing the good rows and quarantining the others.
 
     A child is judged against its parents as stored, so rejections cascade and no orphan is ever stored. Tables
@@ -80,11 +89,12 @@ def load_tables(database: Database, offered: Mapping[str, DataFrame], as_of: dat
     order.prepare()
     while order.is_active():
         ready = order.get_ready()
-        run_together(database.spark, [partial(_load_table, database, name, offered[name], as_of, cipher) for name in ready])
+        loads = [partial(_load_table, database, name, offered[name], as_of, cipher) for name in ready]
+        run_together(database.spark, loads)
         order.done(*ready)
 
 
-def _load_table(database: Database, name: str, rows: DataFrame, as_of: date, cipher: Cipher) -> None:
+def _load_table(database: Database, name: str, rows: DataFrame, as_of: date, cipher: Cipher | None) -> None:
     table = database.tables[name]
     judged = _reject_taken_keys(database, table, _screen_against(database, table, rows, as_of, cipher))
     store = partial(database.append, name, conform(judged.where(F.isnull(REASON)), table))

@@ -4,7 +4,9 @@
 encrypted under a random one that is forgotten after the run, so pass your own to keep the output.
 """
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,14 @@ from estate_analytics.functions.periods import is_before
 from estate_analytics.model import RAW_TABLES
 from estate_analytics.plans.loading import bills, bulk, publish, residents
 from estate_analytics.plans.loading.identity import append_numbered
+from estate_analytics.plans.reports.computed import read_with_computed
 from estate_analytics.settings import business_date
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import read_dataset, read_table, read_tables, verify_schemas
 from estate_analytics.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def load_dataset(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: bytes | None = None
@@ -46,6 +51,30 @@ def load_and_report(
     return reports["highest_spending"].drop("service_name")
 
 
+def table_scan(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str = "apartment"
+) -> DataFrame:
+    """Load the billing tables under their rules and read one back with its computed columns."""
+    offered = read_dataset(spark, data_dir, ("building", "apartment", "contractor", "service", "monthly_bill"))
+    database = Database(output_folder(spark, "billing-database", output_dir), offered).create()
+    bulk.load_tables(database, offered, business_date(spark))
+    return read_with_computed(database, table)
+
+
+def insert_rows(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Insert the staff list all or nothing under new ids; if it is refused, insert it without the offending rows."""
+    database = Database(output_folder(spark, "staff", output_dir), ("building", "staff")).create()
+    bulk.copy_tables(database, read_dataset(spark, data_dir, ["building"]))
+    staff = read_table(spark, data_dir, "staff").select("building_id", "designation", "staff_name")
+    insert = partial(bulk.insert_rows, database, "staff", as_of=business_date(spark), order_by=staff.columns)
+    try:
+        insert(staff)
+    except bulk.RuleViolation as refusal:
+        log.warning("%s", refusal)
+        insert(refusal.good_rows.select(staff.columns))
+    return database.read("staff")
+
+
 def ingest_residents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: bytes | None = None
 ) -> DataFrame:

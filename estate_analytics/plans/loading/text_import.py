@@ -57,7 +57,8 @@ def _convert_lines(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
         for field in fields
         if not field.is_text
     )
-    judged = converted.withColumn(REASON, F.coalesce(F.when(F.isnotnull(f"text.{DAMAGED_LINE}"), DAMAGED_LINE), *faults))
+    damaged = F.when(F.isnotnull(f"text.{DAMAGED_LINE}"), DAMAGED_LINE)
+    judged = converted.withColumn(REASON, F.coalesce(damaged, *faults))
     return judged.withColumn("line", F.when(F.isnotnull(REASON), F.to_json("text")))
 
 

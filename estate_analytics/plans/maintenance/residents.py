@@ -67,4 +67,5 @@ def rotate_key(table: SnapshotTable, column: str, old: Cipher, new: Cipher) -> N
 def rotation_proof(table: SnapshotTable, column: str, old: Cipher, new: Cipher) -> DataFrame:
     """The stored rows with ``<column>_restored`` under the new key, and whether the old key still opens them."""
     ciphertext = F.col(sealed_names(column)[0])
-    return table.read().withColumns({f"{column}_restored": new.decrypt(ciphertext), "old_key_works": old.can_decrypt(ciphertext)})
+    proofs = {f"{column}_restored": new.decrypt(ciphertext), "old_key_works": old.can_decrypt(ciphertext)}
+    return table.read().withColumns(proofs)

@@ -25,14 +25,16 @@ class MonthlySummary:
         Only the months in which the increment has bills are read and rewritten.
         """
         this_merge = F.lit(len(self.table.labels()))
-        singles = facts.dated(bills).withColumns({"bills": F.lit(1), "first_merge": this_merge, "last_merge": this_merge})
-        self.table.merge(singles, _add_up_months, label)
+        single = {"bills": F.lit(1), "first_merge": this_merge, "last_merge": this_merge}
+        self.table.merge(facts.dated(bills).withColumns(single), _add_up_months, label)
 
     def report(self, service: DataFrame) -> DataFrame:
         """Bills and amount of known services by month, and whether the last merge kept, inserted or updated each."""
         latest = len(self.table.labels()) - 1
         action = (
-            F.when(F.col("last_merge") < latest, "kept").when(F.col("first_merge") == latest, "inserted").otherwise("updated")
+            F.when(F.col("last_merge") < latest, "kept")
+            .when(F.col("first_merge") == latest, "inserted")
+            .otherwise("updated")
         )
         return facts.of_known_services(self.table.read(), service, "service_id", "cost").select(
             "service_id",

@@ -18,7 +18,9 @@ QUARTER_ENDS = range(0, 61, HORIZON_MONTHS)
 PRIOR_ROWS = 10
 
 
-def predict_churn(bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor: DataFrame, cutoff: date) -> DataFrame:
+def predict_churn(
+    bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor: DataFrame, cutoff: date
+) -> DataFrame:
     """Score each apartment and service billed in both months before ``cutoff``, the first day of a month.
 
     ``stopped`` says whether the next three months brought no bill, and ``stop_probability`` predicts it. The same
@@ -31,8 +33,8 @@ def predict_churn(bill: DataFrame, apartment: DataFrame, service: DataFrame, con
     history = cases.where("age > 0").withColumn("label", F.col("stopped").cast("int"))
     size, stops = history.agg(F.count("*"), F.count_if("stopped")).first()
     base_rate = F.lit((stops + 1) / (size + 2))
-    rated = with_group_mean(cases, history, ["kind"], "kind_rate", prior=base_rate, prior_weight=PRIOR_ROWS)
-    rated = with_group_mean(rated, history, ["kind", "season"], "rate", prior=F.col("kind_rate"), prior_weight=PRIOR_ROWS)
+    rated = with_group_mean(cases, history, ["kind"], "kind_rate", prior=base_rate, weight=PRIOR_ROWS)
+    rated = with_group_mean(rated, history, ["kind", "season"], "rate", prior=F.col("kind_rate"), weight=PRIOR_ROWS)
     probability = _fit(rated.where("age > 0")) if 0 < stops < size else base_rate
     return rated.where("age = 0").select("apartment_no", "service_id", "stopped", probability.alias("stop_probability"))
 
@@ -40,7 +42,8 @@ def predict_churn(bill: DataFrame, apartment: DataFrame, service: DataFrame, con
 def _cases(bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor: DataFrame, cutoff: date) -> DataFrame:
     """One row for each subscription that ran at a quarter's end, ``age`` months before the cutoff."""
     subscription = ("apartment_key", "service_key")
-    billed = facts.dated(facts.keyed_bills(bill)).select(*subscription, month_number("bill_month").alias("month")).distinct()
+    bills = facts.dated(facts.keyed_bills(bill))
+    billed = bills.select(*subscription, month_number("bill_date").alias("month")).distinct()
     month, in_order = F.col("month"), Window.partitionBy(*subscription).orderBy("month")
     described = billed.withColumns(
         {

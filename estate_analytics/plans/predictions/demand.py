@@ -50,18 +50,21 @@ def forecast_demand(bill: DataFrame, apartment: DataFrame, service: DataFrame, c
 
 
 def _bills_at(age: int) -> Column:
-    return F.zeroifnull(F.sum(F.when(F.col("age") == age, F.col("bills"))))
+    return F.expr(f"sum(if(age = {age}, bills, 0))")
+
+
+def _smoothed(decay: float, target: int) -> Column:
+    return F.expr(f"sum(if(age > {target}, bills * pow({decay}, age - {target}), 0))")
 
 
 def _history() -> Column:
     """Aggregate: the bills of the backtest quarters, and the smoothed bills before those and before the target."""
-    age = F.col("age")
-    smoothed = (
-        F.zeroifnull(F.sum(F.when(age > target, F.col("bills") * F.pow(decay, age - target)))).alias(f"level_{n}_{target}")
+    levels = (
+        _smoothed(decay, target).alias(f"level_{n}_{target}")
         for n, decay in enumerate(DECAYS)
         for target in (0, *BACKTEST_QUARTERS)
     )
-    return F.struct(*(_bills_at(target).alias(f"bills_{target}") for target in BACKTEST_QUARTERS), *smoothed)
+    return F.struct(*(_bills_at(target).alias(f"bills_{target}") for target in BACKTEST_QUARTERS), *levels)
 
 
 def _kind_outlook(kinds: DataFrame) -> DataFrame:

@@ -11,15 +11,15 @@ from estate_analytics.operators.numbering import number_rows
 
 
 def with_group_mean(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], name: str, *, prior: Column, prior_weight: float
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], name: str, *, prior: Column, weight: float
 ) -> DataFrame:
     """Add ``name``: the mean ``label`` of the history rows with the same keys, drawn towards ``prior``.
 
-    The prior counts as ``prior_weight`` rows, so a rare or unseen group gets little more than the prior. This turns
+    The prior counts as ``weight`` rows, so a rare or unseen group gets little more than the prior. This turns
     a category with any number of values into one number.
     """
     groups = history.groupBy(*keys).agg(F.sum("label").alias("_sum"), F.count("label").alias("_rows"))
-    mean = (F.zeroifnull("_sum") + prior_weight * prior) / (F.zeroifnull("_rows") + prior_weight)
+    mean = (F.zeroifnull("_sum") + weight * prior) / (F.zeroifnull("_rows") + weight)
     return lookup(rows, groups, keys, "left").withColumn(name, mean).drop("_sum", "_rows")
 
 

@@ -13,7 +13,9 @@ from estate_analytics.sources.workspace import materialize, materialize_and_coun
 MAX_DIMENSIONS = 256
 
 
-def segment_apartments(bill: DataFrame, apartment: DataFrame, service: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
+def segment_apartments(
+    bill: DataFrame, apartment: DataFrame, service: DataFrame, segments: int = 6, seed: int = 0
+) -> DataFrame:
     """Cluster the billed apartments by their profile, each kind's share of their bills, with k-means.
 
     Returns ``apartment_no``, ``bills``, ``segment`` and the Euclidean ``distance`` to the segment's mean profile. For
@@ -41,13 +43,17 @@ def segment_apartments(bill: DataFrame, apartment: DataFrame, service: DataFrame
 def _cluster(usage: DataFrame, segments: int, seed: int) -> DataFrame:
     kinds, kind_count = materialize_and_count(kinds_by_popularity(usage))
     size = min(kind_count, MAX_DIMENSIONS)
-    cells = lookup(usage, kinds, "kind").groupBy("apartment_no", F.least("place", F.lit(size)).alias("place")).agg(F.sum("count").alias("count"))
-    profiles = cells.groupBy("apartment_no").agg(
-        F.sum("count").alias("bills"), F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts")
+    profiles = (
+        lookup(usage, kinds, "kind")
+        .groupBy("apartment_no", F.least("place", F.lit(size)).alias("place"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("apartment_no")
+        .agg(F.sum("count").alias("bills"), F.expr("map_from_entries(collect_list((place, count))) AS counts"))
     )
     if not size:
         return profiles.selectExpr("apartment_no", "bills", "0 AS segment")
-    dense = F.expr(f"transform(sequence(1, {size}), place -> coalesce(counts[place], 0) / bills)").alias("shares")
-    vectors = materialize(profiles.select("apartment_no", "bills", dense)).withColumn("features", array_to_vector("shares"))
+    dense = f"transform(sequence(1, {size}), place -> coalesce(counts[place], 0) / bills) AS shares"
+    stored = materialize(profiles.selectExpr("apartment_no", "bills", dense))
+    vectors = stored.withColumn("features", array_to_vector("shares"))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=2e-3, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("apartment_no", "bills", "segment")

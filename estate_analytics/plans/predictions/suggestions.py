@@ -35,12 +35,16 @@ def suggest_services(
     """
     bills = facts.dated(facts.bills_with_kind(bill, service))
     is_past = F.col("bill_date") < cutoff
-    periods = bills.groupBy("apartment_key", "kind").agg(F.bool_or(is_past).alias("used"), F.bool_or(~is_past).alias("taken"))
+    periods = bills.groupBy("apartment_key", "kind").agg(
+        F.bool_or(is_past).alias("used"), F.bool_or(~is_past).alias("taken")
+    )
     usage = materialize(facts.of_known_apartments(periods, apartment, "apartment_no").drop("apartment_key"))
     kinds, kind_count = materialize_and_count(kinds_by_popularity(usage.where("used")))
     placed = lookup(usage, kinds.select("kind", "place"), "kind").drop("kind")
     basket = F.sort_array(F.collect_list(F.when(F.col("place") <= modelled, F.col("place").cast("int"))))
-    baskets = materialize(placed.where("used").groupBy("apartment_no").agg(basket.alias("basket"), F.count("*").alias("size")))
+    baskets = materialize(
+        placed.where("used").groupBy("apartment_no").agg(basket.alias("basket"), F.count("*").alias("size"))
+    )
 
     last_place = F.least(F.greatest(F.col("size") + count, F.lit(modelled)), F.lit(kind_count))
     candidates = baskets.withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
@@ -69,5 +73,9 @@ def _fit(baskets: DataFrame, size: int) -> DataFrame:
     takers = together[0, 1:]
     by_chance = np.outer(takers, takers) / max(together[0, 0], 1)
     lifts = np.log((together[1:, 1:] + PRIOR_TAKERS) / (by_chance + PRIOR_TAKERS))
-    model = {"place": np.arange(1, size + 1), "prior": np.log(takers), "lifts": pa.array(lifts.tolist(), pa.list_(pa.float64()))}
+    model = {
+        "place": np.arange(1, size + 1),
+        "prior": np.log(takers),
+        "lifts": pa.array(lifts.tolist(), pa.list_(pa.float64())),
+    }
     return baskets.sparkSession.createDataFrame(pa.table(model))

@@ -15,7 +15,9 @@ from estate_analytics.sources.workspace import materialize
 PRIOR_EVENTS = 2
 
 
-def predict_turnout(event: DataFrame, attendee: DataFrame, person: DataFrame, apartment: DataFrame, cutoff: date) -> DataFrame:
+def predict_turnout(
+    event: DataFrame, attendee: DataFrame, person: DataFrame, apartment: DataFrame, cutoff: date
+) -> DataFrame:
     """Predict the attendees of every event dated ``cutoff`` or later from the events before it.
 
     A ridge regression combines how earlier events of the same name drew, the weekend, and the number of residents in
@@ -26,9 +28,10 @@ def predict_turnout(event: DataFrame, attendee: DataFrame, person: DataFrame, ap
     is_past = F.col("event_date") < cutoff
     mean, spread = events.where(is_past).agg(F.avg("label"), F.stddev("label")).first()
     score = F.lit(mean or 0.0)
-    rated = with_group_mean(events, events.where(is_past), ["name"], "name_draw", prior=score, prior_weight=PRIOR_EVENTS)
+    rated = with_group_mean(events, events.where(is_past), ["name"], "name_draw", prior=score, weight=PRIOR_EVENTS)
     if spread:
-        features = [F.col("name_draw"), F.weekday("event_date") >= 5, F.zeroifnull(1 / F.sqrt("neighbours")), F.isnull("neighbours")]
+        is_weekend, smallness = F.weekday("event_date") >= 5, F.zeroifnull(1 / F.sqrt("neighbours"))
+        features = [F.col("name_draw"), is_weekend, smallness, F.isnull("neighbours")]
         examples = rated.where(is_past).select(as_vector(features), "label")
         score = linear_score(features, LinearRegression(regParam=0.001, solver="normal").fit(examples))
     predicted = F.greatest(F.expm1(score), F.lit(0.0)).alias("predicted_attendees")

@@ -11,7 +11,8 @@ failures AS (
           QUALIFY count(*) OVER (PARTITION BY table_name, whole_key) > 1 OR incomplete
     UNION SELECT 'person', 'phone', person_id FROM persons WHERE NOT phone_ok
     UNION SELECT 'person', 'ssn', person_id FROM persons QUALIFY count(ssn) OVER (PARTITION BY ssn_key) > 1
-    UNION SELECT 'monthly_bill', 'contract', receipt_no FROM charges WHERE (contract_end > DATE '2024-01-01') IS NOT TRUE
+    UNION SELECT 'monthly_bill', 'contract', receipt_no FROM charges
+          WHERE (contract_end > DATE '2024-01-01') IS NOT TRUE
 ),
 declared AS (
     SELECT table_name, unnest(['required', 'length', 'format', 'key', 'parent']) AS rule

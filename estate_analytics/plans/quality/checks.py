@@ -36,7 +36,8 @@ def overlong_values(dataset: Dataset) -> DataFrame:
     def lengths(field: Field) -> list[Column]:
         return [significant_length(field.name).alias("actual_length"), F.lit(field.max_length).alias("max_length")]
 
-    return _cells(dataset, lambda field: field.max_length, lengths, rules.is_too_long).where("actual_length > max_length")
+    cells = _cells(dataset, lambda field: field.max_length, lengths, rules.is_too_long)
+    return cells.where("actual_length > max_length")
 
 
 def converted_values(dataset: Dataset) -> DataFrame:
@@ -105,8 +106,9 @@ def bills_without_contract(bill: DataFrame, service: DataFrame, contractor: Data
         .otherwise("ended")
     )
     terms = facts.terms_table(service, contractor, "service_id", "contractor_id", "contract_end")
-    found = lookup(with_keys(bill, "service_id"), terms.withColumnRenamed("service_id", "known_id"), "service_key", "left")
-    return found.where(~facts.contract_runs(as_of)).select("receipt_no", "service_id", "contract_end", reason.alias("reason"))
+    known = terms.withColumnRenamed("service_id", "known_id")
+    refused = lookup(with_keys(bill, "service_id"), known, "service_key", "left").where(~facts.contract_runs(as_of))
+    return refused.select("receipt_no", "service_id", "contract_end", reason.alias("reason"))
 
 
 def invalid_phones(person: DataFrame) -> DataFrame:

@@ -29,11 +29,10 @@ def with_total_amount(rows: DataFrame, service: DataFrame) -> DataFrame:
     return priced.select(*rows.columns, F.col("cost").alias("total_amount"))
 
 
-def with_active_flag(rows: DataFrame, service: DataFrame, contractor: DataFrame, as_of: date) -> DataFrame:
-    """Add ``is_active``: whether each row's ``service_id`` has a contract that still runs on ``as_of``."""
-    ends = facts.service_terms(service, contractor).select("service_key", "contract_end")
-    found = lookup(with_keys(rows, "service_id"), ends, "service_key", "left")
-    return found.select(*rows.columns, facts.contract_runs(as_of).alias("is_active"))
+def service_status(service: DataFrame, contractor: DataFrame, as_of: date) -> DataFrame:
+    """Every service with its contractor, if known, and ``is_active``: whether that contract runs on ``as_of``."""
+    terms = facts.service_terms(service, contractor)
+    return terms.select("service_id", "contractor_id", "contract_end", facts.contract_runs(as_of).alias("is_active"))
 
 
 def read_with_computed(database: Database, name: str) -> DataFrame:

@@ -55,6 +55,11 @@ def bill_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return computed.with_total_amount(bill.drop("batch_id", "received_at"), service)
 
 
+def service_is_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every service with its contractor's end of contract, and whether it can be billed today."""
+    return computed.service_status(*read_tables(spark, data_dir, "service", "contractor"), business_date(spark))
+
+
 def apartment_bill_lookup(spark: SparkSession, data_dir: str, *, apartment_no: str = "h1-01a") -> DataFrame:
     """The whole bill history of one apartment, with its total."""
     return computed.bills_of_apartment(*read_tables(spark, data_dir, "monthly_bill", "service"), apartment_no)

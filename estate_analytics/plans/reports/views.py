@@ -11,8 +11,13 @@ from estate_analytics.sources.database import Database
 VIEW_TABLES = ("apartment", "contractor", "service", "monthly_bill", "person", "community_event", "event_attendee")
 
 
+def _equal(left: str, right: str) -> str:
+    """A join condition under which a hot key can always be split, for the reason given at ``lookup``."""
+    return f"{left} = {right} AND hash({left}) = hash({right})"
+
+
 def _same(left: str, right: str) -> str:
-    return f"lower(rtrim({left})) = lower(rtrim({right}))"
+    return _equal(f"lower(rtrim({left}))", f"lower(rtrim({right}))")
 
 
 def _ranked(query: str, measure: str, name: str) -> str:
@@ -28,20 +33,21 @@ def _ranked(query: str, measure: str, name: str) -> str:
             SELECT {measure}, above + sum(tied) OVER (PARTITION BY t.band ORDER BY {measure} DESC) - tied + 1 AS {name}
             FROM ties t JOIN bands b ON t.band <=> b.band
         )
-        SELECT m.*, r.{name} FROM measured m LEFT JOIN ranks r ON m.{measure} <=> r.{measure}
+        SELECT m.*, r.{name}
+        FROM measured m LEFT JOIN ranks r ON {_equal(f"struct(m.{measure})", f"struct(r.{measure})")}
     """
 
 
+_TOTALS = f"""
+    SELECT lower(rtrim(b.apartment_no)) AS apartment_key, coalesce(sum(s.cost), 0) AS total
+    FROM {{db}}.monthly_bill b JOIN {{db}}.service s ON {_same("b.service_id", "s.service_id")}
+    GROUP BY 1
+"""
 _BILL_DETAILS = f"""
-    WITH totals AS (
-        SELECT lower(rtrim(b.apartment_no)) AS apartment_no, coalesce(sum(s.cost), 0) AS total
-        FROM {{db}}.monthly_bill b JOIN {{db}}.service s ON {_same("b.service_id", "s.service_id")}
-        GROUP BY 1
-    )
     SELECT b.receipt_no, b.bill_date, s.cost, a.apartment_no, CAST(t.total AS {TOTAL_TYPE}) AS total_so_far,
            s.service_id, s.service_name, c.contractor_id, c.contract_end
     FROM {{db}}.monthly_bill b
-    JOIN ({{db}}.apartment a JOIN totals t ON {_same("a.apartment_no", "t.apartment_no")})
+    JOIN ({{db}}.apartment a JOIN ({_TOTALS}) t ON lower(rtrim(a.apartment_no)) = t.apartment_key)
         ON {_same("b.apartment_no", "a.apartment_no")}
     JOIN ({{db}}.service s JOIN {{db}}.contractor c ON {_same("s.contractor_id", "c.contractor_id")})
         ON {_same("b.service_id", "s.service_id")}
@@ -66,9 +72,9 @@ _ATTENDANCE = f"""
            e.event_name, e.event_date, e.location, o.person_name AS organizer
     FROM (SELECT DISTINCT person_id, lower(rtrim(event_id)) AS event_key FROM {{db}}.event_attendee) l
     JOIN ({{db}}.person p JOIN {{db}}.apartment a ON {_same("p.apartment_no", "a.apartment_no")})
-        ON l.person_id = p.person_id
-    JOIN ({{db}}.community_event e JOIN {{db}}.person o ON e.organizer_id = o.person_id)
-        ON l.event_key = lower(rtrim(e.event_id))
+        ON {_equal("l.person_id", "p.person_id")}
+    JOIN ({{db}}.community_event e JOIN {{db}}.person o ON {_equal("e.organizer_id", "o.person_id")})
+        ON {_equal("l.event_key", "lower(rtrim(e.event_id))")}
 """
 REPORT_VIEWS = {
     "monthly_bill_details": _BILL_DETAILS,
@@ -76,9 +82,19 @@ REPORT_VIEWS = {
     "service_frequency": _ranked(_FREQUENCY, "times_used", "frequency_rank"),
     "event_attendance": _ATTENDANCE,
 }
+COMPUTED_VIEWS = {
+    "apartment_service_total": f"""
+        SELECT a.*, CAST(coalesce(t.total, 0) AS {TOTAL_TYPE}) AS service_total
+        FROM {{db}}.apartment a LEFT JOIN ({_TOTALS}) t ON lower(rtrim(a.apartment_no)) = t.apartment_key
+    """,
+    "bill_total_amount": f"""
+        SELECT b.receipt_no, b.bill_date, b.apartment_no, b.service_id, s.cost AS total_amount
+        FROM {{db}}.monthly_bill b LEFT JOIN {{db}}.service s ON {_same("b.service_id", "s.service_id")}
+    """,
+}
 
 
 def create_report_views(database: Database) -> None:
-    """Define the four reports in the database, whether or not its tables hold rows yet."""
-    for name, query in REPORT_VIEWS.items():
+    """Define the four reports and the two tables with computed columns, whether or not there are rows yet."""
+    for name, query in (REPORT_VIEWS | COMPUTED_VIEWS).items():
         database.spark.sql(f"CREATE OR REPLACE VIEW {database.qualified(name)} AS {query.format(db=database.name)}")

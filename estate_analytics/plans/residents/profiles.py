@@ -40,7 +40,9 @@ def engagement(person: DataFrame, event: DataFrame, attendee: DataFrame, visit:
         "events_organized": events.select("organizer_id", "event_date"),
         "guest_visits": facts.distinct_visits(visit).select("person_id", F.to_date("visited_at")),
     }
-    stacked = union_all(rows.toDF("person_id", "day").withColumn(name, F.lit(True)) for name, rows in activities.items())
+    stacked = union_all(
+        rows.toDF("person_id", "day").withColumn(name, F.lit(True)) for name, rows in activities.items()
+    )
     counts = (F.count(name).alias(name) for name in activities)
     totals = stacked.groupBy("person_id").agg(*counts, F.max("day").alias("last_active"))
     profiles = person.join(totals, "person_id", "left")

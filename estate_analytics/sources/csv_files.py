@@ -15,9 +15,10 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write a new folder of CSV files in which a null is an empty field and empty text is ``""``."""
-    rows.write.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    options = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": rows_per_file}
+    rows.write.options(**options).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], line_end: str = "\n") -> DataFrame:

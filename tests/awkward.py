@@ -4,11 +4,11 @@ Values come from very small pools, so that ties, repeats, nulls and exact bounda
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 TICK = timedelta(microseconds=1)
-BUILDINGS = [(-1, "Below"), (1, "One"), (2, "Two  "), (3, ""), (4, None), (5, "n" * 256), (6, "é" * 255 + " "), (7, "Void")]
+BUILDINGS = {-1: "Below", 1: "One", 2: "Two  ", 3: "", 4: None, 5: "n" * 256, 6: "é" * 255 + " ", 7: "Void"}
 BUILDING_IDS = [-1, 1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 5, 6, 99, None]
 UNITS = ["H1-01A", "É-1", "Pad  ", " lead", "", "u" * 21, "😀" * 20, 'q"1,', *(f"U{n}" for n in range(32))]
 CONTRACTORS = [
@@ -63,9 +63,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for n in range(1, 91)
     ]
     event_ids = ["É1", "e" * 21, *(f"{pick('Ee')}v{n}" for n in range(38))]
-    places = ["Hall", "HALL ", "Roof", "", "l" * 61, None]
+    places = [*["Hall", "HALL ", "Roof"] * 6, "", "l" * 61, None]
     events = [
-        (key, pick(KINDS), mostly(places[:3], places), mostly(EVENT_DAYS, ODD_DAYS), mostly(TIMES, ODD_TIMES), someone())
+        (key, pick(KINDS), pick(places), mostly(EVENT_DAYS, ODD_DAYS), mostly(TIMES, ODD_TIMES), someone())
         for key in event_ids
     ]
     firms = [name for name, _ in CONTRACTORS]
@@ -74,7 +74,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     spaces = ["p" * 21, *(f"P{n}" for n in range(30))]
     bits = ["0", "1", "true", "FALSE", "1", "0", " 1", "van", "", None]
     return {
-        "building": BUILDINGS,
+        "building": list(BUILDINGS.items()),
         "apartment": [(unit, pick(BUILDING_IDS), pick([None, -1, 0, 1, 2, 3])) for unit in [*UNITS, "Vacant"]],
         "contractor": [*CONTRACTORS, ("Idle", date(2024, 2, 1))],
         "service": [*services, ("Dear", "Gild", Decimal("922337203685477.5807"), "Steady")],
@@ -116,7 +116,7 @@ def _bills(chance: random.Random, spelled) -> list[tuple]:
             batches += [batch[::-1], batch + batch[:1], batch + batch]
     delays = [timedelta(0), -TICK, TICK, timedelta(days=4), timedelta(days=31), timedelta(days=400, hours=2)]
     rows = [
-        (*charge, batch_id, datetime.combine(charge[0] or date(2023, 1, 1), datetime.min.time()) + chance.choice(delays))
+        (*charge, batch_id, datetime.combine(charge[0] or date(2023, 1, 1), time()) + chance.choice(delays))
         for batch_id, batch in zip(chance.sample(range(-5, 5000), len(batches)), batches)
         for charge in batch
     ]

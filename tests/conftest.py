@@ -19,7 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that a result which depends on the zone shows up."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -78,7 +78,9 @@ def small_portfolio() -> dict[str, list[tuple]]:
         "apartment": [(unit, 1, 2) for unit in (*(f"A10{n}" for n in range(1, 10)), "A201")],
         "contractor": [("Brushworks", date(2025, 1, 1))],
         "service": [(f"S{n:02}", f"Work {n}", Decimal(price), "Brushworks") for n, price in enumerate(prices, 1)],
-        "monthly_bill": [(n, date(2023, month, 1), unit, work, 1, NOON) for n, (work, unit, month) in enumerate(charges, 1)],
+        "monthly_bill": [
+            (n, date(2023, month, 1), unit, work, 1, NOON) for n, (work, unit, month) in enumerate(charges, 1)
+        ],
         "person": [(n, f"900-00-000{n}", f"Resident {n}", f"200-555-010{n}", unit) for n, unit in enumerate(homes, 1)],
         "community_event": [(f"E{n}", f"Evening {n}", "Hall", f"2023-05-0{n}", "18:00", n + 2) for n in (1, 2, 3)],
         "event_attendee": [(1, "E1"), (2, "E1"), (1, "E2"), (4, "E2")],

@@ -31,11 +31,12 @@ def test_active_hosts_are_within_five_percent(spark, filled_dir):
     assert [row[:2] for row in estimates] == sorted((day, len(people)) for day, people in hosts.items())
     for day, _, that_day, that_month in estimates:
         recent = {person for other, people in hosts.items() if 0 <= (day - other).days < 30 for person in people}
-        assert math.isclose(that_day, len(set(hosts[day])), rel_tol=0.04) and math.isclose(that_month, len(recent), rel_tol=0.04)
+        assert math.isclose(that_day, len(set(hosts[day])), rel_tol=0.04)
+        assert math.isclose(that_month, len(recent), rel_tol=0.04)
 
 
 def test_spend_quantiles_are_real_amounts_near_their_position(spark, filled_dir):
-    sql = "SELECT bill_month, sum(price) FROM charges WHERE apartment_no IS NOT NULL GROUP BY bill_month, apartment_no ORDER BY 2"
+    sql = "SELECT bill_month, sum(price) FROM charges WHERE apartment_no IS NOT NULL GROUP BY bill_month, apartment_no"
     amounts = grouped(sorted(row for row in query(filled_dir, sql) if row[0]))
     estimates = rows_of(billing.approx_spend_quantiles(spark, filled_dir))
     assert [row[:2] for row in estimates] == [(month, len(values)) for month, values in amounts.items()]
@@ -46,9 +47,11 @@ def test_spend_quantiles_are_real_amounts_near_their_position(spark, filled_dir)
 
 
 def test_heavy_services_are_found_among_more_keys_than_the_sketch_holds(spark, tmp_path):
-    counts = Counter({"hot": 40_000, "": 900, "edge": 250, "light": 120} | {f"rare{n}": 1 + n % 3 for n in range(40_000)})
+    counts = Counter({"hot": 40_000, "": 900, "edge": 250, "light": 120})
+    counts.update({f"rare{n}": 1 + n % 3 for n in range(40_000)})
     keys = sorted(enumerate([*counts.elements(), None]), key=lambda item: item[0] * 7919 % 10_007)
-    data_dir = write_tables(tmp_path, {"monthly_bill": [(n, None, None, key and key.upper(), 1, NOON) for n, key in keys]})
+    bills = [(n, None, None, key and key.upper(), 1, NOON) for n, key in keys]
+    data_dir = write_tables(tmp_path, {"monthly_bill": bills})
     found = rows_of(billing.approx_heavy_services(spark, data_dir))
     assert [(key, total) for key, _, total in found] == [(key, counts.total()) for key in ("", "edge", "hot")]
     assert all(abs(estimate - counts[key]) <= 0.001 * total for key, estimate, total in found)

@@ -18,7 +18,7 @@ from tests.tables import OTHER_KEY, TEST_KEY, frame
 SECRETS = ["900-00-0001", "900-00-0001", " padded ", "", "żółć😀", None]
 
 EXPECTED = {
-    match_key: {"A1": "a1", "a1  ": "a1", " A1": " a1", "É\t": "é\t", "A ": "a ", "": "", None: None},
+    match_key: {"A1": "a1", "a1  ": "a1", " A1": " a1", "É\t": "é\t", "A\xa0": "a\xa0", "": "", None: None},
     significant_length: {"ab  ": 2, " ab": 3, "ab\n": 3, "😀": 1, None: None},
     parsing.parse_date: {
         "2024-02-29": date(2024, 2, 29),
@@ -41,7 +41,8 @@ EXPECTED = {
 
 
 def evaluate(spark, function, texts) -> list:
-    return [row[0] for row in frame(spark, "text string", [(text,) for text in texts]).select(function(F.col("text"))).collect()]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return [value for (value,) in rows.select(function(F.col("text"))).collect()]
 
 
 @pytest.mark.parametrize("function", EXPECTED, ids=lambda function: function.__name__)
@@ -50,7 +51,8 @@ def test_text_function(spark, function):
 
 
 def test_shift_months_crosses_years():
-    assert [shift_months(date(2024, 1, 31), n) for n in (-13, 0, 11)] == [date(2022, 12, 1), date(2024, 1, 1), date(2024, 12, 1)]
+    shifted = [shift_months(date(2024, 1, 31), months) for months in (-13, 0, 11)]
+    assert shifted == [date(2022, 12, 1), date(2024, 1, 1), date(2024, 12, 1)]
 
 
 def test_encryption_restores_every_text_exactly(spark, cipher):

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.operators.integrity import key_violations, missing_parents, respelled_keys
@@ -15,7 +14,17 @@ from estate_analytics.sources.csv_files import write_csv
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import SchemaMismatch, read_dataset, read_table
 from tests.comparison import rows_of
-from tests.tables import NOON, OTHER_KEY, TEST_KEY, TODAY, frame, small_portfolio, stored_bytes, write_rows, write_tables
+from tests.tables import (
+    NOON,
+    OTHER_KEY,
+    TEST_KEY,
+    TODAY,
+    frame,
+    small_portfolio,
+    stored_bytes,
+    write_rows,
+    write_tables,
+)
 
 NEW_BILLS = "bill_date date, apartment_no string, service_id string, batch_id bigint, received_at timestamp_ntz"
 NEW_PERSONS = "ssn string, person_name string, phone string, apartment_no string"
@@ -31,7 +40,8 @@ def database(spark, folder) -> Database:
 
 
 def insert_bills(database: Database, rows: list[tuple], as_of: date = TODAY) -> int:
-    return bulk.insert_rows(database, "monthly_bill", frame(database.spark, NEW_BILLS, rows), as_of=as_of, order_by=["bill_date"])
+    new = frame(database.spark, NEW_BILLS, rows)
+    return bulk.insert_rows(database, "monthly_bill", new, as_of=as_of, order_by=["bill_date"])
 
 
 def test_one_bad_row_refuses_the_insert_and_uses_up_no_number(database):
@@ -39,7 +49,7 @@ def test_one_bad_row_refuses_the_insert_and_uses_up_no_number(database):
     with pytest.raises(bulk.RuleViolation) as refusal:
         insert_bills(database, [GOOD_BILL, (TODAY, "Z9", "S01", 3, NOON), (None, "A101", "S01", 3, NOON)])
     assert refusal.value.counts == {"unknown_apartment": 1, "missing_value": 1}
-    assert refusal.value.rows.count() == 2
+    assert refusal.value.bad_rows.count() == 2
     insert_bills(database, [GOOD_BILL])
     stored = database.read("monthly_bill").select("receipt_no", "apartment_no", "service_id")
     assert rows_of(stored) == [(n, "A101", "S01") for n in (1, 2, 3)]
@@ -64,7 +74,7 @@ def test_identity_number_stays_unique_across_inserts(spark, database, cipher):
     bulk.insert_rows(database, "person", resident, as_of=TODAY, cipher=cipher, order_by=["person_name"])
     with pytest.raises(bulk.RuleViolation, match="duplicate_ssn") as refusal:
         bulk.insert_rows(database, "person", resident, as_of=TODAY, cipher=cipher, order_by=["person_name"])
-    assert "ssn" not in refusal.value.rows.columns
+    assert "ssn" not in refusal.value.bad_rows.columns
     with pytest.raises(ValueError, match="another key"):
         bulk.insert_rows(database, "person", resident, as_of=TODAY, cipher=Cipher(spark, OTHER_KEY), order_by=["phone"])
 
@@ -86,7 +96,7 @@ def test_loaded_database_is_whole_and_holds_no_secret(spark, awkward_dir, folder
     jobs.load_dataset(spark, awkward_dir, output_dir=folder.path, key=TEST_KEY)
     database, faults = Database(folder).open(), []
     for name, table in database.tables.items():
-        faults.append(key_violations(database.read(name), [field.name for field in table.key]).select(F.lit(name).alias("table")))
+        faults.append(key_violations(database.read(name), [field.name for field in table.key]))
         for field in table.foreign_keys:
             link = (database.read(name), field.name, database.read(field.parent), parent_key(field))
             faults += [missing_parents(*link), *([respelled_keys(*link)] if field.is_text else [])]
@@ -164,18 +174,21 @@ def test_csv_keeps_every_value(spark, awkward_dir, folder, name):
 
 
 def test_csv_keeps_texts_that_look_like_syntax(spark, folder):
-    texts = ['"', '""', '"a"', 'a""b', "\\", '\\"', "\r", "\n", "a\r\n\nb", "#x", ",", " ", "\t", "null", "﻿x", "\0", "", None]
+    quoting = ['"', '""', '"a"', 'a""b', "\\", '\\"', ",", "#x"]
+    texts = [*quoting, "\r", "\n", "a\r\n\nb", " ", "\t", "null", "﻿x", "\0", "", None]
     original = frame(spark, "service", [(first, second, None, first) for first in texts for second in texts])
     write_csv(original, (folder / "csv").path)
-    assert rows_of(import_csv((folder / "csv").path, "service", folder / "table").read().drop("line")) == rows_of(original)
+    imported = import_csv((folder / "csv").path, "service", folder / "table")
+    assert rows_of(imported.read().drop("line")) == rows_of(original)
 
 
 def test_csv_lines_that_do_not_convert_are_quarantined(folder, tmp_path):
     # Lines corrupted on purpose for the test.
-    lines = ["service_id,service_name,cost,contractor_id", "A,,1.5,F", "B,x,n/a,F", "C,x,1.23456,F", 'D,x,"1,5",F', "E,x", "G,x,1,F,y"]
-    (tmp_path / "service.csv").write_bytes("\r\n".join(lines).encode())
+    lines = ["A,,1.5,F", "B,x,n/a,F", "C,x,1.23456,F", 'D,x,"1,5",F', "E,x", "G,x,1,F,y"]
+    (tmp_path / "service.csv").write_bytes("\r\n".join(["service_id,service_name,cost,contractor_id", *lines]).encode())
     table = import_csv(str(tmp_path / "service.csv"), "service", folder / "table", line_end="\r\n")
     assert rows_of(table.read()) == [("A", None, 1.5, "F", None)]
     refused = {row.service_id: row for row in table.read_quarantine().collect()}
-    assert {key: row.reason for key, row in refused.items()} == dict.fromkeys("BCD", "bad_cost") | dict.fromkeys("EG", "damaged_line")
+    reasons = {key: row.reason for key, row in refused.items()}
+    assert reasons == dict.fromkeys("BCD", "bad_cost") | dict.fromkeys("EG", "damaged_line")
     assert "n/a" in refused["B"].line

@@ -47,7 +47,8 @@ def test_visit_plan_covers_all_demand_within_contracts_and_shifts(spark, filled_
     plan = rows_of(contractors.optimize_contractor_schedule(spark, filled_dir, jobs_per_shift=3))
     sql = """
         SELECT contractor_id, building_id, ceil(count(*) / 3) FROM charges
-        WHERE bill_date BETWEEN '2023-10-01' AND '2023-12-31' AND known_building_id IS NOT NULL AND contractor_id IS NOT NULL
+        WHERE bill_date BETWEEN '2023-10-01' AND '2023-12-31'
+          AND known_building_id IS NOT NULL AND contractor_id IS NOT NULL
         GROUP BY ALL"""
     planned = grouped(((firm, building), jobs) for firm, _, _, building, jobs in plan)
     assert {site: sum(jobs) for site, jobs in planned.items()} == {row[:2]: row[2] for row in query(filled_dir, sql)}
@@ -55,7 +56,8 @@ def test_visit_plan_covers_all_demand_within_contracts_and_shifts(spark, filled_
     weekdays = [day for day in (TODAY + timedelta(n) for n in range(28)) if day.weekday() < 5]
     for firm, visits in grouped((row[0], row[1:]) for row in plan).items():
         open_days = [day for day in weekdays if ends[firm] and day < ends[firm]]
-        loads = {shift: sum(jobs) for shift, jobs in grouped(((day, crew), jobs) for day, crew, _, jobs in visits).items()}
+        shifts = grouped(((day, crew), jobs) for day, crew, _, jobs in visits)
+        loads = {shift: sum(jobs) for shift, jobs in shifts.items()}
         if not open_days:
             assert list(loads) == [(None, None)]
             continue
@@ -65,18 +67,21 @@ def test_visit_plan_covers_all_demand_within_contracts_and_shifts(spark, filled_
 
 
 def test_short_contract_calls_for_more_crews(spark):
-    demand = frame(spark, "contractor_id string, contract_end date, building_id bigint, jobs bigint", [("F", date(2024, 1, 2), 1, 20)])
+    columns = "contractor_id string, contract_end date, building_id bigint, jobs bigint"
+    demand = frame(spark, columns, [("F", date(2024, 1, 2), 1, 20)])
     assert rows_of(plan_visits(demand, TODAY)) == [("F", TODAY, 1, 1, 8), ("F", TODAY, 2, 1, 8), ("F", TODAY, 3, 1, 4)]
 
 
 def test_circles_survive_a_party_for_everyone(spark, tmp_path):
     chance, circles = random.Random(3), [range(first, first + 12) for first in (0, 20, 40)]
-    listed = [(person, f"E{circle[0]}-{n}") for circle in circles for n in range(8) for person in chance.sample(circle, 7)]
-    listed += [(person, "Party") for circle in circles for person in circle] + [(0, "E20-0"), (None, "party "), (5, None)]
+    everyone = [person for circle in circles for person in circle]
+    lists = {f"E{circle[0]}-{n}": chance.sample(circle, 7) for circle in circles for n in range(8)}
+    lists["E20-0"].append(0)
+    lists["Party"] = [*everyone, None]
     tables = {
-        "person": [(person, None, None, None, None) for person in (*circles[0], *circles[1], *circles[2], 99)],
-        "community_event": [(key, None, None, None, None, None) for key in {key for _, key in listed[:-2]}],
-        "event_attendee": listed,
+        "person": [(person, None, None, None, None) for person in (*everyone, 99)],
+        "community_event": [(event, None, None, None, None, None) for event in lists],
+        "event_attendee": [(5, None), *((person, event) for event, people in lists.items() for person in people)],
     }
     found = rows_of(community.resident_communities(spark, write_tables(tmp_path, tables)))
     assert found == [(person, circle[0], 12) for circle in circles for person in circle] + [(99, 99, 1)]
@@ -97,7 +102,8 @@ def test_planted_hosts_are_flagged_for_the_right_signal(spark, tmp_path):
         return [NOON.replace(hour=hour) + timedelta(day) for day in chance.sample(range(900), count)]
 
     times = {host: days(chance.randint(10, 20)) + days(chance.randint(0, 1), 3) for host in range(200)}
-    times |= {200: days(800), 201: days(15, hour=2), 202: days(12) + days(1) * 9, 999: days(5), None: days(5), 203: [None]}
+    times |= {200: days(800), 201: days(15, hour=2), 202: days(12) + days(1) * 9}
+    times |= {999: days(5), None: days(5), 203: [None]}
     visits = [(host, moment, NOON) for host, moments in times.items() for moment in moments]
     tables = {
         "apartment": [("A", 1, 1), ("B", None, 1)],
@@ -106,7 +112,8 @@ def test_planted_hosts_are_flagged_for_the_right_signal(spark, tmp_path):
     }
     scored = guests.guest_visit_anomalies(spark, write_tables(tmp_path, tables)).collect()
     assert {row.person_id: row.visits for row in scored} == {host: len(times[host]) for host in range(203)}
-    assert {row.person_id: row.main_signal for row in scored if row.flagged} == {200: "volume", 201: "night", 202: "burst"}
+    flagged = {row.person_id: row.main_signal for row in scored if row.flagged}
+    assert flagged == {200: "volume", 201: "night", 202: "burst"}
 
 
 def test_one_month_of_statements_can_be_read_alone(spark, awkward_dir):

@@ -59,7 +59,10 @@ def test_quantiles_stand_at_their_exact_positions(spark, chance):
     rows = [(g, chance.randint(-3, 3) * chance.choice([1, 1000])) for g in range(1, 13) for _ in range(g)]
     wanted = {"low": Fraction(1, 4), "high": Fraction(99, 100)}
     histogram = frame(spark, "g int, v int", rows).groupBy("g", "v").count()
-    expected = [(g, *(sorted(vs)[math.ceil(q * len(vs)) - 1] for q in wanted.values())) for g, vs in grouped(rows).items()]
+    expected = [
+        (g, *(sorted(values)[math.ceil(q * len(values)) - 1] for q in wanted.values()))
+        for g, values in grouped(rows).items()
+    ]
     assert_same_rows(rows_of(ordering.exact_quantiles(histogram, "v", "count", wanted, within=["g"])), expected)
 
 
@@ -77,7 +80,8 @@ def test_numbers_have_no_gaps_across_slices(spark, chance, configured, partition
 def test_tiled_join_equals_a_plain_join(spark, chance):
     left, right = ([(chance.choice([None, 1, 1, 1, 2, n]), n % 40) for n in range(90)] for _ in range(2))
     joined = tiled_join(frame(spark, "k int, a int", left), frame(spark, "k int, b int", right), ["k"], tile_rows=4)
-    assert_same_rows(rows_of(joined), [(k, a, b) for (k, a), (j, b) in product(left, right) if k == j and k is not None])
+    expected = [(k, a, b) for (k, a), (j, b) in product(left, right) if k == j and k is not None]
+    assert_same_rows(rows_of(joined), expected)
 
 
 def hourly_events(chance: random.Random) -> list[tuple]:
@@ -104,7 +108,7 @@ def test_spans_merge_across_exactly_the_gap_and_under_a_long_span(spark):
     def span(key: int, start: float, end: float, size: int) -> tuple:
         return key, NOON + timedelta(minutes=start), NOON + timedelta(minutes=end), size
 
-    spans = [span(1, 0, 0, 1), span(1, 30, 30, 1), span(1, 60.001, 300, 5), span(1, 100, 100, 1), span(1, 320, 320, 1), span(2, 0, 0, 1)]
+    spans = [span(1, 60.001, 300, 5), span(2, 0, 0, 1), *(span(1, minute, minute, 1) for minute in (0, 30, 100, 320))]
     rows = frame(spark, "k int, a timestamp_ntz, z timestamp_ntz, n bigint", spans)
     merged = temporal.merge_spans(rows, "k", "a", "z", "n", timedelta(minutes=30))
     assert rows_of(merged) == [span(1, 0, 30, 2), span(1, 60.001, 320, 7), span(2, 0, 0, 1)]
@@ -116,7 +120,8 @@ def test_components_of_a_long_chain_a_star_and_noise(spark, chance):
         *((1000, leaf) for leaf in range(1000, 1200)),
         *((chance.randint(-300, -1), chance.randint(-300, -1)) for _ in range(130)),
     ]
-    found = grouped((label, node) for node, label in rows_of(graph.connected_components(frame(spark, "a bigint, b bigint", edges))))
+    labelled = graph.connected_components(frame(spark, "a bigint, b bigint", edges))
+    found = grouped((label, node) for node, label in rows_of(labelled))
     assert set(map(frozenset, found.values())) == components(edges)
 
 
@@ -133,7 +138,7 @@ def test_page_rank_equals_the_plain_iteration(spark, chance):
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(7):
         base = (0.2 + 0.8 * sum(scores[node] for node in nodes if not sent[node])) / len(nodes)
-        received = grouped((target, scores[source] * weight / sent[source]) for (source, target), weight in weights.items())
+        received = grouped((target, scores[source] * n / sent[source]) for (source, target), n in weights.items())
         scores = {node: base + 0.8 * sum(received[node]) for node in nodes}
     edges = frame(spark, "source bigint, target bigint, weight bigint", [(*edge, n) for edge, n in weights.items()])
     ranked = graph.page_rank(frame(spark, "node bigint", [(node,) for node in nodes]), edges, damping=0.8, iterations=7)
@@ -152,14 +157,16 @@ def test_no_similar_text_is_missed(spark, chance, max_edits, small_group):
     rows = {(chance.choice([1, 1, 2]), edited(text)) for text in originals for _ in range(30)}
     texts = frame(spark, "g int, text string", list(rows))
     found = rows_of(similarity.similar_texts(texts, "g", "text", max_edits, small_group))
-    distances = [(g, a, b, edit_distance(a, b)) for g, texts in grouped(rows).items() for a, b in combinations(sorted(texts), 2)]
-    assert_same_rows([(g, *sorted((a, b)), d) for g, a, b, d in found], [row for row in distances if row[3] <= max_edits])
+    pairs = [(g, a, b, edit_distance(a, b)) for (g, a), (other, b) in combinations(sorted(rows), 2) if g == other]
+    expected = [pair for pair in pairs if pair[3] <= max_edits]
+    assert_same_rows([(g, *sorted((a, b)), distance) for g, a, b, distance in found], expected)
 
 
 @pytest.mark.parametrize("small_set", [2, 6, 64])
 @pytest.mark.parametrize("part", [0, 0.6])
 def test_overlapping_sets_are_exact_whichever_route_they_take(spark, chance, small_set, part):
-    sets = {owner: {0, *chance.sample(range(16), chance.choice([0, 2, 4, 6, 9, 15])), 100 + owner} for owner in range(50)}
+    sizes = [0, 2, 4, 6, 9, 15]
+    sets = {owner: {0, *chance.sample(range(16), chance.choice(sizes)), 100 + owner} for owner in range(50)}
     members = frame(spark, "owner int, item int", [(owner, item) for owner, items in sets.items() for item in items])
     found = similarity.overlapping_sets(members, lambda size: F.greatest(F.lit(3), F.ceil(size * part)), small_set)
     pairs = [(a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
@@ -167,18 +174,17 @@ def test_overlapping_sets_are_exact_whichever_route_they_take(spark, chance, sma
 
 
 def test_sample_has_its_exact_size_however_the_input_is_split(spark):
-    rows = frame(
-        spark,
-        "g int, id int, size int, quota int",
-        [(g, g * 10_000 + n, size, quota) for g, size, quota in ((1, 1, 1), (2, 70, 70), (3, 9000, 400)) for n in range(size)],
-    )
+    groups = ((1, 1, 1), (2, 70, 70), (3, 9000, 400))
+    population = [(g, g * 10_000 + n, size, quota) for g, size, quota in groups for n in range(size)]
+    rows = frame(spark, "g int, id int, size int, quota int", population)
 
     def draw(source, seed: int) -> list[tuple]:
         return rows_of(sample_exactly(source, "id", ["g"], size="size", quota="quota", seed=seed))
 
     drawn = draw(rows, seed=5)
     assert Counter(row[0] for row in set(drawn)) == {1: 1, 2: 70, 3: 400}
-    assert all(60 <= count <= 140 for count in Counter((row[1] - 30_000) // 2250 for row in drawn if row[0] == 3).values())
+    quarters = Counter((row[1] - 30_000) // 2250 for row in drawn if row[0] == 3)
+    assert all(60 <= count <= 140 for count in quarters.values())
     assert draw(rows.repartition(7), seed=5) == drawn != draw(rows, seed=6)
 
 

@@ -66,7 +66,8 @@ def usage_of(data_dir: str) -> tuple[dict, set, list]:
 
 def test_suggestions_are_taken_more_often_than_popular_kinds(spark, sample_dir):
     used, taken, popular = usage_of(sample_dir)
-    by_popularity = [(unit, kind) for unit, kinds in used.items() for kind in [k for k in popular if k not in kinds][:3]]
+    unused = {unit: [kind for kind in popular if kind not in kinds] for unit, kinds in used.items()}
+    by_popularity = [(unit, kind) for unit, kinds in unused.items() for kind in kinds[:3]]
     hits = sum(row[3] for row in rows_of(jobs.recommend_services(spark, sample_dir)))
     assert hits >= 1.25 * len(taken.intersection(by_popularity))
 
@@ -76,9 +77,12 @@ def test_every_apartment_gets_as_many_new_kinds_as_there_are(spark, awkward_dir,
     used, taken, popular = usage_of(awkward_dir)
     tables = read_tables(spark, awkward_dir, *jobs.BY_APARTMENT)
     rows = rows_of(suggestions.suggest_services(*tables, NEW_YEAR, count=7, modelled=modelled))
-    assert [row[:2] for row in rows] == [(unit, n + 1) for unit in sorted(used) for n in range(min(7, len(popular) - len(used[unit])))]
+    due = {unit: min(7, len(popular) - len(used[unit])) for unit in sorted(used)}
+    assert [row[:2] for row in rows] == [(unit, n + 1) for unit, count in due.items() for n in range(count)]
     assert len({(unit, kind) for unit, _, kind, _ in rows}) == len(rows)
-    assert all(kind in popular and kind not in used[unit] and hit == ((unit, kind) in taken) for unit, _, kind, hit in rows)
+    for unit, _, kind, hit in rows:
+        assert kind in popular and kind not in used[unit]
+        assert hit == ((unit, kind) in taken)
 
 
 def test_segments_are_tight_and_their_distances_exact(spark, filled_dir):
@@ -107,15 +111,20 @@ def test_segments_are_tight_and_their_distances_exact(spark, filled_dir):
 )
 def test_bills_after_the_cutoff_change_no_prediction(spark, awkward_dir, model, others, cutoff, outcome):
     bill, *tables = read_tables(spark, awkward_dir, "monthly_bill", *others)
-    informed, blind = (rows_of(model(bills, *tables, cutoff).drop(outcome)) for bills in (bill, bill.where(F.col("bill_date") < cutoff)))
+    earlier = bill.where(F.col("bill_date") < cutoff)
+    informed, blind = (rows_of(model(bills, *tables, cutoff).drop(outcome)) for bills in (bill, earlier))
     assert informed
     assert_same_rows(informed, blind)
 
 
 def test_attendance_after_the_cutoff_changes_no_prediction(spark, awkward_dir):
-    event, attendee, *tables = read_tables(spark, awkward_dir, "community_event", "event_attendee", "person", "apartment")
-    attended = facts.attendance(attendee, tables[0], event, "event_id", "event_date")
+    event, attendee = read_tables(spark, awkward_dir, "community_event", "event_attendee")
+    person, apartment = read_tables(spark, awkward_dir, "person", "apartment")
+    attended = facts.attendance(attendee, person, event, "event_id", "event_date")
     earlier = attended.where(F.col("event_date") < JULY).select(attendee.columns)
-    informed, blind = (rows_of(turnout.predict_turnout(event, rows, *tables, JULY).drop("attendees")) for rows in (attendee, earlier))
+    informed, blind = (
+        rows_of(turnout.predict_turnout(event, listed, person, apartment, JULY).drop("attendees"))
+        for listed in (attendee, earlier)
+    )
     assert informed
     assert_same_rows(informed, blind)

@@ -76,7 +76,7 @@ def test_views_defined_on_empty_tables_show_the_reports_of_later_rows(spark, fol
     views.create_report_views(database)
     assert all(database.read(name).isEmpty() for name in views.REPORT_VIEWS)
     copy_tables(database, read_dataset(spark, awkward_dir, views.VIEW_TABLES), cipher)
-    for name in views.REPORT_VIEWS:
+    for name in views.REPORT_VIEWS | views.COMPUTED_VIEWS:
         assert assert_meets_specification(getattr(jobs, name), database.read(name), awkward_dir)
     database.clear("monthly_bill")
     assert database.read("highest_spending").isEmpty()

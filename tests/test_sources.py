@@ -69,7 +69,8 @@ def test_database_has_thirteen_typed_tables(spark, folder):
 
 
 def test_database_can_be_opened_again_under_another_name(spark, folder):
-    Database(folder, ["contractor"]).create().append("contractor", frame(spark, "contractor", [("Firm", date(2025, 1, 1))]))
+    database = Database(folder, ["contractor"]).create()
+    database.append("contractor", frame(spark, "contractor", [("Firm", date(2025, 1, 1))]))
     Database(folder, ["contractor"], name="reopened").open()
     assert rows_of(spark.sql("SELECT contractor_id FROM reopened.contractor")) == [("Firm",)]
 

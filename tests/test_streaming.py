@@ -81,21 +81,24 @@ def test_late_bills_push_a_service_off_the_board(folder):
     first = [bill(1, MAY, "A101", "S02"), bill(2, MAY, "A101", "S01"), bill(3, JUNE, "A101", "S06")]
     assert stream.deliver(first) == [(MAY, "S02", 1, 75, 1), (JUNE, "S06", 1, 25, 1)]
     late = [bill(4, MAY, "A102", "S01"), bill(5, MAY, "A102", "S03"), bill(6, MAY, "unknown", "S10")]
-    assert stream.deliver(late, crash=True) == [(MAY, "S01", 2, 100, 1), (MAY, "S03", 1, 100, 1), (JUNE, "S06", 1, 25, 1)]
+    board = stream.deliver(late, crash=True)
+    assert board == [(MAY, "S01", 2, 100, 1), (MAY, "S03", 1, 100, 1), (JUNE, "S06", 1, 25, 1)]
 
 
 def test_guest_counts_drop_copies_and_set_late_visits_aside(folder):
     stream, day = Harness(folder, GuestCounts), 24 * 60
     misdated = (9, 1, at(90 * day), at(0))
     stream.deliver([(1, 1, at(0), at(0)), (1, 1, at(0), at(0)), (2, 1, None, at(0)), misdated], crash=True)
-    counts = stream.deliver([(1, 1, at(0), at(0)), (3, 2, at(0), at(day)), (4, 2, at(0), at(day + 0.001)), (5, 77, at(0), at(1))])
+    just_in_time, just_late = (3, 2, at(0), at(day)), (4, 2, at(0), at(day + 0.001))
+    counts = stream.deliver([(1, 1, at(0), at(0)), just_in_time, just_late, (5, 77, at(0), at(1))])
     assert counts == [(1, JUNE, 2, 1), (1, at(90 * day).date(), 1, 0)]
     assert rows_of(stream.feed().visits.read_quarantine().select("visit_id")) == [(4,)]
 
 
 def test_visit_out_of_order_joins_two_open_parties(folder):
     stream = Harness(folder, GuestParties)
-    assert stream.deliver([(1, 1, at(0), at(0)), (2, 1, at(60), at(60))]) == [(1, at(0), at(0), 1), (1, at(60), at(60), 1)]
+    apart = stream.deliver([(1, 1, at(0), at(0)), (2, 1, at(60), at(60))])
+    assert apart == [(1, at(0), at(0), 1), (1, at(60), at(60), 1)]
     assert stream.deliver([(3, 1, at(30), at(900)), (2, 1, at(60), at(60))], crash=True) == [(1, at(0), at(60), 3)]
     parties = stream.deliver([(4, 1, at(70), at(9000)), (5, 1, at(9000), at(9000))])
     assert parties == [(1, at(0), at(60), 3), (1, at(9000), at(9000), 1)]
