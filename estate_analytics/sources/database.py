@@ -27,23 +27,19 @@ class Database:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"not a database name: {self.name!r}")
 
+    @classmethod
+    def at(cls, folder: Folder, name: str | None = None) -> "Database":
+        """The database that an earlier run left in ``folder``, registered in this session."""
+        tables = [table for table in folder.names() if table in STORED_TABLES]
+        if not tables:
+            raise FileNotFoundError(f"there is no database in {folder.path}")
+        return cls(folder, tables, name)._register()
+
     def create(self) -> "Database":
         """Create the database with every table empty, superseding whatever the folder held."""
         for table in self.tables:
             self._versions(table).clear()
-        return self.open()
-
-    def open(self) -> "Database":
-        """Register the tables that an earlier run left in the folder."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :path", {"path": self.folder.uri()})
-        for name, table in self.tables.items():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl(table.stored_types)}) "
-                "USING parquet LOCATION :path",
-                {"path": self._versions(name).location().uri()},
-            )
-            self._point_at_current_version(name)
-        return self
+        return self._register()
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view of this database."""
@@ -67,6 +63,16 @@ class Database:
         self._versions(name).clear()
         self._point_at_current_version(name)
 
+    def _register(self) -> "Database":
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :path", {"path": self.folder.uri()})
+        for name, table in self.tables.items():
+            if self.spark.catalog.tableExists(self.qualified(name)):
+                self._point_at_current_version(name)
+            else:
+                definition = f"{self.qualified(name)} ({ddl(table.stored_types)}) USING parquet LOCATION :path"
+                self.spark.sql(f"CREATE TABLE {definition}", {"path": self._versions(name).location().uri()})
+        return self
+
     def _versions(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.folder / name, ddl(self.tables[name].stored_types))
 

@@ -94,7 +94,7 @@ def test_misuse_of_insert_is_explained(spark, database, table, columns, options,
 
 def test_loaded_database_is_whole_and_holds_no_secret(spark, awkward_dir, folder, tmp_path):
     jobs.load_dataset(spark, awkward_dir, output_dir=folder.path, key=TEST_KEY)
-    database, faults = Database(folder).open(), []
+    database, faults = Database.at(folder), []
     for name, table in database.tables.items():
         faults.append(key_violations(database.read(name), [field.name for field in table.key]))
         for field in table.foreign_keys:

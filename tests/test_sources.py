@@ -71,7 +71,7 @@ def test_database_has_thirteen_typed_tables(spark, folder):
 def test_database_can_be_opened_again_under_another_name(spark, folder):
     database = Database(folder, ["contractor"]).create()
     database.append("contractor", frame(spark, "contractor", [("Firm", date(2025, 1, 1))]))
-    Database(folder, ["contractor"], name="reopened").open()
+    Database.at(folder, name="reopened")
     assert rows_of(spark.sql("SELECT contractor_id FROM reopened.contractor")) == [("Firm",)]
 
 
