@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that small tables do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,3 +13,20 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         return [future.result() for future in [pool.submit(action) for action in actions]]
+
+
+def run_parents_first(spark: SparkSession, action: Callable[[str], None], parents: Mapping[str, Collection]) -> None:
+    """Call ``action`` with each name as soon as it has succeeded for all of that name's parents."""
+
+    def after(name: str, awaited: list[Future]) -> None:
+        for future in awaited:
+            future.result()
+        action(name)
+
+    started: dict[str, Future] = {}
+    with ThreadPoolExecutor(max_workers=max(len(parents), 1)) as pool:
+        for name in TopologicalSorter(parents).static_order():
+            awaited = [started[parent] for parent in parents[name]]
+            started[name] = pool.submit(inheritable_thread_target(spark)(after), name, awaited)
+        for future in started.values():
+            future.result()

@@ -75,11 +75,15 @@ class Cipher:
         cipher_name, fingerprint_name = sealed_names(column)
         return rows.withColumn(column, self.decrypt(F.col(cipher_name))).drop(cipher_name, fingerprint_name)
 
-    def require_own(self, sealed: DataFrame, column: str) -> None:
-        """Refuse to add to a table that was sealed under another key, whose fingerprints would never match."""
+    def owns(self, sealed: DataFrame, column: str) -> bool:
+        """Whether a table is sealed under this key, or holds no secret yet. One table has one key, so one row tells."""
         ciphertext = F.col(sealed_names(column)[0])
         witness = sealed.where(ciphertext.isNotNull()).select(self.can_decrypt(ciphertext)).first()
-        if witness and not witness[0]:
+        return witness is None or witness[0]
+
+    def require_own(self, sealed: DataFrame, column: str) -> None:
+        """Refuse to add to a table that was sealed under another key, whose fingerprints would never match."""
+        if not self.owns(sealed, column):
             raise ValueError(f"the stored {column} values were encrypted under another key")
 
     def _key(self, part: str) -> Column:

@@ -18,6 +18,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def month_from_number(number: Column) -> Column:
+    """First day of the month that has this :func:`month_number`."""
+    return F.add_months(F.lit(date(2000, 1, 1)), (number - (2000 * 12 + 1)).cast("int"))
+
+
 def hour_number(instant: Column | str) -> Column:
     """A number that rises by one with each hour of the calendar."""
     return F.unix_date(F.to_date(instant)).cast("bigint") * 24 + F.hour(instant)

@@ -75,14 +75,18 @@ class Table:
 
     @property
     def stored_types(self) -> dict[str, str]:
-        """Column types as stored: formatted text converted, the secret replaced by its sealed form."""
-        types = {}
+        """Column types as stored."""
+        return self.as_stored().raw_types
+
+    def as_stored(self) -> "Table":
+        """The same rules for stored rows, in which formatted text is typed and the secret is sealed."""
+        fields = []
         for field in self.fields:
             if field.name == self.secret:
-                types |= dict.fromkeys(sealed_names(field.name), "binary")
+                fields += [Field(name, "binary") for name in sealed_names(field.name)]
             else:
-                types[field.name] = str(field.text_format or field.type)
-        return types
+                fields.append(replace(field, type=str(field.text_format or field.type), text_format=None))
+        return replace(self, fields=tuple(fields), secret=self.secret and sealed_names(self.secret)[1])
 
 
 def sealed_names(column: str) -> tuple[str, str]:

@@ -125,7 +125,8 @@ def _pairs_of_small_sets(members: DataFrame) -> DataFrame:
     ``needs - 2`` others in both sets, so both sets sign them.
     """
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "item")))["item"]
-    sets = members.groupBy("owner", "size", "needs").agg(by_rarity.alias("items")).where("size(items) >= needs")
+    gathered = members.groupBy("owner", "size", "needs").agg(by_rarity.alias("items"))
+    sets = materialize(gathered.where("size(items) >= needs"))
     signed = (
         sets.selectExpr("owner", "slice(items, 1, int(size(items) - needs + 2)) AS rare")
         .selectExpr("owner", "rare", "posexplode(rare) AS (place, first)")

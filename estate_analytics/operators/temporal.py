@@ -6,27 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.periods import hour_number
-from estate_analytics.operators.joins import union_all
+from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.operators.ordering import running_totals
+from estate_analytics.sources.workspace import materialize
 
+BUSY_INSTANTS = 2000
 BEFORE_PROBES, AFTER_PROBES = -1, 1
 
 
-def trailing_counts(events: DataFrame, key: str, time: str, width: timedelta) -> DataFrame:
+def trailing_counts(events: DataFrame, key: str, time: str, width: timedelta, busy: int = BUSY_INSTANTS) -> DataFrame:
     """For each key and instant t with an event, the key's events ``at_instant`` t and ``in_window`` (t - width, t].
 
     An event adds 1 when it happens and takes it back one width later, so the count is a running total. That costs
-    one sort, where a range frame would recount its whole frame for every row, and it splits a busy key by the hour.
+    one sort, where a range frame would recount its whole frame for every row. A key with more than ``busy`` distinct
+    instants is split by the hour.
     """
-    steps = F.stack(F.lit(2), time, F.lit(1), F.col(time) + width, F.lit(-1)).alias(time, "_change")
-    change = F.col("_change")
-    net = (
-        events.select(key, steps)
-        .groupBy(key, time)
-        .agg(F.count_if(change > 0).alias("at_instant"), F.sum(change).alias("_change"))
+    instants = materialize(events.groupBy(key, time).count())
+    busy_keys = materialize(instants.groupBy(key).agg((F.count("*") > busy).alias("_busy")).where("_busy"))
+    size = F.col("count")
+    steps = F.stack(F.lit(2), time, size, F.col(time) + width, -size).alias(time, "at_instant")
+    counted = running_totals(
+        lookup(instants, busy_keys, key, "left").select(key, "_busy", steps),
+        {"in_window": F.col("at_instant")},
+        order_by=[time, "at_instant"],
+        band=F.when(F.col("_busy"), hour_number(time)),
+        within=[key],
     )
-    counted = running_totals(net, {"in_window": change}, order_by=[time], band=hour_number(time), within=[key])
-    return counted.where("at_instant > 0").drop("_change")
+    return counted.where("at_instant > 0").drop("_busy")
 
 
 def count_nearby(probes: DataFrame, events: DataFrame, key: str, time: str, margin: timedelta) -> DataFrame:

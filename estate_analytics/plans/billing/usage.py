@@ -1,32 +1,36 @@
 """How apartments take up, keep and combine services.
 
-Bills are first reduced to one row per month, so every window here is bounded by the calendar.
+Bills are first reduced to the months they fall in, so every window here is bounded by the calendar.
 """
 
 import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.bitsets import bitset, count_members
 from estate_analytics.functions.money import as_total
-from estate_analytics.functions.periods import month_number
+from estate_analytics.functions.periods import month_from_number, month_number
 from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.similarity import overlapping_sets
 from estate_analytics.plans import facts
 from estate_analytics.sources.workspace import materialize
 
 SUBSCRIPTION = ("apartment_key", "service_key")
+BLOCK_MONTHS = 60
 MERGE_LANES = 256
 
 
 def subscription_spells(bill: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFrame:
     """Each maximal run of two or more consecutive months in which an apartment was billed for a service."""
     # Within a run, the month and its place among the billed months rise together, so their difference is constant.
-    run = month_number("bill_month") - F.row_number().over(_in_month_order())
+    run = month_number("bill_month") - F.row_number().over(Window.partitionBy(*SUBSCRIPTION).orderBy("bill_month"))
     spells = (
-        _billed_months(bill)
+        facts.dated(facts.keyed_bills(bill))
+        .groupBy(*SUBSCRIPTION, "bill_month")
+        .agg(F.count("*").alias("bills"))
         .withColumn("run", run)
         .groupBy(*SUBSCRIPTION, "run")
         .agg(
@@ -44,22 +48,28 @@ def subscription_spells(bill: DataFrame, apartment: DataFrame, service: DataFram
 
 
 def missed_charges(bill: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFrame:
-    """Months without a bill for a service that was billed in the two months before and the month after."""
-    month = month_number("bill_month")
-    before, after = F.lag(month).over(_in_month_order()), F.lead(month).over(_in_month_order())
-    skips_one = (before == month - 1) & (after == month + 2)
-    before_gap = _billed_months(bill).withColumn("skips_one", skips_one).where("skips_one")
-    return _named(before_gap, apartment, service).selectExpr(
-        "apartment_no", "service_id", "add_months(bill_month, 1) AS missed_month", "cost AS amount"
-    )
-
-
-def _billed_months(bill: DataFrame) -> DataFrame:
-    return facts.dated(facts.keyed_bills(bill)).groupBy(*SUBSCRIPTION, "bill_month").agg(F.count("*").alias("bills"))
+    """Months without a bill for a service that was billed in the two months before and the month after.
 
-
-def _in_month_order() -> WindowSpec:
-    return Window.partitionBy(*SUBSCRIPTION).orderBy("bill_month")
+    The billed months are held as one bitset per five-year block. Blocks overlap by three months, so every stretch of
+    four months lies whole in the block in which it begins.
+    """
+    month, start = month_number("bill_date"), F.col("start")
+    place = month - F.col("block") * BLOCK_MONTHS
+    blocks = (
+        facts.dated(facts.keyed_bills(bill))
+        .withColumn("block", F.explode(F.sequence(F.floor((month - 3) / BLOCK_MONTHS), F.floor(month / BLOCK_MONTHS))))
+        .groupBy(*SUBSCRIPTION, "block")
+        .agg(bitset(place).alias("months"), F.min(place).alias("first"), F.max(place).alias("last"))
+    )
+    gaps = (
+        blocks.where("last - first >= 3")
+        .withColumn("start", F.expr("explode(sequence(first, last - 3))"))
+        .where((count_members("months", start, (0, 1, 3)) == 3) & (count_members("months", start, [2]) == 0))
+    )
+    missed_month = month_from_number(F.col("block") * BLOCK_MONTHS + start + 2)
+    return _named(gaps, apartment, service).select(
+        "apartment_no", "service_id", missed_month.alias("missed_month"), F.col("cost").alias("amount")
+    )
 
 
 def _named(rows: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFrame:
@@ -69,13 +79,20 @@ def _named(rows: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFra
 
 def retention_cohorts(bill: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFrame:
     """Of the apartments that first took a kind of service in one month, how many use it in each later month."""
-    used = facts.dated(facts.bills_with_kind(bill, service)).select("apartment_key", "kind", "bill_month").distinct()
-    cohort = ("kind", "cohort_month")
+    month, cohort = month_number("bill_date"), ("kind", "cohort_month")
+    blocks = (
+        facts.dated(facts.bills_with_kind(bill, service))
+        .groupBy("apartment_key", "kind", F.floor(month / BLOCK_MONTHS))
+        .agg(bitset(month % BLOCK_MONTHS).alias("months"), F.min(month).alias("first"), F.max(month).alias("last"))
+    )
     active = (
-        facts.of_known_apartments(used, apartment)
-        .withColumn("cohort_month", F.min("bill_month").over(Window.partitionBy("apartment_key", "kind")))
-        .groupBy(*cohort, (month_number("bill_month") - month_number("cohort_month")).alias("months_since"))
-        .agg(F.count("*").alias("active_apartments"))
+        facts.of_known_apartments(blocks, apartment)
+        .withColumn("joined", F.min("first").over(Window.partitionBy("apartment_key", "kind")))
+        .withColumn("month", F.explode(F.sequence("first", "last")))
+        .groupBy("kind", "joined", F.expr("month - joined AS months_since"))
+        .agg(F.sum(F.getbit("months", F.col("month") % BLOCK_MONTHS)).alias("active_apartments"))
+        .where("active_apartments > 0")
+        .select("kind", month_from_number(F.col("joined")).alias("cohort_month"), "months_since", "active_apartments")
     )
     sized = active.withColumn("cohort_size", F.max("active_apartments").over(Window.partitionBy(*cohort)))
     return sized.withColumn("retention", F.expr("active_apartments / cohort_size"))

@@ -84,15 +84,16 @@ def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame, ite
     which makes the result repeatable.
     """
     pairs = facts.attendance(attendee, person, event)
-    weights = pairs.groupBy("event_key").agg(F.ceil(1e6 / F.log2(F.count("*") + 1)).alias("weight"))
+    weights = pairs.groupBy("event_key").agg(F.ceil(1000 / F.log2(F.count("*") + 1)).alias("weight"))
     visits = materialize(lookup(pairs, weights, "event_key"))
     members = _heaviest_label(visits.withColumn("label", F.xxhash64("event_key")), "person_id")
     for _ in range(iterations):
-        events = _heaviest_label(lookup(visits, members, "person_id"), "event_key")
+        events = _heaviest_label(lookup(visits, materialize(members), "person_id"), "event_key")
         members = _heaviest_label(lookup(visits, materialize(events), "event_key"), "person_id")
     return name_groups(person, members, "person_id", "label").toDF("person_id", "community_id", "community_size")
 
 
 def _heaviest_label(votes: DataFrame, voter: str) -> DataFrame:
-    tallies = votes.groupBy(voter, "label").agg(F.sum("weight").alias("weight"))
-    return tallies.groupBy(voter).agg(F.max(F.struct("weight", "label"))["label"].alias("label"))
+    """Weights are whole numbers, so a label's hash, scaled to under a half, breaks ties and nothing else."""
+    tallies = votes.groupBy(voter, "label").agg((F.sum("weight") + F.col("label") / 2.0**65).alias("weight"))
+    return tallies.groupBy(voter).agg(F.max_by("label", "weight").alias("label"))

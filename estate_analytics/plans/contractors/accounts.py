@@ -10,23 +10,23 @@ from estate_analytics.operators.sampling import sample_exactly
 from estate_analytics.plans import facts
 from estate_analytics.sources.workspace import materialize
 
-# A sketch has 2**13 registers: about 4 kB at most, with a standard error near 1.2%.
+# A sketch has 2**13 registers: about 8 kB at most, with a standard error near 1.2%.
 SKETCH_BITS = 13
 
 
 def quarterly_payables(bill: DataFrame, service: DataFrame, contractor: DataFrame) -> DataFrame:
     """What each contractor billed per quarter, the part that no contract covered, and its rank in the quarter."""
-    days = facts.dated(facts.keyed_bills(bill)).groupBy("service_key", "bill_date").count()
-    amount = F.expr("count * cost")
-    quarters = (
-        lookup(days, facts.service_terms(service, contractor, "inner"), "service_key")
-        .groupBy("contractor_id", F.trunc("bill_date", "quarter").alias("quarter_start"))
-        .agg(
-            F.sum("count").alias("bills"),
-            F.count_distinct("service_key").alias("services"),
-            sum_money(amount).alias("amount"),
-            sum_money(F.when(~facts.contract_runs(F.col("bill_date")), amount)).alias("uncovered_amount"),
-        )
+    terms = facts.terms_table(service, contractor, "contractor_id", "contract_end", "cost", how="inner")
+    by_service = (
+        lookup(facts.dated(facts.keyed_bills(bill)), terms, "service_key")
+        .groupBy("contractor_id", F.trunc("bill_date", "quarter").alias("quarter_start"), "service_key", "cost")
+        .agg(F.count("*").alias("bills"), F.count_if(~facts.contract_runs(F.col("bill_date"))).alias("uncovered"))
+    )
+    quarters = by_service.groupBy("contractor_id", "quarter_start").agg(
+        F.sum("bills").alias("bills"),
+        F.count("*").alias("services"),
+        sum_money(F.expr("bills * cost")).alias("amount"),
+        sum_money(F.expr("uncovered * cost")).alias("uncovered_amount"),
     )
     return rank_descending(materialize(quarters), "amount", "amount_rank", within=["quarter_start"])
 

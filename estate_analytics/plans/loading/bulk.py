@@ -4,12 +4,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.concurrency import run_together
+from estate_analytics.concurrency import run_parents_first, run_together
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.keys import match_key
 from estate_analytics.functions.parsing import conform
@@ -65,10 +64,10 @@ def insert_rows(
         raise ValueError(f"order_by is needed to generate {identity}")
     left_out = [field for field in table.fields if field.name not in (*rows.columns, identity)]
     complete = rows.withColumns({field.name: F.lit(None).cast(field.type) for field in left_out})
-    screened = _screen_against(database, table, complete, as_of, cipher)
+    frozen = _screen_and_freeze(database, table, complete, as_of, cipher)
     if identity:
-        screened = number_rows(screened, identity, order_by, next_number(database.read(name), identity))
-    judged = _reject_taken_keys(database, table, screened)
+        frozen = number_rows(frozen, identity, [*order_by, "_row"], next_number(database.read(name), identity))
+    judged = _reject_taken_keys(database, table, frozen)
     counts = dict(judged.groupBy(REASON).count().collect())
     good = counts.pop(None, 0)
     if counts:
@@ -85,35 +84,35 @@ def load_tables(
     A child is judged against its parents as stored, so rejections cascade and no orphan is ever stored. Tables
     that do not depend on each other are loaded side by side.
     """
-    order = TopologicalSorter({name: database.tables[name].parents & set(offered) for name in offered})
-    order.prepare()
-    while order.is_active():
-        ready = order.get_ready()
-        loads = [partial(_load_table, database, name, offered[name], as_of, cipher) for name in ready]
-        run_together(database.spark, loads)
-        order.done(*ready)
+    parents = {name: database.tables[name].parents & set(offered) for name in offered}
+    run_parents_first(database.spark, lambda name: _load_table(database, name, offered[name], as_of, cipher), parents)
 
 
 def _load_table(database: Database, name: str, rows: DataFrame, as_of: date, cipher: Cipher | None) -> None:
     table = database.tables[name]
-    judged = _reject_taken_keys(database, table, _screen_against(database, table, rows, as_of, cipher))
+    judged = _reject_taken_keys(database, table, _screen_and_freeze(database, table, rows, as_of, cipher))
     store = partial(database.append, name, conform(judged.where(F.isnull(REASON)), table))
     set_aside = partial(quarantine(database, name).replace, judged.where(F.isnotnull(REASON)))
     run_together(database.spark, [store, set_aside])
     log.info("loaded %s", database.qualified(name))
 
 
-def _screen_against(database: Database, table: Table, rows: DataFrame, as_of: date, cipher: Cipher | None) -> DataFrame:
+def _screen_and_freeze(
+    database: Database, table: Table, rows: DataFrame, as_of: date, cipher: Cipher | None
+) -> DataFrame:
+    """Screen against the stored parents and materialize, so that every later step sees the same rows.
+
+    ``_row`` tells even identical rows apart.
+    """
     if table.secret and cipher:
         cipher.require_own(database.read(table.name), table.secret)
     needed = table.parents | ({"contractor"} if table.needs_contract else set())
-    return screen(rows, table, {name: database.read(name) for name in needed}, written_on=as_of, cipher=cipher)
+    screened = screen(rows, table, {name: database.read(name) for name in needed}, written_on=as_of, cipher=cipher)
+    return materialize(screened.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def _reject_taken_keys(database: Database, table: Table, screened: DataFrame) -> DataFrame:
-    """Apply the uniqueness rules. The rows are frozen first, so that every later step sees the same verdicts."""
+def _reject_taken_keys(database: Database, table: Table, frozen: DataFrame) -> DataFrame:
     stored, key = database.read(table.name), [field.name for field in table.key]
-    frozen = materialize(screened.withColumn("_row", F.monotonically_increasing_id()))
     judged = reject_repeats(frozen, key, "duplicate_key", first_by="_row", stored=stored).drop("_row")
     if table.secret:
         _, fingerprint = sealed_names(table.secret)

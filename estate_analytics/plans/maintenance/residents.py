@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.model import PERSON, ddl, sealed_names
+from estate_analytics.plans.loading.bulk import quarantine
 from estate_analytics.plans.loading.screening import screen
+from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import IntakeTable, SnapshotTable
 
@@ -64,6 +66,17 @@ def rotate_key(table: SnapshotTable, column: str, old: Cipher, new: Cipher) -> N
     table.replace(new.seal(old.unseal(table.read(), column), column))
 
 
+def rotate_database_key(database: Database, old: Cipher, new: Cipher) -> None:
+    """:func:`rotate_key` for a loaded database's persons and their quarantine.
+
+    The quarantine goes first and is skipped if it is done already, so a rotation that stopped can be run again.
+    """
+    rejected = quarantine(database, PERSON.name)
+    if not new.owns(rejected.read(), PERSON.secret):
+        rotate_key(rejected, PERSON.secret, old, new)
+    database.replace(PERSON.name, new.seal(old.unseal(database.read(PERSON.name), PERSON.secret), PERSON.secret))
+
+
 def rotation_proof(table: SnapshotTable, column: str, old: Cipher, new: Cipher) -> DataFrame:
     """The stored rows with ``<column>_restored`` under the new key, and whether the old key still opens them."""
     ciphertext = F.col(sealed_names(column)[0])

@@ -1,20 +1,22 @@
 """Which running subscriptions will stop in the next quarter."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.periods import month_number
+from estate_analytics.functions.bitsets import bitset, count_members
+from estate_analytics.functions.periods import month_number, shift_months
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
 from estate_analytics.plans.predictions.features import as_vector, linear_score, with_group_mean
 from estate_analytics.sources.workspace import materialize
 
 HORIZON_MONTHS = 3
-# The cutoff itself and the quarters of the five years before it, in months before the cutoff.
-QUARTER_ENDS = range(0, 61, HORIZON_MONTHS)
+HISTORY_MONTHS = 60
+# The cutoff and the earlier quarters' ends that have a year of history before them, in months before the cutoff.
+QUARTER_ENDS = range(0, HISTORY_MONTHS - 11, HORIZON_MONTHS)
 PRIOR_ROWS = 10
 
 
@@ -24,7 +26,7 @@ def predict_churn(
     """Score each apartment and service billed in both months before ``cutoff``, the first day of a month.
 
     ``stopped`` says whether the next three months brought no bill, and ``stop_probability`` predicts it. The same
-    question is put at every earlier quarter's end, where the answer is known, and a logistic regression learns it from
+    question is put at the ends of earlier quarters, where the answer is known, and a logistic regression learns it from
     the stop rate of the kind of service in that season, the length of the subscription, and the end of its contract.
     """
     if cutoff.day != 1:
@@ -41,32 +43,31 @@ def predict_churn(
 
 def _cases(bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor: DataFrame, cutoff: date) -> DataFrame:
     """One row for each subscription that ran at a quarter's end, ``age`` months before the cutoff."""
-    subscription = ("apartment_key", "service_key")
-    bills = facts.dated(facts.keyed_bills(bill))
-    billed = bills.select(*subscription, month_number("bill_date").alias("month")).distinct()
-    month, in_order = F.col("month"), Window.partitionBy(*subscription).orderBy("month")
-    described = billed.withColumns(
-        {
-            "age": month_number(F.lit(cutoff)) - 1 - month,
-            "running": F.lag(month).over(in_order) == month - 1,
-            "regular": F.lag(month, 3).over(in_order).eqNullSafe(month - 3),
-            "tenure": F.least(F.row_number().over(in_order), F.lit(12)),
-            "stopped": F.coalesce(F.lead(month).over(in_order) > month + HORIZON_MONTHS, F.lit(True)),
-        }
+    first, end = shift_months(cutoff, -HISTORY_MONTHS), shift_months(cutoff, HORIZON_MONTHS)
+    months_back = month_number(F.lit(end)) - 1 - month_number("bill_date")
+    subscriptions = (
+        facts.keyed_bills(bill.where(F.col("bill_date").between(first, end - timedelta(1))))
+        .groupBy("apartment_key", "service_key")
+        .agg(bitset(months_back).alias("months"))
     )
-    running = described.where(F.col("running") & F.col("age").isin(*QUARTER_ENDS))
+    age = F.col("age")
+
+    def billed_in_last(months: int) -> Column:
+        return count_members("months", age + HORIZON_MONTHS, range(months))
+
+    running = subscriptions.withColumn("age", F.explode(F.lit(list(QUARTER_ENDS)))).where(billed_in_last(2) == 2)
     named = facts.of_known_apartments(running, apartment, "apartment_no")
-    months_left = month_number("contract_end") - month
+    next_month = F.add_months(F.lit(cutoff), -age)
     return lookup(named, facts.service_terms(service, contractor), "service_key").select(
         "apartment_no",
         "service_id",
         "kind",
         "age",
-        "regular",
-        "tenure",
-        "stopped",
-        (month % 12).alias("season"),
-        F.coalesce(months_left <= 1, F.lit(False)).alias("contract_over"),
+        (billed_in_last(4) == 4).alias("regular"),
+        billed_in_last(12).alias("tenure"),
+        F.month(next_month).alias("season"),
+        F.coalesce(F.col("contract_end") <= F.last_day(next_month), F.lit(False)).alias("contract_over"),
+        (count_members("months", age, range(HORIZON_MONTHS)) == 0).alias("stopped"),
     )
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.predictions.features import kinds_by_popularity
 from estate_analytics.sources.workspace import materialize, materialize_and_count
@@ -46,20 +46,24 @@ def suggest_services(
         placed.where("used").groupBy("apartment_no").agg(basket.alias("basket"), F.count("*").alias("size"))
     )
 
-    last_place = F.least(F.greatest(F.col("size") + count, F.lit(modelled)), F.lit(kind_count))
-    candidates = baskets.withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
     # The model has at most `modelled` rows of `modelled` numbers.
-    scored = candidates.join(F.broadcast(_fit(baskets, min(modelled, kind_count))), "place", "left").select(
-        "apartment_no", "place", F.expr("aggregate(basket, prior, (sum, own) -> sum + lifts[own - 1]) AS score")
+    model_size = min(modelled, kind_count)
+    popular = (
+        baskets.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(model_size))))
+        .where("NOT array_contains(basket, place)")
+        .join(F.broadcast(_fit(baskets, model_size)), "place")
+        .selectExpr("apartment_no", "place", "aggregate(basket, prior, (sum, own) -> sum + lifts[own - 1]) AS score")
     )
-    best_first = Window.partitionBy("apartment_no").orderBy(F.desc_nulls_last("score"), "place")
-    best = (
-        scored.join(placed, ["apartment_no", "place"], "left")
-        .where("used IS NOT TRUE")
-        .withColumn("suggestion_no", F.row_number().over(best_first))
-        .where(F.col("suggestion_no") <= count)
+    rare = (
+        baskets.where(F.size("basket") + count > model_size)
+        .select("apartment_no", F.explode(F.sequence(F.lit(model_size + 1), F.col("size") + count)).alias("place"))
+        .where(F.col("place") <= kind_count)
+        .join(placed.where("used"), ["apartment_no", "place"], "left_anti")
     )
-    return lookup(best, kinds, "place").selectExpr("apartment_no", "suggestion_no", "kind", "taken IS TRUE AS taken")
+    best_first = F.row_number().over(Window.partitionBy("apartment_no").orderBy(F.desc_nulls_last("score"), "place"))
+    best = union_all([popular, rare]).withColumn("suggestion_no", best_first).where(F.col("suggestion_no") <= count)
+    checked = lookup(best, kinds, "place").join(usage.where("NOT used"), ["apartment_no", "kind"], "left")
+    return checked.selectExpr("apartment_no", "suggestion_no", "kind", "taken IS TRUE AS taken")
 
 
 def _fit(baskets: DataFrame, size: int) -> DataFrame:

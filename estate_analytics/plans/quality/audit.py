@@ -12,18 +12,25 @@ from estate_analytics.operators.integrity import any_null, comparable
 from estate_analytics.operators.joins import union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.quality import rules
+from estate_analytics.sources.database import Database
 
 
-def audit(dataset: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+def audit(dataset: Mapping[str, DataFrame], as_of: date, tables: Mapping[str, Table] = RAW_TABLES) -> DataFrame:
     """One row per table and declared rule, zeros included. Each rule is judged on its own, with no cascade."""
     tallies = union_all(
         tally.selectExpr("*", f"'{name}' AS table_name")
         for name in dataset
-        for tally in _audit_one(RAW_TABLES[name], dataset, as_of)
+        for tally in _audit_one(tables[name], dataset, as_of)
     )
     return tallies.selectExpr("table_name", "rule", "rows_checked", "rows_failing", "rows_failing = 0 AS can_add")
 
 
+def audit_database(database: Database, as_of: date) -> DataFrame:
+    """:func:`audit` of stored tables. A bill that was valid when written fails once its contract has ended."""
+    tables = {name: table.as_stored() for name, table in database.tables.items()}
+    return audit({name: database.read(name) for name in tables}, as_of, tables)
+
+
 def count_failures(rows: DataFrame, failures: Mapping[str, Column], weight: str = "1") -> DataFrame:
     """One pass that gives ``rule``, ``rows_checked`` and ``rows_failing`` for each named failure condition.
 

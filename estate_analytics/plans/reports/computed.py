@@ -10,6 +10,7 @@ from estate_analytics.functions.money import as_total, sum_money
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
 from estate_analytics.sources.database import Database
+from estate_analytics.sources.workspace import materialize
 
 
 def apartment_costs(bill: DataFrame, service: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def bills_of_apartment(bill: DataFrame, service: DataFrame, apartment_no: str) -
 
     The sum is a subquery and not a window, so an apartment with very many bills is not gathered in one task.
     """
+    shown = ("receipt_no", "bill_date", "service_id", "cost")
     own = bill.where(match_key("apartment_no") == match_key(F.lit(apartment_no)))
-    priced = facts.with_cost(with_keys(own, "service_id"), service)
+    priced = materialize(facts.with_cost(with_keys(own, "service_id"), service).select(*shown))
     total = priced.agg(sum_money("cost")).scalar()
-    return priced.select("receipt_no", "bill_date", "service_id", "cost", total.alias("apartment_total"))
+    return priced.withColumn("apartment_total", total)

@@ -5,11 +5,11 @@ from datetime import date
 import pytest
 
 from estate_analytics.functions.crypto import Cipher
-from estate_analytics.operators.integrity import key_violations, missing_parents, respelled_keys
-from estate_analytics.operators.joins import union_all
+from estate_analytics.model import RAW_TABLES
 from estate_analytics.plans.loading import bills, bulk, jobs, residents
 from estate_analytics.plans.loading.text_import import import_csv
-from estate_analytics.plans.quality.rules import parent_key
+from estate_analytics.plans.quality.audit import audit_database
+from estate_analytics.plans.quality.checks import respelled_keys
 from estate_analytics.sources.csv_files import write_csv
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import SchemaMismatch, read_dataset, read_table
@@ -94,13 +94,9 @@ def test_misuse_of_insert_is_explained(spark, database, table, columns, options,
 
 def test_loaded_database_is_whole_and_holds_no_secret(spark, awkward_dir, folder, tmp_path):
     jobs.load_dataset(spark, awkward_dir, output_dir=folder.path, key=TEST_KEY)
-    database, faults = Database.at(folder), []
-    for name, table in database.tables.items():
-        faults.append(key_violations(database.read(name), [field.name for field in table.key]))
-        for field in table.foreign_keys:
-            link = (database.read(name), field.name, database.read(field.parent), parent_key(field))
-            faults += [missing_parents(*link), *([respelled_keys(*link)] if field.is_text else [])]
-    assert rows_of(union_all(faults)) == []
+    database = Database.at(folder)
+    assert rows_of(audit_database(database, TODAY).groupBy("can_add").count()) == [(True, 68)]
+    assert rows_of(respelled_keys({name: database.read(name) for name in RAW_TABLES})) == []
     reasons = {reason for (reason,) in rows_of(bulk.quarantine(database, "person").read().select("reason"))}
     assert reasons == {"missing_value", "too_long", "bad_phone", "unknown_apartment", "duplicate_ssn"}
     written = stored_bytes(tmp_path)

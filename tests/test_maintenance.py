@@ -11,14 +11,14 @@ from estate_analytics.functions.crypto import Cipher
 from estate_analytics.model import PERSON, ddl
 from estate_analytics.plans import facts
 from estate_analytics.plans.facilities import parking
-from estate_analytics.plans.loading.bulk import copy_tables
+from estate_analytics.plans.loading.bulk import copy_tables, load_tables, quarantine
 from estate_analytics.plans.maintenance import deletes, jobs, prices, residents
 from estate_analytics.plans.maintenance.summaries import MonthlySummary
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import read_table, read_tables
 from estate_analytics.sources.stored import SnapshotTable
 from tests.comparison import assert_meets_specification, rows_of
-from tests.tables import NOON, OTHER_KEY, TEST_KEY, frame, small_portfolio, stored_bytes
+from tests.tables import NOON, OTHER_KEY, TEST_KEY, TODAY, frame, small_portfolio, stored_bytes
 
 
 def small_frames(spark, *names: str) -> dict:
@@ -106,3 +106,14 @@ def test_key_rotation_is_all_or_nothing(spark, awkward_dir, folder, cipher, tmp_
     expected = person.select("person_id", "ssn", new.fingerprint(F.col("ssn")), F.when(F.isnotnull("ssn"), False))
     assert rows_of(proof.select("person_id", "ssn_restored", "ssn_fingerprint", "old_key_works")) == rows_of(expected)
     assert b"900-00-" not in stored_bytes(tmp_path)
+
+
+def test_database_and_its_quarantine_move_to_a_new_key(spark, folder, cipher):
+    offered, new = small_frames(spark, "building", "apartment", "person"), Cipher(spark, OTHER_KEY)
+    offered["apartment"] = offered["apartment"].where("apartment_no != 'A104'")
+    database = Database(folder, offered).create()
+    load_tables(database, offered, TODAY, cipher)
+    residents.rotate_database_key(database, cipher, new)
+    numbers = rows_of(offered["person"].select("ssn"))
+    assert rows_of(new.unseal(database.read("person"), "ssn").select("ssn")) == numbers[:3]
+    assert rows_of(new.unseal(quarantine(database, "person").read(), "ssn").select("ssn")) == numbers[3:]

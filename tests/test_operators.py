@@ -90,7 +90,7 @@ def hourly_events(chance: random.Random) -> list[tuple]:
 
 def test_trailing_counts_include_the_end_but_not_the_start(spark, chance):
     events, width = hourly_events(chance), timedelta(hours=30)
-    counted = temporal.trailing_counts(frame(spark, "k int, t timestamp_ntz", events), "k", "t", width)
+    counted = temporal.trailing_counts(frame(spark, "k int, t timestamp_ntz", events), "k", "t", width, busy=50)
     times = grouped(events)
     expected = [(k, t, times[k].count(t), sum(t - width < time <= t for time in times[k])) for k, t in set(events)]
     assert_same_rows(rows_of(counted), expected)

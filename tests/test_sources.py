@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import SchemaMismatch, verify_schemas
 from estate_analytics.sources.stored import IntakeTable, PartitionedTable, SnapshotTable
-from estate_analytics.sources.workspace import materialize, shared_root
+from estate_analytics.sources.workspace import materialize, scratch_scope, shared_root
 from tests.comparison import rows_of
 from tests.tables import frame, write_rows, write_tables
 
@@ -91,6 +92,17 @@ def test_materialized_rows_are_frozen_in_the_shared_folder(spark):
     assert all(Path(shared_root(spark).path).name in name for name in frozen.inputFiles())
 
 
+def test_scope_removes_only_what_was_materialized_inside_it(spark):
+    def is_kept(rows) -> bool:
+        return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
+
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(1))
+        assert is_kept(inside)
+    assert [is_kept(rows) for rows in (before, inside, materialize(spark.range(1)))] == [True, False, True]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

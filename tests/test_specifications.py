@@ -1,12 +1,15 @@
 """Every job against the SQL that states its result, on realistic, on awkward and on empty tables."""
 
+import random
 import re
 
 import pytest
 
 from estate_analytics.catalog import all_jobs
+from estate_analytics.functions.periods import shift_months
 from estate_analytics.specifications import specification
 from tests.comparison import assert_meets_specification, physical_plan
+from tests.tables import NOON, TODAY, small_portfolio, write_tables
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
@@ -26,3 +29,17 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
         assert_meets_specification(JOBS[name], result, empty_dir)
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", ["missed_monthly_charges", "service_retention_cohorts", "subscription_spells"])
+def test_month_patterns_hold_over_many_years(spark, tmp_path, name):
+    chance, tables = random.Random(2), small_portfolio()
+    charges = [
+        (shift_months(TODAY, -months), apartment[0], service[0])
+        for apartment in tables["apartment"]
+        for service in tables["service"]
+        for months in range(chance.randint(1, 200))
+        if chance.random() < 0.75
+    ]
+    data_dir = write_tables(tmp_path, tables | {"monthly_bill": [(n, *row, 1, NOON) for n, row in enumerate(charges)]})
+    assert assert_meets_specification(JOBS[name], JOBS[name](spark, data_dir), data_dir) > 0
