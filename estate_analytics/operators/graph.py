@@ -6,7 +6,7 @@ through :func:`lookup`, so a node with a third of all edges is spread over many
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.operators.joins import lookup, union_all
@@ -58,7 +58,8 @@ def name_groups(nodes: DataFrame, members: DataFrame, node: str, label: str) ->
 def chain_roots(links: DataFrame) -> DataFrame:
     """Give every ``node`` the ``root`` that its chain of ``parent`` links leads to. A root's parent is null.
 
-    Each pass doubles the distance that a link covers, so a chain of n nodes takes about log2(n) passes.
+    The links must have no cycle. Each pass doubles the distance that a link covers, so a chain of n nodes takes
+    about log2(n) passes.
     """
     pointers = links.select("node", F.coalesce("parent", "node").alias("root"), F.isnull("parent").alias("done"))
     while True:
@@ -94,7 +95,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     return nodes.join(received, "node", "left").select("node", (base + F.coalesce("value", F.lit(0.0))).alias("score"))
 
 
-def _entry(node: str | None = None):
+def _entry(node: str | None = None) -> Column:
     """Key of a node's received score, or of the common base; as a struct its null compares equal."""
     return F.struct((F.col(node) if node else F.lit(None)).cast("bigint").alias("node"))
 
@@ -111,8 +112,10 @@ def _update_matrix(edges: DataFrame, size: int, damping: float) -> DataFrame:
     kept_back = receiving_sources.join(passed_on, "source", "left")
     passed = F.coalesce("factor", F.lit(0.0))
     parts = (
+        # A node receives its share of what its sources received, and of their base.
         onward.select(_entry("source"), _entry("target"), "factor"),
         receivers.select(_entry(), _entry("target"), "factor"),
+        # Whatever is not passed along an edge, of a received score or of the base, makes up the next base.
         kept_back.select(_entry("source"), _entry(), (1 - passed) / size),
         links.agg(F.sum("factor").alias("factor")).select(_entry(), _entry(), 1 - passed / size),
     )

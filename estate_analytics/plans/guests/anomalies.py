@@ -25,8 +25,8 @@ def score_hosts(visit: DataFrame, person: DataFrame, apartment: DataFrame) -> Da
     """
     homes = facts.resident_homes(person, apartment, "left").select("person_id", "building_id")
     hosts = materialize(_host_habits(visit).join(homes, "person_id"))
-    night_rate = hosts.agg(F.sum("night_days") / F.sum("active_days")).scalar()
-    expected_nights = F.col("active_days") * night_rate
+    night_rate = hosts.agg(F.sum("night_days") / F.sum("visits")).scalar()
+    expected_nights = F.col("visits") * night_rate
     signals = {
         "volume": F.log("visits"),
         "night": F.sqrt(F.col("night_days") + 0.375) - F.sqrt(expected_nights + 0.375),

@@ -8,7 +8,8 @@ Nothing is overwritten or deleted. Each table assumes one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from estate_analytics.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 MARKERS = "_finished"
+WRITE_PREFIX = "write="
 REASON = "reason"
 
 
@@ -50,15 +52,30 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new subfolder that readers do not see yet, and return its name."""
-        subfolder = _new_subfolder()
+        subfolder = self._new_subfolder()
         rows.to(self.schema).write.partitionBy(*self.partition_by).parquet((self.folder / subfolder).path)
         return subfolder
 
     def finish(self, subfolder: str, label: str) -> None:
         """Record a staged write, which makes it visible."""
-        (self.folder / MARKERS).mark(".".join(Write(f"{len(self.writes()):09d}", subfolder, label)))
+        (self.folder / MARKERS).mark(".".join(Write(self._next_number(), subfolder, label)))
         log.info("finished write %r to %s", label, self.folder.path)
 
+    def obsolete_folders(self) -> list[str]:
+        """Paths of superseded and abandoned writes, which a retention process may remove while no writer is active."""
+        unused = set(self.folder.names()) - self._in_use()
+        return [(self.folder / name).path for name in sorted(unused) if name.startswith(WRITE_PREFIX)]
+
+    def _in_use(self) -> set[str]:
+        return {write.subfolder for write in self.writes()}
+
+    def _next_number(self) -> str:
+        return f"{len(self.writes()):09d}"
+
+    def _new_subfolder(self) -> str:
+        """The random part keeps a second attempt at a write apart from the remains of the first."""
+        return f"{WRITE_PREFIX}{self._next_number()}_{uuid.uuid4().hex[:12]}"
+
     def _write(self, rows: DataFrame, label: str | None) -> bool:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
@@ -68,7 +85,7 @@ class StoredTable:
         self.finish(self.stage(rows), label or uuid.uuid4().hex)
         return True
 
-    def _scan(self, subfolders: Sequence[str]) -> DataFrame:
+    def _scan(self, subfolders: Collection[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(self.schema)
         if not subfolders:
             return reader.parquet().limit(0)
@@ -81,7 +98,7 @@ class SnapshotTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them after later writes."""
-        return self._scan([write.subfolder for write in self.writes()[-1:]])
+        return self._scan(self._in_use())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make ``rows`` the content. Returns False, changing nothing, if ``label`` was written before."""
@@ -89,7 +106,7 @@ class SnapshotTable(StoredTable):
 
     def clear(self) -> None:
         """Start a new version without rows."""
-        subfolder = _new_subfolder()
+        subfolder = self._new_subfolder()
         (self.folder / subfolder).make()
         self.finish(subfolder, uuid.uuid4().hex)
 
@@ -111,25 +128,30 @@ class SnapshotTable(StoredTable):
         """Upsert by aggregation: ``combine`` reduces the stored and the new rows together to one row per key."""
         return self.replace(combine(self.read().unionByName(rows.select(*self.schema.names))), label)
 
+    def _in_use(self) -> set[str]:
+        return {write.subfolder for write in self.writes()[-1:]}
+
 
 class PartitionedTable(StoredTable):
     """A table in which a write replaces the partitions it has rows for and leaves the others' files alone."""
 
     def __init__(self, folder: Folder, schema: StructType | str, partition_column: str):
         super().__init__(folder, schema, [partition_column])
+        # A finished write never changes, so its folder is listed only once.
+        self._entries_of = cache(lambda subfolder: (folder / subfolder).names())
 
     def partitions(self) -> dict[str, str]:
-        """Each partition's name, with the subfolder that holds its current rows."""
+        """Each partition's name, with the subfolder of the write that holds its current rows."""
         return {
-            name: f"{write.subfolder}/{name}"
+            name: write.subfolder
             for write in self.writes()
-            for name in (self.folder / write.subfolder).names()
+            for name in self._entries_of(write.subfolder)
             if name.startswith(f"{self.partition_by[0]}=")
         }
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column reads only the matching folders."""
-        return self._scan(list(self.partitions().values()))
+        return self._scan([f"{subfolder}/{name}" for name, subfolder in self.partitions().items()])
 
     def written_by(self, label: str) -> DataFrame:
         """The partitions that the write with ``label`` replaced, as it left them."""
@@ -151,6 +173,9 @@ class PartitionedTable(StoredTable):
         touched = changes.agg(F.collect_set(column)).first()[0]
         return self.replace_partitions(combine(self.read().where(column.isin(touched)).unionByName(changes)), label)
 
+    def _in_use(self) -> set[str]:
+        return set(self.partitions().values())
+
 
 class AppendTable(StoredTable):
     """A table whose content is all of its writes together."""
@@ -189,7 +214,3 @@ class IntakeTable(AppendTable):
     def read_both(self, label: str | None = None) -> DataFrame:
         """Every row taken in; ``reason`` is null for the good ones."""
         return super().read(label).drop("outcome")
-
-
-def _new_subfolder() -> str:
-    return f"write={uuid.uuid4()}"

@@ -16,9 +16,9 @@ from tests.tables import TEST_KEY, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, so that a result which depends on the zone shows up."""
+    """A session that retries a failed task, in a zone with daylight saving so that a dependence on it shows up."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "3g",
         # Many short queries finish sooner without the optimizing compiler and without large memory pages.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -26,6 +26,36 @@ ARROW_TYPES = {
     PRICE_TYPE: pa.decimal128(19, 4),
 }
 
+# The small portfolio's price list, and its bills as service, apartment and month of 2023.
+PRICES = {
+    "S01": 50,
+    "S02": 75,
+    "S03": 100,
+    "S04": 150,
+    "S05": 200,
+    "S06": 25,
+    "S07": 300,
+    "S08": 350,
+    "S09": 45,
+    "S10": 400,
+}
+CHARGES = [
+    ("S01", "A101", 1),
+    ("S01", "A104", 1),
+    ("S01", "A105", 1),
+    ("S01", "A104", 2),
+    ("S01", "A105", 2),
+    ("S02", "A101", 2),
+    ("S03", "A101", 3),
+    ("S04", "A104", 4),
+    ("S05", "A105", 5),
+    ("S06", "A106", 6),
+    ("S07", "A107", 7),
+    ("S08", "A108", 8),
+    ("S09", "A109", 9),
+    ("S10", "A201", 10),
+]
+
 
 def arrow_table(types: Mapping[str, str], rows: Sequence[tuple]) -> pa.Table:
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types.items()})
@@ -64,22 +94,14 @@ def stored_bytes(folder: Path) -> bytes:
 
 def small_portfolio() -> dict[str, list[tuple]]:
     """A clean portfolio that is small enough to work out every report by hand."""
-    prices = (50, 75, 100, 150, 200, 25, 300, 350, 45, 400)
-    charges = [
-        *(("S01", unit, month) for unit, month in (("A101", 1), ("A104", 1), ("A105", 1), ("A104", 2), ("A105", 2))),
-        ("S02", "A101", 2),
-        ("S03", "A101", 3),
-        *((f"S0{n}", f"A10{n}", n) for n in range(4, 10)),
-        ("S10", "A201", 10),
-    ]
     homes = ("A101", "A102", "A103", "A104", "A104")
     return {
         "building": [(1, "1 Invented Row")],
         "apartment": [(unit, 1, 2) for unit in (*(f"A10{n}" for n in range(1, 10)), "A201")],
         "contractor": [("Brushworks", date(2025, 1, 1))],
-        "service": [(f"S{n:02}", f"Work {n}", Decimal(price), "Brushworks") for n, price in enumerate(prices, 1)],
+        "service": [(work, f"Work {n}", Decimal(PRICES[work]), "Brushworks") for n, work in enumerate(PRICES, 1)],
         "monthly_bill": [
-            (n, date(2023, month, 1), unit, work, 1, NOON) for n, (work, unit, month) in enumerate(charges, 1)
+            (n, date(2023, month, 1), unit, work, 1, NOON) for n, (work, unit, month) in enumerate(CHARGES, 1)
         ],
         "person": [(n, f"900-00-000{n}", f"Resident {n}", f"200-555-010{n}", unit) for n, unit in enumerate(homes, 1)],
         "community_event": [(f"E{n}", f"Evening {n}", "Hall", f"2023-05-0{n}", "18:00", n + 2) for n in (1, 2, 3)],

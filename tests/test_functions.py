@@ -17,6 +17,7 @@ from tests.tables import OTHER_KEY, TEST_KEY, frame
 # Identity numbers made up for the test.
 SECRETS = ["900-00-0001", "900-00-0001", " padded ", "", "żółć😀", None]
 
+# Inputs made up for the test, many of them malformed on purpose, each with its result.
 EXPECTED = {
     match_key: {"A1": "a1", "a1  ": "a1", " A1": " a1", "É\t": "é\t", "A\xa0": "a\xa0", "": "", None: None},
     significant_length: {"ab  ": 2, " ab": 3, "ab\n": 3, "😀": 1, None: None},

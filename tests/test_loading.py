@@ -3,16 +3,19 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.model import RAW_TABLES
 from estate_analytics.plans.loading import bills, bulk, jobs, residents
+from estate_analytics.plans.loading.identity import append_numbered
 from estate_analytics.plans.loading.text_import import import_csv
 from estate_analytics.plans.quality.audit import audit_database
 from estate_analytics.plans.quality.checks import respelled_keys
 from estate_analytics.sources.csv_files import write_csv
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import SchemaMismatch, read_dataset, read_table
+from estate_analytics.sources.stored import IntakeTable
 from tests.comparison import rows_of
 from tests.tables import (
     NOON,
@@ -61,6 +64,19 @@ def test_bill_is_refused_from_the_day_its_contract_ends(database):
         insert_bills(database, [GOOD_BILL], as_of=date(2025, 1, 1))
 
 
+def test_tasks_that_die_midway_lose_and_double_nothing(spark, folder):
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id", "if(id >= 2500, 'bad', NULL) AS reason")
+    table = IntakeTable(folder, "id bigint, no bigint")
+    append_numbered(table, rows.mapInArrow(dying, rows.schema), "no", ["id"])
+    assert rows_of(table.read()) == [(n, n + 1) for n in range(2500)]
+    assert rows_of(table.read_quarantine()) == [(n, None, "bad") for n in range(2500, 3000)]
+
+
 def test_key_is_taken_in_any_spelling(spark, database):
     bulk.insert_rows(database, "parking", frame(spark, "parking", [("P1", "true", "A101", None)]), as_of=TODAY)
     with pytest.raises(bulk.RuleViolation, match="duplicate_key"):

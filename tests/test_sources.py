@@ -29,6 +29,8 @@ def test_failed_write_leaves_the_earlier_content(spark, folder):
     assert rows_of(table.read()) == [(1, "old")]
     assert table.replace(frame(spark, PAIRS, [(2, "new")]), "second")
     assert rows_of(SnapshotTable(folder, PAIRS).read()) == [(2, "new")]
+    assert len(table.obsolete_folders()) == 2
+    assert table.location().path not in table.obsolete_folders()
 
 
 def test_upsert_replaces_adds_and_keeps(spark, folder):
@@ -59,6 +61,7 @@ def test_partitions_are_replaced_one_by_one(spark, folder):
     table.replace_partitions(frame(spark, PAIRS, [(2, "d")]))
     assert rows_of(table.read()) == [(1, "a"), (2, "d")]
     assert ["/k=1/" in name for name in before & set(table.read().inputFiles())] == [True]
+    assert table.obsolete_folders() == []
 
 
 def test_database_has_thirteen_typed_tables(spark, folder):

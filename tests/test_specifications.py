@@ -2,33 +2,37 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import SparkSession
 
-from estate_analytics.catalog import all_jobs
+from estate_analytics.catalog import Job, all_jobs
+from estate_analytics.concurrency import run_together
 from estate_analytics.functions.periods import shift_months
 from estate_analytics.specifications import specification
 from tests.comparison import assert_meets_specification, physical_plan
 from tests.tables import NOON, TODAY, small_portfolio, write_tables
 
 JOBS = all_jobs()
-SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job_returns_what_its_sql_states(spark, filled_dir, name):
-    result = JOBS[name](spark, filled_dir)
-    assert assert_meets_specification(JOBS[name], result, filled_dir) > 0, "an empty result proves nothing"
+def check(spark: SparkSession, job: Job, data_dir: str, expect_rows: bool) -> None:
+    result = job(spark.newSession(), data_dir)
+    rows = assert_meets_specification(job, result, data_dir)
+    assert rows > 0 or not expect_rows, "an empty result proves nothing"
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", physical_plan(result))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in SPECIFIED:
-        assert_meets_specification(JOBS[name], result, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if specification(job)])
+def test_job_returns_what_its_sql_states(spark, sample_dir, awkward_dir, empty_dir, name):
+    datasets = {sample_dir: True, awkward_dir: True, empty_dir: False}
+    run_together(spark, [partial(check, spark, JOBS[name], *dataset) for dataset in datasets.items()])
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not specification(job)])
+def test_job_without_sql_runs_on_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
 
 
 @pytest.mark.parametrize("name", ["missed_monthly_charges", "service_retention_cohorts", "subscription_spells"])
@@ -42,4 +46,4 @@ def test_month_patterns_hold_over_many_years(spark, tmp_path, name):
         if chance.random() < 0.75
     ]
     data_dir = write_tables(tmp_path, tables | {"monthly_bill": [(n, *row, 1, NOON) for n, row in enumerate(charges)]})
-    assert assert_meets_specification(JOBS[name], JOBS[name](spark, data_dir), data_dir) > 0
+    check(spark, JOBS[name], data_dir, expect_rows=True)
