@@ -1,12 +1,16 @@
 """Gapless row numbers without a single-task sort."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.sources.workspace import materialize
 
+SHIFTS = pa.schema({"_slice": pa.int32(), "_shift": pa.int64()})
+
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
     """Add ``name`` = start, start + 1, ... in the given order, however the input is ordered or split.
@@ -18,14 +22,12 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], st
     sliced = materialize(
         rows.orderBy(*order_by).withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    through_slice = F.sum("_rows").over(Window.orderBy("_slice"))
-    shifts = (
-        sliced.groupBy("_slice")
-        .agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
-        .select("_slice", (through_slice - F.col("_rows") - F.col("_first") + start).alias("_shift"))
-    )
-    # There is at most one shift per shuffle partition, whatever the number of rows.
-    shifted = sliced.join(F.broadcast(shifts), "_slice")
+    # There is at most one slice per shuffle partition, whatever the number of rows.
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min(name)).collect())
+    starts = accumulate((size for _, size, _ in slices), initial=start)
+    shifts = [{"_slice": number, "_shift": begin - first} for (number, _, first), begin in zip(slices, starts)]
+    table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, SHIFTS))
+    shifted = sliced.join(F.broadcast(table), "_slice")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_slice", "_shift")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from estate_analytics.operators.joins import lookup
 
 BANDS_PER_DOUBLING = 64
+LAST_TIER = 128
 LAST_BAND = 2**62
 
 
@@ -33,14 +34,14 @@ def running_totals(
     *,
     order_by: Sequence[Column | str],
     band: Column,
-    within: Sequence[str] = (),
+    within: Sequence[str],
 ) -> DataFrame:
     """Add, under each name in ``totals``, the sum of its expression over this and all earlier rows of the group.
 
     Args:
         order_by: the order of a group's rows; it must have no ties.
-        band: a value that never falls along that order.
-        within: the grouping columns, none for the whole table. Nulls group together.
+        band: a value that never falls along that order; null comes first.
+        within: the grouping columns. Nulls group together.
     """
     cell = [*within, "_band"]
     banded = rows.withColumns({"_band": band, "_is_row": F.lit(True), **totals})
@@ -79,19 +80,37 @@ def rank_descending(
     """
     value, tied = F.col(measure), F.col("_tied")
     totals = {"_reached": tied} | ({total_name: value * tied} if total_name else {})
+    ties = (
+        (rows if among is None else among)
+        .groupBy(*within, measure)
+        .agg(F.count("*").alias("_tied"))
+        .withColumns({"_place": F.coalesce(-magnitude_band(value), F.lit(LAST_BAND)), **totals})
+    )
     running = running_totals(
-        (rows if among is None else among).groupBy(*within, measure).agg(F.count("*").alias("_tied")),
-        totals,
-        order_by=[value.desc_nulls_last()],
-        band=F.coalesce(-magnitude_band(value), F.lit(LAST_BAND)),
-        within=within,
+        ties if within else _in_tiers(ties, "_place", list(totals)),
+        {total: F.col(total) for total in totals},
+        order_by=[value.desc()],
+        band=F.col("_place"),
+        within=within or ["_tier"],
     )
     # Unlike bare columns, structs are equal when they hold nulls in the same places.
-    tie = F.struct(*within, measure).alias("_tie")
-    ranks = running.select(tie, (F.col("_reached") - tied + 1).alias(name), *totals).drop("_reached")
+    tie, rank = F.struct(*within, measure).alias("_tie"), F.expr("_reached - _tied + 1").alias(name)
+    ranks = running.where("_tied > 0").select(tie, rank, *totals).drop("_reached")
     return lookup(rows.select("*", tie), ranks, "_tie", "left").drop("_tie")
 
 
+def _in_tiers(rows: DataFrame, band: str, totals: Sequence[str]) -> DataFrame:
+    """Turn one table-wide order into groups, so that no window has to span the table or even all of its bands.
+
+    Each doubling of the value is a ``_tier``. It opens with extra rows, whose band is null, that hold the totals of
+    the tiers before it.
+    """
+    tiered = rows.withColumn("_tier", F.expr(f"least(floor({band} / {BANDS_PER_DOUBLING}), {LAST_TIER})"))
+    sums = tiered.groupBy("_tier").agg(*(F.sum(total).alias(total) for total in totals))
+    openings = sums.selectExpr(f"explode(sequence(_tier + 1, {LAST_TIER + 1})) AS _tier", *totals)
+    return tiered.unionByName(openings, allowMissingColumns=True)
+
+
 def top_ranks(rows: DataFrame, measure: str, name: str, *, within: Sequence[str], limit: int) -> DataFrame:
     """The rows of each group whose descending rank, added as ``name``, is at most ``limit``; ties all stay.
 

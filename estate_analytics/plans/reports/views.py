@@ -5,7 +5,7 @@ list it was created with and go stale after the next insert.
 """
 
 from estate_analytics.model import TOTAL_TYPE
-from estate_analytics.operators.ordering import BANDS_PER_DOUBLING
+from estate_analytics.operators.ordering import BANDS_PER_DOUBLING, LAST_BAND, LAST_TIER
 from estate_analytics.sources.database import Database
 
 VIEW_TABLES = ("apartment", "contractor", "service", "monthly_bill", "person", "community_event", "event_attendee")
@@ -22,16 +22,25 @@ def _same(left: str, right: str) -> str:
 
 def _ranked(query: str, measure: str, name: str) -> str:
     """``query`` with a descending rank, computed band by band as ``rank_descending`` does it."""
-    band = f"floor(signum(double({measure})) * log2(abs(double({measure})) + 1) * {BANDS_PER_DOUBLING})"
+    magnitude = f"floor(signum(double({measure})) * log2(abs(double({measure})) + 1) * {BANDS_PER_DOUBLING})"
     return f"""
         WITH measured AS ({query}),
-        ties AS (SELECT {measure}, {band} AS band, count(*) AS tied FROM measured GROUP BY {measure}),
+        ties AS (
+            SELECT {measure}, count(*) AS tied, coalesce(-{magnitude}, {LAST_BAND}) AS band,
+                   least(floor(band / {BANDS_PER_DOUBLING}), {LAST_TIER}) AS tier
+            FROM measured GROUP BY {measure}
+        ),
         bands AS (
-            SELECT band, sum(sum(tied)) OVER (ORDER BY band DESC) - sum(tied) AS above FROM ties GROUP BY band
+            SELECT band, sum(size) OVER (PARTITION BY tier ORDER BY band NULLS FIRST) - size AS above
+            FROM (
+                SELECT tier, band, sum(tied) AS size FROM ties GROUP BY tier, band
+                UNION ALL
+                SELECT explode(sequence(tier + 1, {LAST_TIER + 1})), NULL, sum(tied) FROM ties GROUP BY tier
+            )
         ),
         ranks AS (
             SELECT {measure}, above + sum(tied) OVER (PARTITION BY t.band ORDER BY {measure} DESC) - tied + 1 AS {name}
-            FROM ties t JOIN bands b ON t.band <=> b.band
+            FROM ties t JOIN bands b ON t.band = b.band
         )
         SELECT m.*, r.{name}
         FROM measured m LEFT JOIN ranks r ON {_equal(f"struct(m.{measure})", f"struct(r.{measure})")}

@@ -41,6 +41,16 @@ def test_rank_counts_the_greater_values(spark, rows):
     assert_same_rows(rows_of(ranked), [(g, v, 1 + sum(v is None or other > v for other in known[g])) for g, v in rows])
 
 
+@few_examples
+@given(values=st.lists(AMOUNTS, min_size=30, max_size=80))
+def test_rank_and_total_over_the_whole_table(spark, values):
+    rows = frame(spark, "v decimal(19,4)", [(v,) for v in values])
+    known = [v for v in values if v is not None]
+    at_least = {v: [other for other in known if v is None or other >= v] for v in values}
+    expected = [(v, 1 + len(at_least[v]) - known.count(v), sum(at_least[v]) if known else None) for v in values]
+    assert_same_rows(rows_of(ordering.rank_descending(rows, "v", "rank", total_name="total")), expected)
+
+
 @few_examples
 @given(probes=GROUPED_AMOUNTS, offers=GROUPED_AMOUNTS)
 @example(probes=[(1, Decimal(20)), (2, Decimal(1))], offers=[(1, Decimal(10)), (1, Decimal(30))])

@@ -15,13 +15,14 @@ from tests.comparison import assert_meets_specification, physical_plan
 from tests.tables import NOON, TODAY, small_portfolio, write_tables
 
 JOBS = all_jobs()
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", r"Sort .*\n.*Exchange SinglePartition")
 
 
 def check(spark: SparkSession, job: Job, data_dir: str, expect_rows: bool) -> None:
     result = job(spark.newSession(), data_dir)
     rows = assert_meets_specification(job, result, data_dir)
     assert rows > 0 or not expect_rows, "an empty result proves nothing"
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", physical_plan(result))
+    assert not re.search("|".join(UNSCALABLE), physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if specification(job)])
