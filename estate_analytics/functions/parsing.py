@@ -10,13 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.model import Table, TextFormat
+from estate_analytics.model import PRICE_TYPE, Table, TextFormat
 
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 HOUR_AND_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 TIME_OF_DAY = rf"{HOUR_AND_MINUTE}(:[0-5][0-9])?"
 # A phone number is ddd-ddd-dddd in ASCII digits, and does not start with 0.
 PHONE = r"[1-9][0-9]{2}-[0-9]{3}-[0-9]{4}"
+# How a value of each declared type must be written. A cast alone would also cut a fifth decimal.
+NOTATIONS = {
+    "int": r"[+-]?[0-9]+",
+    "bigint": r"[+-]?[0-9]+",
+    PRICE_TYPE: r"[+-]?[0-9]+(\.[0-9]{1,4})?",
+    "date": DAY,
+    "timestamp_ntz": rf"{DAY}[ T]{HOUR_AND_MINUTE}:[0-5][0-9](\.[0-9]{{1,6}})?",
+}
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -24,9 +32,16 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def parse_as(text: Column, type_name: str) -> Column:
+    """The value of a declared type that the text spells."""
+    if type_name == "string":
+        return text
+    return F.when(matches_whole(text, NOTATIONS[type_name]), text.try_cast(type_name))
+
+
 def parse_date(text: Column) -> Column:
     """A real day written ``yyyy-MM-dd``."""
-    return F.when(matches_whole(text, DAY), text.try_cast("date"))
+    return parse_as(text, "date")
 
 
 def parse_time(text: Column) -> Column:

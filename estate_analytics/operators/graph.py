@@ -84,7 +84,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     if not size:
         return nodes.withColumn("score", F.lit(0.0))
     matrix = materialize(_update_matrix(edges, size, damping))
-    state = nodes.sparkSession.range(1).select(_entry().alias("entry"), F.lit(1 / size).alias("value"))
+    base_entry = matrix.where("entry.node IS NULL AND next_entry.node IS NULL")
+    state = base_entry.select("entry", F.lit(1 / size).alias("value"))
     for step in range(1, iterations + 1):
         flows = lookup(matrix, state, "entry")
         state = flows.groupBy(F.col("next_entry").alias("entry")).agg(F.expr("sum(factor * value) AS value"))

@@ -20,7 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     as the key gives the join a partitioning of its own, so the split always applies.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    # Equal numbers of different widths hash differently, so both sides are hashed in the table's types.
+    types = dict(table.dtypes)
+    key_hash = F.expr(f"hash({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})")
     joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), [*keys, "_hash"], how)
     return joined.drop("_hash")
 

@@ -112,6 +112,7 @@ def heavy_services(bill: DataFrame, min_share: float = 0.002) -> DataFrame:
         .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(service_key, {tracked}) AS sketch"), F.count("*").alias("bills"))
+        # A constant key gives no row for no bills, where a global aggregate would fail on the missing sketch.
         .groupBy(F.lit("all").alias("lane"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("bills").alias("total_bills"))
     )

@@ -16,7 +16,7 @@ def expiring_contracts(
 ) -> DataFrame:
     """Contracts that end within ``days``, with their services and last calendar year's apartments and spend."""
     expiring = contractor.where(F.col("contract_end").between(as_of + timedelta(1), as_of + timedelta(days)))
-    services = facts.service_terms(service, expiring, "inner").select("service_key", "contractor_id", "cost")
+    services = facts.terms_table(service, expiring, "contractor_id", "cost", how="inner")
     offered = services.groupBy("contractor_id").agg(F.count("*").alias("services"))
     last_year = bill.where(F.col("bill_date").between(date(as_of.year - 1, 1, 1), date(as_of.year - 1, 12, 31)))
     used = (

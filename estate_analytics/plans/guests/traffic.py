@@ -9,6 +9,7 @@ from estate_analytics.functions.keys import to_keys
 from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.temporal import count_nearby, trailing_counts
 from estate_analytics.plans import facts
+from estate_analytics.sources.workspace import materialize
 
 # A sketch has 2**14 registers, for a standard error near 0.8%.
 SKETCH_BITS = 14
@@ -17,11 +18,12 @@ SKETCH_BITS = 14
 def weekly_profile(visit: DataFrame, person: DataFrame, apartment: DataFrame, building: DataFrame) -> DataFrame:
     """Each building's visits and distinct hosts by weekday (1 is Monday) and hour, with its peak hours marked."""
     homes = lookup(facts.resident_homes(person, apartment), building, "building_id", "left_semi")
+    hour_of_week = {"day_of_week": F.weekday("visited_at") + 1, "hour_of_day": F.hour("visited_at")}
+    by_host = facts.timed_visits(visit).withColumns(hour_of_week).groupBy("person_id", *hour_of_week).count()
     hours = (
-        lookup(facts.timed_visits(visit), homes.select("person_id", "building_id"), "person_id")
-        .withColumns({"day_of_week": F.weekday("visited_at") + 1, "hour_of_day": F.hour("visited_at")})
-        .groupBy("building_id", "day_of_week", "hour_of_day")
-        .agg(F.count("*").alias("visits"), F.count_distinct("person_id").alias("hosts"))
+        lookup(by_host, materialize(homes.select("person_id", "building_id")), "person_id")
+        .groupBy("building_id", *hour_of_week)
+        .agg(F.sum("count").alias("visits"), F.count("*").alias("hosts"))
     )
     # A building has at most one row for each of the week's 168 hours.
     week, visits = Window.partitionBy("building_id"), F.col("visits")

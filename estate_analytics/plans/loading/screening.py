@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.crypto import Cipher
-from estate_analytics.functions.parsing import is_valid_phone
+from estate_analytics.functions.parsing import is_valid_phone, parse_as
 from estate_analytics.model import Table
 from estate_analytics.operators.integrity import comparable
 from estate_analytics.operators.joins import lookup, matching, union_all
@@ -44,9 +44,10 @@ def screen(
         raise ValueError(f"{table.name} holds a secret column and cannot be loaded without a cipher")
     if table.needs_contract and written_on is None:
         raise ValueError(f"{table.name} cannot be loaded without a day of writing")
-    faults = _faults(rows, table, written_on)
-    reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items() if name not in waived))
-    judged = rules.join_parents(rows, table, parents).withColumn(REASON, reason)
+    typed = _in_declared_types(rows, table)
+    faults = _faults(typed, table, written_on)
+    reason = F.coalesce(REASON, *(F.when(fault, name) for name, fault in faults.items() if name not in waived))
+    judged = rules.join_parents(typed, table, parents).withColumn(REASON, reason)
     respelled = {
         field.name: F.when(F.isnull(REASON), rules.parent_spelling(field)).otherwise(F.col(field.name))
         for field in table.foreign_keys
@@ -56,6 +57,18 @@ def screen(
     return cipher.seal(screened, table.secret) if table.secret else screened
 
 
+def _in_declared_types(rows: DataFrame, table: Table) -> DataFrame:
+    """Convert columns that come in neither their delivered nor their stored type; losing a value is ``bad_format``."""
+    given, stored = dict(rows.dtypes), table.stored_types
+    converted = {
+        name: parse_as(F.col(name), declared) if given[name] == "string" else F.col(name).try_cast(declared)
+        for name, declared in table.raw_types.items()
+        if name in given and given[name] not in (declared, stored.get(name))
+    }
+    lost = rules.any_of(F.isnotnull(name) & value.isNull() for name, value in converted.items())
+    return rows.withColumns({**converted, REASON: F.when(lost, "bad_format")})
+
+
 def _faults(rows: DataFrame, table: Table, written_on: Column | date | None) -> dict[str, Column]:
     types = dict(rows.dtypes)
     # An identity that is yet to be generated is absent, and an overlong phone number is just a bad one.

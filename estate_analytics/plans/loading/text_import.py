@@ -2,28 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.concurrency import run_together
 from estate_analytics.functions.keys import with_keys
-from estate_analytics.functions.parsing import DAY, HOUR_AND_MINUTE, matches_whole
-from estate_analytics.model import PRICE_TYPE, RAW_TABLES, Field, ddl
+from estate_analytics.functions.parsing import parse_as
+from estate_analytics.model import RAW_TABLES, Field, ddl
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
 from estate_analytics.sources.csv_files import DAMAGED_LINE, read_csv_text
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import REASON, IntakeTable
 
-# How each type must be written. A cast alone would cut a fifth decimal, or read "2023" as a day.
-NOTATIONS = {
-    "int": r"[+-]?[0-9]+",
-    "bigint": r"[+-]?[0-9]+",
-    PRICE_TYPE: r"[+-]?[0-9]+(\.[0-9]{1,4})?",
-    "date": DAY,
-    "timestamp_ntz": rf"{DAY}[ T]{HOUR_AND_MINUTE}:[0-5][0-9](\.[0-9]{{1,6}})?",
-}
-
 
 def import_csv(path: str, name: str, target: Folder, label: str | None = None, line_end: str = "\n") -> IntakeTable:
     """Append the CSV files of the delivered table ``name`` to a typed table in ``target``.
@@ -51,7 +42,8 @@ def import_billing(source: Folder, target: Folder) -> DataFrame:
 
 
 def _convert_lines(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
-    converted = lines.select(*(_convert(field).alias(field.name) for field in fields), F.struct("*").alias("text"))
+    values = (parse_as(F.col(field.name), field.type).alias(field.name) for field in fields)
+    converted = lines.select(*values, F.struct("*").alias("text"))
     faults = (
         F.when(F.isnotnull(f"text.{field.name}") & F.isnull(field.name), f"bad_{field.name}")
         for field in fields
@@ -60,8 +52,3 @@ def _convert_lines(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     damaged = F.when(F.isnotnull(f"text.{DAMAGED_LINE}"), DAMAGED_LINE)
     judged = converted.withColumn(REASON, F.coalesce(damaged, *faults))
     return judged.withColumn("line", F.when(F.isnotnull(REASON), F.to_json("text")))
-
-
-def _convert(field: Field) -> Column:
-    text = F.col(field.name)
-    return text if field.is_text else F.when(matches_whole(text, NOTATIONS[field.type]), text.try_cast(field.type))

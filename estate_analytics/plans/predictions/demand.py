@@ -28,6 +28,7 @@ def forecast_demand(bill: DataFrame, apartment: DataFrame, service: DataFrame, c
     if cutoff.day != 1:
         raise ValueError("the cutoff must be the first day of a month")
     bills = facts.of_known_apartments(facts.dated(facts.bills_with_kind(bill, service)), apartment, "building_id")
+    # The quarter to be forecast has age 0, the one before it age 1, and so on.
     age = F.ceil((month_number(F.lit(cutoff)) - month_number("bill_month")) / 3).alias("age")
     counts = bills.where("building_id IS NOT NULL").groupBy("building_id", "kind", age).agg(F.count("*").alias("bills"))
     counts = materialize(counts.where("age >= 0"))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.model import RAW_TABLES, ddl
 
+# File types that Spark reads as the declared type without changing a value.
+READABLE_AS = {"bigint": ("int",), "timestamp_ntz": ("timestamp",)}
+
 
 class SchemaMismatch(ValueError):
     """Delivered files do not have the declared columns and types."""
@@ -45,7 +48,7 @@ def _schema_faults(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [
         f"{name}.{column} should be {declared} but is {found.get(column, 'missing')}"
         for column, declared in RAW_TABLES[name].raw_types.items()
-        if found.get(column) != declared
+        if found.get(column) not in (declared, *READABLE_AS.get(declared, ()))
     ]
 
 

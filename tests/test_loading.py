@@ -64,6 +64,18 @@ def test_bill_is_refused_from_the_day_its_contract_ends(database):
         insert_bills(database, [GOOD_BILL], as_of=date(2025, 1, 1))
 
 
+def test_values_given_as_text_are_converted_or_refused(spark, database):
+    def insert(day: str) -> int:
+        columns = "bill_date string, apartment_no string, service_id string, batch_id int, received_at string"
+        rows = frame(spark, columns, [(day, "A101", "S01", 7, "2023-06-01 12:00:00")])
+        return bulk.insert_rows(database, "monthly_bill", rows, as_of=TODAY, order_by=["bill_date"])
+
+    with pytest.raises(bulk.RuleViolation, match="bad_format"):
+        insert("2023-02-30")
+    insert("2023-02-28")
+    assert rows_of(database.read("monthly_bill")) == [(1, date(2023, 2, 28), "A101", "S01", 7, NOON)]
+
+
 def test_tasks_that_die_midway_lose_and_double_nothing(spark, folder):
     def dying(batches):
         yield from batches

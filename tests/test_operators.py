@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.operators import graph, ordering, similarity, temporal
 from estate_analytics.operators.instalments import split_by_range
-from estate_analytics.operators.joins import tiled_join
+from estate_analytics.operators.joins import lookup, tiled_join
 from estate_analytics.operators.numbering import number_rows
 from estate_analytics.operators.sampling import sample_exactly
 from tests.brute_force import components, edit_distance, grouped
@@ -87,6 +87,13 @@ def test_numbers_have_no_gaps_across_slices(spark, chance, configured, partition
     assert_same_rows(rows_of(numbered), [(*row, no) for no, row in enumerate(in_order, 11)])
 
 
+@pytest.mark.parametrize(("left", "right"), [("int", "bigint"), ("bigint", "int")])
+def test_lookup_matches_numbers_of_different_widths(spark, left, right):
+    rows = frame(spark, f"k {left}", [(1,), (2,), (None,)])
+    table = frame(spark, f"k {right}, v int", [(1, 5), (None, 6)])
+    assert rows_of(lookup(rows, table, "k", "left")) == [(None, None), (1, 5), (2, None)]
+
+
 def test_tiled_join_equals_a_plain_join(spark, chance):
     left, right = ([(chance.choice([None, 1, 1, 1, 2, n]), n % 40) for n in range(90)] for _ in range(2))
     joined = tiled_join(frame(spark, "k int, a int", left), frame(spark, "k int, b int", right), ["k"], tile_rows=4)
