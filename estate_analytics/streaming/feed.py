@@ -56,7 +56,8 @@ class Feed(ABC):
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         return (
             self.prepare(reader.parquet(self.inbox.make().path))
-            .writeStream.foreachBatch(self._run_batch)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", (self.output / "progress").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()

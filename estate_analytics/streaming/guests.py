@@ -34,11 +34,18 @@ class VisitFeed(Feed):
         self.visits = IntakeTable(output / "visits", ddl(GUEST_VISIT.stored_types))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """Pass a visit on only in the micro-batch that first sees it.
+
+        Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that is repeated very often
+        does not pile up in one task. In a stream the current timestamp is that of the micro-batch, also in a replay.
+        """
         return (
             arrivals.where("person_id IS NOT NULL AND visited_at IS NOT NULL")
-            .withColumn("logged_at", F.col("received_at").cast("timestamp"))
+            .withColumns({"logged_at": F.col("received_at").cast("timestamp"), "seen_at": F.current_timestamp()})
             .withWatermark("logged_at", f"{DISORDER.total_seconds():.0f} seconds")
-            .dropDuplicates(["visit_id", "logged_at"])
+            .groupBy("logged_at", *arrivals.columns)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .where("is_new")
             .withColumn(REASON, F.when(F.col("received_at") > F.col("visited_at") + ALLOWED_DELAY, "late"))
         )
 
