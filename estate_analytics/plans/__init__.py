@@ -1,5 +1,6 @@
 """The business logic, one package for each subject.
 
 In every package the modules hold functions from DataFrames to DataFrames, and ``jobs`` holds the entry points
-that take a session and a folder of delivered tables.
+that take a session and a folder of delivered tables. A function that needs an intermediate result twice, or needs
+its true size, materializes it in the shared working space, and so runs Spark jobs before it returns.
 """

@@ -43,6 +43,7 @@ def plan_visits(demand: DataFrame, first_day: date, days: int = 28, jobs_per_shi
     weekdays = [day for day in (first_day + timedelta(n) for n in range(days)) if day.weekday() < 5]
     open_days = F.filter(F.lit(weekdays).cast("array<date>"), lambda day: day < F.col("contract_end"))
     sites = materialize(demand)
+    # Buildings line up by hash, whose leading 12 bits make 4,096 even bands.
     lined_up = running_totals(
         sites.withColumn("lot", F.hash("building_id")),
         {"line_end": F.col("jobs")},

@@ -29,7 +29,7 @@ def score_hosts(visit: DataFrame, person: DataFrame, apartment: DataFrame) -> Da
     expected_nights = F.col("visits") * night_rate
     signals = {
         "volume": F.log("visits"),
-        "night": F.sqrt(F.col("night_days") + 0.375) - F.sqrt(expected_nights + 0.375),
+        "night": _steady(F.col("night_days")) - _steady(expected_nights),
         "burst": F.log(F.expr("busiest_day_visits * active_days / visits")),
     }
     scored = _against_building(hosts.withColumns(signals), list(signals))
@@ -47,6 +47,11 @@ def score_hosts(visit: DataFrame, person: DataFrame, apartment: DataFrame) -> Da
     )
 
 
+def _steady(count: Column) -> Column:
+    """Anscombe's square root, on whose scale chance moves a small count as much as a large one."""
+    return F.sqrt(count + 3 / 8)
+
+
 def _host_habits(visit: DataFrame) -> DataFrame:
     days = (
         facts.timed_visits(visit)

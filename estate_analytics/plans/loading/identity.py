@@ -14,7 +14,8 @@ def append_numbered(
 ) -> None:
     """Append rows, numbering them in ``order_by`` order after the greatest number stored in ``column``.
 
-    Rows that carry a ``reason`` go to the quarantine and use up no number.
+    Rows that carry a ``reason`` go to the quarantine and use up no number. ``rows`` is evaluated more than once, so
+    it must not hold random values; materialize it first if it does.
     """
     if label in table.labels():
         return
