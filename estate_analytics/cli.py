@@ -1,20 +1,28 @@
-"""The command line: list the jobs, run one, or follow an inbox."""
+"""The command line: list the jobs, run one, follow an inbox, or maintain stored tables."""
 
 import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.catalog import Job, all_jobs, jobs_by_subject
+from estate_analytics.functions.crypto import Cipher
+from estate_analytics.model import RAW_TABLES
+from estate_analytics.plans.loading import bills
+from estate_analytics.plans.loading.text_import import import_csv
+from estate_analytics.plans.maintenance import prices
+from estate_analytics.plans.maintenance.residents import rotate_database_key
 from estate_analytics.session import build_session
 from estate_analytics.settings import AS_OF_SETTING
+from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.raw import read_tables
+from estate_analytics.sources.raw import read_dataset, read_table, read_tables
+from estate_analytics.sources.stored import REASON
 from estate_analytics.streaming.bills import ApartmentTotals, BillIngest, ServiceLeaderboard
 from estate_analytics.streaming.guests import GuestCounts, GuestParties
 from estate_analytics.streaming.signups import EventSignups
@@ -30,61 +38,137 @@ FEEDS = {
 CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat, tuple: lambda text: tuple(text.split(","))}
 
 
+class UsageError(ValueError):
+    """The arguments do not fit the chosen job."""
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, or by the process's own."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    if args.command == "list":
-        _print_catalog()
-        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("estate_analytics").setLevel(logging.INFO)
-    if args.command == "run":
-        job = all_jobs()[args.job]
-        try:
-            options = _job_options(job, args)
-        except (OSError, ValueError) as error:
-            parser.error(str(error))
-        _deliver(job(_session(args), args.data, **options), args)
-    else:
-        spark, kind = _session(args), FEEDS[args.feed]
-        static = read_tables(spark, args.data, *kind.static_tables)
-        feed = kind(Folder(spark, args.inbox), Folder(spark, args.output), *static)
-        feed.start(args.interval).awaitTermination()
-        _deliver(feed.result(), args)
+    try:
+        args.handler(args)
+    except UsageError as error:
+        parser.error(str(error))
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder with the delivered tables, NAME.parquet each")
-    common.add_argument("--as-of", type=date.fromisoformat, help="the day that counts as today, yyyy-mm-dd")
-    common.add_argument("--result", help="new folder for the whole result as Parquet; else its first rows are shown")
+def _list(_: argparse.Namespace) -> None:
+    """Show all jobs and streams."""
+    for subject, jobs in (jobs_by_subject() | {"streams": FEEDS}).items():
+        print(subject)
+        for name, job in jobs.items():
+            print(f"  {name:30}{inspect.getdoc(job).splitlines()[0]}")
+            if options := _settable(job):
+                print(f"  {'':30}options: {', '.join(options)}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run a batch job."""
+    job = all_jobs()[args.job]
+    try:
+        options = _job_options(job, args)
+    except ValueError as error:
+        raise UsageError(str(error)) from error
+    spark = _session()
+    if args.as_of:
+        spark.conf.set(AS_OF_SETTING, args.as_of.isoformat())
+    _deliver(job(spark, args.data, **options), args.result)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Keep tables current from arriving files."""
+    spark, kind = _session(), FEEDS[args.feed]
+    static = read_tables(spark, args.data, *kind.static_tables)
+    feed = kind(Folder(spark, args.inbox), Folder(spark, args.output), *static)
+    feed.start(args.interval).awaitTermination()
+    _deliver(feed.result(), args.result)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Load the bill history in instalments; after a stop, run it again to resume."""
+    spark = _session()
+    table, parents = bills.bill_table(Folder(spark, args.output)), read_dataset(spark, args.data, bills.BILL_PARENTS)
+    bills.backfill(table, read_table(spark, args.data, "monthly_bill"), parents, args.instalments)
+    _deliver(bills.intake_by_month(table, parents["service"]), args.result)
+
+
+def _reprice(args: argparse.Namespace) -> None:
+    """Merge a price list into the stored prices, which start as the delivered ones, and show the effect."""
+    spark = _session()
+    service, bill, apartment = read_tables(spark, args.data, "service", "monthly_bill", "apartment")
+    table = prices.price_table(Folder(spark, args.output))
+    if not table.writes():
+        prices.store_prices(table, service)
+    _deliver(prices.reprice(table, spark.read.parquet(args.changes), bill, apartment), args.result)
 
+
+def _import_csv(args: argparse.Namespace) -> None:
+    """Add CSV files to a typed table, and count the lines by their reason for quarantine."""
+    imported = import_csv(args.files, args.table, Folder(_session(), args.output))
+    _deliver(imported.read_both().groupBy(REASON).count())
+
+
+def _rotate_key(args: argparse.Namespace) -> None:
+    """Encrypt a loaded database's identity numbers under a new key."""
+    spark = _session()
+    old, new = Cipher(spark, args.key_file), Cipher(spark, args.new_key_file)
+    rotate_database_key(Database.at(Folder(spark, args.database)), old, new)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="estate-analytics", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show all jobs and streams")
 
-    run = commands.add_parser("run", parents=[common], help="run a batch job")
+    def command(name: str, handler: Callable, reads_data: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        added.set_defaults(handler=handler)
+        if reads_data:
+            added.add_argument("--data", required=True, help="folder with the delivered tables, NAME.parquet each")
+            added.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
+        return added
+
+    command("list", _list, reads_data=False)
+
+    run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("--as-of", type=date.fromisoformat, help="the day that counts as today, yyyy-mm-dd")
     run.add_argument("--output", help="folder for the tables that the job stores")
-    run.add_argument("--key-file", type=Path, help="file with the AES-128 key as 32 hexadecimal digits")
+    run.add_argument("--key-file", type=_read_key, help="file with the AES-128 key as 32 hexadecimal digits")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's options")
 
-    stream = commands.add_parser("stream", parents=[common], help="keep tables current from arriving files")
+    stream = command("stream", _stream)
     stream.add_argument("feed", choices=FEEDS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--output", required=True, help="folder for the stream's tables and saved progress")
-    stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'; else catch up once")
+    stream.add_argument("--interval", help="keep running and look this often, such as '1 hour'; else catch up once")
+
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("--output", required=True, help="folder for the bills and their quarantine")
+    backfill.add_argument("--instalments", type=int, default=3)
+
+    reprice = command("reprice", _reprice)
+    reprice.add_argument("--changes", required=True, help="Parquet files with service_id and cost")
+    reprice.add_argument("--output", required=True, help="folder of the price table")
+
+    text = command("import-csv", _import_csv, reads_data=False)
+    text.add_argument("table", choices=[name for name, table in RAW_TABLES.items() if not table.secret])
+    text.add_argument("--files", required=True, help="CSV file or folder, with headers")
+    text.add_argument("--output", required=True, help="folder for the typed table and its quarantine")
+
+    rotate = command("rotate-key", _rotate_key, reads_data=False)
+    rotate.add_argument("--database", required=True, help="folder of a loaded database")
+    rotate.add_argument("--key-file", required=True, type=_read_key, help="file with the current key")
+    rotate.add_argument("--new-key-file", required=True, type=_read_key, help="file with the key to change to")
     return parser
 
 
-def _print_catalog() -> None:
-    for subject, jobs in (jobs_by_subject() | {"streams": FEEDS}).items():
-        print(subject)
-        for name, job in jobs.items():
-            print(f"  {name:30}{inspect.getdoc(job).splitlines()[0]}")
-            if options := _settable(job):
-                print(f"  {'':30}options: {', '.join(options)}")
+def _read_key(path: str) -> bytes:
+    try:
+        return bytes.fromhex(Path(path).read_text())
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"no key can be read from {path}: {error}") from error
 
 
 def _settable(job: Job) -> dict[str, type]:
@@ -106,7 +190,7 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict:
     if args.output:
         options["output_dir"] = args.output
     if args.key_file:
-        options["key"] = bytes.fromhex(args.key_file.read_text())
+        options["key"] = args.key_file
     if "output_dir" in options and "output_dir" not in accepted:
         raise ValueError(f"{job.__name__} stores no tables; use --result to keep its result")
     if "key" in options and "key" not in accepted:
@@ -116,17 +200,14 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict:
     return options
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    spark = SparkSession.getActiveSession() or build_session()
-    if args.as_of:
-        spark.conf.set(AS_OF_SETTING, args.as_of.isoformat())
-    return spark
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, path: str | None = None) -> None:
     """Write or show a result. A decrypted identity number goes neither to a file nor to the terminal."""
     result = result.drop("ssn_restored")
-    if args.result:
-        result.write.parquet(args.result)
+    if path:
+        result.write.parquet(path)
     else:
         result.show(truncate=40)

@@ -1,14 +1,19 @@
 """The command line, run inside the test session."""
 
+from decimal import Decimal
+
 import pytest
 
 from estate_analytics.catalog import all_jobs
 from estate_analytics.cli import FEEDS, main
+from estate_analytics.functions.crypto import Cipher
 from estate_analytics.model import PERSON, ddl
+from estate_analytics.plans.loading.bulk import copy_tables
 from estate_analytics.settings import AS_OF_SETTING
+from estate_analytics.sources.database import Database
 from estate_analytics.sources.stored import SnapshotTable
 from tests.comparison import rows_of
-from tests.tables import TEST_KEY, small_portfolio, write_rows, write_tables
+from tests.tables import OTHER_KEY, TEST_KEY, frame, small_portfolio, write_rows, write_tables
 
 
 @pytest.fixture
@@ -43,6 +48,37 @@ def test_stream_catches_up_and_shows_its_result(data, tmp_path, capsys):
     assert "225.0000" in capsys.readouterr().out
 
 
+def test_backfill_can_be_run_twice(spark, data, tmp_path):
+    for result in ("first", "second"):
+        main(["backfill", *data, "--output", str(tmp_path / "bills"), "--result", str(tmp_path / result)])
+    assert rows_of(spark.read.parquet(str(tmp_path / "second")).drop("received_month")) == [(14, 0, 1895)]
+
+
+def test_reprice_shows_totals_before_and_after(spark, data, tmp_path):
+    changes, result = tmp_path / "changes.parquet", str(tmp_path / "result")
+    write_rows(changes, "service", [("s02", None, Decimal(80), None)])
+    main(["reprice", *data, "--changes", str(changes), "--output", str(tmp_path / "prices"), "--result", result])
+    assert rows_of(spark.read.parquet(result))[0] == ("A101", 225, 230, 1)
+
+
+def test_import_counts_the_lines_set_aside(spark, tmp_path, capsys):
+    files = tmp_path / "firms.csv"
+    files.write_text("contractor_id,contract_end\nGood,2025-01-01\nBad,soon\n")
+    main(["import-csv", "contractor", "--files", str(files), "--output", str(tmp_path / "table")])
+    assert "bad_contract_end" in capsys.readouterr().out
+
+
+def test_rotate_key_moves_a_database_to_the_new_key(spark, folder, tmp_path, cipher):
+    database = Database(folder / "database", ["person"]).create()
+    copy_tables(database, {"person": frame(spark, "person", small_portfolio()["person"])}, cipher)
+    old, new = tmp_path / "old", tmp_path / "new"
+    old.write_text(TEST_KEY.hex())
+    new.write_text(OTHER_KEY.hex())
+    main(["rotate-key", "--database", database.folder.path, "--key-file", str(old), "--new-key-file", str(new)])
+    restored = Cipher(spark, OTHER_KEY).unseal(database.read("person"), "ssn")
+    assert rows_of(restored.select("person_id", "ssn")) == [row[:2] for row in small_portfolio()["person"]]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
