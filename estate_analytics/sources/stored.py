@@ -86,11 +86,12 @@ class StoredTable:
         return True
 
     def _scan(self, subfolders: Collection[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.schema)
+        spark = self.folder.spark
         if not subfolders:
-            return reader.parquet().limit(0)
-        paths = [(self.folder / subfolder).path for subfolder in subfolders]
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*self.schema.names)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return spark.range(0).select(*nulls).limit(0)
+        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / name).path for name in subfolders)).select(*self.schema.names)
 
 
 class SnapshotTable(StoredTable):
