@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import language, line_dedup, packing, quality, sharding, simhash, tokens
+from estate_analytics.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    tokens,
+)
+from estate_analytics.llm.pii_candidates import BASE_KINDS
+from estate_analytics.llm.pii_examples import made_up_examples
 
 SEQUENCE_TOKENS = 4096
 
@@ -31,11 +44,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data as kind:start:end, with counts and a digest of the strict matches."""
+    found = pii.find_personal_data(read_corpus(spark, data_dir), pii.train_span_model(made_up_examples(spark)))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 256) -> DataFrame:
     """Every document with the shard that it belongs on."""
     return sharding.assign_shards(read_corpus(spark, data_dir), shards)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licences that it names or quotes."""
+    return licenses.scan_licenses(read_corpus(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return decontamination.find_leaks(docs, read_corpus(spark, data_dir, "benchmark")).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text measures, the boilerplate that it loses within its source, and whether it is kept."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text", "source")
