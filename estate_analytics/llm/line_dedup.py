@@ -19,8 +19,8 @@ PADDING = " \t\v\f\r"
 WINDOW_HASH = ["hash_high", "hash_low"]
 
 
-def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
-    """Keep only the first occurrence of every run of ``window_lines`` lines; adds ``n_lines_removed``.
+def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, count_as: str = "n_lines_removed") -> DataFrame:
+    """Keep only the first occurrence of every run of ``window_lines`` lines, and count the lines removed.
 
     Lines are compared without the white space around them. Blank lines are skipped when windows are formed, and go
     if they lie inside a removed window. The first occurrence is that in the document with the least id and, within
@@ -45,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         removed = F.aggregate(removal["spans"], F.lit(0), lambda total, span: total + span["last"] - span["first"] + 1)
         return {
             "text": without_lines(F.col("text"), removal["spans"]),
-            "n_lines_removed": F.coalesce(removed, F.lit(0)).cast("long"),
+            count_as: F.coalesce(removed, F.lit(0)).cast("long"),
         }
 
     return attach(docs, materialize(removals), outcome)
