@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from estate_analytics.sources.workspace import materialize, materialize_and_count
 
 TILE_ROWS = 500
+TILES_PER_PARTITION = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,26 +40,38 @@ def matching(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner many-to-many join that spreads the output of a crowded key over many tasks.
 
-    Adaptive execution judges skew by input size, and so misses a key whose few megabytes join to billions of
-    pairs. Here the right rows of a crowded key are dealt into tiles of about ``tile_rows``, and its left rows
-    are repeated for each tile. The explicit partition count keeps the tiles from being merged again. Without a
-    crowded key this is a plain join.
+    Adaptive execution judges skew by input size, and so misses a key whose few megabytes join to billions of pairs.
+    A key is crowded if it makes more than ``tile_rows`` squared. Its pairs are cut into a grid of near-square tiles,
+    no more than a few for each partition: a left row is sent along one row of the grid and a right row along one
+    column. The explicit partition count keeps the tiles from being merged again. All other keys take a plain join.
     """
-    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    crowded, found = materialize_and_count(sizes.where("_tiles > 1"))
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    lefts, rights = (F.count_if(F.col("_is_left") == is_left).cast("double") for is_left in (True, False))
+    tiles = F.least(F.ceil(lefts * rights / tile_rows**2), F.lit(TILES_PER_PARTITION * _partitions(left)))
+    height = F.least(tiles, F.ceil(F.sqrt(F.try_divide(tiles * lefts, rights))))
+    grids = sides.groupBy(*on).agg(height.alias("_rows"), F.ceil(F.try_divide(tiles, height)).alias("_columns"))
+    crowded, found = materialize_and_count(grids.where("_rows * _columns > 1"))
     if not found:
         return lookup(left, right, on)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    dealt = lookup(right, crowded, on, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
-    repeated = lookup(left, crowded, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    cell = [*on, "_tile"]
-    dealt, repeated = (spread(side.drop("_tiles"), *cell) for side in (dealt, repeated))
-    return repeated.join(dealt.hint("merge"), cell).drop("_tile")
+
+    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = lookup(side, crowded, on).withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return spread(repeated, *tile)
+
+    tile = [*on, "_rows", "_columns"]
+    tiled = deal(left, "_rows", "_columns").join(deal(right, "_columns", "_rows").hint("merge"), tile)
+    others = lookup(*(lookup(side, crowded, on, "left_anti") for side in (left, right)), on)
+    return others.unionByName(tiled.drop("_rows", "_columns"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that costs far more than its input size suggests."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_partitions(rows), *keys)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

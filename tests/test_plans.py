@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,19 @@ def test_pairs_of_one_crowded_key_are_made_by_many_tasks(spark):
     assert max(per_task) < 1000**2 / 3
 
 
+@pytest.mark.parametrize(("lefts", "rights"), [(30_000, 20), (20, 30_000), (900, 900)])
+def test_a_key_heavy_on_either_side_is_split(spark, configured, lefts, rights):
+    def side(hot: int, name: str) -> DataFrame:
+        return spark.range(hot + 2000).selectExpr(f"greatest(id - {hot} + 1, 0) AS k", f"id AS {name}")
+
+    unrelated_crowd = spark.range(600).selectExpr("-1 AS k", "id")
+    with configured(AS_IF_HUGE):
+        pairs = tiled_join(side(lefts, "a"), side(rights, "b").union(unrelated_crowd), ["k"], tile_rows=50)
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == lefts * rights + 2000
+    assert max(per_task) < sum(per_task) / 10
+
+
 def test_items_that_everyone_has_make_no_candidates(spark):
     # All pairs would be twenty billion, so this ends only if none is formed.
     members = spark.range(200_000).selectExpr("id AS owner", "explode(array(-1, -2, id DIV 2)) AS item")
