@@ -1,6 +1,6 @@
 """Which running subscriptions will stop in the next quarter."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,9 @@ from estate_analytics.plans.predictions.features import as_vector, linear_score,
 from estate_analytics.sources.workspace import materialize
 
 HORIZON_MONTHS = 3
-HISTORY_MONTHS = 60
-# The cutoff and the earlier quarters' ends that have a year of history before them, in months before the cutoff.
-QUARTER_ENDS = range(0, HISTORY_MONTHS - 11, HORIZON_MONTHS)
+TENURE_MONTHS = 12
+# The history is held in blocks of months that, with the year before their first quarter, fit in one bitset.
+BLOCK_MONTHS = 48
 PRIOR_ROWS = 10
 
 
@@ -26,7 +26,7 @@ def predict_churn(
     """Score each apartment and service billed in both months before ``cutoff``, the first day of a month.
 
     ``stopped`` says whether the next three months brought no bill, and ``stop_probability`` predicts it. The same
-    question is put at the ends of earlier quarters, where the answer is known, and a logistic regression learns it from
+    question is put at the ends of all earlier quarters, where the answer is known. A logistic regression learns it from
     the stop rate of the kind of service in that season, the length of the subscription, and the end of its contract.
     """
     if cutoff.day != 1:
@@ -43,19 +43,25 @@ def predict_churn(
 
 def _cases(bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor: DataFrame, cutoff: date) -> DataFrame:
     """One row for each subscription that ran at a quarter's end, ``age`` months before the cutoff."""
-    first, end = shift_months(cutoff, -HISTORY_MONTHS), shift_months(cutoff, HORIZON_MONTHS)
+    end = shift_months(cutoff, HORIZON_MONTHS)
     months_back = month_number(F.lit(end)) - 1 - month_number("bill_date")
+    newest_block = F.floor(F.greatest(months_back - TENURE_MONTHS, F.lit(0)) / BLOCK_MONTHS)
     subscriptions = (
-        facts.keyed_bills(bill.where(F.col("bill_date").between(first, end - timedelta(1))))
-        .groupBy("apartment_key", "service_key")
-        .agg(bitset(months_back).alias("months"))
+        facts.keyed_bills(bill.where(F.col("bill_date") < end))
+        .withColumn("block", F.explode(F.sequence(newest_block, F.floor(months_back / BLOCK_MONTHS))))
+        .groupBy("apartment_key", "service_key", "block")
+        .agg(bitset(months_back - F.col("block") * BLOCK_MONTHS).alias("months"))
     )
-    age = F.col("age")
+    age, offset = F.col("age"), F.col("offset")
 
     def billed_in_last(months: int) -> Column:
-        return count_members("months", age + HORIZON_MONTHS, range(months))
+        return count_members("months", offset + HORIZON_MONTHS, range(months))
 
-    running = subscriptions.withColumn("age", F.explode(F.lit(list(QUARTER_ENDS)))).where(billed_in_last(2) == 2)
+    running = (
+        subscriptions.withColumn("offset", F.explode(F.lit(list(range(0, BLOCK_MONTHS, HORIZON_MONTHS)))))
+        .where(billed_in_last(2) == 2)
+        .withColumn("age", (F.col("block") * BLOCK_MONTHS + offset).cast("int"))
+    )
     named = facts.of_known_apartments(running, apartment, "apartment_no")
     next_month = F.add_months(F.lit(cutoff), -age)
     return lookup(named, facts.service_terms(service, contractor), "service_key").select(
@@ -64,10 +70,10 @@ def _cases(bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor
         "kind",
         "age",
         (billed_in_last(4) == 4).alias("regular"),
-        billed_in_last(12).alias("tenure"),
+        billed_in_last(TENURE_MONTHS).alias("tenure"),
         F.month(next_month).alias("season"),
         F.coalesce(F.col("contract_end") <= F.last_day(next_month), F.lit(False)).alias("contract_over"),
-        (count_members("months", age, range(HORIZON_MONTHS)) == 0).alias("stopped"),
+        (count_members("months", offset, range(HORIZON_MONTHS)) == 0).alias("stopped"),
     )
 
 

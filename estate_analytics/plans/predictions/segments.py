@@ -10,50 +10,72 @@ from estate_analytics.plans import facts
 from estate_analytics.plans.predictions.features import kinds_by_popularity
 from estate_analytics.sources.workspace import materialize, materialize_and_count
 
-MAX_DIMENSIONS = 256
+SKETCH_SIZE = 128
+# Squared distances closer than this count as equal, so rounding cannot move an apartment to and fro.
+ROUNDING = 1e-12
 
 
 def segment_apartments(
-    bill: DataFrame, apartment: DataFrame, service: DataFrame, segments: int = 6, seed: int = 0
+    bill: DataFrame, apartment: DataFrame, service: DataFrame, segments: int = 6, seed: int = 0, unsettled: float = 0.01
 ) -> DataFrame:
     """Cluster the billed apartments by their profile, each kind's share of their bills, with k-means.
 
-    Returns ``apartment_no``, ``bills``, ``segment`` and the Euclidean ``distance`` to the segment's mean profile. For
-    clustering, kinds beyond the 255 most popular share one dimension, which bounds the vectors; the distance is exact.
+    Returns ``apartment_no``, ``bills``, ``segment`` and the Euclidean ``distance`` to the segment's mean profile.
+    Profiles and means are sparse tables with a row for each kind, so there may be any number of kinds. The rounds go
+    on until at most the share ``unsettled`` of the apartments lies nearer to another mean than to its own.
     """
     counts = facts.bills_with_kind(bill, service).groupBy("apartment_key", "kind").count()
     usage = materialize(facts.of_known_apartments(counts, apartment, "apartment_no").drop("apartment_key"))
-    assigned = materialize(_cluster(usage, segments, seed))
-    shares = lookup(usage, assigned, "apartment_no").withColumn("share", F.expr("count / bills"))
+    assigned, apartments = materialize_and_count(_first_guess(usage, segments, seed))
+    while True:
+        shares = lookup(usage, assigned, "apartment_no").withColumn("share", F.expr("count / bills"))
+        measured, moving = materialize_and_count(_measure(shares, assigned, segments), "nearest != segment")
+        if moving <= unsettled * apartments:
+            return measured.drop("nearest")
+        assigned = measured.selectExpr("apartment_no", "bills", "nearest AS segment")
+
+
+def _measure(shares: DataFrame, assigned: DataFrame, segments: int) -> DataFrame:
+    """Each apartment's ``distance`` to the mean of its ``segment``, and the segment whose mean is ``nearest``."""
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("members"))
     sums = shares.groupBy("segment", "kind").agg(F.sum("share").alias("sum"))
-    means = lookup(sums, sizes, "segment").selectExpr("segment", "kind", "sum / members AS mean")
-    norms = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS norm"))
+    means = materialize(lookup(sums, sizes, "segment").selectExpr("segment", "kind", "sum / members AS mean"))
+    norms = dict(means.groupBy("segment").agg(F.expr("sum(mean * mean)")).collect())
+    by_kind = means.groupBy("kind").agg(F.expr("map_from_entries(collect_list((segment, mean))) AS means"))
     # |p - m|^2 = |m|^2 + the sum of p * (p - 2m) over the kinds that the apartment has.
-    own_parts = (
-        lookup(shares, means, ["segment", "kind"], "left")
-        .groupBy("apartment_no", "bills", "segment")
-        .agg(F.expr("sum(share * (share - 2 * mean)) AS own_part"))
+    squares = (
+        F.expr(f"sum(share * (share - 2 * zeroifnull(means[{segment}])))") + norms.get(segment, float("inf"))
+        for segment in range(segments)
     )
-    return lookup(own_parts, norms, "segment", "left").selectExpr(
-        "apartment_no", "bills", "segment", "sqrt(greatest(norm + own_part, 0)) AS distance"
+    apartments = lookup(shares, by_kind, "kind").groupBy("apartment_no", "bills", "segment")
+    return apartments.agg(F.array(*squares).alias("squares")).selectExpr(
+        "apartment_no",
+        "bills",
+        "segment",
+        "sqrt(greatest(squares[segment], 0)) AS distance",
+        f"""if(array_min(squares) < squares[segment] - {ROUNDING},
+               int(array_position(squares, array_min(squares))) - 1, segment) AS nearest""",
     )
 
 
-def _cluster(usage: DataFrame, segments: int, seed: int) -> DataFrame:
+def _first_guess(usage: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Starting segments from clustering a count sketch of each profile, which keeps distances on average.
+
+    Rounds on short vectors are far cheaper than exact ones, and leave few of those to do.
+    """
     kinds, kind_count = materialize_and_count(kinds_by_popularity(usage))
-    size = min(kind_count, MAX_DIMENSIONS)
+    size = min(kind_count, SKETCH_SIZE)
+    if not size:
+        return usage.selectExpr("apartment_no", "count AS bills", "0 AS segment")
     profiles = (
         lookup(usage, kinds, "kind")
-        .groupBy("apartment_no", F.least("place", F.lit(size)).alias("place"))
-        .agg(F.sum("count").alias("count"))
+        .groupBy("apartment_no", (F.pmod(F.col("place") - 1, F.lit(size)) + 1).alias("cell"))
+        .agg(F.sum("count").alias("count"), F.expr("sum(if(hash(kind) < 0, -count, count)) AS signed"))
         .groupBy("apartment_no")
-        .agg(F.sum("count").alias("bills"), F.expr("map_from_entries(collect_list((place, count))) AS counts"))
+        .agg(F.sum("count").alias("bills"), F.expr("map_from_entries(collect_list((cell, signed))) AS cells"))
     )
-    if not size:
-        return profiles.selectExpr("apartment_no", "bills", "0 AS segment")
-    dense = f"transform(sequence(1, {size}), place -> coalesce(counts[place], 0) / bills) AS shares"
-    stored = materialize(profiles.selectExpr("apartment_no", "bills", dense))
-    vectors = stored.withColumn("features", array_to_vector("shares"))
+    sketch = f"transform(sequence(1, {size}), cell -> coalesce(cells[cell], 0) / bills) AS sketch"
+    stored = materialize(profiles.selectExpr("apartment_no", "bills", sketch))
+    vectors = stored.withColumn("features", array_to_vector("sketch"))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=2e-3, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("apartment_no", "bills", "segment")

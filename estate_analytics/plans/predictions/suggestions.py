@@ -2,36 +2,30 @@
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import lookup, union_all
+from estate_analytics.operators.joins import lookup, tiled_join, union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.predictions.features import kinds_by_popularity
 from estate_analytics.sources.workspace import materialize, materialize_and_count
 
-MODELLED_KINDS = 64
 # Apartments added to both the observed and the expected number that take two kinds together.
 PRIOR_TAKERS = 10
+# Two kinds count as independent while the observed number is within this factor of the expected one.
+NOTABLE_LIFT = 1.1
 
 
 def suggest_services(
-    bill: DataFrame,
-    apartment: DataFrame,
-    service: DataFrame,
-    cutoff: date,
-    count: int = 3,
-    modelled: int = MODELLED_KINDS,
+    bill: DataFrame, apartment: DataFrame, service: DataFrame, cutoff: date, count: int = 3
 ) -> DataFrame:
     """For each apartment billed before ``cutoff``, the ``count`` best kinds that it had not used by then.
 
-    A naive Bayes score ranks the kinds: a kind's popularity, times how much more often than by chance it is taken
-    together with each kind that the apartment has. ``taken`` says whether the apartment used it from the cutoff on.
+    A naive Bayes score ranks all kinds: a kind's popularity, times how much more or less often than by chance it is
+    taken together with each kind that the apartment has. ``taken`` says whether it was used from the cutoff on.
 
-    Only the ``modelled`` most popular kinds have enough takers for that, which also bounds the model and the work per
-    apartment. The rarer ones follow them by popularity, so an apartment that has used nearly all still gets its share.
+    The model is a table of the pairs that are not independent. A kind that is independent of all of an apartment's own
+    scores by popularity alone, so only the most popular of those need to be looked at.
     """
     bills = facts.dated(facts.bills_with_kind(bill, service))
     is_past = F.col("bill_date") < cutoff
@@ -40,46 +34,40 @@ def suggest_services(
     )
     usage = materialize(facts.of_known_apartments(periods, apartment, "apartment_no").drop("apartment_key"))
     kinds, kind_count = materialize_and_count(kinds_by_popularity(usage.where("used")))
-    placed = lookup(usage, kinds.select("kind", "place"), "kind").drop("kind")
-    basket = F.sort_array(F.collect_list(F.when(F.col("place") <= modelled, F.col("place").cast("int"))))
-    baskets = materialize(
-        placed.where("used").groupBy("apartment_no").agg(basket.alias("basket"), F.count("*").alias("size"))
-    )
-
-    # The model has at most `modelled` rows of `modelled` numbers.
-    model_size = min(modelled, kind_count)
-    popular = (
-        baskets.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(model_size))))
-        .where("NOT array_contains(basket, place)")
-        .join(F.broadcast(_fit(baskets, model_size)), "place")
-        .selectExpr("apartment_no", "place", "aggregate(basket, prior, (sum, own) -> sum + lifts[own - 1]) AS score")
-    )
-    rare = (
-        baskets.where(F.size("basket") + count > model_size)
-        .select("apartment_no", F.explode(F.sequence(F.lit(model_size + 1), F.col("size") + count)).alias("place"))
-        .where(F.col("place") <= kind_count)
-        .join(placed.where("used"), ["apartment_no", "place"], "left_anti")
-    )
-    best_first = F.row_number().over(Window.partitionBy("apartment_no").orderBy(F.desc_nulls_last("score"), "place"))
-    best = union_all([popular, rare]).withColumn("suggestion_no", best_first).where(F.col("suggestion_no") <= count)
-    checked = lookup(best, kinds, "place").join(usage.where("NOT used"), ["apartment_no", "kind"], "left")
+    used = materialize(lookup(usage.where("used"), kinds, "kind").select("apartment_no", "place"))
+    evidence = tiled_join(used.toDF("apartment_no", "own"), _lifts(used, kinds, kind_count), ["own"]).drop("own")
+    related = materialize(_add_up(union_all([evidence, used.withColumn("used", F.lit(True))])))
+    reach = related.groupBy("apartment_no").agg(F.least(F.count("*") + count, F.lit(kind_count)).alias("reach"))
+    popular = reach.select("apartment_no", F.explode(F.sequence(F.lit(1), "reach")).alias("place"))
+    candidates = lookup(_add_up(union_all([related, popular])).where("used IS NULL"), kinds, "place")
+    score = _logarithm(F.col("takers")) + F.zeroifnull("lift")
+    best_first = F.row_number().over(Window.partitionBy("apartment_no").orderBy(score.desc(), "place"))
+    best = candidates.withColumn("suggestion_no", best_first).where(F.col("suggestion_no") <= count)
+    checked = best.join(usage.where("NOT used"), ["apartment_no", "kind"], "left")
     return checked.selectExpr("apartment_no", "suggestion_no", "kind", "taken IS TRUE AS taken")
 
 
-def _fit(baskets: DataFrame, size: int) -> DataFrame:
-    """For each modelled ``place``, the logarithms of its popularity and of its lift with every other."""
-    # Every basket also holds place 0, so that the same pair counts give the number of baskets.
-    distinct = baskets.groupBy(F.array_prepend("basket", 0).alias("basket")).count()
-    pairs = distinct.withColumn("a", F.explode("basket")).withColumn("b", F.explode("basket"))
-    together = np.zeros((size + 1, size + 1))
-    for a, b, takers in pairs.groupBy("a", "b").sum("count").collect():
-        together[a, b] = takers
-    takers = together[0, 1:]
-    by_chance = np.outer(takers, takers) / max(together[0, 0], 1)
-    lifts = np.log((together[1:, 1:] + PRIOR_TAKERS) / (by_chance + PRIOR_TAKERS))
-    model = {
-        "place": np.arange(1, size + 1),
-        "prior": np.log(takers),
-        "lifts": pa.array(lifts.tolist(), pa.list_(pa.float64())),
-    }
-    return baskets.sparkSession.createDataFrame(pa.table(model))
+def _logarithm(value: Column) -> Column:
+    """In whole millionths, so that a sum does not depend on the order of its terms."""
+    return F.round(F.log(value) * 1e6).cast("bigint")
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("apartment_no", "place").agg(F.sum("lift").alias("lift"), F.max("used").alias("used"))
+
+
+def _lifts(used: DataFrame, kinds: DataFrame, kind_count: int) -> DataFrame:
+    """The logarithm of the ``lift`` of ``place`` given ``own``, for the kinds that are not independent."""
+    uses, apartments = used.agg(F.count("*"), F.greatest(F.count_distinct("apartment_no"), F.lit(1))).first()
+    seen = tiled_join(used.toDF("apartment_no", "own"), used, ["apartment_no"]).withColumn("together", F.lit(1))
+    # Never meeting is notable only for kinds popular enough to be expected to. The kind at place p has at most
+    # uses / p takers, which bounds how far down the list such a partner can be.
+    least_expected = PRIOR_TAKERS * (NOTABLE_LIFT - 1)
+    last_partner = F.least(F.ceil(F.col("takers") * (uses / apartments / least_expected)), F.lit(kind_count))
+    expected = kinds.select(F.col("place").alias("own"), F.explode(F.sequence(F.lit(1), last_partner)).alias("place"))
+    pairs = union_all([seen, expected]).where("own != place").groupBy("own", "place")
+    counted = lookup(pairs.agg(F.count("together").alias("together")), kinds, "place")
+    sized = lookup(counted, kinds.selectExpr("place AS own", "takers AS own_takers"), "own")
+    by_chance = F.col("takers") / apartments * F.col("own_takers")
+    lift = _logarithm((F.col("together") + PRIOR_TAKERS) / (by_chance + PRIOR_TAKERS)).alias("lift")
+    return materialize(sized.select("own", "place", lift).where(F.abs("lift") >= _logarithm(F.lit(NOTABLE_LIFT))))

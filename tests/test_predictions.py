@@ -1,5 +1,6 @@
 """Models: held-out accuracy against a naive guess, the rows they cover, and no peeking past the cutoff."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -7,15 +8,57 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.periods import shift_months
 from estate_analytics.plans import facts
 from estate_analytics.plans.predictions import churn, demand, jobs, suggestions, turnout
 from estate_analytics.sources.raw import read_tables
 from tests.brute_force import area_under_curve, grouped
 from tests.comparison import assert_same_rows, query, rows_of
+from tests.tables import NOON, small_portfolio, write_tables
 
 OCTOBER, JULY, NEW_YEAR = date(2023, 10, 1), date(2023, 7, 1), date(2023, 1, 1)
 
 
+@pytest.fixture(scope="module")
+def many_kinds_dir(tmp_path_factory) -> str:
+    """Six sorts of household that differ only in 48 rare kinds, behind 260 kinds that are more popular."""
+    chance, charges = random.Random(1), []
+    for unit in range(300):
+        *habits, next_year = chance.sample([f"rare {unit % 6}-{n}" for n in range(8)], 5)
+        charges += [(date(2022, 5, 1), f"A{unit}", kind) for kind in habits * 15]
+        charges += [(date(2022, 5, 1), f"A{unit}", f"common {n}") for n in chance.sample(range(260), 45)]
+        charges.append((date(2023, 5, 1), f"A{unit}", next_year))
+    tables = {
+        "apartment": [(f"A{unit}", 1, 1) for unit in range(300)],
+        "service": [(kind, kind, None, None) for kind in sorted({kind for *_, kind in charges})],
+        "monthly_bill": [(n, *charge, 1, NOON) for n, charge in enumerate(charges)],
+    }
+    return write_tables(tmp_path_factory.mktemp("many_kinds"), tables)
+
+
+def test_segments_follow_rare_kinds(spark, many_kinds_dir):
+    found = rows_of(jobs.segment_apartments(spark, many_kinds_dir))
+    sorts = {(int(unit[1:]) % 6, segment) for unit, _, segment, _ in found}
+    assert len(sorts) <= 7 and len({segment for _, segment in sorts}) == 6
+
+
+def test_suggestions_follow_rare_kinds(spark, many_kinds_dir):
+    assert sum(row[3] for row in rows_of(jobs.recommend_services(spark, many_kinds_dir))) > 100
+
+
+def test_churn_learns_from_every_quarter_of_a_long_history(spark, tmp_path):
+    chance = random.Random(1)
+    billed = {back for back in range(-2, 150) if chance.random() < 0.7}
+    bills = [(back, shift_months(OCTOBER, -back), "A101", "S01", 1, NOON) for back in billed]
+    data_dir = write_tables(tmp_path, small_portfolio() | {"monthly_bill": bills})
+    cases = churn._cases(*read_tables(spark, data_dir, *jobs.BY_APARTMENT, "contractor"), OCTOBER)
+    assert rows_of(cases.select("age", "tenure", "stopped")) == [
+        (age, len(billed & set(range(age + 1, age + 13))), not billed & {age, age - 1, age - 2})
+        for age in range(0, 150, 3)
+        if {age + 1, age + 2} <= billed
+    ]
+
+
 def test_demand_forecast_beats_repeating_the_last_quarter(spark, filled_dir, sample_dir):
     rows = rows_of(jobs.forecast_service_demand(spark, filled_dir))
     series = """
@@ -72,11 +115,10 @@ def test_suggestions_are_taken_more_often_than_popular_kinds(spark, sample_dir):
     assert hits >= 1.25 * len(taken.intersection(by_popularity))
 
 
-@pytest.mark.parametrize("modelled", [2, 64])
-def test_every_apartment_gets_as_many_new_kinds_as_there_are(spark, awkward_dir, modelled):
+def test_every_apartment_gets_as_many_new_kinds_as_there_are(spark, awkward_dir):
     used, taken, popular = usage_of(awkward_dir)
     tables = read_tables(spark, awkward_dir, *jobs.BY_APARTMENT)
-    rows = rows_of(suggestions.suggest_services(*tables, NEW_YEAR, count=7, modelled=modelled))
+    rows = rows_of(suggestions.suggest_services(*tables, NEW_YEAR, count=7))
     due = {unit: min(7, len(popular) - len(used[unit])) for unit in sorted(used)}
     assert [row[:2] for row in rows] == [(unit, n + 1) for unit, count in due.items() for n in range(count)]
     assert len({(unit, kind) for unit, _, kind, _ in rows}) == len(rows)
