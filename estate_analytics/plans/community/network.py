@@ -75,21 +75,26 @@ def trace_exposure(attendee: DataFrame, person: DataFrame, event: DataFrame, sou
     return exposed.drop("known_before")
 
 
-def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame, iterations: int = 4) -> DataFrame:
+def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame) -> DataFrame:
     """Put every person in one circle, named by its least ``person_id``; who attends nothing is a circle of one.
 
     Label propagation (Raghavan, Albert and Kumara, 2007), alternating between the two sides: a person joins the circle
     that weighs most among their events, then an event joins the circle of most of its attendees. An event weighs
     less the larger it is, so a party for everyone does not melt the circles into one. Ties are broken by the label,
-    which makes the result repeatable.
+    which makes the result repeatable. The rounds go on until nobody changes circle; they must end, since every change
+    raises the weight of the attendances whose two sides agree, or keeps it and raises a label.
     """
     pairs = facts.attendance(attendee, person, event)
     weights = pairs.groupBy("event_key").agg(F.ceil(1000 / F.log2(F.count("*") + 1)).alias("weight"))
     visits = materialize(lookup(pairs, weights, "event_key"))
-    members = _heaviest_label(visits.withColumn("label", F.xxhash64("event_key")), "person_id")
-    for _ in range(iterations):
-        events = _heaviest_label(lookup(visits, materialize(members), "person_id"), "event_key")
-        members = _heaviest_label(lookup(visits, materialize(events), "event_key"), "person_id")
+    first_choice = _heaviest_label(visits.withColumn("label", F.xxhash64("event_key")), "person_id")
+    members, moved = materialize_and_count(first_choice)
+    while moved:
+        events = _heaviest_label(lookup(visits, members, "person_id"), "event_key")
+        chosen = _heaviest_label(lookup(visits, events, "event_key"), "person_id")
+        before = members.selectExpr("person_id", "label AS label_before")
+        members, moved = materialize_and_count(chosen.join(before, "person_id"), "label != label_before")
+        log.info("%d people changed circle", moved)
     return name_groups(person, members, "person_id", "label").toDF("person_id", "community_id", "community_size")
 
 

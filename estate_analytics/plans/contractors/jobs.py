@@ -43,7 +43,7 @@ def replacement_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def optimize_contractor_schedule(
     spark: SparkSession, data_dir: str, *, days: int = 28, jobs_per_shift: int = 8
 ) -> DataFrame:
-    """Plan the coming weeks' building visits of every contractor with the fewest crews and shifts."""
+    """Plan the coming weeks' building visits of every contractor with the fewest trips, and few shifts and crews."""
     today = business_date(spark)
     demand = visits.expected_jobs(*read_tables(spark, data_dir, *BY_CONTRACTOR, "apartment", "building"), today)
     return visits.plan_visits(demand, today, days, jobs_per_shift)

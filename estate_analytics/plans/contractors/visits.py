@@ -2,31 +2,46 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.periods import shift_months
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.operators.ordering import running_totals
 from estate_analytics.plans import facts
 from estate_analytics.sources.workspace import materialize
 
 RECENT_MONTHS = 3
+LOT_BUILDINGS = 200
 
 
 def expected_jobs(
     bill: DataFrame, service: DataFrame, contractor: DataFrame, apartment: DataFrame, building: DataFrame, as_of: date
 ) -> DataFrame:
-    """The ``jobs`` that a contractor can expect in a building in a month: its recent bills per month, at least 1."""
+    """The ``jobs`` that a contractor can expect in a building in a month: its recent bills per month.
+
+    Fractions are carried from one building to the next, so only the contractor's total is rounded up. A building
+    whose share rounds to nothing is left out.
+    """
     first, end = shift_months(as_of, -RECENT_MONTHS), shift_months(as_of, 0)
     recent = facts.keyed_bills(bill.where(F.col("bill_date").between(first, end - timedelta(1))))
     homes = facts.housed_apartments(apartment, building).select("apartment_key", "building_id")
     counts = lookup(recent, homes, "apartment_key").groupBy("building_id", "service_key").count()
-    return (
+    sites = (
         lookup(counts, facts.service_terms(service, contractor, "inner"), "service_key")
         .groupBy("contractor_id", "contract_end", "building_id")
-        .agg(F.ceil(F.sum("count") / RECENT_MONTHS).alias("jobs"))
+        .agg(F.sum("count").alias("bills"), F.hash("building_id").alias("lot"))
     )
+    # Buildings line up by hash, whose leading 12 bits make 4,096 even bands.
+    lined_up = running_totals(
+        materialize(sites),
+        {"so_far": F.col("bills")},
+        order_by=["lot", "building_id"],
+        band=F.shiftright("lot", 20),
+        within=["contractor_id"],
+    )
+    jobs = f"ceil(so_far / {RECENT_MONTHS}) - ceil((so_far - bills) / {RECENT_MONTHS}) AS jobs"
+    return lined_up.selectExpr("contractor_id", "contract_end", "building_id", jobs).where("jobs > 0")
 
 
 def plan_visits(demand: DataFrame, first_day: date, days: int = 28, jobs_per_shift: int = 8) -> DataFrame:
@@ -35,29 +50,59 @@ def plan_visits(demand: DataFrame, first_day: date, days: int = 28, jobs_per_shi
     Returns ``contractor_id``, ``visit_date``, ``crew``, ``building_id`` and ``jobs``. Work that no working day is
     left for is listed with a null date and crew, so that it can be given to someone else.
 
-    The plan follows McNaughton's wrap-around rule (1959): lay a contractor's buildings end to end and cut the line
-    into full shifts. That takes the fewest shifts and the fewest crews possible, and a building needs an extra trip
-    only where a shift ends inside it. A place on the line is a running total, so no contractor is planned in one
-    task. Each contractor starts on a day of its own, so that small firms do not all come on the first.
+    A building gets as many full shifts as it fills, and one visit for the rest, which is never split. That makes the
+    fewest trips possible. Those shorter visits are packed into shifts first-fit, largest first, which needs at most
+    about 11/9 of the fewest shifts. Each contractor starts on a day of its own, so that small firms do not all come
+    on the first.
     """
     weekdays = [day for day in (first_day + timedelta(n) for n in range(days)) if day.weekday() < 5]
     open_days = F.filter(F.lit(weekdays).cast("array<date>"), lambda day: day < F.col("contract_end"))
-    sites = materialize(demand)
-    # Buildings line up by hash, whose leading 12 bits make 4,096 even bands.
-    lined_up = running_totals(
-        sites.withColumn("lot", F.hash("building_id")),
-        {"line_end": F.col("jobs")},
-        order_by=["lot", "building_id"],
-        band=F.shiftright("lot", 20),
+    sites, day_count = materialize(demand), F.size(open_days)
+    shifts = running_totals(
+        materialize(_shifts(sites.where(day_count > 0), jobs_per_shift)),
+        {"shift": F.lit(1)},
+        order_by=["lot", F.desc("visits"), "turn"],
+        band=F.col("lot"),
         within=["contractor_id"],
-    ).withColumns({"line_start": F.expr("line_end - jobs"), "open_days": open_days})
-    start, end, shift, day_count = F.col("line_start"), F.col("line_end"), F.col("shift"), F.size("open_days")
-    shifts = F.sequence(F.floor(start / jobs_per_shift), F.floor((end - 1) / jobs_per_shift))
-    day = F.pmod(shift + F.hash("contractor_id"), F.nullifzero(day_count)).cast("int")
-    return lined_up.withColumn("shift", F.explode_outer(F.when(day_count > 0, shifts))).select(
+    )
+    day = F.pmod(F.col("shift") + F.hash("contractor_id"), day_count).cast("int")
+    planned = shifts.select(
         "contractor_id",
-        F.get("open_days", day).alias("visit_date"),
-        (F.floor(F.try_divide(shift, day_count)) + 1).alias("crew"),
-        "building_id",
-        (F.least(end, (shift + 1) * jobs_per_shift) - F.greatest(start, shift * jobs_per_shift)).alias("jobs"),
+        F.get(open_days, day).alias("visit_date"),
+        F.ceil(F.col("shift") / day_count).alias("crew"),
+        F.inline("visits"),
+    )
+    return union_all([planned, sites.where(day_count == 0).drop("contract_end")])
+
+
+def _shifts(sites: DataFrame, capacity: int) -> DataFrame:
+    """One row for each shift, with its ``visits``. A large contractor is packed in lots, none of them large."""
+    lot_counts = sites.groupBy("contractor_id").agg(F.ceil(F.count("*") / LOT_BUILDINGS).alias("lots"))
+    dealt = lookup(sites, lot_counts, "contractor_id").withColumn("lot", F.pmod(F.xxhash64("building_id"), "lots"))
+    lot = ["contractor_id", "contract_end", "lot"]
+    full = dealt.where(F.col("jobs") >= capacity).select(
+        *lot,
+        F.explode(F.sequence(F.lit(1), F.floor(F.col("jobs") / capacity))).alias("turn"),
+        F.array(F.struct("building_id", F.lit(capacity).cast("bigint").alias("jobs"))).alias("visits"),
     )
+    rests = dealt.withColumn("jobs", F.col("jobs") % capacity).where("jobs > 0").groupBy(*lot)
+    queued = rests.agg(F.sort_array(F.collect_list(F.struct("jobs", "building_id")), asc=False).alias("queue"))
+    placed = queued.withColumn("turn", _first_fit(F.col("queue.jobs"), capacity))
+    visits = placed.select(*lot, F.inline(F.arrays_zip("queue", "turn"))).groupBy(*lot, "turn")
+    return full.union(visits.agg(F.sort_array(F.collect_list(F.struct("queue.building_id", "queue.jobs")))))
+
+
+def _first_fit(sizes: Column, capacity: int) -> Column:
+    """For each size in turn, the number of the first bin that still has room for it."""
+
+    def place(state: Column, size: Column) -> Column:
+        first = F.array_position(F.transform(state["loads"], lambda load: load + size <= capacity), True)
+
+        def put_in(chosen: Column) -> Column:
+            loads = F.transform(state["loads"], lambda load, at: F.when(at + 1 == chosen, load + size).otherwise(load))
+            return F.struct(loads.alias("loads"), F.array_append(state["bins"], chosen).alias("bins"))
+
+        return F.transform(F.array(first), put_in)[0]
+
+    start = F.struct(F.array_repeat(F.lit(0), F.size(sizes)), F.array())
+    return F.aggregate(sizes, start.cast("struct<loads array<bigint>, bins array<bigint>>"), place)["bins"]

@@ -46,12 +46,15 @@ def test_packed_rooms_never_overlap_and_are_as_few_as_possible(spark, filled_dir
 def test_visit_plan_covers_all_demand_within_contracts_and_shifts(spark, filled_dir):
     plan = rows_of(contractors.optimize_contractor_schedule(spark, filled_dir, jobs_per_shift=3))
     sql = """
-        SELECT contractor_id, building_id, ceil(count(*) / 3) FROM charges
+        SELECT contractor_id, building_id, count(*) FROM charges
         WHERE bill_date BETWEEN '2023-10-01' AND '2023-12-31'
           AND known_building_id IS NOT NULL AND contractor_id IS NOT NULL
         GROUP BY ALL"""
     planned = grouped(((firm, building), jobs) for firm, _, _, building, jobs in plan)
-    assert {site: sum(jobs) for site, jobs in planned.items()} == {row[:2]: row[2] for row in query(filled_dir, sql)}
+    bills = {row[:2]: row[2] for row in query(filled_dir, sql)}
+    assert set(planned) <= set(bills) and all(abs(sum(planned[site]) - count / 3) < 1 for site, count in bills.items())
+    for firm, counts in grouped((firm, count) for (firm, _), count in bills.items()).items():
+        assert sum(row[4] for row in plan if row[0] == firm) == math.ceil(sum(counts) / 3)
     ends = dict(query(filled_dir, "FROM contractor"))
     weekdays = [day for day in (TODAY + timedelta(n) for n in range(28)) if day.weekday() < 5]
     for firm, visits in grouped((row[0], row[1:]) for row in plan).items():
@@ -62,7 +65,10 @@ def test_visit_plan_covers_all_demand_within_contracts_and_shifts(spark, filled_
             assert list(loads) == [(None, None)]
             continue
         assert all(day in open_days and load <= 3 for (day, _), load in loads.items())
-        assert len(loads) == math.ceil(sum(loads.values()) / 3)
+        trips = grouped((building, jobs) for *_, building, jobs in visits).values()
+        assert all(len(jobs) == math.ceil(sum(jobs) / 3) for jobs in trips)
+        # With three jobs to a shift, no two visits of two or more can share one.
+        assert len(loads) == max(math.ceil(sum(loads.values()) / 3), sum(jobs > 1 for *_, jobs in visits))
         assert max(crew for _, crew in loads) == math.ceil(len(loads) / len(open_days))
 
 
@@ -72,6 +78,27 @@ def test_short_contract_calls_for_more_crews(spark):
     assert rows_of(plan_visits(demand, TODAY)) == [("F", TODAY, 1, 1, 8), ("F", TODAY, 2, 1, 8), ("F", TODAY, 3, 1, 4)]
 
 
+def test_many_short_visits_are_packed_whole_into_nearly_the_fewest_shifts(spark):
+    chance = random.Random(5)
+    sites = [("F", date(2025, 1, 1), building, chance.randint(1, 7)) for building in range(900)]
+    columns = "contractor_id string, contract_end date, building_id bigint, jobs bigint"
+    plan = rows_of(plan_visits(frame(spark, columns, sites), TODAY))
+    assert sorted(row[3:] for row in plan) == [site[2:] for site in sites]
+    loads = list(map(sum, grouped((row[1:3], row[4]) for row in plan).values()))
+    assert max(loads) == 8 and len(loads) <= 1.05 * sum(loads) / 8
+
+
+def test_circles_settle_however_many_rounds_it_takes(spark, tmp_path):
+    """Along a chain of two-person events every vote is a tie, so one label takes over, one link in each round."""
+    tables = {
+        "person": [(person, None, None, None, None) for person in range(15)],
+        "community_event": [(f"E{n}", None, None, None, None, None) for n in range(14)],
+        "event_attendee": [(n + side, f"E{n}") for n in range(14) for side in (0, 1)],
+    }
+    found = rows_of(community.resident_communities(spark, write_tables(tmp_path, tables)))
+    assert found == [(person, 0, 15) for person in range(15)]
+
+
 def test_circles_survive_a_party_for_everyone(spark, tmp_path):
     chance, circles = random.Random(3), [range(first, first + 12) for first in (0, 20, 40)]
     everyone = [person for circle in circles for person in circle]
