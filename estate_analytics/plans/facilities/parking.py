@@ -7,7 +7,7 @@ from estate_analytics.functions.keys import to_keys
 from estate_analytics.functions.parsing import parse_bit
 from estate_analytics.plans import facts
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.stored import SnapshotTable
+from estate_analytics.sources.ledger import MergingLedger
 
 
 def current_assignments(parking: DataFrame) -> DataFrame:
@@ -25,15 +25,15 @@ def _latest(entries: DataFrame) -> DataFrame:
     return spaces.select("parking_key", "winner.apartment_no", "winner.parking_type", "winner.assigned_at")
 
 
-def space_table(folder: Folder) -> SnapshotTable:
+def space_table(folder: Folder) -> MergingLedger:
     """The stored current assignment of every space."""
     schema = "parking_key string, apartment_no string, parking_type string, assigned_at timestamp_ntz"
-    return SnapshotTable(folder, schema)
+    return MergingLedger(folder, schema, _latest)
 
 
-def merge_assignments(spaces: SnapshotTable, parking: DataFrame) -> None:
+def merge_assignments(spaces: MergingLedger, parking: DataFrame) -> None:
     """Upsert list entries. Taking a maximum is all it does, so late and replayed entries change nothing."""
-    spaces.merge(_keyed(parking), _latest)
+    spaces.merge(_keyed(parking))
 
 
 def allocation(parking: DataFrame, apartment: DataFrame, building: DataFrame) -> DataFrame:

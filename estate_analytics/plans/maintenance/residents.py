@@ -11,7 +11,8 @@ from estate_analytics.plans.loading.bulk import quarantine
 from estate_analytics.plans.loading.screening import screen
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.stored import IntakeTable, SnapshotTable
+from estate_analytics.sources.ledger import IntakeLedger, MergingLedger, id_range
+from estate_analytics.sources.stored import SnapshotTable
 
 LATEST = ("ssn_cipher", "person_name", "phone", "apartment_no")
 # A registration needs an identity number and an apartment; the name may be missing and lengths are not judged.
@@ -28,23 +29,28 @@ class ResidentRegister:
 
     def __init__(self, folder: Folder, cipher: Cipher):
         self.cipher = cipher
-        self.registrations = IntakeTable(folder / "registrations", ddl(PERSON.stored_types))
+        self.registrations = IntakeLedger(folder / "registrations", ddl(PERSON.stored_types), id_range("person_id"))
         counters = dict.fromkeys(("first_person_id", "last_person_id", "registrations"), "bigint")
         details = {column: PERSON.stored_types[column] for column in ("ssn_fingerprint", *LATEST)}
-        self.records = SnapshotTable(folder / "records", ddl(counters | details))
+        self.records = MergingLedger(folder / "records", ddl(counters | details), _one_per_resident)
         cipher.require_own(self.registrations.read(), "ssn")
 
-    def merge(self, person: DataFrame, apartment: DataFrame, label: str) -> None:
+    def merge(self, person: DataFrame, apartment: DataFrame) -> None:
         """Log an instalment of registrations and merge the good ones in; the greatest ``person_id`` is current.
 
-        The merge is associative, so the records do not depend on how instalments are cut or ordered. An instalment
-        whose label was merged before changes nothing.
+        A ``person_id`` that is in the log already is skipped, and the merge is associative. The records therefore do
+        not depend on how instalments are cut, ordered or repeated.
         """
-        self.registrations.append(screen(person, REGISTRATION, {"apartment": apartment}, cipher=self.cipher), label)
-        singles = self.registrations.read(label).withColumns(
-            {"first_person_id": F.col("person_id"), "last_person_id": F.col("person_id"), "registrations": F.lit(1)}
-        )
-        self.records.merge(singles, _one_per_resident, label)
+        self._merge_latest_logged()
+        screened = screen(person, REGISTRATION, {"apartment": apartment}, cipher=self.cipher)
+        self.registrations.append(self.registrations.unseen(screened, ["person_id"]))
+        self._merge_latest_logged()
+
+    def _merge_latest_logged(self) -> None:
+        """Does nothing if that was done; a run that stopped between its two writes is finished by the next."""
+        first = {"first_person_id": F.col("person_id"), "last_person_id": F.col("person_id"), "registrations": F.lit(1)}
+        for label in set(self.registrations.labels()[-1:]) - set(self.records.labels()):
+            self.records.merge(self.registrations.read(label).withColumns(first), label)
 
 
 def _one_per_resident(records: DataFrame) -> DataFrame:

@@ -28,6 +28,22 @@ class MonthlySummary:
         single = {"bills": F.lit(1), "first_merge": this_merge, "last_merge": this_merge}
         self.table.merge(facts.dated(bills).withColumns(single), _add_up_months, label)
 
+    def catch_up(self, bills: DataFrame) -> None:
+        """Merge the keyed bills that arrived after all those merged so far; ``receipt_no`` orders equal times.
+
+        The label of each write ends with the position of the last bill merged, so it cannot disagree with the counts.
+        The first load and the first increment are recorded even if empty; after that, no news changes nothing.
+        """
+        labels = self.table.labels()
+        reached = [int(number) for label in labels[-1:] for number in label.split("_")[1:]]
+        position = F.expr("array(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at), receipt_no)")
+        if reached:
+            since = F.expr(f"timestampadd(MICROSECOND, {reached[0]}, TIMESTAMP_NTZ '1970-01-01')")
+            bills = bills.where(F.col("received_at") >= since).where(position > F.lit(reached).cast("array<bigint>"))
+        newest = bills.agg(F.max(position)).first()[0]
+        if newest or len(labels) < 2:
+            self.merge(bills, "_".join(map(str, [f"merge{len(labels)}", *(newest or reached)])))
+
     def report(self, service: DataFrame) -> DataFrame:
         """Bills and amount of known services by month, and whether the last merge kept, inserted or updated each."""
         latest = len(self.table.labels()) - 1

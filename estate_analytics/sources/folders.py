@@ -44,16 +44,24 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-class ScratchFolder(Folder):
-    """A new folder with a random name, gone by the end of the application. No other folder is ever removed."""
+class OwnFolder(Folder):
+    """A folder under a new random name, which can hold only what this run puts there. No other is ever removed."""
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
-        file_system, path = self.make().hadoop()
-        file_system.deleteOnExit(path)
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""
         file_system, path = self.hadoop()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+class ScratchFolder(OwnFolder):
+    """A new folder that is gone by the end of the application."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent, "scratch-")
+        file_system, path = self.make().hadoop()
+        file_system.deleteOnExit(path)

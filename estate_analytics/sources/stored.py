@@ -2,7 +2,7 @@
 
 Every write goes to a new subfolder and counts only once an empty marker file names that subfolder. The marker
 also carries the caller's label for the write, which is how a replayed instalment is recognised and skipped.
-Nothing is overwritten or deleted. Each table assumes one writer at a time.
+Nothing is overwritten, and nothing that an earlier run wrote is deleted. Each table assumes one writer at a time.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estate_analytics.sources.folders import Folder
+from estate_analytics.sources.folders import Folder, OwnFolder
 from estate_analytics.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,7 @@ class StoredTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._made: list[OwnFolder] = []
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
@@ -58,7 +59,8 @@ class StoredTable:
 
     def finish(self, subfolder: str, label: str) -> None:
         """Record a staged write, which makes it visible."""
-        (self.folder / MARKERS).mark(".".join(Write(self._next_number(), subfolder, label)))
+        number = self._next_number()
+        self._markers(number).mark(".".join(Write(f"{number:09d}", subfolder, label)))
         log.info("finished write %r to %s", label, self.folder.path)
 
     def obsolete_folders(self) -> list[str]:
@@ -66,15 +68,28 @@ class StoredTable:
         unused = set(self.folder.names()) - self._in_use()
         return [(self.folder / name).path for name in sorted(unused) if name.startswith(WRITE_PREFIX)]
 
+    def remove_own_obsolete(self) -> None:
+        """Remove those obsolete folders that this very object wrote. Readers of their rows fail from then on."""
+        in_use = self._in_use()
+        for folder in self._made:
+            if folder.name not in in_use:
+                folder.remove()
+
     def _in_use(self) -> set[str]:
         return {write.subfolder for write in self.writes()}
 
-    def _next_number(self) -> str:
-        return f"{len(self.writes()):09d}"
+    def _markers(self, number: int) -> Folder:
+        """The folder that holds the marker of the write with this number."""
+        return self.folder / MARKERS
+
+    def _next_number(self) -> int:
+        return len(self.writes())
 
     def _new_subfolder(self) -> str:
         """The random part keeps a second attempt at a write apart from the remains of the first."""
-        return f"{WRITE_PREFIX}{self._next_number()}_{uuid.uuid4().hex[:12]}"
+        made = OwnFolder(self.folder, f"{WRITE_PREFIX}{self._next_number():09d}_")
+        self._made.append(made)
+        return made.name
 
     def _write(self, rows: DataFrame, label: str | None) -> bool:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
@@ -105,11 +120,21 @@ class SnapshotTable(StoredTable):
         """Make ``rows`` the content. Returns False, changing nothing, if ``label`` was written before."""
         return self._write(rows, label)
 
-    def clear(self) -> None:
-        """Start a new version without rows."""
+    def stage_empty(self) -> str:
+        """Make a subfolder that readers do not see until :meth:`finish` is called for it, and return its name."""
         subfolder = self._new_subfolder()
         (self.folder / subfolder).make()
-        self.finish(subfolder, uuid.uuid4().hex)
+        return subfolder
+
+    def clear(self) -> None:
+        """Start a new version without rows."""
+        self.finish(self.stage_empty(), uuid.uuid4().hex)
+
+    def extend(self, rows: DataFrame) -> None:
+        """Add files to the current version, which is started if there is none."""
+        if not self.writes():
+            self.clear()
+        rows.to(self.schema).write.mode("append").parquet(self.location().path)
 
     def location(self) -> Folder:
         """The plain Parquet folder that holds the current version."""
@@ -125,10 +150,6 @@ class SnapshotTable(StoredTable):
         changes = materialize(changes.to(self.schema))
         return self.replace(self.read().join(changes, key, "left_anti").unionByName(changes), label)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
-        """Upsert by aggregation: ``combine`` reduces the stored and the new rows together to one row per key."""
-        return self.replace(combine(self.read().unionByName(rows.select(*self.schema.names))), label)
-
     def _in_use(self) -> set[str]:
         return {write.subfolder for write in self.writes()[-1:]}
 

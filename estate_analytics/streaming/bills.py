@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.money import as_total, sum_money
-from estate_analytics.model import MONTHLY_BILL, TOTAL_TYPE
+from estate_analytics.model import MONTHLY_BILL, TOTAL_TYPE, ddl
 from estate_analytics.operators.ordering import top_ranks
 from estate_analytics.plans import facts
-from estate_analytics.plans.loading.bills import bill_table, screen_on_arrival
+from estate_analytics.plans.loading.bills import screen_on_arrival
 from estate_analytics.plans.maintenance.summaries import MonthlySummary
 from estate_analytics.sources.folders import Folder
+from estate_analytics.sources.ledger import IntakeLedger, MergingLedger, id_range
 from estate_analytics.sources.stored import REASON, SnapshotTable
 from estate_analytics.streaming.feed import Feed
 
@@ -23,16 +24,14 @@ class BillIngest(Feed):
     def __init__(self, inbox: Folder, output: Folder, apartment: DataFrame, service: DataFrame, contractor: DataFrame):
         super().__init__(inbox, output)
         self.parents = {"apartment": apartment, "service": service, "contractor": contractor}
-        self.bills = bill_table(output / "bills")
+        self.bills = IntakeLedger(output / "bills", ddl(MONTHLY_BILL.stored_types), id_range("receipt_no"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         """Drop receipts seen before, so that even a file delivered again under a new name adds nothing.
 
-        The stored table itself is the memory of what was seen, and only the batch's range of it is read.
+        The stored table itself is the memory of what was seen, and only the batch's ranges of receipts are read.
         """
-        least, greatest = batch.agg(F.min("receipt_no"), F.max("receipt_no")).first()
-        seen = self.bills.read_both().where(F.col("receipt_no").between(least, greatest))
-        new = batch.dropDuplicates(["receipt_no"]).join(seen, "receipt_no", "left_anti")
+        new = self.bills.unseen(batch, ["receipt_no"])
         self.bills.append(screen_on_arrival(new, self.parents, waived=["too_long"]), label)
 
     def result(self) -> DataFrame:
@@ -52,28 +51,29 @@ class ApartmentTotals(Feed):
         self.apartment = apartment
         self.service = service
         schema = f"apartment_no string, bills bigint, service_total {TOTAL_TYPE}, last_bill_date date"
-        self.totals = SnapshotTable(output / "totals", schema)
-        opening = apartment.selectExpr("apartment_no", "0 AS bills", "0 AS service_total", "NULL AS last_bill_date")
-        self.totals.replace(opening, "opening")
+        self.totals = MergingLedger(output / "totals", schema, _add_up_apartments)
+        if not self.totals.writes():
+            zeros = ("0 AS bills", "0 AS service_total", "NULL AS last_bill_date")
+            self.totals.merge(apartment.selectExpr("apartment_no", *zeros), "opening")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        arrived = facts.priced_bills(batch, self.service).groupBy("apartment_key").agg(
-            F.count("*").alias("new_bills"), sum_money("cost").alias("new_total"), F.max("bill_date").alias("new_date")
-        )
-        known = facts.of_known_apartments(arrived, self.apartment, "apartment_no")
-        changed = known.join(self.totals.read(), "apartment_no", "left").selectExpr(
-            "apartment_no",
-            "zeroifnull(bills) + new_bills AS bills",
-            "zeroifnull(service_total) + new_total AS service_total",
-            "greatest(last_bill_date, new_date) AS last_bill_date",
-        )
-        self.totals.upsert(changed, "apartment_no", label)
+        known = facts.of_known_apartments(facts.priced_bills(batch, self.service), self.apartment, "apartment_no")
+        singles = ("1 AS bills", "cost AS service_total", "bill_date AS last_bill_date")
+        self.totals.merge(known.selectExpr("apartment_no", *singles), label)
 
     def result(self) -> DataFrame:
         """One row for every apartment, with zeros if it was never billed."""
         return self.totals.read()
 
 
+def _add_up_apartments(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("apartment_no").agg(
+        F.sum("bills").alias("bills"),
+        sum_money("service_total").alias("service_total"),
+        F.max("last_bill_date").alias("last_bill_date"),
+    )
+
+
 class ServiceLeaderboard(Feed):
     """Keeps each month's services up to spend rank ``places``, and publishes the board after every micro-batch.
 

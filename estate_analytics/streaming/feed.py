@@ -31,10 +31,6 @@ class Feed(ABC):
         self.inbox = inbox
         self.output = output
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """Streaming steps, stateful ones included, that come before :meth:`absorb`."""
-        return arrivals
-
     @abstractmethod
     def absorb(self, batch: DataFrame, label: str) -> None:
         """Bring the stored tables up to date with one micro-batch. Repeating a label must change nothing."""
@@ -55,9 +51,8 @@ class Feed(ABC):
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         return (
-            self.prepare(reader.parquet(self.inbox.make().path))
-            .writeStream.outputMode("update")
-            .foreachBatch(self._run_batch)
+            reader.parquet(self.inbox.make().path)
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", (self.output / "progress").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()

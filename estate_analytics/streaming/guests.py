@@ -1,21 +1,21 @@
-"""Streams of guest visits. The log must be delivered in the order of ``received_at``, give or take a day."""
+"""Streams of guest visits. Deliveries may come in any order, and no visit is dropped for its times."""
 
 from abc import abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.periods import month_start
 from estate_analytics.model import GUEST_VISIT, ddl
 from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.temporal import merge_spans
 from estate_analytics.plans import facts
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.stored import REASON, AppendTable, IntakeTable, PartitionedTable
+from estate_analytics.sources.ledger import IntakeLedger, MergingLedger, id_range
+from estate_analytics.sources.stored import REASON
 from estate_analytics.streaming.feed import Feed
 
-DISORDER = timedelta(days=1)
 ALLOWED_DELAY = timedelta(hours=24)
 PARTY_GAP = timedelta(minutes=30)
 
@@ -23,39 +23,21 @@ PARTY_GAP = timedelta(minutes=30)
 class VisitFeed(Feed):
     """Logs every timed visit of a host once, with those that arrive late in the log's quarantine.
 
-    The watermark is on the time of logging and not of visiting. Copies of a row share that time, so the state needed
-    to drop them stays small, while neither a very late visit nor one dated in the future can make Spark discard rows.
+    The log itself is the memory of what was seen. A watermark would bound that memory, but only by discarding every
+    row that is delivered behind it, and one wrong clock would move it past all of them.
     """
 
     source = GUEST_VISIT
 
     def __init__(self, inbox: Folder, output: Folder):
         super().__init__(inbox, output)
-        self.visits = IntakeTable(output / "visits", ddl(GUEST_VISIT.stored_types))
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """Pass a visit on only in the micro-batch that first sees it.
-
-        Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that is repeated very often
-        does not pile up in one task. In a stream the current timestamp is that of the micro-batch, also in a replay.
-        """
-        return (
-            arrivals.where("person_id IS NOT NULL AND visited_at IS NOT NULL")
-            .withColumns({"logged_at": F.col("received_at").cast("timestamp"), "seen_at": F.current_timestamp()})
-            .withWatermark("logged_at", f"{DISORDER.total_seconds():.0f} seconds")
-            .groupBy("logged_at", *arrivals.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-            .withColumn(REASON, F.when(F.col("received_at") > F.col("visited_at") + ALLOWED_DELAY, "late"))
-        )
+        self.visits = IntakeLedger(output / "visits", ddl(GUEST_VISIT.stored_types), id_range("visit_id"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        if not self.visits.append(batch, label):
-            # Spark saves the deduplication state only for a batch that was read, even if it is a replay.
-            batch.write.format("noop").mode("append").save()
-        logged = self.visits.read_both(label)
-        if not logged.isEmpty():
-            self.update(logged, label)
+        new = self.visits.unseen(batch.where("person_id IS NOT NULL AND visited_at IS NOT NULL"), ["visit_id"])
+        is_late = F.col("received_at") > F.col("visited_at") + ALLOWED_DELAY
+        self.visits.append(new.withColumn(REASON, F.when(is_late, "late")), label)
+        self.update(self.visits.read_both(label), label)
 
     @abstractmethod
     def update(self, visits: DataFrame, label: str) -> None:
@@ -70,8 +52,8 @@ class GuestCounts(VisitFeed):
     def __init__(self, inbox: Folder, output: Folder, person: DataFrame, apartment: DataFrame):
         super().__init__(inbox, output)
         self.homes = facts.resident_homes(person, apartment).select("person_id", "building_id").dropna()
-        schema = "building_id bigint, visit_day date, visits bigint, late_visits bigint, visit_month date"
-        self.counts = PartitionedTable(output / "daily_counts", schema, "visit_month")
+        schema = "building_id bigint, visit_day date, visits bigint, late_visits bigint"
+        self.counts = MergingLedger(output / "daily_counts", schema, _add_up_days)
 
     def update(self, visits: DataFrame, label: str) -> None:
         singles = lookup(visits, self.homes, "person_id").select(
@@ -80,44 +62,36 @@ class GuestCounts(VisitFeed):
             F.isnull(REASON).cast("bigint").alias("visits"),
             F.isnotnull(REASON).cast("bigint").alias("late_visits"),
         )
-        self.counts.merge(singles, _add_up_days, label)
+        self.counts.merge(singles, label)
 
     def result(self) -> DataFrame:
-        """The counts of all days so far; the latest ones can still rise."""
-        return self.counts.read().drop("visit_month")
+        """The counts of all days so far."""
+        return self.counts.read()
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
-    days = rows.groupBy("building_id", "visit_day", month_start("visit_day").alias("visit_month"))
+    days = rows.groupBy("building_id", "visit_day")
     return days.agg(F.sum("visits").alias("visits"), F.sum("late_visits").alias("late_visits"))
 
 
 class GuestParties(VisitFeed):
     """Groups a host's on-time visits into parties: runs in which no guest comes over 30 minutes after the last.
 
-    A party stays open while a visit that is still on time could join it, or join it to another. Only open parties are
-    read again with each batch; closed ones are appended once and never change.
+    No party is ever closed: a visit that is delivered however late can still extend one, or join two.
     """
 
     def __init__(self, inbox: Folder, output: Folder):
         super().__init__(inbox, output)
         schema = "person_id bigint, first_visit_at timestamp_ntz, last_visit_at timestamp_ntz, guests bigint"
-        self.parties = AppendTable(output / "parties", f"{schema}, closed boolean", ["closed"])
+        columns = {"key": "person_id", "start": "first_visit_at", "end": "last_visit_at", "size": "guests"}
+        self.parties = MergingLedger(output / "parties", schema, partial(merge_spans, **columns, gap=PARTY_GAP))
 
     def update(self, visits: DataFrame, label: str) -> None:
         singles = visits.where(F.isnull(REASON)).selectExpr(
             "person_id", "visited_at AS first_visit_at", "visited_at AS last_visit_at", "1 AS guests"
         )
-        spans = self.open_parties().unionByName(singles)
-        parties = merge_spans(spans, "person_id", "first_visit_at", "last_visit_at", "guests", PARTY_GAP)
-        earliest_to_come = visits.agg(F.max("received_at") - DISORDER - ALLOWED_DELAY).scalar()
-        self.parties.append(parties.withColumn("closed", F.col("last_visit_at") + PARTY_GAP < earliest_to_come), label)
-
-    def open_parties(self) -> DataFrame:
-        """The parties that can still grow. Each write lists all of them, so only the latest one counts."""
-        latest = self.parties.labels()[-1:]
-        return self.parties.read(*latest).where("NOT closed").drop("closed")
+        self.parties.merge(singles, label)
 
     def result(self) -> DataFrame:
-        """All parties, closed and open."""
-        return self.parties.read().where("closed").drop("closed").unionByName(self.open_parties())
+        """All parties so far."""
+        return self.parties.read()

@@ -8,7 +8,8 @@ from estate_analytics.model import EVENT_ATTENDEE, ddl
 from estate_analytics.plans import facts
 from estate_analytics.plans.loading.screening import screen
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.stored import REASON, IntakeTable
+from estate_analytics.sources.ledger import IntakeLedger
+from estate_analytics.sources.stored import REASON
 from estate_analytics.sources.workspace import materialize
 from estate_analytics.streaming.feed import Feed
 
@@ -20,21 +21,24 @@ class EventSignups(Feed):
     """Stores each known resident at most once for each known event, and quarantines all other sign-ups.
 
     A repeat can come at any later time, so no watermark could bound a deduplication state; the stored pairs serve as
-    the memory instead. Identical refused rows of a batch are kept as one, with their number in ``copies``.
+    the memory instead. They lie in ``buckets`` folders by event, and a batch reads only those of its own events; keep
+    that number for the life of the output. Identical refused rows of a batch are kept as one, counted in ``copies``.
     """
 
     source = EVENT_ATTENDEE
     static_tables = ("person", "community_event")
 
-    def __init__(self, inbox: Folder, output: Folder, person: DataFrame, event: DataFrame):
+    def __init__(self, inbox: Folder, output: Folder, person: DataFrame, event: DataFrame, buckets: int = 64):
         super().__init__(inbox, output)
         self.parents = {"person": person, "community_event": event}
-        self.signups = IntakeTable(output / "signups", ddl(EVENT_ATTENDEE.stored_types | {"copies": "bigint"}))
+        schema = ddl(EVENT_ATTENDEE.stored_types | {"copies": "bigint"})
+        self.signups = IntakeLedger(output / "signups", schema, F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         screened = screen(batch, EVENT_ATTENDEE, self.parents, waived=["too_long"])
         offered = materialize(screened.groupBy(*PAIR, REASON).count())
-        stored = self.signups.read().join(offered.where(F.isnull(REASON)), PAIR, "left_semi")
+        valid = offered.where(F.isnull(REASON))
+        stored = self.signups.near(valid).where(F.isnull(REASON)).drop(REASON).join(valid, PAIR, "left_semi")
         compared = offered.join(stored.withColumnRenamed("copies", "stored"), PAIR, "left")
         admitted = (F.isnull(REASON) & F.isnull("stored")).cast("bigint")
         verdicts = F.array(

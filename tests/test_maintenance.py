@@ -71,7 +71,7 @@ def test_resident_records_do_not_depend_on_cuts_order_or_replays(spark, awkward_
     person, apartment = read_tables(spark, awkward_dir, "person", "apartment")
     register = residents.ResidentRegister(folder, cipher)
     for low, high in ((71, 90), (1, 9), (10, 70), (1, 9)):
-        register.merge(person.where(F.col("person_id").between(low, high)), apartment, f"from-{low}")
+        register.merge(person.where(F.col("person_id").between(low, high)), apartment)
     records = register.records.read().drop("ssn_cipher", "ssn_fingerprint")
     assert assert_meets_specification(jobs.upsert_residents, records, awkward_dir)
     assert register.registrations.read_both().count() == person.count()

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from estate_analytics.sources.database import Database
+from estate_analytics.sources.ledger import IntakeLedger, MergingLedger
 from estate_analytics.sources.raw import SchemaMismatch, verify_schemas
 from estate_analytics.sources.stored import IntakeTable, PartitionedTable, SnapshotTable
 from estate_analytics.sources.workspace import materialize, scratch_scope, shared_root
@@ -64,6 +65,39 @@ def test_partitions_are_replaced_one_by_one(spark, folder):
     assert table.obsolete_folders() == []
 
 
+def test_ledger_writes_only_what_is_new_and_keeps_few_writes_live(spark, folder, monkeypatch):
+    monkeypatch.setattr("estate_analytics.sources.ledger.FAN_IN", 3)
+    totals = MergingLedger(folder, "k bigint, v bigint", lambda rows: rows.groupBy("k").agg(F.expr("sum(v) AS v")))
+    live = []
+    totals.merge(spark.range(1000).selectExpr("id AS k", "1 AS v"))
+    for number in range(10):
+        assert totals.merge(spark.range(1).selectExpr("0 AS k", "1 AS v"), f"batch-{number}")
+        live.append(len(totals.writes()))
+    assert not totals.merge(spark.range(1).selectExpr("0 AS k", "1 AS v"), "batch-9")
+    assert live == [2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert spark.read.parquet((folder / totals.writes()[-1].subfolder).path).count() == 1
+    assert rows_of(totals.read()) == [(0, 11), *((k, 1) for k in range(1, 1000))]
+
+
+def test_ledger_searches_only_the_parts_of_a_delivery(spark, folder):
+    log = IntakeLedger(folder, "id bigint", F.expr("id DIV 100"))
+    log.append(spark.range(1000).selectExpr("id", "string(NULL) AS reason"))
+    delivery = frame(spark, "id bigint", [(5,), (999,), (1000,), (1000,)])
+    assert sorted(Path(name).parent.name for name in log.near(delivery).inputFiles()) == ["part=0", "part=9"]
+    assert rows_of(log.unseen(delivery, ["id"])) == [(1000,)]
+
+
+def test_only_superseded_versions_of_the_same_writer_are_removed(spark, folder):
+    SnapshotTable(folder, PAIRS).replace(frame(spark, PAIRS, [(1, "earlier run")]))
+    table = SnapshotTable(folder, PAIRS)
+    earlier = table.location().path
+    for value in ("superseded", "current"):
+        table.replace(frame(spark, PAIRS, [(1, value)]))
+    table.remove_own_obsolete()
+    assert table.obsolete_folders() == [earlier]
+    assert rows_of(table.read()) == [(1, "current")]
+
+
 def test_database_has_thirteen_typed_tables(spark, folder):
     database = Database(folder).create()
     assert len([table for table in spark.catalog.listTables(database.name) if not table.isTemporary]) == 13

@@ -1,6 +1,6 @@
 """Streams across deliveries, restarts and crashes."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -102,7 +102,15 @@ def test_visit_out_of_order_joins_two_open_parties(folder):
     assert stream.deliver([(3, 1, at(30), at(900)), (2, 1, at(60), at(60))], crash=True) == [(1, at(0), at(60), 3)]
     parties = stream.deliver([(4, 1, at(70), at(9000)), (5, 1, at(9000), at(9000))])
     assert parties == [(1, at(0), at(60), 3), (1, at(9000), at(9000), 1)]
-    assert rows_of(stream.feed().open_parties()) == parties[1:]
+    days_behind = stream.deliver([(6, 1, at(80), at(80))])
+    assert days_behind == [(1, at(0), at(80), 4), parties[1]]
+
+
+def test_no_visit_is_lost_to_a_wrong_clock_or_a_delayed_delivery(folder):
+    stream, day, epoch = Harness(folder, GuestCounts), 24 * 60, datetime(1970, 1, 1)
+    stream.deliver([(1, 1, epoch, epoch), (2, 1, at(5 * day), at(5 * day)), (3, 1, at(0), at(9999 * day))], crash=True)
+    counts = stream.deliver([(4, 1, at(0), at(0)), (5, 1, at(5 * day), at(5 * day)), (1, 1, epoch, epoch)])
+    assert counts == [(1, epoch.date(), 1, 0), (1, JUNE, 1, 1), (1, at(5 * day).date(), 2, 0)]
 
 
 def test_signup_is_stored_once_however_late_it_is_repeated(folder):
