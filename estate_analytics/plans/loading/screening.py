@@ -65,7 +65,13 @@ def _in_declared_types(rows: DataFrame, table: Table) -> DataFrame:
         for name, declared in table.raw_types.items()
         if name in given and given[name] not in (declared, stored.get(name))
     }
-    lost = rules.any_of(F.isnotnull(name) & value.isNull() for name, value in converted.items())
+
+    def is_lost(name: str, value: Column) -> Column:
+        """Text is parsed strictly; anything else must survive the way back, which 1.9 as an integer does not."""
+        restored = F.when(value.isNotNull(), F.col(name)) if given[name] == "string" else value.try_cast(given[name])
+        return ~restored.eqNullSafe(F.col(name))
+
+    lost = rules.any_of(is_lost(name, value) for name, value in converted.items())
     return rows.withColumns({**converted, REASON: F.when(lost, "bad_format")})
 
 

@@ -16,16 +16,17 @@ from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import REASON, IntakeTable
 
 
-def import_csv(path: str, name: str, target: Folder, label: str | None = None, line_end: str = "\n") -> IntakeTable:
+def import_csv(path: str, name: str, target: Folder, label: str | None = None, line_breaks: bool = True) -> IntakeTable:
     """Append the CSV files of the delivered table ``name`` to a typed table in ``target``.
 
     A line with a value that does not convert goes to the quarantine, with its text in ``line``; it is never stored
-    with a silent null. No other rule is applied here.
+    with a silent null. No other rule is applied here. If no value holds ``line_breaks``, say so: many tasks can then
+    read one file.
     """
     table = RAW_TABLES[name]
     if table.secret:
         raise ValueError(f"{name} holds a secret column, which a quarantined line would expose")
-    lines = read_csv_text(target.spark, path, list(table.raw_types), line_end)
+    lines = read_csv_text(target.spark, path, list(table.raw_types), line_breaks)
     imported = IntakeTable(target, ddl(table.raw_types | {"line": "string"}))
     imported.append(_convert_lines(lines, table.fields), label)
     return imported

@@ -21,17 +21,19 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> Non
     rows.write.options(**options).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], line_end: str = "\n") -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """Read the declared columns as text. A line with too few or too many fields is kept in ``damaged_line``.
 
-    A header that differs from ``columns`` fails the read. Since a value may hold line breaks a file cannot be
-    split, so a large delivery should come as many files.
+    Lines end as the header does, in the Unix or the Windows way. A header that differs from ``columns`` fails the
+    read. If values may hold ``line_breaks`` a file cannot be split, so a large delivery should then be many files.
     """
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header[0].endswith("\r") else "\n"
     schema = ", ".join(f"{column} string" for column in (*columns, DAMAGED_LINE))
     options = {
         **DIALECT,
         "lineSep": line_end,
-        "multiLine": True,
+        "multiLine": line_breaks,
         "enforceSchema": False,
         "columnNameOfCorruptRecord": DAMAGED_LINE,
         # Spark reads empty text as null unless null is spelled as something that never occurs.

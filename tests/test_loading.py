@@ -206,11 +206,12 @@ def test_csv_keeps_texts_that_look_like_syntax(spark, folder):
     assert rows_of(imported.read().drop("line")) == rows_of(original)
 
 
-def test_csv_lines_that_do_not_convert_are_quarantined(folder, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_csv_lines_that_do_not_convert_are_quarantined(folder, tmp_path, line_breaks):
     # Lines corrupted on purpose for the test.
     lines = ["A,,1.5,F", "B,x,n/a,F", "C,x,1.23456,F", 'D,x,"1,5",F', "E,x", "G,x,1,F,y"]
     (tmp_path / "service.csv").write_bytes("\r\n".join(["service_id,service_name,cost,contractor_id", *lines]).encode())
-    table = import_csv(str(tmp_path / "service.csv"), "service", folder / "table", line_end="\r\n")
+    table = import_csv(str(tmp_path / "service.csv"), "service", folder / "table", line_breaks=line_breaks)
     assert rows_of(table.read()) == [("A", None, 1.5, "F", None)]
     refused = {row.service_id: row for row in table.read_quarantine().collect()}
     reasons = {key: row.reason for key, row in refused.items()}
