@@ -6,19 +6,22 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.catalog import Job, all_jobs, jobs_by_subject
 from estate_analytics.functions.crypto import Cipher
-from estate_analytics.model import RAW_TABLES
-from estate_analytics.plans.loading import bills
+from estate_analytics.model import RAW_TABLES, STORED_TABLES
+from estate_analytics.plans.loading import bills, bulk
+from estate_analytics.plans.loading.standing_charges import bill_month
 from estate_analytics.plans.loading.text_import import import_csv
-from estate_analytics.plans.maintenance import prices
+from estate_analytics.plans.maintenance import constraints, prices
 from estate_analytics.plans.maintenance.residents import rotate_database_key
+from estate_analytics.plans.quality.audit import audit_database
 from estate_analytics.session import build_session
-from estate_analytics.settings import AS_OF_SETTING
+from estate_analytics.settings import AS_OF_SETTING, business_date
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.raw import read_dataset, read_table, read_tables
@@ -106,15 +109,80 @@ def _reprice(args: argparse.Namespace) -> None:
 
 def _import_csv(args: argparse.Namespace) -> None:
     """Add CSV files to a typed table, and count the lines by their reason for quarantine."""
-    imported = import_csv(args.files, args.table, Folder(_session(), args.output))
+    imported = import_csv(args.files, args.table, Folder(_session(), args.output), line_breaks=not args.single_line)
     _deliver(imported.read_both().groupBy(REASON).count())
 
 
 def _rotate_key(args: argparse.Namespace) -> None:
     """Encrypt a loaded database's identity numbers under a new key."""
-    spark = _session()
-    old, new = Cipher(spark, args.key_file), Cipher(spark, args.new_key_file)
-    rotate_database_key(Database.at(Folder(spark, args.database)), old, new)
+    database = _database(args)
+    rotate_database_key(database, Cipher(database.spark, args.key_file), Cipher(database.spark, args.new_key_file))
+
+
+def _insert(args: argparse.Namespace) -> None:
+    """Insert rows into a table of a loaded database, all or nothing."""
+    database = _database(args)
+    rows = database.spark.read.parquet(args.rows)
+    options = {"as_of": _today(args), "cipher": _cipher(args), "order_by": args.order_by or rows.drop("ssn").columns}
+    try:
+        print(f"inserted {bulk.insert_rows(database, args.table, rows, **options)} rows")
+    except bulk.RuleViolation as refusal:
+        _deliver(refusal.bad_rows)
+        raise SystemExit(str(refusal)) from refusal
+
+
+def _append(args: argparse.Namespace) -> None:
+    """Add the good rows to a table of a loaded database, and put the others in its quarantine."""
+    database = _database(args)
+    bulk.load_tables(database, {args.table: database.spark.read.parquet(args.rows)}, _today(args), _cipher(args))
+
+
+def _set_prices(args: argparse.Namespace) -> None:
+    """Change prices in a loaded database, which reprices its whole history."""
+    prices.change_prices(_database(args), _session().read.parquet(args.changes))
+
+
+def _bill_month(args: argparse.Namespace) -> None:
+    """Raise the month's bills for the standing charges in a loaded database."""
+    _deliver(bill_month(_database(args), _today(args)).groupBy("status").count())
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Show the rules that stored rows break, and bring a rule into force if none breaks it."""
+    database = _database(args)
+    _deliver(audit_database(database, _today(args)).where("NOT can_add"))
+    if args.add_rule:
+        if args.quarantine:
+            constraints.quarantine_failing(database, args.add_rule, _today(args))
+        try:
+            constraints.add_rule(database, args.add_rule, _today(args))
+        except constraints.RuleRefused as refusal:
+            raise SystemExit(str(refusal)) from refusal
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite a table of a loaded database in its sort order."""
+    _database(args).compact(args.table)
+
+
+def _obsolete(args: argparse.Namespace) -> None:
+    """Print the folders of a database's superseded versions; deleted rows and old keys live on until they go."""
+    database = _database(args)
+    for name, versions in database.versions.items():
+        for path in (*versions.obsolete_folders(), *bulk.quarantine(database, name).obsolete_folders()):
+            print(path)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database.at(Folder(_session(), args.database))
+
+
+def _today(args: argparse.Namespace) -> date:
+    return args.as_of or business_date(_session())
+
+
+def _cipher(args: argparse.Namespace) -> Cipher | None:
+    return Cipher(_session(), args.key_file) if args.key_file else None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,12 +224,39 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("table", choices=[name for name, table in RAW_TABLES.items() if not table.secret])
     text.add_argument("--files", required=True, help="CSV file or folder, with headers")
     text.add_argument("--output", required=True, help="folder for the typed table and its quarantine")
+    text.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
+
+    _add_database_commands(partial(command, reads_data=False))
+    return parser
 
-    rotate = command("rotate-key", _rotate_key, reads_data=False)
-    rotate.add_argument("--database", required=True, help="folder of a loaded database")
+
+def _add_database_commands(command: Callable[[str, Callable], argparse.ArgumentParser]) -> None:
+    def on_database(name: str, handler: Callable, dated: bool = False) -> argparse.ArgumentParser:
+        added = command(name, handler)
+        added.add_argument("--database", required=True, help="folder of a loaded database")
+        if dated:
+            added.add_argument("--as-of", type=date.fromisoformat, help="the day that counts as today, yyyy-mm-dd")
+        return added
+
+    insert, append = on_database("insert", _insert, dated=True), on_database("append", _append, dated=True)
+    insert.add_argument("--order-by", nargs="+", help="columns by which new identities are given; by default all")
+    for writing in (insert, append):
+        writing.add_argument("table", choices=STORED_TABLES)
+        writing.add_argument("--rows", required=True, help="Parquet files with the new rows")
+        writing.add_argument("--key-file", type=_read_key, help="file with the database's key, needed for persons")
+
+    on_database("set-prices", _set_prices).add_argument("--changes", required=True, help="Parquet: service_id, cost")
+    on_database("bill-month", _bill_month, dated=True)
+    on_database("compact", _compact).add_argument("table", choices=STORED_TABLES)
+    on_database("obsolete", _obsolete)
+
+    audit = on_database("audit", _audit, dated=True)
+    audit.add_argument("--add-rule", choices=constraints.GUARDED_TABLES)
+    audit.add_argument("--quarantine", action="store_true", help="first set aside the rows that break that rule")
+
+    rotate = on_database("rotate-key", _rotate_key)
     rotate.add_argument("--key-file", required=True, type=_read_key, help="file with the current key")
     rotate.add_argument("--new-key-file", required=True, type=_read_key, help="file with the key to change to")
-    return parser
 
 
 def _read_key(path: str) -> bytes:

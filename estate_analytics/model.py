@@ -4,13 +4,15 @@ Everything here is plain data. Readers take their schemas from it, and the check
 the loaders take their rules from it, so a rule is stated once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
 PRICE_TYPE = "decimal(19,4)"
 TOTAL_TYPE = "decimal(29,4)"
 KEY_LENGTH = 20
+# The rules that a database can be created without, and take on later. Keys and secrets are always unique.
+OPTIONAL_RULES = ("required", "length", "parent", "phone", "contract")
 
 
 class TextFormat(StrEnum):
@@ -46,6 +48,7 @@ class Table:
         secret: a column that must be unique and is only ever stored encrypted.
         phone: a column that must hold a well-formed phone number.
         needs_contract: a row may only be written while the contract behind its service runs.
+        sorted_by: the order of the stored rows, which lets a lookup by its first column skip most of them.
     """
 
     name: str
@@ -55,6 +58,7 @@ class Table:
     secret: str | None = None
     phone: str | None = None
     needs_contract: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> tuple[Field, ...]:
@@ -88,6 +92,21 @@ class Table:
                 fields.append(replace(field, type=str(field.text_format or field.type), text_format=None))
         return replace(self, fields=tuple(fields), secret=self.secret and sealed_names(self.secret)[1])
 
+    def under(self, rules: Collection[str]) -> "Table":
+        """The same table with only those of the optional rules that are in ``rules``."""
+        needs_contract = self.needs_contract and "contract" in rules
+        fields = tuple(
+            replace(
+                field,
+                required=field.required and "required" in rules,
+                max_length=field.max_length if "length" in rules else None,
+                parent=field.parent if "parent" in rules or needs_contract and field.parent == "service" else None,
+            )
+            for field in self.fields
+        )
+        phone = self.phone if "phone" in rules else None
+        return replace(self, fields=fields, phone=phone, needs_contract=needs_contract)
+
 
 def sealed_names(column: str) -> tuple[str, str]:
     """Names of the ciphertext and the fingerprint that are stored in place of a secret column."""
@@ -137,6 +156,7 @@ MONTHLY_BILL = Table(
     ),
     identity=True,
     needs_contract=True,
+    sorted_by=("apartment_no", "receipt_no"),
 )
 PERSON = Table(
     "person",

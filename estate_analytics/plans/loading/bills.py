@@ -9,7 +9,7 @@ from estate_analytics.functions.money import sum_money
 from estate_analytics.functions.periods import month_start
 from estate_analytics.model import MONTHLY_BILL, ddl
 from estate_analytics.operators.instalments import split_by_range
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.joins import lookup, matching
 from estate_analytics.plans import facts
 from estate_analytics.plans.loading.identity import append_numbered
 from estate_analytics.plans.loading.screening import screen
@@ -36,20 +36,38 @@ def insert_batches(
 ) -> None:
     """Store each ``batch_id`` whole or not at all, giving the accepted bills a ``bill_no``.
 
-    All batches are judged in one pass. The good bills of a refused batch are quarantined along with the bad ones,
-    so that the batch can be corrected and offered again.
+    A first pass keeps only the ids of the spoiled batches. The good bills of a refused batch are quarantined along with
+    the bad ones, so that the batch can be corrected and offered again. A bill that comes again with the same outcome
+    is skipped, so a retry adds nothing; a stored ``receipt_no`` in another batch is a ``duplicate_key``.
     """
-    screened = materialize(screen_on_arrival(bill, parents))
+    screened, is_first = screen_on_arrival(bill, parents), not table.writes()
+    if not is_first:
+        known = materialize(matching(table.read_both().select("receipt_no", "batch_id", REASON), bill, ["receipt_no"]))
+        screened = _without_stored(screened, known.where(F.isnull(REASON)))
     spoiled = screened.where(F.isnotnull(REASON)).select("batch_id", F.lit(WITH_BATCH).alias("_batch")).distinct()
     marked = lookup(screened, materialize(spoiled), "batch_id", "left")
     judged = marked.withColumn(REASON, F.coalesce(REASON, "_batch")).drop("_batch")
+    if not is_first:
+        judged = judged.join(known, known.columns, "left_anti")
     append_numbered(table, judged, "bill_no", ["batch_id", "receipt_no"], label)
 
 
+def _without_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    compared = screened.join(stored.selectExpr("receipt_no", "batch_id AS _stored_in"), "receipt_no", "left")
+    reason = F.coalesce(REASON, F.when(F.isnotnull("_stored_in"), "duplicate_key"))
+    return compared.where("_stored_in IS NULL OR _stored_in != batch_id").withColumn(REASON, reason).drop("_stored_in")
+
+
 def batch_outcomes(table: IntakeTable) -> DataFrame:
-    """For each batch its bills, its bad bills, whether it was accepted and the numbers it was given."""
-    bad_bills = F.count_if(F.col(REASON) != WITH_BATCH)
-    return table.read_both().groupBy("batch_id").agg(
+    """For each batch its bills, its bad bills, whether it was accepted and the numbers it was given.
+
+    A bill that was offered several times counts once, with the best outcome that it has had.
+    """
+    offers, bad_bills = table.read_both(), F.count_if(F.col(REASON) != WITH_BATCH)
+    if len(table.writes()) > 1:
+        best = F.min(F.struct(F.col(REASON) != WITH_BATCH, REASON, "bill_no")).alias("best")
+        offers = offers.groupBy("batch_id", "receipt_no").agg(best).select("batch_id", "best.*")
+    return offers.groupBy("batch_id").agg(
         F.count("*").alias("bills"),
         bad_bills.alias("bad_bills"),
         (bad_bills == 0).alias("accepted"),

@@ -12,7 +12,8 @@ from estate_analytics.concurrency import run_parents_first, run_together
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.keys import match_key
 from estate_analytics.functions.parsing import conform
-from estate_analytics.model import Table, ddl, sealed_names
+from estate_analytics.model import Field, Table, ddl, sealed_names
+from estate_analytics.operators.integrity import key_violations
 from estate_analytics.operators.joins import union_all
 from estate_analytics.operators.numbering import next_number, number_rows
 from estate_analytics.plans.loading.screening import reject_repeats, screen
@@ -50,23 +51,24 @@ def insert_rows(
 ) -> int:
     """Append all of ``rows`` or, if any breaks a rule, none; return how many were added.
 
-    Columns are taken by name, and one that is left out is null. If an identity key is left out, the rows are
-    numbered in ``order_by`` order after the greatest stored number. A refused insert uses up no numbers.
+    Columns are taken by name. Left out, ``batch_id`` is the next one, ``received_at`` is the start of ``as_of``, and
+    any other column is null. If an identity key is left out, the rows are numbered in ``order_by`` order after the
+    greatest stored number; a column named there need not be one of the table's. A refused insert uses up no numbers.
 
     Raises:
-        RuleViolation: some row breaks a rule.
+        RuleViolation: some row breaks a rule that is in force.
     """
-    table = database.tables[name]
-    if unknown := set(rows.columns) - set(table.raw_types):
+    table, stored = database.declared(name), database.read(name)
+    if unknown := set(rows.columns) - set(table.raw_types) - {column for column in order_by if isinstance(column, str)}:
         raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
     identity = table.key[0].name if table.identity and table.key[0].name not in rows.columns else None
     if identity and not order_by:
         raise ValueError(f"order_by is needed to generate {identity}")
     left_out = [field for field in table.fields if field.name not in (*rows.columns, identity)]
-    complete = rows.withColumns({field.name: F.lit(None).cast(field.type) for field in left_out})
-    frozen = _screen_and_freeze(database, table, complete, as_of, cipher)
+    complete = rows.withColumns({field.name: _default(field, stored, as_of) for field in left_out})
+    frozen = _freeze(screen_against(database, table, complete, as_of, cipher))
     if identity:
-        frozen = number_rows(frozen, identity, [*order_by, "_row"], next_number(database.read(name), identity))
+        frozen = number_rows(frozen, identity, [*order_by, "_row"], next_number(stored, identity))
     judged = _reject_taken_keys(database, table, frozen)
     counts = dict(judged.groupBy(REASON).count().collect())
     good = counts.pop(None, 0)
@@ -76,10 +78,28 @@ def insert_rows(
     return good
 
 
+def _default(field: Field, stored: DataFrame, as_of: date) -> Column:
+    if field.name == "batch_id":
+        return F.lit(next_number(stored, field.name)).cast(field.type)
+    return F.lit(as_of if field.name == "received_at" else None).cast(field.type)
+
+
+def insert_good_rows(database: Database, name: str, rows: DataFrame, **options) -> int:
+    """:func:`insert_rows`, and if that is refused, again without the bad rows. Returns the number of attempts."""
+    try:
+        insert_rows(database, name, rows, **options)
+    except RuleViolation as refusal:
+        log.warning("%s", refusal)
+        quarantine(database, name).extend(refusal.bad_rows)
+        insert_rows(database, name, refusal.good_rows.select(rows.columns), **options)
+        return 2
+    return 1
+
+
 def load_tables(
     database: Database, offered: Mapping[str, DataFrame], as_of: date, cipher: Cipher | None = None
 ) -> None:
-    """Load the offered tables parents first, storing the good rows and quarantining the others.
+    """Add the offered rows to their tables parents first, storing the good ones and quarantining the others.
 
     A child is judged against its parents as stored, so rejections cascade and no orphan is ever stored. Tables
     that do not depend on each other are loaded side by side.
@@ -88,26 +108,46 @@ def load_tables(
     run_parents_first(database.spark, lambda name: _load_table(database, name, offered[name], as_of, cipher), parents)
 
 
+def reload(database: Database, offered: Mapping[str, DataFrame], as_of: date, cipher: Cipher | None = None) -> None:
+    """:func:`load_tables` in place of all that the database held, which stays readable until the load is complete.
+
+    The quarantines start afresh at once, so after a failed load they show how far that one came.
+    """
+    with database.rebuilding() as draft:
+        for name in offered:
+            quarantine(database, name).clear()
+        load_tables(draft, offered, as_of, cipher)
+
+
 def _load_table(database: Database, name: str, rows: DataFrame, as_of: date, cipher: Cipher | None) -> None:
-    table = database.tables[name]
-    judged = _reject_taken_keys(database, table, _screen_and_freeze(database, table, rows, as_of, cipher))
+    """Rows are written just once, unless some compete for a key or a secret and so must first be told apart."""
+    table = database.declared(name)
+    judged = screen_against(database, table, rows, as_of, cipher)
+    if table.secret or _may_repeat_keys(rows, database.read(name), table):
+        judged = _reject_taken_keys(database, table, _freeze(judged))
     store = partial(database.append, name, conform(judged.where(F.isnull(REASON)), table))
-    set_aside = partial(quarantine(database, name).replace, judged.where(F.isnotnull(REASON)))
+    set_aside = partial(quarantine(database, name).extend, judged.where(F.isnotnull(REASON)))
     run_together(database.spark, [store, set_aside])
     log.info("loaded %s", database.qualified(name))
 
 
-def _screen_and_freeze(
-    database: Database, table: Table, rows: DataFrame, as_of: date, cipher: Cipher | None
-) -> DataFrame:
-    """Screen against the stored parents and materialize, so that every later step sees the same rows.
+def _may_repeat_keys(rows: DataFrame, stored: DataFrame, table: Table) -> bool:
+    key = [field.name for field in table.key]
+    return rows.select(key).dtypes != stored.select(key).dtypes or not key_violations(rows, key, stored).isEmpty()
 
-    ``_row`` tells even identical rows apart.
-    """
+
+def screen_against(
+    database: Database, table: Table, rows: DataFrame, as_of: date, cipher: Cipher | None = None
+) -> DataFrame:
+    """:func:`screen` against the stored parents."""
     if table.secret and cipher:
         cipher.require_own(database.read(table.name), table.secret)
     needed = table.parents | ({"contractor"} if table.needs_contract else set())
-    screened = screen(rows, table, {name: database.read(name) for name in needed}, written_on=as_of, cipher=cipher)
+    return screen(rows, table, {name: database.read(name) for name in needed}, written_on=as_of, cipher=cipher)
+
+
+def _freeze(screened: DataFrame) -> DataFrame:
+    """Materialize, so that every later step sees the same rows. ``_row`` tells even identical rows apart."""
     return materialize(screened.withColumn("_row", F.monotonically_increasing_id()))
 
 
@@ -121,7 +161,7 @@ def _reject_taken_keys(database: Database, table: Table, frozen: DataFrame) -> D
 
 
 def quarantine(database: Database, name: str) -> SnapshotTable:
-    """The rows that the latest load of a table set aside: as delivered, with secrets sealed, and their reason."""
+    """The rows set aside since the last full load: as delivered, with secrets sealed, and their reason."""
     table = database.tables[name]
     types = {column: table.raw_types.get(column, stored) for column, stored in table.stored_types.items()}
     return SnapshotTable(database.folder / "rejected" / name, ddl(types | {REASON: "string"}))

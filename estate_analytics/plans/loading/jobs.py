@@ -4,17 +4,19 @@
 encrypted under a random one that is forgotten after the run, so pass your own to keep the output.
 """
 
-import logging
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.concurrency import run_together
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.periods import is_before
 from estate_analytics.model import RAW_TABLES
-from estate_analytics.plans.loading import bills, bulk, publish, residents
+from estate_analytics.operators.joins import union_all
+from estate_analytics.operators.numbering import next_number
+from estate_analytics.plans.loading import bills, bulk, publish, residents, standing_charges
 from estate_analytics.plans.loading.identity import append_numbered
 from estate_analytics.plans.reports.computed import read_with_computed
 from estate_analytics.settings import business_date
@@ -22,8 +24,6 @@ from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import read_dataset, read_table, read_tables, verify_schemas
 from estate_analytics.sources.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
 
 def load_dataset(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: bytes | None = None
@@ -32,8 +32,8 @@ def load_dataset(
     verify_schemas(spark, data_dir, RAW_TABLES)
     cipher, raw = Cipher(spark, key), read_dataset(spark, data_dir)
     offered = raw | bulk.split_room_list(raw["recreation_room"])
-    database = Database(output_folder(spark, "database", output_dir)).create()
-    bulk.load_tables(database, offered, business_date(spark), cipher)
+    database = Database(output_folder(spark, "database", output_dir))
+    bulk.reload(database, offered, business_date(spark), cipher)
     return bulk.load_summary(database, offered)
 
 
@@ -56,8 +56,8 @@ def table_scan(
 ) -> DataFrame:
     """Load the billing tables under their rules and read one back with its computed columns."""
     offered = read_dataset(spark, data_dir, ("building", "apartment", "contractor", "service", "monthly_bill"))
-    database = Database(output_folder(spark, "billing-database", output_dir), offered).create()
-    bulk.load_tables(database, offered, business_date(spark))
+    database = Database(output_folder(spark, "billing-database", output_dir), offered)
+    bulk.reload(database, offered, business_date(spark))
     return read_with_computed(database, table)
 
 
@@ -66,15 +66,56 @@ def insert_rows(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     database = Database(output_folder(spark, "staff", output_dir), ("building", "staff")).create()
     bulk.copy_tables(database, read_dataset(spark, data_dir, ["building"]))
     staff = read_table(spark, data_dir, "staff").select("building_id", "designation", "staff_name")
-    insert = partial(bulk.insert_rows, database, "staff", as_of=business_date(spark), order_by=staff.columns)
-    try:
-        insert(staff)
-    except bulk.RuleViolation as refusal:
-        log.warning("%s", refusal)
-        insert(refusal.good_rows.select(staff.columns))
+    bulk.insert_good_rows(database, "staff", staff, as_of=business_date(spark), order_by=staff.columns)
     return database.read("staff")
 
 
+def insert_bills_and_visits(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    key: bytes | None = None,
+    cutoff: date = date(2023, 1, 1),
+) -> DataFrame:
+    """Load the bills and visits received before ``cutoff``, then insert the others by their business columns alone."""
+    business_columns = {
+        "monthly_bill": ["bill_date", "apartment_no", "service_id"],
+        "guest_visit": ["person_id", "visited_at"],
+    }
+    parents, today = read_dataset(spark, data_dir, (*bills.BILL_PARENTS, "person")), business_date(spark)
+    database = Database(output_folder(spark, "inserts", output_dir), (*parents, *business_columns)).create()
+    bulk.copy_tables(database, parents, Cipher(spark, key))
+
+    def fill(name: str) -> DataFrame:
+        identity, is_history = database.tables[name].key[0].name, is_before("received_at", cutoff)
+        rows = read_table(spark, data_dir, name).distinct()
+        bulk.load_tables(database, {name: rows.where(is_history)}, today)
+        first_new = next_number(database.read(name), identity)
+        later = rows.where(~is_history).select(F.col(identity).alias("position"), *business_columns[name])
+        attempts = bulk.insert_good_rows(database, name, later, as_of=today, order_by=["position"])
+        return database.read(name).select(
+            F.lit(name).alias("table_name"),
+            F.col(identity).alias("identity_no"),
+            F.when(F.col(identity) < first_new, 0).otherwise(attempts).alias("attempt"),
+            *business_columns[name],
+        )
+
+    return union_all(run_together(spark, [partial(fill, name) for name in business_columns]))
+
+
+def run_monthly_billing(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Raise this month's bill for every standing charge whose contract still runs, once however often it is run."""
+    folder, delivered = output_folder(spark, "billing-run", output_dir), (*bills.BILL_PARENTS, "monthly_bill")
+    database = Database(folder, delivered)
+    if not all(versions.writes() for versions in database.versions.values()):
+        with database.rebuilding() as draft:
+            bulk.copy_tables(draft, read_dataset(spark, data_dir, delivered))
+    return standing_charges.bill_month(Database.at(folder), day or business_date(spark))
+
+
 def ingest_residents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: bytes | None = None
 ) -> DataFrame:

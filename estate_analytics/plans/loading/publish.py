@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from estate_analytics.concurrency import run_together
 from estate_analytics.functions.crypto import Cipher
-from estate_analytics.plans.loading.bulk import load_tables
+from estate_analytics.plans.loading.bulk import reload
 from estate_analytics.plans.reports import computed, routines, standing, views
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
@@ -28,11 +28,11 @@ def load_and_publish(data_dir: str, output: Folder, as_of: date, cipher: Cipher)
     """Build ``output/tables`` and ``output/reports`` from the delivered files; return the reports as read back.
 
     Nothing is written unless all files have the declared schema. A second run supersedes the first one's output,
-    and each earlier report stays readable until its successor is complete.
+    and the earlier tables and reports stay readable until their successors are complete.
     """
     verify_schemas(output.spark, data_dir, REPORTING_TABLES)
-    database = Database(output / "tables", REPORTING_TABLES).create()
-    load_tables(database, read_dataset(output.spark, data_dir, REPORTING_TABLES), as_of, cipher)
+    database = Database(output / "tables", REPORTING_TABLES)
+    reload(database, read_dataset(output.spark, data_dir, REPORTING_TABLES), as_of, cipher)
     views.create_report_views(database)
     routines.create_functions(database, as_of)
     return publish_reports(database, output / "reports")

@@ -14,7 +14,7 @@ from estate_analytics.operators.joins import union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.facilities import parking
 from estate_analytics.plans.loading.bulk import copy_tables
-from estate_analytics.plans.maintenance import deletes
+from estate_analytics.plans.maintenance import constraints, deletes, erasure, history
 from estate_analytics.plans.maintenance.residents import ResidentRegister
 from estate_analytics.plans.maintenance.summaries import MonthlySummary
 from estate_analytics.settings import business_date
@@ -80,13 +80,17 @@ def purge_unused_services(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def refresh_late_months(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Summarise the bills received before last month, then merge in the newer arrivals as one increment."""
+    """Summarise the bills received before last month, then merge in the newer arrivals as one increment.
+
+    A later run on the same ``output_dir`` merges only the bills that have arrived since.
+    """
     cutoff = shift_months(business_date(spark), -1)
     bill, service = read_tables(spark, data_dir, "monthly_bill", "service")
     bills, is_history = facts.keyed_bills(bill), is_before("received_at", cutoff)
     summary = MonthlySummary(output_folder(spark, "monthly-summary", output_dir))
-    summary.merge(bills.where(is_history), "history")
-    summary.merge(bills.where(~is_history), f"received_from_{cutoff}")
+    if not summary.table.writes():
+        summary.catch_up(bills.where(is_history))
+    summary.catch_up(bills)
     return summary.report(service)
 
 
@@ -96,8 +100,8 @@ def upsert_residents(
     """Merge repeated registrations, in instalments, into one current encrypted record per resident."""
     person, apartment = read_tables(spark, data_dir, "person", "apartment")
     register = ResidentRegister(output_folder(spark, "resident-register", output_dir), Cipher(spark, key))
-    for label, belongs in split_by_range(person, "person_id", instalments).items():
-        register.merge(person.where(belongs), apartment, label)
+    for belongs in split_by_range(person, "person_id", instalments).values():
+        register.merge(person.where(belongs), apartment)
     return register.records.read().drop("ssn_cipher", "ssn_fingerprint")
 
 
@@ -110,3 +114,47 @@ def upsert_parking(
     for belongs in (~is_backlog, is_backlog):
         parking.merge_assignments(spaces, entries.where(belongs))
     return spaces.read()
+
+
+def add_stored_rules(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: bytes | None = None
+) -> DataFrame:
+    """Bring the phone and contract rules into force on tables stored without them, and report on every step."""
+    copies = read_dataset(spark, data_dir, ("person", "monthly_bill", "service", "contractor"))
+    database = Database(output_folder(spark, "rules", output_dir), copies).create(rules=())
+    cipher, today = Cipher(spark, key), business_date(spark)
+    copy_tables(database, copies, cipher)
+    steps = (constraints.roll_out(database, rule, copies, today, cipher) for rule in constraints.GUARDED_TABLES)
+    report = spark.createDataFrame(pa.Table.from_pylist([step for rule in steps for step in rule]))
+    return report.withColumn("step", F.col("step").cast("int"))
+
+
+def erase_former_residents(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: bytes | None = None
+) -> DataFrame:
+    """Erase the residents of vacant apartments with all that refers to them, and count what is left of everyone."""
+    copies = read_dataset(spark, data_dir, ("apartment", "person", *erasure.REFERENCES))
+    database = Database(output_folder(spark, "erasure", output_dir), copies).create()
+    copy_tables(database, copies, Cipher(spark, key))
+    erasure.erase_residents(database, erasure.former_residents(database))
+    return erasure.traces(database, copies["person"].select("person_id"))
+
+
+def compact_bill_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    apartment_no: str = "h1-01a",
+    deliveries: int = 4,
+) -> DataFrame:
+    """Append the bills in deliveries, sort the history by apartment before the last, and look one apartment up."""
+    parents, bill = read_dataset(spark, data_dir, ("apartment", "service")), read_table(spark, data_dir, "monthly_bill")
+    database = Database(output_folder(spark, "bill-history", output_dir), (*parents, "monthly_bill")).create()
+    copy_tables(database, parents)
+    *earlier, last = history.by_arrival(bill, deliveries)
+    for delivery in earlier:
+        history.append_unchecked(database, delivery)
+    history.reorganise(database)
+    history.append_unchecked(database, last)
+    return history.mark_found(database, apartment_no)

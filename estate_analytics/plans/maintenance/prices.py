@@ -9,6 +9,7 @@ from estate_analytics.model import PRICE_TYPE
 from estate_analytics.operators.integrity import key_violations
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
+from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import SnapshotTable
 from estate_analytics.sources.workspace import materialize
@@ -30,14 +31,33 @@ def merge_prices(prices: SnapshotTable, changes: DataFrame) -> None:
     A list holds prices and not differences, so merging it again changes nothing. A stored service keeps its
     spelling.
     """
-    if not key_violations(changes, ["service_id"]).isEmpty():
-        raise ValueError("a price list must name each of its services exactly once")
+    _require_unique(changes)
     spellings = prices.read().selectExpr("service_key", "service_id AS stored_id")
     listed = with_keys(changes, "service_id").join(spellings, "service_key", "left")
     columns = ("service_key", "coalesce(stored_id, service_id) AS service_id", f"CAST(cost AS {PRICE_TYPE}) AS cost")
     prices.upsert(listed.selectExpr(*columns), "service_key")
 
 
+def change_prices(database: Database, changes: DataFrame) -> None:
+    """Give the listed services of a loaded database a new ``cost``, which all of its views show from then on.
+
+    Raises ``ValueError``, changing nothing, if a service is unknown or listed twice, or a price is missing.
+    """
+    _require_unique(changes)
+    service = with_keys(database.read("service"), "service_id")
+    listed = to_keys(changes, "service_id").selectExpr("service_key", f"try_cast(cost AS {PRICE_TYPE}) AS new_cost")
+    checked = listed.join(service, "service_key", "left")
+    if not checked.where("service_id IS NULL OR new_cost IS NULL").isEmpty():
+        raise ValueError("a price list must name stored services, each with a price")
+    repriced = service.join(listed, "service_key", "left").withColumn("cost", F.coalesce("new_cost", "cost"))
+    database.replace("service", repriced)
+
+
+def _require_unique(changes: DataFrame) -> None:
+    if not key_violations(changes, ["service_id"]).isEmpty():
+        raise ValueError("a price list must name each of its services exactly once")
+
+
 def reprice(prices: SnapshotTable, changes: DataFrame, bill: DataFrame, apartment: DataFrame) -> DataFrame:
     """Merge a price list, and return each apartment's all-time total before and after, and its bills affected."""
     before = prices.read().selectExpr("service_key", "cost AS cost_before")

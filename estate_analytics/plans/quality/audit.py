@@ -1,6 +1,7 @@
 """How many rows break each rule, and so whether the rule could be enforced on the table as it is."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +28,17 @@ def audit(dataset: Mapping[str, DataFrame], as_of: date, tables: Mapping[str, Ta
 
 def audit_database(database: Database, as_of: date) -> DataFrame:
     """:func:`audit` of stored tables. A bill that was valid when written fails once its contract has ended."""
-    tables = {name: table.as_stored() for name, table in database.tables.items()}
+    tables = {name: _checkable(table, database).as_stored() for name, table in database.tables.items()}
     return audit({name: database.read(name) for name in tables}, as_of, tables)
 
 
+def _checkable(table: Table, database: Database) -> Table:
+    """The table without the rules that need a table which the database does not have."""
+    fields = tuple(field if field.parent in database.tables else replace(field, parent=None) for field in table.fields)
+    has_terms = {"service", "contractor"} <= set(database.tables)
+    return replace(table, fields=fields, needs_contract=table.needs_contract and has_terms)
+
+
 def count_failures(rows: DataFrame, failures: Mapping[str, Column], weight: str = "1") -> DataFrame:
     """One pass that gives ``rule``, ``rows_checked`` and ``rows_failing`` for each named failure condition.
 

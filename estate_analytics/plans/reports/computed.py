@@ -56,3 +56,14 @@ def bills_of_apartment(bill: DataFrame, service: DataFrame, apartment_no: str) -
     priced = materialize(facts.with_cost(with_keys(own, "service_id"), service).select(*shown))
     total = priced.agg(sum_money("cost")).scalar()
     return priced.withColumn("apartment_total", total)
+
+
+def stored_bills_of(database: Database, apartment_no: str) -> DataFrame:
+    """The stored bills of the apartment with this number, in any case or padding.
+
+    Stored bills spell an apartment as its own table does, so the filter is an equality that reaches the Parquet scan
+    and skips nearly all of the sorted history. Only a number that no apartment has takes a full scan.
+    """
+    is_wanted = match_key("apartment_no") == match_key(F.lit(apartment_no))
+    known = database.read("apartment").where(is_wanted).first()
+    return database.read("monthly_bill").where(F.col("apartment_no") == known["apartment_no"] if known else is_wanted)

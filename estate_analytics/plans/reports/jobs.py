@@ -1,13 +1,10 @@
 """Entry points for the standing reports and the computed columns."""
 
-import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.concurrency import run_together
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.periods import is_before
 from estate_analytics.model import TOTAL_TYPE
@@ -17,9 +14,7 @@ from estate_analytics.plans.reports import computed, routines, standing, views
 from estate_analytics.settings import business_date
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import read_dataset, read_tables
-from estate_analytics.sources.workspace import materialize, output_folder
-
-log = logging.getLogger(__name__)
+from estate_analytics.sources.workspace import output_folder
 
 
 def monthly_bill_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +102,6 @@ def register_views(
 
 
 def _read_views(database: Database, stage: int) -> DataFrame:
-    """Keep what the frequency view shows now, and log the size of the other views."""
-
-    def log_size(name: str) -> None:
-        log.info("stage %d: view %s has %d rows", stage, name, database.read(name).count())
-
     frequency = database.read("service_frequency").select("service_id", "times_used", "frequency_rank")
-    others = [partial(log_size, name) for name in views.REPORT_VIEWS if name != "service_frequency"]
-    shown, *_ = run_together(database.spark, [partial(materialize, frequency), *others])
-    return shown.select(F.lit(stage).alias("stage"), "*")
+    others = (name for name in views.REPORT_VIEWS if name != "service_frequency")
+    return views.read_all(database, frequency, *others).select(F.lit(stage).alias("stage"), "*")

@@ -4,9 +4,19 @@ The views are SQL text, which Spark resolves again on every read. A view made fr
 list it was created with and go stale after the next insert.
 """
 
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from estate_analytics.concurrency import run_together
 from estate_analytics.model import TOTAL_TYPE
+from estate_analytics.operators.joins import union_all
 from estate_analytics.operators.ordering import BANDS_PER_DOUBLING, LAST_BAND, LAST_TIER
 from estate_analytics.sources.database import Database
+from estate_analytics.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 VIEW_TABLES = ("apartment", "contractor", "service", "monthly_bill", "person", "community_event", "event_attendee")
 
@@ -107,3 +117,26 @@ def create_report_views(database: Database) -> None:
     """Define the four reports and the two tables with computed columns, whether or not there are rows yet."""
     for name, query in (REPORT_VIEWS | COMPUTED_VIEWS).items():
         database.spark.sql(f"CREATE OR REPLACE VIEW {database.qualified(name)} AS {query.format(db=database.name)}")
+
+
+def read_all(database: Database, wanted: DataFrame, *others: str) -> DataFrame:
+    """Keep what ``wanted`` shows now, and meanwhile log the size of the ``others`` among the views."""
+
+    def log_size(name: str) -> None:
+        log.info("view %s has %d rows", name, database.read(name).count())
+
+    return run_together(database.spark, [partial(materialize, wanted), *(partial(log_size, n) for n in others)])[0]
+
+
+def snapshot(database: Database) -> DataFrame:
+    """What the views show now: the ``spending`` on each service, and the ``attendance`` from each apartment."""
+    spending = database.read("highest_spending").selectExpr(
+        "'spending' AS report",
+        "service_id AS row_key",
+        "times_used AS row_count",
+        "total_amount AS amount",
+        "spend_rank",
+    )
+    homes = database.read("event_attendance").groupBy("apartment_no").count()
+    attendance = homes.selectExpr("'attendance' AS report", "apartment_no AS row_key", "count AS row_count")
+    return read_all(database, union_all([spending, attendance]), "monthly_bill_details", "service_frequency")

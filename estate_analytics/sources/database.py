@@ -2,14 +2,18 @@
 
 import hashlib
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from estate_analytics.model import STORED_TABLES, ddl
+from estate_analytics.model import OPTIONAL_RULES, STORED_TABLES, Table, ddl
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.stored import SnapshotTable
 
+RULES = "rules"
+
 
 class Database:
     """Typed Parquet tables in one folder, registered in the session's catalog.
@@ -26,6 +30,9 @@ class Database:
         self.name = name or f"estate_{hashlib.sha256(folder.uri().encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"not a database name: {self.name!r}")
+        self.versions = {
+            table.name: SnapshotTable(folder / table.name, ddl(table.stored_types)) for table in self.tables.values()
+        }
 
     @classmethod
     def at(cls, folder: Folder, name: str | None = None) -> "Database":
@@ -35,12 +42,41 @@ class Database:
             raise FileNotFoundError(f"there is no database in {folder.path}")
         return cls(folder, tables, name)._register()
 
-    def create(self) -> "Database":
-        """Create the database with every table empty, superseding whatever the folder held."""
-        for table in self.tables:
-            self._versions(table).clear()
+    def create(self, rules: Collection[str] = OPTIONAL_RULES) -> "Database":
+        """Create the database with every table empty and ``rules`` in force, superseding whatever the folder held."""
+        for versions in self.versions.values():
+            versions.clear()
+        self.enforce(rules)
         return self._register()
 
+    @contextmanager
+    def rebuilding(self) -> Iterator["Database"]:
+        """An empty draft to fill, which becomes the database, with all rules in force, if the block succeeds.
+
+        Until then readers see what the folder held before, and they go on seeing it if the block fails.
+        """
+        draft = _Draft(self.folder, self.tables, self.name)
+        yield draft
+        for name, subfolder in draft.subfolders.items():
+            self.versions[name].finish(subfolder, uuid.uuid4().hex)
+        self.enforce(OPTIONAL_RULES)
+        self._register()
+
+    def rules(self) -> set[str]:
+        """The optional rules in force. They are kept with the tables, in the name of the latest marker."""
+        markers = (self.folder / RULES).names()
+        return set(markers[-1].split(".")[1:] if markers else OPTIONAL_RULES)
+
+    def enforce(self, rules: Collection[str]) -> None:
+        """Record that later writes are held to exactly these optional rules; stored rows are not looked at."""
+        if set(rules) != self.rules():
+            markers = self.folder / RULES
+            markers.mark(".".join([f"{len(markers.names()):09d}", *sorted(rules)]))
+
+    def declared(self, name: str) -> Table:
+        """The table with the rules that are in force."""
+        return self.tables[name].under(self.rules())
+
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view of this database."""
         return f"{self.name}.{name}"
@@ -51,16 +87,21 @@ class Database:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, taking the table's columns from them by name."""
-        rows.select(*self.tables[name].stored_types).write.insertInto(self.qualified(name))
+        self._in_order(name, rows).write.insertInto(self.qualified(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its content."""
-        self._versions(name).replace(rows)
+        self.versions[name].replace(self._in_order(name, rows))
         self._point_at_current_version(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered, so that each file holds one range of its order."""
+        table = self.tables[name]
+        self.replace(name, self.read(name).repartitionByRange(*table.sorted_by or [key.name for key in table.key]))
+
     def clear(self, name: str) -> None:
         """Leave the table without rows."""
-        self._versions(name).clear()
+        self.versions[name].clear()
         self._point_at_current_version(name)
 
     def _register(self) -> "Database":
@@ -70,12 +111,35 @@ class Database:
                 self._point_at_current_version(name)
             else:
                 definition = f"{self.qualified(name)} ({ddl(table.stored_types)}) USING parquet LOCATION :path"
-                self.spark.sql(f"CREATE TABLE {definition}", {"path": self._versions(name).location().uri()})
+                self.spark.sql(f"CREATE TABLE {definition}", {"path": self.versions[name].location().uri()})
         return self
 
-    def _versions(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.folder / name, ddl(self.tables[name].stored_types))
+    def _in_order(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table's columns, sorted within each file; that takes no shuffle."""
+        table = self.tables[name]
+        columns = rows.select(*table.stored_types)
+        return columns.sortWithinPartitions(*table.sorted_by) if table.sorted_by else columns
 
     def _point_at_current_version(self, name: str) -> None:
-        path = self._versions(name).location().uri()
+        path = self.versions[name].location().uri()
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION :path", {"path": path})
+
+
+class _Draft(Database):
+    """New versions of a database's tables, which are in no catalog and which no marker names yet."""
+
+    def __init__(self, folder: Folder, tables: Iterable[str], name: str):
+        super().__init__(folder, tables, name)
+        self.subfolders = {table: versions.stage_empty() for table, versions in self.versions.items()}
+
+    def rules(self) -> set[str]:
+        return set(OPTIONAL_RULES)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.versions[name].schema).parquet(self._path(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self._in_order(name, rows).to(self.versions[name].schema).write.mode("append").parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return (self.folder / name / self.subfolders[name]).path
