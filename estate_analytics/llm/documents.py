@@ -72,11 +72,11 @@ def attach(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dic
     """Add ``columns(finding)`` to every document.
 
     ``findings`` has at most one row for each ``document`` key; ``finding`` is that row as a struct, or null. The key
-    is computed ahead of the join, so texts are shuffled only if the caller goes on to use them and the findings are
-    too many to broadcast.
+    is computed ahead of the join, so texts are shuffled only if the caller goes on to use them. Findings grow with
+    the corpus and are never broadcast; hashing each partition of them spares the texts a sort.
     """
     key, finding = free_name(docs, "document"), free_name(docs, "finding")
     # A key built anew shares no partitioning with an earlier aggregate, so adaptive execution may split a hot one.
     packed = findings.select(F.struct("document.*").alias(key), F.struct("*").dropFields("document").alias(finding))
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(packed.hint("shuffle_hash"), key, "left")
     return joined.withColumns(columns(F.col(finding))).drop(key, finding)
