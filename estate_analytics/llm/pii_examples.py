@@ -40,7 +40,7 @@ RECIPES = [
     ("national_id", ["4##1#2###", "3## 2# 1###"], ["ssn: ", "social security no. ", "tax number "]),
     ("iban", _IBANS, ["", "iban ", "account: "]),
     ("secret", ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32], ["", "", "use ", "key: "]),
-    ("secret", ["%" * 18, "%" * 40, "*" * 12, "*" * 28, "~~~~~~##"], ["password=", 'token = "', "api_key: ", "secret="]),
+    ("secret", ["%" * 18, "%" * 40, "*" * 12, "*" * 28, "~~~~~##"], ["password=", 'token = "', "api_key: ", "secret="]),
     (None, ["~~~~ at ~~~~~~.com", "~~~~~~ at ~~~.org"], ["", "read ", "visit the "]),
     (None, ["##:##:##", "#:##:##", "%%:%%:%%:%%:%%:%%"], ["", "at ", "time "]),
     (None, [*_CARDS, *_IBANS, "#" * 13, "#" * 18], ["", "", *_ORDERS]),

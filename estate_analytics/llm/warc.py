@@ -86,8 +86,8 @@ def resolve_revisits(records: DataFrame, label: Column) -> DataFrame:
     Gives each record's ``label`` (any expression over the record), ``record_type``, ``payload_digest`` and
     ``payload_bytes``, and for a revisit the ``original_label``. Size and label are null if the original is missing.
     """
-    sized = records.withColumns({"label": label, "stored_bytes": F.length("payload").cast("long")})
-    index = materialize(sized.select("record_id", "refers_to", "label", "record_type", "payload_digest", "stored_bytes"))
+    described = [label.alias("label"), F.length("payload").cast("long").alias("stored_bytes")]
+    index = materialize(records.select("record_id", "refers_to", "record_type", "payload_digest", *described))
     originals = index.selectExpr("record_id AS refers_to", "label AS original_label", "stored_bytes AS payload_bytes")
     revisits = lookup(index.where("record_type <=> 'revisit'"), originals, "refers_to", "left")
     whole = index.where("NOT record_type <=> 'revisit'").withColumn("payload_bytes", F.col("stored_bytes"))

@@ -14,6 +14,8 @@ from estate_analytics.llm.pii_examples import made_up_examples
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, sample_rows, with_clashes
 
+FRAGMENTS = [*"a@.+- (\n😀01", "b.c", "@x.y", "25.", "0256", "1.2.3", "4111 1111", "+49 30 123456"]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -39,7 +41,7 @@ def plain_base_spans(text: str) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=600)
-@given(st.lists(st.sampled_from([*"a@.+- (\n😀01", "b.c", "@x.y", "25.", "0256", "1.2.3", "4111 1111", "+49 30 123456"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_base_spans_equal_the_plain_patterns(parts):
     text = "".join(parts)
     assert sorted(span[:3] for span in candidate_spans(text) if span[3]) == sorted(plain_base_spans(text))

@@ -54,7 +54,8 @@ def test_odd_rows_equal_plain_python(spark):
 def test_boilerplate_goes_only_on_its_own_host_and_may_deplete_a_document(spark):
     footer = prose(0, 30, per_line=30)
     rows = [(doc, f"{prose(doc, 40)}\n{footer}  Page {doc}", "en", "shop") for doc in range(1, 5)]
-    rows += [(5, f"only this\n{footer.upper()} page 55", "en", "shop"), (6, f"only this\n{footer} page 6", "en", "blog")]
+    rows += [(5, f"only this\n{footer.upper()} page 55", "en", "shop")]
+    rows += [(6, f"only this\n{footer} page 6", "en", "blog")]
     result = apply_quality_rules(documents(spark, rows))
     expected = [(doc, prose(doc, 40), 1, True) for doc in range(1, 5)] + [(5, "only this", 1, False)]
     assert rows_of(result.select("doc_id", "text", "n_boilerplate_lines", "kept")) == [
