@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+WORDS_AT_ONCE = 50_000
 CACHE_BYTES = 128 << 20
 CACHE_ENTRY_BYTES = 130
 
@@ -29,10 +31,29 @@ def chunks_of[Item](items: Iterable[Item], limit: int, size: Callable[[Item], in
         yield chunk
 
 
-def text_chunks(batches: Iterable[pa.Array]) -> Iterator[list[bytes]]:
-    """The texts in UTF-8, about a megabyte of whole texts at a time. A null text is empty."""
+def text_chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The texts in UTF-8, about ``limit`` bytes of whole texts at a time. A null text is empty."""
     for batch in batches:
-        yield from chunks_of((text.as_py() or b"" for text in batch.cast(pa.large_binary())), CHUNK_BYTES)
+        yield from chunks_of((text.as_py() or b"" for text in batch.cast(pa.large_binary())), limit)
+
+
+def translate_words(texts: list[bytes], translate: Callable[[list[str]], list[bytes]]) -> Iterator[bytes]:
+    """For each text, the translations of its words one after the other.
+
+    The costly ``translate`` sees each distinct word only once, so larger chunks of texts are cheaper per word. It is
+    also given the empty word, for a text that starts or ends with white space.
+    """
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+    bounds, coded = words.offsets.to_pylist(), words.values.dictionary_encode()
+    del words
+    distinct, parts = coded.dictionary.view(pa.large_binary()), []
+    for start in range(0, len(distinct), WORDS_AT_ONCE):
+        spellings = [word.decode(errors="replace") for word in distinct.slice(start, WORDS_AT_ONCE).to_numpy(False)]
+        parts.append(pa.array(translate(spellings), pa.large_binary()))
+    translations, codes = pa.chunked_array(parts, pa.large_binary()).combine_chunks(), coded.indices
+    for start, end in pairwise(bounds):
+        own = translations.take(codes[start:end])
+        yield own.buffers()[2][: own.total_values_length].to_pybytes()
 
 
 class WordCache:

@@ -13,21 +13,25 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.batches import WordCache, chunks_of, text_chunks, vocabulary_path
+from estate_analytics.llm.batches import chunks_of, text_chunks, translate_words, vocabulary_path
 from estate_analytics.llm.documents import free_name, with_fields
 from estate_analytics.llm.segmentation import Lattice, Vocabulary
 from estate_analytics.operators.joins import spread
 from estate_analytics.sources.workspace import materialize
 
 UNDETERMINED = "und"
-LETTERS = r"\p{L}[\p{L}\p{M}]*"
+# A longer run of letters is read as several words, since the sum over one word takes a step for each of its bytes.
+WORD_LETTERS = 1_000
+LETTERS = rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{WORD_LETTERS - 1}}}"
 # The model is broadcast; with 32,000 pieces this keeps it within 33 MB.
 MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly over all pieces.
 SMOOTHING = 1e-3
+# Bytes of text times languages: in one lattice, and in one chunk of texts whose distinct words are scored once.
 LATTICE_CELLS = 1 << 18
+CHUNK_CELLS = 1 << 26
 
-# Lower-cases ASCII letters and turns all other ASCII into spaces, so that "Word," and "word" share a cache entry.
+# Lower-cases ASCII letters and turns all other ASCII into spaces, so that "Word," and "word" are scored only once.
 _ASCII_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
@@ -96,8 +100,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def _spelled(word: str) -> bytes:
     """The word's runs of letters in lower case, each after a space as in the vocabulary."""
-    runs = [word.lower()] if word.isalpha() else regex.findall(LETTERS, word.lower())
-    return " ".join(["", *runs]).encode()
+    if word.isalpha() and len(word) <= WORD_LETTERS:
+        return f" {word.lower()}".encode()
+    return " ".join(["", *regex.findall(LETTERS, word.lower())]).encode()
 
 
 def _reestimate(model: LanguageModel, counts: DataFrame) -> LanguageModel:
@@ -145,9 +150,9 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(score_words)
         result = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
-        for texts in text_chunks(batches):
-            yield pa.array(map(decide, cache([text.translate(_ASCII_LETTERS) for text in texts])), result)
+        for texts in text_chunks(batches, CHUNK_CELLS // len(languages)):
+            word_scores = translate_words([text.translate(_ASCII_LETTERS) for text in texts], score_words)
+            yield pa.array(map(decide, word_scores), result)
 
     return predict("text")

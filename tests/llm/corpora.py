@@ -34,7 +34,7 @@ def odd_rows() -> list[tuple]:
         (905, prose(905, 40), "en", None),
         (905, prose(906, 40), None, "b"),
         (907, prose(907, 30_000), "en", "b"),
-        (908, "q" * 3_000, "en", "b"),
+        (908, "a" * 200_000, "en", "b"),
         (-909, "ÉCOLE Straße İ ΟΔΟΣ é ́ 日本語 😀 x\x1cy \x00 \x01 <|endoftext|> it's", "de", "b"),
     ]
 
