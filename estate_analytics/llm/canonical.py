@@ -68,3 +68,14 @@ def window_hashes(tokens: np.ndarray, types: np.ndarray, width: int) -> np.ndarr
     slots = np.concatenate([[0], np.cumsum(types != WORD)])
     mostly_slots = 2 * (slots[width:] - slots[:-width]) > width
     return np.where(mostly_slots, np.correlate(tokens, powers), hashes) if mostly_slots.any() else hashes
+
+
+def slot_roles(tokens: np.ndarray) -> np.ndarray:
+    """For each token, where it first occurs. Two texts repeat their values alike if their slots have equal roles."""
+    _, first, distinct = np.unique(tokens, return_index=True, return_inverse=True)
+    return first[distinct]
+
+
+def hash_of(*arrays: np.ndarray) -> int:
+    """A hash of the arrays' contents that fits a signed long."""
+    return xxhash.xxh64_intdigest(b"".join(array.tobytes() for array in arrays)) >> 1

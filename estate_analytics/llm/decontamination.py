@@ -2,23 +2,37 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from estate_analytics.llm.batches import WordCache, text_chunks
-from estate_analytics.llm.canonical import TOKEN_TYPE, WORD, encode_words, slot_types, window_hashes
+from estate_analytics.llm import canonical
+from estate_analytics.llm.batches import text_chunks, translate_words
 from estate_analytics.llm.documents import attach, document_key, free_name
 from estate_analytics.operators.joins import lookup
 from estate_analytics.sources.workspace import materialize
 
 # The filter that spares the join most windows has 2^FILTER_BITS bits (8 MB), however large the benchmark is.
 FILTER_BITS = 26
-WINDOWS = "array<struct<template long, start int, width int, tokens int, slots array<long>>>"
-ARROW_WINDOW = pa.struct(
-    {"template": pa.int64(), **dict.fromkeys(["start", "width", "tokens"], pa.int32()), "slots": pa.list_(pa.int64())}
+CHUNK_BYTES = 16 << 20
+TEXTS_PER_BATCH = 512
+WINDOWS = pa.list_(
+    pa.struct(
+        {
+            # The window's place and the hash of its template; the hash of its slots' values, and their roles.
+            "start": pa.int32(),
+            "width": pa.int32(),
+            "template": pa.int64(),
+            "values": pa.int64(),
+            "roles": pa.list_(pa.int32()),
+            # The whole text's length, and a hash of all of it but its slots' values.
+            "text": pa.struct({"tokens": pa.int32(), "shape": pa.int64()}),
+        }
+    )
 )
 
 
@@ -40,8 +54,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """Say which items of ``benchmark`` (``item_id``, ``text``) each document holds.
 
     Adds ``contaminated``; ``item_ids``, sorted; ``coverage``, the greatest share of an item that was found; and
-    ``reparameterised``, true if some item was found with other slot values. Items with the same text go by their
-    least id, and an item without an id counts but is not listed. Null and empty texts match nothing on either side.
+    ``reparameterised``, true if an item was found with values that the benchmark does not have. Items that differ only
+    in their slots' values are one question and go by their least id (see :func:`questions`); an item without an id
+    counts but is not listed. Null and empty texts match nothing on either side.
 
     Windows of both sides' templates are hash-joined. Windows at the same shift between item and document form an
     alignment, which counts if its slots are consistent: where the item repeats a name or number, the document
@@ -65,31 +80,37 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return attach(docs, _leaks(docs, benchmark, rules), lambda leak: {clean: leak.isNull()}).where(clean).drop(clean)
 
 
+def questions(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """Each ``item_id`` that is long enough to search for, and the ``listed_as`` id under which its leaks appear."""
+    items = materialize(_item_windows(benchmark, rules).select("item_id", "question").distinct())
+    least = items.groupBy("question").agg(F.min("item_id").alias("listed_as"))
+    return lookup(items, least, "question").drop("question")
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    index = materialize(_item_windows(benchmark, rules))
-    matched = lookup(_document_windows(docs, index), index, ["template", "width"])
     positions = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    unchanged = F.col("slots") == F.col("item_slots")
-    pair = ["document", "item_id", "wording", "item_tokens"]
-    alignments = matched.groupBy(*pair, F.col("start") - F.col("item_start")).agg(
+    pair = ["document", "question", "item_id"]
+    shift = F.col("start") - F.col("item_start")
+    alignments = _matches(docs, benchmark, rules).groupBy(*pair, shift).agg(
         _union(positions).alias("covered"),
-        _union(F.when(unchanged, positions)).alias("verbatim"),
-        _union(F.arrays_zip("item_slots", "slots")).alias("substitutions"),
+        _union(F.when(F.col("unchanged"), positions)).alias("verbatim"),
+        _union(F.arrays_zip("item_roles", "roles")).alias("partners"),
+        F.bool_or(F.isnull("unchanged")).alias("altered"),
     )
-    old, new, pairs = F.col("substitutions.item_slots"), F.col("substitutions.slots"), F.size("substitutions")
+    pairs = F.size("partners")
     # Every further partner of a value, on either side, is a conflict.
-    conflicts = 2 * pairs - F.size(F.array_distinct(old)) - F.size(F.array_distinct(new))
+    conflicts = 2 * pairs - F.size(F.array_distinct("partners.item_roles")) - F.size(F.array_distinct("partners.roles"))
     consistent = conflicts <= (1 - rules.min_consistency) * pairs
     evidence = alignments.groupBy(*pair).agg(
         F.size(_union(F.when(consistent, F.col("covered")).otherwise(F.col("verbatim")))).alias("covered"),
-        F.bool_or(consistent & (old != new)).alias("altered"),
+        F.bool_or(consistent & F.col("altered")).alias("altered"),
     )
-    enough = F.least(F.lit(rules.leak_tokens), rules.leak_share * F.col("item_tokens"))
+    enough = F.least(F.lit(rules.leak_tokens), rules.leak_share * F.col("question.tokens"))
     leaks = evidence.where(F.col("covered") >= enough)
     return materialize(
         leaks.groupBy("document").agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max(F.col("covered") / F.col("item_tokens")).alias("coverage"),
+            F.max(F.col("covered") / F.col("question.tokens")).alias("coverage"),
             F.bool_or("altered").alias("reparameterised"),
         )
     )
@@ -100,14 +121,27 @@ def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each window of a document with each place in a ``question`` that has its template.
+
+    A question is indexed once however many items ask it, so a generated benchmark does not multiply the matches.
+    ``unchanged`` is true if one of those items has the window's values there, and otherwise null.
+    """
+    windows = materialize(_item_windows(benchmark, rules))
+    least = windows.groupBy("question").agg(F.min("item_id").alias("item_id"))
+    index = materialize(lookup(windows.drop("item_id", "values").distinct(), least, "question"))
+    known = windows.select("question", "item_start", "values").distinct()
+    matched = lookup(_document_windows(docs, index), index, ["template", "width"])
+    return lookup(matched, known.withColumn("unchanged", F.lit(True)), known.columns, "left")
+
+
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """Every window of every item: as written, and in lower case for copies that have lost their capitals."""
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    wordings = items.select("item_id", F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text"))
     longest, shortest = rules.window, rules.min_item_tokens
     windows = _windows(lambda tokens: [max(min(tokens, longest), shortest)], lambda hashes: np.ones(len(hashes), bool))
-    listed = wordings.select("item_id", F.xxhash64("text").alias("wording"), F.inline(windows))
-    return listed.withColumnsRenamed({name: f"item_{name}" for name in ("start", "tokens", "slots")})
+    both = benchmark.select("item_id", windows("text").alias("written"), windows(F.lower("text")).alias("lowered"))
+    listed = both.selectExpr("item_id", "get(written, 0).text AS question", "inline(concat(written, lowered))")
+    return listed.drop("text").withColumnsRenamed({"start": "item_start", "roles": "item_roles"})
 
 
 def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
@@ -125,25 +159,29 @@ def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
         return (shared.value[bits >> 6] >> (bits & 63)) & 1
 
     keyed = docs.select(document_key().alias("document"), "text")
-    return keyed.select("document", F.inline(_windows(lambda tokens: widths, may_be_indexed)))
+    return keyed.select("document", F.inline(_windows(lambda tokens: widths, may_be_indexed)("text"))).drop("text")
 
 
-def _windows(widths: Callable[[int], list[int]], wanted: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """The windows of ``text`` whose hashes are ``wanted``; ``widths`` is given the text's number of tokens."""
+def _windows(widths: Callable[[int], list[int]], wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[..., Column]:
+    """A function that gives a text's windows whose hashes are ``wanted``; ``widths`` is told its number of tokens."""
 
     def windows_of(encoded: bytes) -> Iterator[tuple]:
-        tokens = np.frombuffer(encoded, TOKEN_TYPE)
-        types = slot_types(tokens)
+        tokens = np.frombuffer(encoded, canonical.TOKEN_TYPE)
+        types = canonical.slot_types(tokens)
         for width in widths(len(tokens)):
-            hashes = window_hashes(tokens, types, width)
-            for start in np.flatnonzero(wanted(hashes)).tolist():
-                span = slice(start, start + width)
-                yield int(hashes[start]), start, width, len(tokens), tokens[span][types[span] != WORD].tolist()
-
-    @F.arrow_udf(WINDOWS)
+            hashes = canonical.window_hashes(tokens, types, width)
+            if not (starts := np.flatnonzero(wanted(hashes)).tolist()):
+                continue
+            roles = canonical.slot_roles(tokens)
+            text = (len(tokens), canonical.hash_of(hashes, roles[types != canonical.WORD]))
+            for start in starts:
+                slots = start + np.flatnonzero(types[start : start + width] != canonical.WORD)
+                yield start, width, int(hashes[start]), canonical.hash_of(tokens[slots]), roles[slots].tolist(), text
+
+    @F.arrow_udf(from_arrow_type(WINDOWS))
     def template_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(encode_words)
-        for texts in text_chunks(batches):
-            yield pa.array([list(windows_of(encoded)) for encoded in cache(texts)], pa.list_(ARROW_WINDOW))
+        for texts in text_chunks(batches, CHUNK_BYTES):
+            for encoded in batched(translate_words(texts, canonical.encode_words), TEXTS_PER_BATCH):
+                yield pa.array([list(windows_of(text)) for text in encoded], WINDOWS)
 
-    return template_windows("text")
+    return template_windows

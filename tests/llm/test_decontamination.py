@@ -1,7 +1,7 @@
 """Benchmark leaks. The questions are made up for the tests."""
 
 from estate_analytics.llm import jobs
-from estate_analytics.llm.decontamination import drop_contaminated, find_leaks
+from estate_analytics.llm.decontamination import LeakRules, _matches, drop_contaminated, find_leaks, questions
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, prose, sample_rows, with_clashes
 
@@ -58,6 +58,17 @@ def test_job_finds_exactly_the_documents_that_share_thirteen_words(spark, sample
     assert any(contaminated for _, contaminated, _ in found)
 
 
+def test_variants_of_one_question_do_not_multiply_the_matches(spark):
+    names = [word.title() for word in prose(1, 200).split()]
+    items = [(n, QUESTION.format(*[name] * 4, n, n + 1, "km", "km")) for n, name in enumerate(names, start=5)]
+    docs = documents(spark, [(1, items[70][1]), (2, items[80][1].lower()), (3, ITEM)])
+    variants = benchmark(spark, items)
+    assert _matches(docs, variants, LeakRules()).count() == 3 * (len(ITEM.split()) - 7)
+    found = find_leaks(docs, variants).select("doc_id", "item_ids", "coverage", "reparameterised")
+    assert rows_of(found) == [(1, [5], 1.0, False), (2, [5], 1.0, False), (3, [5], 1.0, True)]
+    assert rows_of(questions(variants)) == [(item, 5) for item, _ in items]
+
+
 def test_odd_rows_and_an_item_without_id(spark):
     leaking = [(None, ITEM), (7, prose(99, 20)), (7, prose(99, 20)), (905, ITEM)]
     docs = with_clashes(documents(spark, [*odd_rows(), *leaking]), "contaminated", "clean", "item_id")
