@@ -9,6 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from estate_analytics.llm.batches import text_chunks
 from estate_analytics.llm.documents import attach, document_key
@@ -16,11 +17,11 @@ from estate_analytics.llm.pii_candidates import KINDS, candidate_spans, passes_c
 from estate_analytics.sources.workspace import materialize
 
 CONTEXT = 28
-CANDIDATES = """array<struct<kind string, start int, end int, base boolean, valid boolean,
-    value string, before string, after string>>"""
-ARROW_CANDIDATE = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "valid": pa.bool_()}
-    | dict.fromkeys(["value", "before", "after"], pa.string())
+CANDIDATES = pa.list_(
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "valid": pa.bool_()}
+        | dict.fromkeys(["value", "before", "after"], pa.string())
+    )
 )
 # Format features: how often each pattern occurs in the span.
 FORMAT_PATTERNS = [
@@ -96,13 +97,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     widest_first = Window.partitionBy("document").orderBy("start", *map(F.desc, ["end", "base", "score"]), "rank")
     reached = F.coalesce(F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     taken = accepted.distinct().withColumn("reached", reached).where("base OR end > reached")
-    span = F.struct("start", "rank", "end", "kind", "score", "base", "reached")
+    span = F.struct("start", "rank", "end", "kind", "score", "base")
     found = taken.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
     def report(finding: Column) -> dict[str, Column]:
-        spans = F.transform(finding["spans"], lambda each: each.dropFields("rank", "reached"))
-        redacted = F.when(finding.isNotNull(), _redacted(F.col("text"), finding["spans"]))
-        return {"spans": F.coalesce(spans, F.array()), "redacted": redacted.otherwise(F.col("text"))}
+        spans = F.transform(finding["spans"], lambda each: each.dropFields("rank"))
+        return {"spans": F.coalesce(spans, F.array()), "redacted": _redacted(F.col("text"), finding["spans"])}
 
     return attach(docs, materialize(found), report)
 
@@ -113,10 +113,10 @@ def _candidates() -> Column:
             value, before, after = text[start:end], text[max(start - CONTEXT, 0) : start], text[end : end + CONTEXT]
             yield kind, start, end, base, passes_check(kind, value), value, before, after
 
-    @F.arrow_udf(CANDIDATES)
+    @F.arrow_udf(from_arrow_type(CANDIDATES))
     def candidates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(batches):
-            yield pa.array([list(describe(text.decode(errors="replace"))) for text in texts], pa.list_(ARROW_CANDIDATE))
+            yield pa.array([list(describe(text.decode(errors="replace"))) for text in texts], CANDIDATES)
 
     return candidates("text")
 
@@ -154,11 +154,17 @@ def _threshold(histogram: list[Row], miss_cost: float) -> float:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """Each span that reaches beyond all before it gives the text since they ended, and its own marker."""
-
-    def with_marker(span: Column) -> Column:
-        kept = text.substr(span["reached"] + 1, F.greatest(span["start"] - span["reached"], F.lit(0)))
-        return F.struct(span["end"], F.concat(kept, F.format_string("[%S]", span["kind"])).alias("part"))
-
-    parts = F.sort_array(F.transform(F.filter(spans, lambda span: span["end"] > span["reached"]), with_marker))
-    return F.concat(F.array_join(parts["part"], ""), F.substr(text, F.array_max(spans["end"]) + 1))
+    def redact(text: str, spans: list[dict]) -> str:
+        parts, reached = [], 0
+        for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
+            if span["end"] > reached:
+                parts += [text[reached : span["start"]], f"[{span['kind'].upper()}]"]
+                reached = span["end"]
+        return "".join(parts) + text[reached:]
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), found.to_pylist())
+        return pa.array([redact(text, spans) if spans else text for text, spans in pairs], pa.string())
+
+    return redacted(text, spans)

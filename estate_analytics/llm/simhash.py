@@ -17,6 +17,7 @@ from estate_analytics.operators.joins import lookup
 from estate_analytics.sources.workspace import materialize
 
 SEED = 42
+VOTES_AT_ONCE = 16_384
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -82,5 +83,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, shard_
 def _simhash(words: list[bytes], shingle_words: int) -> int:
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
