@@ -1,4 +1,7 @@
-"""Each corpus operator applied, with its production settings, to the whole tables in a folder."""
+"""Each corpus operator applied, with its production settings, to the whole tables in a folder.
+
+Where a ``.sql`` file beside this one has a job's name, it states that job's result for documents with unique ids.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,3 +98,16 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the three-line passages that occur earlier in the corpus."""
     return line_dedup.remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
+JOBS = (
+    near_duplicate_groups,
+    document_languages,
+    personal_data_spans,
+    document_shards,
+    document_licenses,
+    benchmark_leaks,
+    quality_verdicts,
+    packed_pieces,
+    deduplicated_lines,
+)
