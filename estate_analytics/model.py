@@ -254,6 +254,13 @@ _DELIVERED_AS_STORED = (
 RAW_TABLES = {table.name: table for table in (*_DELIVERED_AS_STORED, ROOM_LIST)}
 STORED_TABLES = {table.name: table for table in (*_DELIVERED_AS_STORED, ACTIVITY, RECREATION_ROOM)}
 
+# Inputs of route planning, which are read as delivered and never stored. Coordinates are metres on a flat map.
+PLANNING_TABLES = {
+    "building_site": "building_id bigint, x_m int, y_m int",
+    "contractor_depot": "contractor_id string, crew_size int, x_m int, y_m int",
+    "work_order": "order_id bigint, apartment_no string, service_id string, work_minutes int",
+}
+
 
 def children_of(parent: str, tables: Iterable[Table]) -> list[tuple[Table, Field]]:
     """The foreign keys among ``tables`` that point at ``parent``."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estate_analytics.plans.contractors import accounts, renewals, visits
+from estate_analytics.plans.contractors import accounts, renewals, routes, visits
 from estate_analytics.settings import business_date
 from estate_analytics.sources.raw import read_tables
 from estate_analytics.sources.stored import SnapshotTable
@@ -47,3 +47,10 @@ def optimize_contractor_schedule(
     today = business_date(spark)
     demand = visits.expected_jobs(*read_tables(spark, data_dir, *BY_CONTRACTOR, "apartment", "building"), today)
     return visits.plan_visits(demand, today, days, jobs_per_shift)
+
+
+def route_work_orders(spark: SparkSession, data_dir: str, *, days: int = 20, shift_minutes: int = 480) -> DataFrame:
+    """Put every open work order on a crew's daily route from its depot, or say why it cannot be planned."""
+    names = ("work_order", "apartment", "service", "contractor", "building_site", "contractor_depot")
+    orders = routes.describe_orders(*read_tables(spark, data_dir, *names))
+    return routes.plan_routes(orders, business_date(spark), days, shift_minutes)

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from estate_analytics.model import RAW_TABLES, ddl
+from estate_analytics.model import PLANNING_TABLES, RAW_TABLES, ddl
 
 # File types that Spark reads as the declared type without changing a value.
 READABLE_AS = {"bigint": ("int",), "timestamp_ntz": ("timestamp",)}
@@ -17,7 +17,8 @@ class SchemaMismatch(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One delivered table under its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(ddl(RAW_TABLES[name].raw_types)).parquet(_path(data_dir, name))
+    schema = PLANNING_TABLES.get(name) or ddl(RAW_TABLES[name].raw_types)
+    return spark.read.schema(schema).parquet(_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

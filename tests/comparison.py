@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 import duckdb
 from pyspark.sql import DataFrame
 
-from estate_analytics.model import RAW_TABLES
+from estate_analytics.model import PLANNING_TABLES, RAW_TABLES
 from estate_analytics.specifications import FACTS, specification
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -17,7 +17,7 @@ DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which the delivered tables are views."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, *PLANNING_TABLES):
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from estate_analytics.model import PRICE_TYPE, RAW_TABLES, ddl
+from estate_analytics.model import PLANNING_TABLES, PRICE_TYPE, RAW_TABLES, ddl
 
 # Keys made up for the tests; they protect nothing.
 TEST_KEY = b"first-test-key!!"
@@ -62,9 +62,13 @@ def arrow_table(types: Mapping[str, str], rows: Sequence[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], schema)
 
 
+def column_types(schema: str) -> dict[str, str]:
+    return dict(map(str.split, schema.split(", ")))
+
+
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame with a delivered table's schema, given by its name, or with columns such as ``"a int, b date"``."""
-    types = RAW_TABLES[schema].raw_types if schema in RAW_TABLES else dict(map(str.split, schema.split(", ")))
+    types = RAW_TABLES[schema].raw_types if schema in RAW_TABLES else column_types(schema)
     return spark.createDataFrame(arrow_table(types, rows), ddl(types))
 
 
@@ -78,6 +82,8 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """A folder with all delivered tables; those not given are empty."""
     for name in RAW_TABLES:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
+    for name, schema in PLANNING_TABLES.items():
+        pq.write_table(arrow_table(column_types(schema), tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -15,7 +15,7 @@ from estate_analytics.plans.guests import jobs as guests
 from estate_analytics.plans.residents import jobs as residents
 from tests.brute_force import edit_distance, grouped
 from tests.comparison import assert_same_rows, physical_plan, query, rows_of
-from tests.tables import NOON, TODAY, frame, write_tables
+from tests.tables import NOON, TODAY, frame, small_portfolio, write_tables
 
 
 def test_similar_names_are_all_found(spark, awkward_dir):
@@ -88,6 +88,52 @@ def test_many_short_visits_are_packed_whole_into_nearly_the_fewest_shifts(spark)
     assert max(loads) == 8 and len(loads) <= 1.05 * sum(loads) / 8
 
 
+def test_routes_can_be_driven_and_save_most_of_the_driving(spark, sample_dir):
+    sql = """
+        SELECT order_id, contract_end, b.x_m - d.x_m, b.y_m - d.y_m,
+               if(least(work_minutes, crew_size) > 0, ceil(work_minutes / crew_size), NULL)
+        FROM work_order o
+        LEFT JOIN apartment a ON lower(rtrim(o.apartment_no, ' ')) = lower(rtrim(a.apartment_no, ' '))
+        LEFT JOIN building_site b USING (building_id)
+        LEFT JOIN services s ON lower(rtrim(o.service_id, ' ')) = lower(rtrim(s.service_id, ' '))
+        LEFT JOIN contractor_depot d ON lower(rtrim(s.contractor_id, ' ')) = lower(rtrim(d.contractor_id, ' '))"""
+    orders = {order: details for order, *details in query(sample_dir, sql)}
+    plan = rows_of(contractors.route_work_orders(spark, sample_dir))
+
+    def drive(origin: list, destination: list) -> int:
+        return math.ceil(math.dist(origin, destination) / 500)
+
+    def is_possible(end: date, east: int, north: int, minutes: int) -> bool:
+        is_complete = None not in (end, east, north, minutes)
+        return is_complete and end > TODAY and 2 * drive([0, 0], [east, north]) + minutes <= 480
+
+    assert [(row[0], row[1] == "planned") for row in plan] == [(n, is_possible(*orders[n])) for n in sorted(orders)]
+    driven = driven_singly = 0
+    shifts = grouped(((row[2], *row[4:6]), (*row[6:], row[0])) for row in plan if row[1] == "planned")
+    for (_, day, _), stops in shifts.items():
+        clock, here = 0, [0, 0]
+        for start, end, order in sorted(stops):
+            contract_end, *place, minutes = orders[order]
+            assert (start, end) == (clock + drive(here, place), start + minutes)
+            assert TODAY <= day < min(contract_end, TODAY + timedelta(28)) and day.weekday() < 5
+            driven, driven_singly = driven + start - clock, driven_singly + 2 * drive([0, 0], place)
+            clock, here = end, place
+        assert clock + drive(here, [0, 0]) <= 480
+        driven += drive(here, [0, 0])
+    assert 0 < driven < driven_singly / 3
+
+
+def test_a_building_with_very_many_orders_fills_many_shifts(spark, tmp_path):
+    tables = small_portfolio() | {
+        "building_site": [(1, 3000, 4000)],
+        "contractor_depot": [("brushworks ", 2, 0, 0)],
+        "work_order": [(0, "A101", "S01", 5000), *((n, "A101", "S01", 92) for n in range(1, 1001))],
+    }
+    too_long, *planned = rows_of(contractors.route_work_orders(spark, write_tables(tmp_path, tables)))
+    assert too_long[1] == "exceeds_shift" and len(planned) == 1000
+    assert 100 <= len({row[4:6] for row in planned}) <= 105
+
+
 def test_circles_settle_however_many_rounds_it_takes(spark, tmp_path):
     """Along a chain of two-person events every vote is a tie, so one label takes over, one link in each round."""
     tables = {
