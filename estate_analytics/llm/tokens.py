@@ -1,7 +1,8 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import struct
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 from pathlib import Path
 
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from estate_analytics.llm.batches import WordCache, text_chunks, vocabulary_path
+from estate_analytics.llm.batches import chunks_of, text_chunks, translate_words, vocabulary_path
 
 ID_TYPE = np.dtype("<u4")
 PIECES = pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
+CHUNK_BYTES = 24 << 20
+BATCH_BYTES = 2 << 20
 WORDS_PER_CALL = 256
 SEPARATOR = "\x01"
 
@@ -31,10 +34,9 @@ def tokenize_into_pieces(
     """
     definition = Path(tokenizer_file or vocabulary_path("word_bpe_49k.json")).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(encoded: bytes) -> list[tuple]:
-        ids = np.frombuffer(encoded + end, ID_TYPE)
+        ids = np.frombuffer(encoded + _packed([end_id]), ID_TYPE)
         parts = (ids[start : start + capacity] for start in range(0, len(ids), capacity))
         return [(number, number * capacity, len(part), part.tobytes()) for number, part in enumerate(parts)]
 
@@ -43,36 +45,57 @@ def tokenize_into_pieces(
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_word = WordCache(partial(_encode_words, tokenizer)) if _drops_white_space(tokenizer) else None
-        for texts in text_chunks(batches):
-            encoded = by_word(texts) if by_word else _encode(tokenizer, [t.decode(errors="replace") for t in texts])
-            yield pa.array(map(cut, encoded), PIECES)
+        by_word = _encodes_word_by_word(tokenizer)
+        for texts in text_chunks(batches, CHUNK_BYTES):
+            whole = (_encode(tokenizer, text.decode(errors="replace")) for text in texts)
+            for encoded in chunks_of(_encode_by_word(tokenizer, texts) if by_word else whole, BATCH_BYTES):
+                yield pa.array(map(cut, encoded), PIECES)
 
     return docs.select("doc_id", F.inline(pieces("text")))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are simply those of its words, so that each distinct word need be encoded only once."""
-    probe = " It's  two\twords,\n\n 12 34 ! ?\r\n\v\fend "
-    return _encode(tokenizer, [probe])[0] == b"".join(_encode(tokenizer, probe.split()))
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Each word's ids. Calls are costly, so many words go into one, with a separator to tell their ids apart."""
-    separator = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-    if len(separator) != 1:
-        return _encode(tokenizer, words)
-    encoded = []
-    for group in batched(words, WORDS_PER_CALL):
-        [joined] = _encode(tokenizer, [f" {SEPARATOR} ".join([*group, ""])])
-        ends = (np.flatnonzero(np.frombuffer(joined, ID_TYPE) == separator[0]) * ID_TYPE.itemsize).tolist()
-        if len(ends) == len(group):
-            starts = [0, *(end + ID_TYPE.itemsize for end in ends)]
-            encoded += [joined[start:end] for start, end in zip(starts, ends)]
-        else:
-            encoded += _encode(tokenizer, list(group))
-    return encoded
+def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether :func:`_encode_by_word` suits the tokenizer, as it does one that drops white space and case."""
+    probe = " It's  two\tWORDS,\n\n Hello., 12 34 ! ?\r\n\v\fend. "
+    return [_encode(tokenizer, probe)] == list(_encode_by_word(tokenizer, [probe.encode()]))
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[bytes]:
+    """Each text's ids, from those of its distinct words.
+
+    ASCII letters need neither normalising nor splitting and go straight to the model, once for "Word," and "word".
+    """
+    merge = tokenizer.model.tokenize
+    encode_stem = cache(lambda stem: _packed([token.id for token in merge(stem)]))
+    encode_ending = cache(partial(_encode, tokenizer))
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        plain = [
+            word.isascii()
+            and (stem := word.rstrip(".,")).isalpha()
+            and encode_stem(stem.lower()) + encode_ending(word[len(stem) :])
+            for word in words
+        ]
+        others = (word for word, ids in zip(words, plain) if not ids)
+        encoded = (ids for group in batched(others, WORDS_PER_CALL) for ids in _encode_together(tokenizer, group))
+        return [ids or next(encoded) for ids in plain]
+
+    return translate_words(texts, encode_words)
+
+
+def _encode_together(tokenizer: Tokenizer, words: tuple[str, ...]) -> list[bytes]:
+    """Calls are costly, so many words go into one, with a separator between them unless a word could hold it."""
+    separator = np.frombuffer(_encode(tokenizer, SEPARATOR), ID_TYPE)
+    joined = _encode(tokenizer, f" {SEPARATOR} ".join([*words, ""]))
+    ends = (np.flatnonzero(np.isin(np.frombuffer(joined, ID_TYPE), separator)) * ID_TYPE.itemsize).tolist()
+    if len(separator) != 1 or len(ends) != len(words):
+        return [_encode(tokenizer, word) for word in words]
+    return [joined[start:end] for start, end in zip([0, *(end + ID_TYPE.itemsize for end in ends)], ends)]
