@@ -106,7 +106,7 @@ def _spelled(word: str) -> bytes:
 
 
 def _reestimate(model: LanguageModel, counts: DataFrame) -> LanguageModel:
-    """One round of expectation maximisation: tasks sum the expected uses of each piece, and Spark adds them up."""
+    """One step of expectation maximisation: tasks sum the expected uses of each piece, and Spark adds them up."""
     shared = counts.sparkSession.sparkContext.broadcast((model.log_probabilities, *model.vocabulary))
 
     def expected_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

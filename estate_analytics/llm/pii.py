@@ -56,7 +56,7 @@ class SpanModel(NamedTuple):
 
 
 def train_span_model(
-    annotated: DataFrame, max_candidates: int = 200_000, rounds: int = 12, miss_cost: float = 3.0
+    annotated: DataFrame, max_candidates: int = 200_000, tree_count: int = 12, miss_cost: float = 3.0
 ) -> SpanModel:
     """Fit the trees and thresholds to texts whose ``spans`` (kind, start, end) mark all their personal data.
 
@@ -71,7 +71,7 @@ def train_span_model(
     fitting, calibration = sample.where("lot % 4 != 0"), sample.where("lot % 4 = 0")
     if fitting.isEmpty():
         raise ValueError("the annotated texts hold no candidate span to learn from")
-    booster = GBTClassifier(maxIter=rounds, maxDepth=6, stepSize=0.5, minInstancesPerNode=5, seed=0)
+    booster = GBTClassifier(maxIter=tree_count, maxDepth=6, stepSize=0.5, minInstancesPerNode=5, seed=0)
     trees = booster.setCheckpointInterval(-1).fit(fitting.coalesce(TRAINING_PARTITIONS))
     steps = _scored(calibration, trees).groupBy("kind", "label", F.floor(F.col("score") * SCORE_STEPS).alias("step"))
     histogram = steps.count().collect()
