@@ -169,7 +169,7 @@ def _obsolete(args: argparse.Namespace) -> None:
     """Print the folders of a database's superseded versions; deleted rows and old keys live on until they go."""
     database = _database(args)
     for name, versions in database.versions.items():
-        for path in (*versions.obsolete_folders(), *bulk.quarantine(database, name).obsolete_folders()):
+        for path in (*versions.obsolete_folders(), *database.quarantine(name).obsolete_folders()):
             print(path)
 
 

@@ -81,7 +81,7 @@ def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame) ->
     Label propagation (Raghavan, Albert and Kumara, 2007), alternating between the two sides: a person joins the circle
     that weighs most among their events, then an event joins the circle of most of its attendees. An event weighs
     less the larger it is, so a party for everyone does not melt the circles into one. Ties are broken by the label,
-    which makes the result repeatable. The rounds go on until nobody changes circle; they must end, since every change
+    which makes the result repeatable. The passes go on until nobody changes circle; they must end, since every change
     raises the weight of the attendances whose two sides agree, or keeps it and raises a label.
     """
     pairs = facts.attendance(attendee, person, event)

@@ -12,13 +12,13 @@ from estate_analytics.concurrency import run_parents_first, run_together
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.keys import match_key
 from estate_analytics.functions.parsing import conform
-from estate_analytics.model import Field, Table, ddl, sealed_names
+from estate_analytics.model import Field, Table, sealed_names
 from estate_analytics.operators.integrity import key_violations
 from estate_analytics.operators.joins import union_all
 from estate_analytics.operators.numbering import next_number, number_rows
 from estate_analytics.plans.loading.screening import reject_repeats, screen
 from estate_analytics.sources.database import Database
-from estate_analytics.sources.stored import REASON, SnapshotTable
+from estate_analytics.sources.stored import REASON
 from estate_analytics.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def insert_good_rows(database: Database, name: str, rows: DataFrame, **options)
         insert_rows(database, name, rows, **options)
     except RuleViolation as refusal:
         log.warning("%s", refusal)
-        quarantine(database, name).extend(refusal.bad_rows)
+        database.quarantine(name).extend(refusal.bad_rows)
         insert_rows(database, name, refusal.good_rows.select(rows.columns), **options)
         return 2
     return 1
@@ -109,13 +109,8 @@ def load_tables(
 
 
 def reload(database: Database, offered: Mapping[str, DataFrame], as_of: date, cipher: Cipher | None = None) -> None:
-    """:func:`load_tables` in place of all that the database held, which stays readable until the load is complete.
-
-    The quarantines start afresh at once, so after a failed load they show how far that one came.
-    """
+    """:func:`load_tables` in place of all that the database held, which stays readable until the load is done."""
     with database.rebuilding() as draft:
-        for name in offered:
-            quarantine(database, name).clear()
         load_tables(draft, offered, as_of, cipher)
 
 
@@ -126,7 +121,7 @@ def _load_table(database: Database, name: str, rows: DataFrame, as_of: date, cip
     if table.secret or _may_repeat_keys(rows, database.read(name), table):
         judged = _reject_taken_keys(database, table, _freeze(judged))
     store = partial(database.append, name, conform(judged.where(F.isnull(REASON)), table))
-    set_aside = partial(quarantine(database, name).extend, judged.where(F.isnotnull(REASON)))
+    set_aside = partial(database.quarantine(name).extend, judged.where(F.isnotnull(REASON)))
     run_together(database.spark, [store, set_aside])
     log.info("loaded %s", database.qualified(name))
 
@@ -160,13 +155,6 @@ def _reject_taken_keys(database: Database, table: Table, frozen: DataFrame) -> D
     return judged
 
 
-def quarantine(database: Database, name: str) -> SnapshotTable:
-    """The rows set aside since the last full load: as delivered, with secrets sealed, and their reason."""
-    table = database.tables[name]
-    types = {column: table.raw_types.get(column, stored) for column, stored in table.stored_types.items()}
-    return SnapshotTable(database.folder / "rejected" / name, ddl(types | {REASON: "string"}))
-
-
 def split_room_list(room_list: DataFrame) -> dict[str, DataFrame]:
     """Separate the delivered room list into ``recreation_room`` and one ``activity`` row per activity."""
     activities = (
@@ -183,7 +171,7 @@ def load_summary(database: Database, offered: Mapping[str, DataFrame]) -> DataFr
     tagged = union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"'{outcome}' AS outcome")
         for name in offered
-        for outcome, rows in zip(outcomes, (offered[name], database.read(name), quarantine(database, name).read()))
+        for outcome, rows in zip(outcomes, (offered[name], database.read(name), database.quarantine(name).read()))
     )
     even_if_empty = database.spark.range(1).select(F.explode(F.lit(list(offered))).alias("table_name"))
     counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)

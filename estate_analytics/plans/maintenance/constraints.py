@@ -12,7 +12,7 @@ from estate_analytics.functions.keys import with_keys
 from estate_analytics.functions.parsing import is_valid_phone
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
-from estate_analytics.plans.loading.bulk import RuleViolation, insert_rows, quarantine
+from estate_analytics.plans.loading.bulk import RuleViolation, insert_rows
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.stored import REASON
 
@@ -44,7 +44,7 @@ def add_rule(database: Database, rule: str, as_of: date) -> None:
 def quarantine_failing(database: Database, rule: str, as_of: date) -> None:
     """Move the stored rows that break the rule to the quarantine, which is written first so that none is lost."""
     name, judged = GUARDED_TABLES[rule], judge(database, rule, as_of)
-    quarantine(database, name).extend(judged.where(F.isnotnull(REASON)))
+    database.quarantine(name).extend(judged.where(F.isnotnull(REASON)))
     database.replace(name, judged.where(F.isnull(REASON)))
 
 
@@ -70,7 +70,7 @@ def roll_out(
             "in_force": rule in database.rules(),
             "rows_stored": stored,
             "rows_failing": failing,
-            "rows_quarantined": quarantine(database, name).read().count(),
+            "rows_quarantined": database.quarantine(name).read().count(),
         }
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.model import PERSON, ddl, sealed_names
-from estate_analytics.plans.loading.bulk import quarantine
 from estate_analytics.plans.loading.screening import screen
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
@@ -77,7 +76,7 @@ def rotate_database_key(database: Database, old: Cipher, new: Cipher) -> None:
 
     The quarantine goes first and is skipped if it is done already, so a rotation that stopped can be run again.
     """
-    rejected = quarantine(database, PERSON.name)
+    rejected = database.quarantine(PERSON.name)
     if not new.owns(rejected.read(), PERSON.secret):
         rotate_key(rejected, PERSON.secret, old, new)
     database.replace(PERSON.name, new.seal(old.unseal(database.read(PERSON.name), PERSON.secret), PERSON.secret))

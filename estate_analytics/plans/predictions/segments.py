@@ -21,7 +21,7 @@ def segment_apartments(
     """Cluster the billed apartments by their profile, each kind's share of their bills, with k-means.
 
     Returns ``apartment_no``, ``bills``, ``segment`` and the Euclidean ``distance`` to the segment's mean profile.
-    Profiles and means are sparse tables with a row for each kind, so there may be any number of kinds. The rounds go
+    Profiles and means are sparse tables with a row for each kind, so there may be any number of kinds. The passes go
     on until at most the share ``unsettled`` of the apartments lies nearer to another mean than to its own.
     """
     counts = facts.bills_with_kind(bill, service).groupBy("apartment_key", "kind").count()
@@ -61,7 +61,7 @@ def _measure(shares: DataFrame, assigned: DataFrame, segments: int) -> DataFrame
 def _first_guess(usage: DataFrame, segments: int, seed: int) -> DataFrame:
     """Starting segments from clustering a count sketch of each profile, which keeps distances on average.
 
-    Rounds on short vectors are far cheaper than exact ones, and leave few of those to do.
+    Passes over short vectors are far cheaper than exact ones, and leave few of those to do.
     """
     kinds, kind_count = materialize_and_count(kinds_by_popularity(usage))
     size = min(kind_count, SKETCH_SIZE)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from estate_analytics.model import OPTIONAL_RULES, STORED_TABLES, Table, ddl
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.stored import SnapshotTable
+from estate_analytics.sources.stored import REASON, SnapshotTable
 
 RULES = "rules"
+REJECTED = "rejected"
 
 
 class Database:
@@ -46,6 +47,7 @@ class Database:
         """Create the database with every table empty and ``rules`` in force, superseding whatever the folder held."""
         for versions in self.versions.values():
             versions.clear()
+        self._clear_quarantines()
         self.enforce(rules)
         return self._register()
 
@@ -53,8 +55,10 @@ class Database:
     def rebuilding(self) -> Iterator["Database"]:
         """An empty draft to fill, which becomes the database, with all rules in force, if the block succeeds.
 
-        Until then readers see what the folder held before, and they go on seeing it if the block fails.
+        Until then readers see what the folder held before, and they go on seeing it if the block fails. Only the
+        quarantines start afresh at once, so that after a failed load they show how far that one came.
         """
+        self._clear_quarantines()
         draft = _Draft(self.folder, self.tables, self.name)
         yield draft
         for name, subfolder in draft.subfolders.items():
@@ -77,6 +81,12 @@ class Database:
         """The table with the rules that are in force."""
         return self.tables[name].under(self.rules())
 
+    def quarantine(self, name: str) -> SnapshotTable:
+        """The rows set aside since the last full load: as delivered, with secrets sealed, and their reason."""
+        table = self.tables[name]
+        types = {column: table.raw_types.get(column, stored) for column, stored in table.stored_types.items()}
+        return SnapshotTable(self.folder / REJECTED / name, ddl(types | {REASON: "string"}))
+
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view of this database."""
         return f"{self.name}.{name}"
@@ -114,6 +124,10 @@ class Database:
                 self.spark.sql(f"CREATE TABLE {definition}", {"path": self.versions[name].location().uri()})
         return self
 
+    def _clear_quarantines(self) -> None:
+        for name in set((self.folder / REJECTED).names()) & set(self.tables):
+            self.quarantine(name).clear()
+
     def _in_order(self, name: str, rows: DataFrame) -> DataFrame:
         """The table's columns, sorted within each file; that takes no shuffle."""
         table = self.tables[name]

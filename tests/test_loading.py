@@ -125,7 +125,7 @@ def test_loaded_database_is_whole_and_holds_no_secret(spark, awkward_dir, folder
     database = Database.at(folder)
     assert rows_of(audit_database(database, TODAY).groupBy("can_add").count()) == [(True, 68)]
     assert rows_of(respelled_keys({name: database.read(name) for name in RAW_TABLES})) == []
-    reasons = {reason for (reason,) in rows_of(bulk.quarantine(database, "person").read().select("reason"))}
+    reasons = {reason for (reason,) in rows_of(database.quarantine("person").read().select("reason"))}
     assert reasons == {"missing_value", "too_long", "bad_phone", "unknown_apartment", "duplicate_ssn"}
     written = stored_bytes(tmp_path)
     assert b"212-555-" in written and b"900-00-" not in written and TEST_KEY not in written

@@ -11,7 +11,7 @@ from estate_analytics.functions.crypto import Cipher
 from estate_analytics.model import PERSON, ddl
 from estate_analytics.plans import facts
 from estate_analytics.plans.facilities import parking
-from estate_analytics.plans.loading.bulk import copy_tables, load_tables, quarantine
+from estate_analytics.plans.loading.bulk import copy_tables, load_tables
 from estate_analytics.plans.maintenance import deletes, jobs, prices, residents
 from estate_analytics.plans.maintenance.summaries import MonthlySummary
 from estate_analytics.sources.database import Database
@@ -116,4 +116,4 @@ def test_database_and_its_quarantine_move_to_a_new_key(spark, folder, cipher):
     residents.rotate_database_key(database, cipher, new)
     numbers = rows_of(offered["person"].select("ssn"))
     assert rows_of(new.unseal(database.read("person"), "ssn").select("ssn")) == numbers[:3]
-    assert rows_of(new.unseal(quarantine(database, "person").read(), "ssn").select("ssn")) == numbers[3:]
+    assert rows_of(new.unseal(database.quarantine("person").read(), "ssn").select("ssn")) == numbers[3:]

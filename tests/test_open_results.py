@@ -134,8 +134,8 @@ def test_a_building_with_very_many_orders_fills_many_shifts(spark, tmp_path):
     assert 100 <= len({row[4:6] for row in planned}) <= 105
 
 
-def test_circles_settle_however_many_rounds_it_takes(spark, tmp_path):
-    """Along a chain of two-person events every vote is a tie, so one label takes over, one link in each round."""
+def test_circles_settle_however_many_passes_it_takes(spark, tmp_path):
+    """Along a chain of two-person events every vote is a tie, so one label takes over, one link in each pass."""
     tables = {
         "person": [(person, None, None, None, None) for person in range(15)],
         "community_event": [(f"E{n}", None, None, None, None, None) for n in range(14)],
