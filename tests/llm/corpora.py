@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +66,14 @@ def assert_clashes_survive(result: DataFrame) -> None:
     table = result.toArrow()
     assert len({name.lower() for name in table.column_names}) == table.num_columns
     assert {value for name in INNER_NAMES for value in table[name].to_pylist()} == {"mine"}
+
+
+def with_dying_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task that reads them fails after it has handed them all on."""
+
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(dying, rows.schema)

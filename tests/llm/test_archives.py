@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import zlib
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -12,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.arc import parse_arc, read_arc
+from estate_analytics.llm.archive_files import write_records
 from estate_analytics.llm.warc import convert_arc_to_warc, format_record, parse_warc, read_warc, resolve_revisits
 from tests.comparison import rows_of
+from tests.llm.corpora import with_dying_tasks
 
 OK = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
 LOOKS_LIKE_HEADERS = b"\nhttp://x.example/ 1.1.1.1 19990101000000 text/html 3\nabc\n\r\n\r\nWARC/1.1\r\n\0\xff"
@@ -95,6 +98,13 @@ def test_conversion_stores_each_payload_once_and_reports_damage(spark, tmp_path)
     assert first_members and all(member.count(b"WARC-Record-ID") == 1 for member in first_members)
 
 
+def test_a_retried_task_leaves_no_second_file(spark, tmp_path):
+    (tmp_path / "one.arc").write_bytes(opening(1) + record(1, "http://a.example/", OK + b"body"))
+    records = with_dying_tasks(read_arc(spark, str(tmp_path / "one.arc")))
+    write_records(records, str(tmp_path / "warc"), ".warc.gz", partial(map, format_record))
+    assert rows_of(read_warc(spark, str(tmp_path / "warc")).select("record_type")) == [("response",), ("warcinfo",)]
+
+
 def test_no_archives(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_arc_to_warc(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).count() == 0

@@ -14,9 +14,16 @@ from tokenizers import Tokenizer
 from estate_analytics.llm import jobs
 from estate_analytics.llm.batches import vocabulary_path
 from estate_analytics.llm.packing import assemble_sequences, pack_pieces, sum_of_squares
-from estate_analytics.llm.tokens import tokenize_into_pieces
+from estate_analytics.llm.tokens import _encode, _encode_by_word, tokenize_into_pieces
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, sample_rows, with_clashes
+from tests.llm.corpora import documents, odd_rows, sample_rows, with_clashes, with_dying_tasks
+
+FRAGMENTS = [*" \n\t.,!'1\x01\x1c\x85\xa0\u0301ΣİßA", "the", "'s", "'LL", "<|endoftext|>"]
+
+
+@pytest.fixture(scope="module")
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
 
 
 def plain_pieces(rows: list[tuple], name: str = "word_bpe_49k.json", capacity: int = 4096) -> list[tuple]:
@@ -54,6 +61,12 @@ def test_each_length_goes_where_the_sum_of_squares_is_least(lengths):
         gaps[chosen] -= length
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
+def test_encoding_word_by_word_equals_encoding_the_whole_text(tokenizer, text):
+    assert list(_encode_by_word(tokenizer, [text.encode()])) == [_encode(tokenizer, text)]
+
+
 def test_job_has_the_tokenizers_pieces_in_nearly_the_fewest_sequences(spark, sample_dir):
     packed = jobs.packed_pieces(spark, sample_dir)
     assert [kind for _, kind in packed.dtypes] == ["bigint", "int", *["bigint"] * 5]
@@ -87,6 +100,12 @@ def test_many_lots_and_a_third_of_equal_rows_still_pack_tightly(spark):
     assert spare_sequences(packed) <= 12
 
 
+def test_tasks_that_die_midway_lose_and_double_no_piece(spark):
+    packed = pack_pieces(with_dying_tasks(spark.range(1, 100, 1, 3).toDF("length")), capacity=100)
+    assert rows_of(packed.select("length")) == [(length,) for length in range(1, 100)]
+    assert spare_sequences(packed, capacity=100) == 0
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="length"):
         pack_pieces(spark.range(4090, 4100).toDF("length"))
