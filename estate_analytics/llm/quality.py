@@ -11,7 +11,6 @@ from estate_analytics.llm.documents import (
     document_key,
     let,
     lines_of,
-    positions,
     text_or_empty,
     with_fields,
     without_lines,
@@ -93,9 +92,17 @@ def text_measures(text: Column) -> Column:
     return let(words_of(text), measures)
 
 
-def _word_windows(words: Column) -> Column:
-    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))))
+def _word_windows(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    """A hash of every ``width`` consecutive words, made from those of its two halves; ``width`` is a power of two."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word.cast("binary")))
+
+    def pair_up(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, 1 + width // 2, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return let(_word_windows(words, width // 2), pair_up)
 
 
 def _words_in_repeats(windows: Column) -> Column:
