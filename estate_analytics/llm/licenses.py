@@ -31,7 +31,7 @@ def scan_licenses(
 
     Two bounds prune the work and lose no match. A passage of n bigrams can only reach a template of between
     n * d / (2 - d) and n * (2 - d) / d bigrams. And it must share so much with the template that it contains one of
-    the template's signature words, so texts without any are not cut into passages at all.
+    the template's signature bigrams, so texts without any are not cut into passages at all.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -39,7 +39,7 @@ def scan_licenses(
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
     known = _template_table(docs.sparkSession, templates, min_dice)
     banded = known.withColumn("band", F.explode(F.sequence(_band(F.col("least_size")), _band(F.col("most_size")))))
-    passages = _passages(docs, _signature_words(known)).withColumn("band", _band(F.size("bigrams")))
+    passages = _passages(docs, _signatures(known)).withColumn("band", _band(F.size("bigrams")))
     candidates = passages.join(F.broadcast(banded), "band").where("size(bigrams) BETWEEN least_size AND most_size")
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (F.size("bigrams") + F.size("template"))
     matches = candidates.select("document", "passage", F.struct((-dice).alias("minus_dice"), "license").alias("match"))
@@ -65,11 +65,9 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"{NOT_WORD}+"), "")
 
 
-def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        return F.transform(positions(F.size(words) - 1), lambda at: F.concat_ws(" ", words[at], words[at + 1]))
-
-    return F.array_distinct(let(_words(text), pairs))
+def _bigrams(words: Column) -> Column:
+    starts = positions(F.size(words) - 1)
+    return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1])))
 
 
 def _band(size: Column) -> Column:
@@ -81,30 +79,36 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], m
     """Each ``template`` as its bigrams, with the least and the most bigrams that a matching passage can have."""
     listed = F.explode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
     entries = spark.range(1, numPartitions=1).select(listed.alias("entry"))
-    table = entries.select(entries.entry[0].alias("license"), _bigrams(_normalised(entries.entry[1])).alias("template"))
+    bigrams = let(_words(_normalised(entries.entry[1])), _bigrams)
+    table = entries.select(entries.entry[0].alias("license"), bigrams.alias("template"))
     size, ratio = F.size("template"), min_dice / (2 - min_dice)
     bounds = {"least_size": F.ceil(size * ratio - ROUNDING), "most_size": F.floor(size / ratio + ROUNDING)}
     return table.where(size > 0).withColumns(bounds)
 
 
-def _signature_words(templates: DataFrame) -> list[str]:
-    """Words of which every matching passage has at least one.
+def _signatures(templates: DataFrame) -> list[str]:
+    """Bigrams of which every matching passage has at least one.
 
     A match shares ``least_size`` bigrams or more with its template, so it has one of any ``size - least_size + 1`` of
-    them. Those with the longest words are taken, since long words are rare.
+    them. The longest are taken, since they are the rarest.
     """
+    sized = F.transform("template", lambda bigram: F.struct(F.length(bigram), bigram.alias("bigram")))
+    needed = F.slice(F.sort_array(sized, asc=False), 1, (F.size("template") - F.col("least_size") + 1).cast("int"))
+    return templates.agg(F.array_distinct(F.flatten(F.collect_list(needed["bigram"])))).first()[0]
+
 
-    def longer_word(bigram: Column) -> Column:
-        return F.array_max(F.transform(F.split(bigram, " "), lambda word: F.struct(F.length(word), word.alias("word"))))
+def _passages(docs: DataFrame, signatures: list[str]) -> DataFrame:
+    """The ``bigrams`` of each ``document``'s distinct passages, of those that have a signature."""
+    first_words = sorted({signature.split(" ")[0] for signature in signatures})
 
-    ranked = F.sort_array(F.transform("template", longer_word), asc=False)["word"]
-    needed = F.slice(ranked, 1, (F.size("template") - F.col("least_size") + 1).cast("int"))
-    return templates.agg(F.array_distinct(F.flatten(F.collect_list(needed)))).first()[0]
+    def has_signature(words: Column) -> Column:
+        def starts_one(word: Column, at: Column) -> Column:
+            return word.isin(first_words) & F.concat_ws(" ", word, F.get(words, at + 1)).isin(signatures)
 
+        return F.size(F.filter(words, starts_one)) > 0
 
-def _passages(docs: DataFrame, signature_words: list[str]) -> DataFrame:
-    """The ``bigrams`` of every distinct ``passage`` of each ``document`` that has a signature word."""
     texts = docs.select(document_key().alias("document"), _normalised(text_or_empty()).alias("text"))
-    promising = texts.where(F.exists(_words(F.col("text")), lambda word: word.isin(signature_words)))
+    promising = texts.where(let(_words(F.col("text")), has_signature))
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", end) for end in PASSAGE_ENDS)))
-    return promising.select("document", F.posexplode(F.transform(cuts, _bigrams)).alias("passage", "bigrams"))
+    bigrams = F.transform(F.filter(F.transform(cuts, _words), has_signature), _bigrams)
+    return promising.select("document", F.posexplode(bigrams).alias("passage", "bigrams"))
