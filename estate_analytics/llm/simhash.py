@@ -57,10 +57,12 @@ def drop_near_duplicates(
 
     A hash of the text decides between documents with the same id; of a row delivered twice, either stays.
     """
-    key = free_name(docs, "document")
+    # With a key of plain columns, the texts stay where merging the repeated rows has put them for the join.
+    key = {free_name(docs, field): field for field in ("id", "text_hash")}
     grouped = _with_leaders(docs, shingle_words, max_distance, shard_points)
-    leaders = grouped.where(F.col("document") == F.col("leader.document")).select(F.col("document").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    leaders = grouped.where(F.col("document") == F.col("leader.document")).select("document.*").distinct().toDF(*key)
+    keyed = docs.withColumns({name: document_key()[field] for name, field in key.items()}).dropDuplicates(list(key))
+    return keyed.join(leaders, list(key), "left_semi").drop(*key)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, shard_points: int) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from estate_analytics.llm import jobs
 from estate_analytics.llm.simhash import drop_near_duplicates, group_near_duplicates
 from estate_analytics.llm.vantage_trees import _shards, hamming_links
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, prose, sample_rows, with_clashes
 
 
@@ -97,5 +97,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert [doc for doc, in rows_of(kept.select("doc_id"))] == [None, -909, 3, 900, 903, 905, 905, 907, 908]
 
 
+def test_texts_are_not_shuffled_again_for_the_join(spark, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(documents(spark, [(1, "one"), (2, "two")])))
+    assert "Exchange" not in plan[: plan.index("Aggregate")]
+
+
 def test_no_documents(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
