@@ -41,10 +41,11 @@ def translate_words(texts: list[bytes], translate: Callable[[list[str]], list[by
     The costly ``translate`` sees each distinct word only once, so larger chunks of texts are cheaper per word. It is
     also given the empty word, for a text that starts or ends with white space.
     """
-    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
     bounds, coded = words.offsets.to_pylist(), words.values.dictionary_encode()
     del words
-    distinct, parts = coded.dictionary.view(pa.large_binary()), []
+    pa.default_memory_pool().release_unused()
+    distinct, parts = coded.dictionary.view(pa.binary()), []
     for start in range(0, len(distinct), WORDS_AT_ONCE):
         spellings = [word.decode(errors="replace") for word in distinct.slice(start, WORDS_AT_ONCE).to_numpy(False)]
         parts.append(pa.array(translate(spellings), pa.large_binary()))
