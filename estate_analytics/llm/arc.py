@@ -12,7 +12,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from estate_analytics.llm.archive_files import read_exactly, read_records
+from estate_analytics.llm.archive_files import read_records
+from estate_analytics.llm.byte_streams import Rereadable
 
 # The fields of a record's header line in each version of the format.
 HEADER_FIELDS = {
@@ -39,15 +40,15 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     anything else a ``resource``. Dates become ISO 8601 in UTC, and spaces in a URL are escaped.
 
     Damage fails no job: a row with a ``fault`` stands for each unreadable stretch, and reading resumes at the next
-    sound header line.
+    sound header line, even if a wrong declared length reaches beyond it.
     """
     return read_records(spark, path, parse_arc, RECORDS)
 
 
 def parse_arc(stream: BinaryIO, file: str) -> Iterator[dict]:
     """The records of one file. Each version block sets the header layout for the records after it."""
-    version, in_step = 1, True
-    while line := stream.readline():
+    source, version, in_step = Rereadable(stream), 1, True
+    while line := source.readline():
         if not line.strip():
             continue
         opens_file = line.startswith(b"filedesc:")
@@ -57,11 +58,13 @@ def parse_arc(stream: BinaryIO, file: str) -> Iterator[dict]:
                 yield {"file": file, "fault": "unreadable header line"}
             in_step = False
             continue
-        position, length = stream.tell(), header.pop("length")
-        block = read_exactly(stream, length)
+        position, length = source.position, header.pop("length")
+        block = source.read(length)
         # Writers disagree on whether a version block's length counts the blank line after it.
-        in_step = len(block) == length and (opens_file or not stream.readline().strip())
+        separator = b"" if opens_file else source.readline()
+        in_step = len(block) == length and not separator.strip()
         if not in_step:
+            source.unread(block + separator)
             yield {"file": file, "url": header["url"], "fault": "content differs from its declared length"}
             continue
         http_headers, payload = split_http(block)

@@ -2,7 +2,6 @@
 
 import gzip
 import io
-import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -11,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from estate_analytics.llm.batches import chunks_of
+from estate_analytics.llm.byte_streams import GZIP_START, GzipMembers
 from estate_analytics.sources.folders import Folder
 
-GZIP_MAGIC = b"\x1f\x8b"
 GZIP_LEVEL = 4
 BATCH_BYTES = 4 << 20
 RECORD_OVERHEAD_BYTES = 500
@@ -24,30 +23,37 @@ def read_records(
 ) -> DataFrame:
     """The rows that ``parse`` makes of each file's stream and name. ``schema`` has a ``file`` and a ``fault`` column.
 
-    A task holds one file as stored, which Spark limits to 2 GB, and unpacks a few megabytes of it at a time. If the
-    compression breaks off, the records before are kept and one more row names the ``fault``.
+    A task holds one file as stored, which Spark limits to 2 GB, and unpacks it piece by piece. Where the
+    compression is broken, the gzip members before and after are kept, and a row names the ``fault`` for each stretch.
     """
 
-    def rows_of(name: str, content: pa.Buffer) -> Iterator[dict]:
-        stream = io.BufferedReader(pa.BufferReader(content))
-        try:
-            yield from parse(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == GZIP_MAGIC else stream, name)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"file": name, "fault": "broken compression"}
-
     def size(row: dict) -> int:
         return RECORD_OVERHEAD_BYTES + sum(len(value) for value in row.values() if isinstance(value, bytes))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for rows in chunks_of(rows_of(name, content.as_buffer()), BATCH_BYTES, size):
+                for rows in chunks_of(file_records(content.as_buffer(), name, parse), BATCH_BYTES, size):
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(unpack, from_arrow_schema(schema))
 
 
+def file_records(content: pa.Buffer, name: str, parse: Callable[[BinaryIO, str], Iterator[dict]]) -> Iterator[dict]:
+    """The rows of one file for :func:`read_records`. Its first bytes, not its name, tell whether it is gzipped."""
+    stored = memoryview(content)
+    if not GZIP_START.match(stored):
+        yield from parse(io.BufferedReader(pa.BufferReader(content)), name)
+        return
+    members, fault = GzipMembers(stored), {"file": name, "fault": "broken compression"}
+    try:
+        yield from parse(io.BufferedReader(members), name)
+    except EOFError:
+        yield fault
+    yield from [fault] * members.gaps
+
+
 def write_records(
     rows: DataFrame, path: str, suffix: str, serialise: Callable[[Iterator[dict]], Iterator[bytes]]
 ) -> None:
@@ -73,12 +79,3 @@ def write_records(
         file_system, written = (folder / name).hadoop()
         if name.endswith(".txt") and not file_system.rename(written, (folder / f"{name[:-4]}{suffix}").hadoop()[1]):
             raise OSError(f"could not rename {written}")
-
-
-def read_exactly(stream: BinaryIO, length: int) -> bytes:
-    """``length`` bytes, or all that is left; in steps, so that an absurd declared length reserves no memory."""
-    parts = []
-    while length and (part := stream.read(min(length, BATCH_BYTES))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)

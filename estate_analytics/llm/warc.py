@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.arc import RECORDS, digest, read_arc, split_http
-from estate_analytics.llm.archive_files import read_exactly, read_records, write_records
+from estate_analytics.llm.archive_files import read_records, write_records
+from estate_analytics.llm.byte_streams import Rereadable
 from estate_analytics.operators.joins import lookup
 from estate_analytics.sources.workspace import materialize
 
@@ -96,16 +97,20 @@ def resolve_revisits(records: DataFrame, label: Column) -> DataFrame:
 
 
 def parse_warc(stream: BinaryIO, file: str) -> Iterator[dict]:
-    """The records of one file; whatever lies between them is skipped."""
-    while line := stream.readline():
+    """The records of one file; whatever lies between them is skipped, and a wrong length hides no later one."""
+    source = Rereadable(stream)
+    while line := source.readline():
         if not line.startswith(b"WARC/1."):
             continue
-        lines = (line.decode(errors="replace").partition(":") for line in takewhile(bytes.strip, stream))
+        header = takewhile(bytes.strip, iter(source.readline, b""))
+        lines = (line.decode(errors="replace").partition(":") for line in header)
         fields = {name.lower(): value.strip().removeprefix("<").removesuffix(">") for name, _, value in lines}
         if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
             yield {"file": file, "fault": "unreadable header"}
             continue
-        block = read_exactly(stream, int(length))
+        block, separator = source.read(int(length)), source.readline()
+        if len(block) < int(length) or separator.strip():
+            source.unread(block + separator)
         algorithm, _, stated = fields.get("warc-block-digest", "").partition(":")
         intact = len(block) == int(length) and (algorithm != "sha1" or stated == digest(block))
         is_http = fields.get("content-type", "").startswith("application/http")

@@ -7,16 +7,17 @@ import io
 import zlib
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.arc import parse_arc, read_arc
-from estate_analytics.llm.archive_files import write_records
+from estate_analytics.llm.archive_files import file_records, write_records
 from estate_analytics.llm.warc import convert_arc_to_warc, format_record, parse_warc, read_warc, resolve_revisits
 from tests.comparison import rows_of
-from tests.llm.corpora import with_dying_tasks
+from tests.llm.corpora import prose, with_dying_tasks
 
 OK = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
 LOOKS_LIKE_HEADERS = b"\nhttp://x.example/ 1.1.1.1 19990101000000 text/html 3\nabc\n\r\n\r\nWARC/1.1\r\n\0\xff"
@@ -69,6 +70,38 @@ def test_reading_resumes_after_damage(damage):
     assert ["fault" in row for row in rows] == [False, True, False, True]
 
 
+@pytest.mark.parametrize("length", [30, 130, 10**15])
+def test_an_overlong_declared_length_hides_no_later_record(length):
+    later = [record(1, url, OK + b"body") for url in ("second", "third")]
+    rows = parsed(record(1, "first", b"abc", length=length), *later)
+    assert [(row["url"], "fault" in row) for row in rows] == [("first", True), ("second", False), ("third", False)]
+    warc = b"".join(map(format_record, parsed(record(1, "first", b"abc"), *later)))
+    rows = parse_warc(io.BytesIO(warc.replace(b"Content-Length: 3\r", b"Content-Length: %d\r" % length)), "new.warc")
+    assert [(row["url"], bool(row["fault"])) for row in rows] == [("first", True), ("second", False), ("third", False)]
+
+
+def test_a_flipped_byte_anywhere_in_a_gzip_member_costs_only_that_record():
+    payloads = {url: prose(seed, 40).encode() for seed, url in enumerate(["before", "hit", "after"])}
+    plain = [opening(2), *(record(2, url, OK + payload) for url, payload in payloads.items())]
+    members = [gzip.compress(part, mtime=0) for part in plain]
+    unchecked = range(4, 10)
+    for at in range(len(members[2])):
+        hit = bytearray(members[2])
+        hit[at] ^= 0xFF
+        content = pa.py_buffer(b"".join([*members[:2], hit, members[3], bytes(9)]))
+        _, *rows = file_records(content, "old.arc.gz", parse_arc)
+        sound = {row["url"]: row["payload"] for row in rows if "fault" not in row}
+        assert sound == {url: payload for url, payload in payloads.items() if url != "hit" or at in unchecked}
+        assert sum(row.get("fault") == "broken compression" for row in rows) == (at not in unchecked)
+
+
+def test_a_file_gzipped_as_a_whole_and_cut_short_keeps_its_first_records():
+    whole = gzip.compress(b"".join(record(1, f"page{n}", OK + prose(n, 200).encode()) for n in range(100)))
+    *rows, last = file_records(pa.py_buffer(whole[: len(whole) // 2]), "old.arc.gz", parse_arc)
+    assert [row["url"] for row in rows] == [f"page{n}" for n in range(len(rows))] and len(rows) > 45
+    assert last["fault"] == "broken compression"
+
+
 def test_a_changed_warc_block_is_noticed():
     [row] = parsed(record(1, "http://a.example/", OK + b"body"))
     assert next(parse_warc(io.BytesIO(format_record(row).replace(b"body", b"b0dy")), "new.warc"))["fault"]
