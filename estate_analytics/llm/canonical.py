@@ -1,13 +1,21 @@
 """Texts as templates: numbers, names and units become typed slots, and windows of the result are hashed.
 
-A token is a 64-bit hash of its lower-case spelling, with its type in the two lowest bits.
+A token is a 64-bit hash of its lower-case spelling, with its type in the two lowest bits and, until
+:func:`readings` has used them, two flags above those.
 """
 
+from collections.abc import Iterator
+from itertools import starmap
+
 import numpy as np
 import regex
 import xxhash
 
 WORD, NUMBER, NAME, UNIT = range(4)
+# Flags of a name or number: no punctuation ends it, so the next token may continue it; it is written in letters.
+OPEN, IN_LETTERS = 4, 8
+# A longer run of capitalised words is a heading, and no name.
+SLOT_WORDS = 4
 TOKEN_TYPE = np.dtype("<i8")
 MULTIPLIER = 0x2545F4914F6CDD1D
 
@@ -30,15 +38,15 @@ COMMON_WORDS = frozenset(
     were do does did can will find calculate compute solve suppose given let""".split()
 )
 
-_TOKEN = regex.compile(r"\d+(?:[.,:/]\d+)*|\p{L}[\p{L}\p{M}]*|[$€£¥%°]")
+_TOKEN = regex.compile(r"(\d+(?:[.,:/]\d+)*|\p{L}[\p{L}\p{M}]*|[$€£¥%°])(?=(.?))")
 
 
 def encode_words(words: list[str]) -> list[bytes]:
     """The tokens of each word, such as two for "5km," and none for a dash."""
-    return [_token(word) if word.isalpha() else b"".join(map(_token, _TOKEN.findall(word))) for word in words]
+    return [_token(word) if word.isalpha() else b"".join(starmap(_token, _TOKEN.findall(word))) for word in words]
 
 
-def _token(spelling: str) -> bytes:
+def _token(spelling: str, following: str = "") -> bytes:
     lower = spelling.casefold()
     if lower[0].isdigit() or lower in NUMBER_WORDS:
         kind = NUMBER
@@ -46,7 +54,28 @@ def _token(spelling: str) -> bytes:
         kind, lower = UNIT, lower if lower in UNIT_WORDS else singular
     else:
         kind = NAME if len(spelling) > 1 and spelling.istitle() and lower not in COMMON_WORDS else WORD
-    return (xxhash.xxh64_intdigest(lower) & ~3 | kind).to_bytes(8, "little")
+    flags = OPEN * (following in ("", "-")) | IN_LETTERS * lower[0].isalpha() if kind in (NUMBER, NAME) else 0
+    return (xxhash.xxh64_intdigest(lower) & ~15 | flags | kind).to_bytes(8, "little")
+
+
+def readings(encoded: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One text's tokens singly and, if that differs, with each name or number of several words as one token.
+
+    The second reading lets "Mary Jane Smith" or "twenty-five" fill a single slot. It comes in addition, since a guess
+    at where a name ends must not hide a verbatim copy. With each reading come its bounds: token i stands for the
+    single tokens from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+    flagged = np.frombuffer(encoded, TOKEN_TYPE)
+    tokens, kinds = flagged & ~(OPEN | IN_LETTERS), flagged & 3
+    yield tokens, np.arange(len(tokens) + 1)
+    continues = (flagged[:-1] & OPEN > 0) & (flagged[1:] & IN_LETTERS > 0) & (kinds[:-1] == kinds[1:])
+    if not continues.any():
+        return
+    begins = np.concatenate([[True], ~continues])
+    sizes = np.diff(np.flatnonzero(begins), append=len(tokens))
+    firsts = np.flatnonzero(begins | np.repeat(sizes > SLOT_WORDS, sizes))
+    if len(firsts) < len(tokens):
+        yield np.add.reduceat(tokens - kinds, firsts) + kinds[firsts], np.append(firsts, len(tokens))
 
 
 def slot_types(tokens: np.ndarray) -> np.ndarray:

@@ -29,6 +29,9 @@ WINDOWS = pa.list_(
             "template": pa.int64(),
             "values": pa.int64(),
             "roles": pa.list_(pa.int32()),
+            # The single tokens that it covers, in whichever reading it was found.
+            "first": pa.int32(),
+            "last": pa.int32(),
             # The whole text's length, and a hash of all of it but its slots' values.
             "text": pa.struct({"tokens": pa.int32(), "shape": pa.int64()}),
         }
@@ -60,7 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     Windows of both sides' templates are hash-joined. Windows at the same shift between item and document form an
     alignment, which counts if its slots are consistent: where the item repeats a name or number, the document
-    repeats its replacement. Windows whose values are unchanged count in any case.
+    repeats its replacement. Windows whose values are unchanged count in any case. A name or number may be replaced by
+    one of more or fewer words, up to four.
     """
 
     def report(leak: Column) -> dict[str, Column]:
@@ -88,14 +92,13 @@ def questions(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    positions = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    positions = F.sequence("first", "last")
     pair = ["document", "question", "item_id"]
     shift = F.col("start") - F.col("item_start")
     alignments = _matches(docs, benchmark, rules).groupBy(*pair, shift).agg(
         _union(positions).alias("covered"),
         _union(F.when(F.col("unchanged"), positions)).alias("verbatim"),
         _union(F.arrays_zip("item_roles", "roles")).alias("partners"),
-        F.bool_or(F.isnull("unchanged")).alias("altered"),
     )
     pairs = F.size("partners")
     # Every further partner of a value, on either side, is a conflict.
@@ -103,7 +106,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     consistent = conflicts <= (1 - rules.min_consistency) * pairs
     evidence = alignments.groupBy(*pair).agg(
         F.size(_union(F.when(consistent, F.col("covered")).otherwise(F.col("verbatim")))).alias("covered"),
-        F.bool_or(consistent & F.col("altered")).alias("altered"),
+        F.size(_union(F.col("verbatim"))).alias("verbatim"),
     )
     enough = F.least(F.lit(rules.leak_tokens), rules.leak_share * F.col("question.tokens"))
     leaks = evidence.where(F.col("covered") >= enough)
@@ -111,7 +114,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         leaks.groupBy("document").agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max(F.col("covered") / F.col("question.tokens")).alias("coverage"),
-            F.bool_or("altered").alias("reparameterised"),
+            F.bool_or(F.col("covered") > F.col("verbatim")).alias("reparameterised"),
         )
     )
 
@@ -159,29 +162,33 @@ def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
         return (shared.value[bits >> 6] >> (bits & 63)) & 1
 
     keyed = docs.select(document_key().alias("document"), "text")
-    return keyed.select("document", F.inline(_windows(lambda tokens: widths, may_be_indexed)("text"))).drop("text")
+    windows = _windows(lambda tokens: widths, may_be_indexed)
+    return keyed.select("document", F.inline(windows("text"))).drop("first", "last", "text")
 
 
 def _windows(widths: Callable[[int], list[int]], wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[..., Column]:
     """A function that gives a text's windows whose hashes are ``wanted``; ``widths`` is told its number of tokens."""
 
-    def windows_of(encoded: bytes) -> Iterator[tuple]:
-        tokens = np.frombuffer(encoded, canonical.TOKEN_TYPE)
+    def windows_of(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         types = canonical.slot_types(tokens)
         for width in widths(len(tokens)):
             hashes = canonical.window_hashes(tokens, types, width)
             if not (starts := np.flatnonzero(wanted(hashes)).tolist()):
                 continue
-            roles = canonical.slot_roles(tokens)
+            roles = bounds[canonical.slot_roles(tokens)]
             text = (len(tokens), canonical.hash_of(hashes, roles[types != canonical.WORD]))
             for start in starts:
                 slots = start + np.flatnonzero(types[start : start + width] != canonical.WORD)
-                yield start, width, int(hashes[start]), canonical.hash_of(tokens[slots]), roles[slots].tolist(), text
+                content = int(hashes[start]), canonical.hash_of(tokens[slots]), roles[slots].tolist()
+                yield start, width, *content, int(bounds[start]), int(bounds[start + width]) - 1, text
+
+    def in_all_readings(encoded: bytes) -> list[tuple]:
+        return [window for reading in canonical.readings(encoded) for window in windows_of(*reading)]
 
     @F.arrow_udf(from_arrow_type(WINDOWS))
     def template_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(batches, CHUNK_BYTES):
             for encoded in batched(translate_words(texts, canonical.encode_words), TEXTS_PER_BATCH):
-                yield pa.array([list(windows_of(text)) for text in encoded], WINDOWS)
+                yield pa.array(list(map(in_all_readings, encoded)), WINDOWS)
 
     return template_windows

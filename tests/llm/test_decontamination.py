@@ -45,6 +45,26 @@ def test_verbatim_and_reparameterised_items_are_found_and_look_alikes_are_not(sp
     assert dict(zip(texts, (row[1:] for row in rows_of(found)))) == {name: case[1:] for name, case in texts.items()}
 
 
+def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
+    form = "{0} buys {1} apples and gives {2} of them to {3}, so how many apples does {0} keep?"
+    items = [(1, form.format("Tom", 9, 4, "Anna Maria Berg")), (2, "who first met Ada King")]
+    rows = [
+        (1, form.format("Mary Jane Smith", "twenty-five", "two dozen", "Bo")),
+        (2, form.format("Jean-Luc", "3 million", 7, "Li Wei")),
+        (3, items[0][1]),
+        (4, items[0][1].lower()),
+        (5, f"{items[1][1]} Answer below"),
+        (6, "Mary Jane Smith buys twenty-five pears and sells them to Bo, so how many pears does she keep?"),
+    ]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(found.select("doc_id", "item_ids", "coverage")) == [
+        *((doc, [1], 1.0) for doc in (1, 2, 3, 4)),
+        (5, [2], 1.0),
+        (6, [], 0.0),
+    ]
+    assert rows_of(found.where("reparameterised AND doc_id < 5").select("doc_id")) == [(1,), (2,)]
+
+
 def test_job_finds_exactly_the_documents_that_share_thirteen_words(spark, sample_dir):
     def runs(text: str) -> set[tuple]:
         words = "".join(sign if sign.isalnum() else " " for sign in text.casefold()).split()
