@@ -61,8 +61,7 @@ def train_language_model(
     if len(classes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different language labels")
     languages, rows = [row["lang"] for row in classes], np.array([row["rows"] for row in classes])
-    even = np.full((vocabulary.size, len(languages)), -np.log(vocabulary.size), np.float32)
-    model = LanguageModel(languages, np.log(rows / max(rows.sum(), 1)), even, vocabulary)
+    model = LanguageModel(languages, np.log(rows / max(rows.sum(), 1)), _even(vocabulary, len(languages)), vocabulary)
     if not languages:
         return model
 
@@ -80,22 +79,34 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the most probable language of the whole text, and ``score``, its posterior probability.
 
-    Nothing but the text is used. A text that is null or has no letter gets ``und`` and score 0, as does every text
+    The score compares only the learned languages. ``familiarity`` tells whether the text is in any of them: it is
+    the share of its words, weighted by their bytes, that some language makes more probable than pieces drawn evenly
+    would. It is near 0 for a script that was never seen, and stays high for a mixture of learned languages.
+
+    Nothing but the text is used. A text that is null or has no letter gets ``und`` and 0 for both, as does every text
     if the model learned no language. Of equally probable languages the first in alphabetical order wins.
     """
     return with_fields(docs, _prediction(docs, model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language is determined with at least ``min_score``, with their columns unchanged.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0.0
+) -> DataFrame:
+    """The documents that :func:`identify_languages` determines within both limits, with their columns unchanged.
 
     A model that learned no language cannot judge, and rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTERS))
-    name = free_name(docs, "score")
-    scored = with_fields(docs, F.struct(_prediction(docs, model)["score"].alias(name)))
-    return scored.where((F.col(name) > 0) & (F.col(name) >= min_score)).drop(name)
+    name = free_name(docs, "prediction")
+    score, familiarity = F.col(name)["score"], F.col(name)["familiarity"]
+    predicted = with_fields(docs, F.struct(_prediction(docs, model).alias(name)))
+    return predicted.where((score > 0) & (score >= min_score) & (familiarity >= min_familiarity)).drop(name)
+
+
+def _even(vocabulary: Vocabulary, columns: int) -> np.ndarray:
+    """Columns of log-probabilities under which all pieces are equally likely."""
+    return np.full((vocabulary.size, columns), -np.log(vocabulary.size), np.float32)
 
 
 def _spelled(word: str) -> bytes:
@@ -131,26 +142,34 @@ def _reestimate(model: LanguageModel, counts: DataFrame) -> LanguageModel:
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast((model.log_probabilities, *model.vocabulary))
+        nothing = F.lit(0.0)
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), nothing.alias("score"), nothing.alias("familiarity"))
+    with_chance = np.hstack([model.log_probabilities, _even(model.vocabulary, 1)])
+    shared = docs.sparkSession.sparkContext.broadcast((with_chance, *model.vocabulary))
     languages, log_priors = model.languages, model.log_priors
+    # For each word: its log-likelihood in each language, its bytes if it is familiar, and its bytes.
+    columns = len(languages) + 2
 
-    def score_words(words: list[str]) -> list[bytes]:
+    def measure(words: list[bytes]) -> np.ndarray:
         table, *trie = shared.value
+        learned, by_chance = np.hsplit(Lattice(words, Vocabulary(*trie)).log_likelihoods(table), [-1])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        return np.column_stack([learned, sizes * (learned > by_chance).any(axis=1), sizes]).astype(np.float32, "C")
+
+    def score_words(words: list[str]) -> list[bytes]:
         chunks = chunks_of(map(_spelled, words), LATTICE_CELLS // len(languages))
-        scores = np.concatenate([Lattice(chunk, Vocabulary(*trie)).log_likelihoods(table) for chunk in chunks])
-        return scores.astype(np.float32).view(f"V{4 * len(languages)}").ravel().tolist()
+        return np.concatenate(list(map(measure, chunks))).view(f"V{4 * columns}").ravel().tolist()
 
-    def decide(word_scores: bytes) -> tuple[str, float]:
-        evidence = np.frombuffer(word_scores, np.float32).reshape(-1, len(languages)).sum(axis=0, dtype=np.float64)
-        if not evidence.any():
-            return UNDETERMINED, 0.0
-        joint = evidence + log_priors
-        return languages[joint.argmax()], 1 / np.exp(joint - joint.max()).sum()
+    def decide(word_scores: bytes) -> tuple[str, float, float]:
+        *evidence, familiar, size = np.frombuffer(word_scores, np.float32).reshape(-1, columns).sum(0, np.float64)
+        if not size:
+            return UNDETERMINED, 0.0, 0.0
+        joint = log_priors + evidence
+        return languages[joint.argmax()], 1 / np.exp(joint - joint.max()).sum(), familiar / size
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        result = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+        result = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "familiarity": pa.float64()})
         for texts in text_chunks(batches, CHUNK_CELLS // len(languages)):
             word_scores = translate_words([text.translate(_ASCII_LETTERS) for text in texts], score_words)
             yield pa.array(map(decide, word_scores), result)

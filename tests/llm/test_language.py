@@ -71,6 +71,21 @@ def test_unseen_sentences_and_labels_without_usable_text(spark, model):
     assert np.exp(model.log_probabilities).sum(axis=0, dtype=float) == pytest.approx(1, abs=1e-4)
 
 
+def test_an_unlearned_language_is_unfamiliar_and_a_mixture_of_learned_ones_is_not(spark, model):
+    texts = [
+        "the children thought about their old friends",
+        f"{SENTENCES['de']} {SENTENCES['ru']}",
+        "Τα παιδιά περπάτησαν στην παλιά πόλη με τους φίλους τους.",
+        "子供たちは友達と古い町を歩きました。",
+        "Lapset kävelivät vanhan kaupungin läpi ystäviensä kanssa.",
+        None,
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    shares = [share for _, share in rows_of(identify_languages(docs, model).select("doc_id", "familiarity"))]
+    assert shares == [1, 1, 0, 0, 0, 0]
+    assert rows_of(keep_identified(docs, model, min_familiarity=0.1).select("doc_id")) == [(0,), (1,)]
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, odd_rows()), "score", "lang_pred")
     result = identify_languages(docs, model)
