@@ -16,10 +16,13 @@ from estate_analytics.llm.line_dedup import remove_repeated_lines
 from estate_analytics.llm.simhash import drop_near_duplicates
 from estate_analytics.sources.workspace import materialize
 
+# Low enough to spare a text full of names and rare words, even where few labelled texts were there to learn from.
+MIN_FAMILIARITY = 0.1
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told, among them all null texts and texts without a letter."""
-    return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
+    """Drop the documents in no learned language or an uncertain one, and all null texts and texts without a letter."""
+    return keep_identified(docs, train_language_model(docs.where(~is_held_out())), min_familiarity=MIN_FAMILIARITY)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
