@@ -55,6 +55,12 @@ def test_run_applies_all_stages(spark, tmp_path, rows, packed):
     assert rows_of(corpus_pipeline.run(spark, corpus_folder(tmp_path, rows)).select("doc_id")) == packed
 
 
+def test_language_stage_drops_an_unlearned_script(spark, tmp_path):
+    data_dir = corpus_folder(tmp_path, [*ROWS[:4], (10, prose(10, 40), None), (11, "Η παλιά πόλη κοιμάται.", None)])
+    kept = corpus_pipeline.filter_by_language(spark, read_corpus(spark, data_dir), data_dir)
+    assert rows_of(kept.select("doc_id")) == [(1,), (2,), (3,), (4,), (10,)]
+
+
 def test_line_stage_keeps_texts_that_came_empty(spark, tmp_path):
     data_dir = corpus_folder(tmp_path, odd_rows())
     docs = read_corpus(spark, data_dir)
