@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.operators.joins import matching
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.stored import MARKERS, REASON, StoredTable, Write
+from estate_analytics.sources.stored import MARKERS, REASON, SnapshotTable, StoredTable, Write
 
 FAN_IN = 8
 IDS_PER_PART = 10_000_000
@@ -26,7 +26,7 @@ def id_range(column: str) -> Column:
 
 
 class Ledger(StoredTable):
-    """What both kinds of ledger share. Only the label of the latest write is sure to be recognised in a replay."""
+    """What all kinds of ledger share. Only the label of the latest write is sure to be recognised in a replay."""
 
     def writes(self) -> list[Write]:
         """The writes that no later one has taken in, oldest first. Each marker has a folder, so none lists them all."""
@@ -37,7 +37,7 @@ class Ledger(StoredTable):
         live = []
         while number:
             live.append(Write(*self._markers(number).names()[0].split(".")))
-            number -= _span(number)
+            number -= self._span(number)
         return live[::-1]
 
     def _markers(self, number: int) -> Folder:
@@ -49,28 +49,38 @@ class Ledger(StoredTable):
     def _with_earlier(self, rows: DataFrame) -> DataFrame:
         """``rows``, and those of the writes that the next one is to take in."""
         number = self._next_number()
-        taken_in = [write.subfolder for write in self.writes() if int(write.number) > number - _span(number)]
+        taken_in = [write.subfolder for write in self.writes() if int(write.number) > number - self._span(number)]
         return self._scan(taken_in).unionByName(rows.to(self.schema))
 
+    def _span(self, number: int) -> int:
+        """How many writes the one with this number stands for."""
+        return FAN_IN * self._span(number // FAN_IN) if number % FAN_IN == 0 else 1
 
-def _span(number: int) -> int:
-    """How many writes the one with this number stands for."""
-    return FAN_IN * _span(number // FAN_IN) if number % FAN_IN == 0 else 1
+
+class SnapshotLedger(Ledger, SnapshotTable):
+    """A small table that is replaced again and again, and whose latest version is found without listing the others."""
+
+    def _span(self, number: int) -> int:
+        return number
 
 
 class MergingLedger(Ledger):
     """A table of one row per key, upserted by aggregation.
 
     ``combine`` reduces rows to one per key, and must give the same whether it sees them all at once or in stages.
+    ``partition_by`` names columns of that key; a filter on them reads only the matching folders.
     """
 
-    def __init__(self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame]):
-        super().__init__(folder, schema)
+    def __init__(
+        self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+    ):
+        super().__init__(folder, schema, partition_by)
         self._combine = combine
 
     def merge(self, rows: DataFrame, label: str | None = None) -> bool:
         """Upsert rows. Returns False, changing nothing, if ``label`` is that of the latest write."""
-        return self._write(self._combine(self._with_earlier(rows)), label)
+        merged = self._combine(self._with_earlier(rows))
+        return self._write(merged.hint("rebalance", *self.partition_by) if self.partition_by else merged, label)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

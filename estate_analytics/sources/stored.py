@@ -175,10 +175,6 @@ class PartitionedTable(StoredTable):
         """The current rows. A filter on the partition column reads only the matching folders."""
         return self._scan([f"{subfolder}/{name}" for name, subfolder in self.partitions().items()])
 
-    def written_by(self, label: str) -> DataFrame:
-        """The partitions that the write with ``label`` replaced, as it left them."""
-        return self._scan([write.subfolder for write in self.writes() if write.label == label])
-
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> bool:
         """Replace the partitions that occur in ``rows``. Returns False if ``label`` was written before."""
         return self._write(rows.hint("rebalance", *self.partition_by), label)

@@ -8,10 +8,10 @@ from estate_analytics.model import MONTHLY_BILL, TOTAL_TYPE, ddl
 from estate_analytics.operators.ordering import top_ranks
 from estate_analytics.plans import facts
 from estate_analytics.plans.loading.bills import screen_on_arrival
-from estate_analytics.plans.maintenance.summaries import MonthlySummary
 from estate_analytics.sources.folders import Folder
-from estate_analytics.sources.ledger import IntakeLedger, MergingLedger, id_range
-from estate_analytics.sources.stored import REASON, SnapshotTable
+from estate_analytics.sources.ledger import IntakeLedger, MergingLedger, SnapshotLedger, id_range
+from estate_analytics.sources.stored import REASON
+from estate_analytics.sources.workspace import materialize
 from estate_analytics.streaming.feed import Feed
 
 
@@ -89,13 +89,18 @@ class ServiceLeaderboard(Feed):
         self.apartment = apartment
         self.service = service.where("cost IS NOT NULL")
         self.places = places
-        self.counts = MonthlySummary(output / "counts")
+        counts = "service_key string, bills bigint, bill_month date"
+        self.counts = MergingLedger(output / "counts", counts, _add_up_services, ["bill_month"])
         schema = f"bill_month date, service_id string, times_used bigint, total_amount {TOTAL_TYPE}, spend_rank bigint"
-        self.board = SnapshotTable(output / "leaderboard", schema)
+        self.board = SnapshotLedger(output / "leaderboard", schema)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self.counts.merge(facts.of_known_apartments(facts.keyed_bills(batch), self.apartment), label)
-        touched = facts.of_known_services(self.counts.table.written_by(label), self.service, "service_id", "cost")
+        added = materialize(facts.service_months(facts.of_known_apartments(facts.keyed_bills(batch), self.apartment)))
+        self.counts.merge(added, label)
+        # One value for each folder that was just written to.
+        months = added.agg(F.collect_set(F.col("bill_month").cast("string"))).first()[0]
+        counts = self.counts.read().where(F.col("bill_month").cast("string").isin(months))
+        touched = facts.of_known_services(counts, self.service, "service_id", "cost")
         spend = touched.withColumns({"times_used": F.col("bills"), "total_amount": as_total(F.expr("bills * cost"))})
         leaders = top_ranks(spend, "total_amount", "spend_rank", within=["bill_month"], limit=self.places)
         self.board.upsert(leaders, "bill_month", label)
@@ -103,3 +108,7 @@ class ServiceLeaderboard(Feed):
     def result(self) -> DataFrame:
         """The board as last published."""
         return self.board.read()
+
+
+def _add_up_services(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("service_key", "bill_month").agg(F.sum("bills").alias("bills"))

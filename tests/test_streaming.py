@@ -12,7 +12,7 @@ from estate_analytics.streaming.bills import ApartmentTotals, BillIngest, Servic
 from estate_analytics.streaming.feed import Feed
 from estate_analytics.streaming.guests import GuestCounts, GuestParties
 from estate_analytics.streaming.signups import EventSignups
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.tables import NOON, frame, small_portfolio, write_rows
 
 MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
@@ -85,6 +85,16 @@ def test_late_bills_push_a_service_off_the_board(folder):
     assert board == [(MAY, "S01", 2, 100, 1), (MAY, "S03", 1, 100, 1), (JUNE, "S06", 1, 25, 1)]
 
 
+def test_leaderboard_keeps_few_writes_live_and_reads_one_month_alone(folder, monkeypatch):
+    monkeypatch.setattr("estate_analytics.sources.ledger.FAN_IN", 2)
+    feed = Harness(folder, ServiceLeaderboard).feed()
+    for number, day in enumerate([MAY, JUNE, None, MAY]):
+        feed.absorb(frame(folder.spark, "monthly_bill", [bill(number, day, "A101", "S01")]), f"batch-{number}")
+    assert rows_of(feed.result()) == [(MAY, "S01", 2, 100, 1), (JUNE, "S01", 1, 50, 1)]
+    assert (len(feed.counts.writes()), len(feed.board.writes())) == (1, 1)
+    assert "PartitionFilters: []" not in physical_plan(feed.counts.read().where(f"string(bill_month) = '{MAY}'"))
+
+
 def test_guest_counts_drop_copies_and_set_late_visits_aside(folder):
     stream, day = Harness(folder, GuestCounts), 24 * 60
     misdated = (9, 1, at(90 * day), at(0))
