@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.operators.joins import lookup, union_all
-from estate_analytics.sources.workspace import materialize, materialize_and_count
+from estate_analytics.sources.workspace import Iteration, materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
@@ -62,10 +62,12 @@ def chain_roots(links: DataFrame) -> DataFrame:
     about log2(n) passes.
     """
     pointers = links.select("node", F.coalesce("parent", "node").alias("root"), F.isnull("parent").alias("done"))
+    iteration = Iteration(links.sparkSession)
     while True:
         ahead = pointers.toDF("root", "_next", "_next_done")
         moved = lookup(pointers.where("NOT done"), ahead, "root").selectExpr("node", "_next", "_next_done")
-        pointers, underway = materialize_and_count(pointers.where("done").union(moved), "NOT done")
+        with iteration.next_pass():
+            pointers, underway = materialize_and_count(pointers.where("done").union(moved), "NOT done")
         if not underway:
             return pointers.drop("done")
 
@@ -86,11 +88,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     matrix = materialize(_update_matrix(edges, size, damping))
     base_entry = matrix.where("entry.node IS NULL AND next_entry.node IS NULL")
     state = base_entry.select("entry", F.lit(1 / size).alias("value"))
+    iteration = Iteration(nodes.sparkSession)
     for step in range(1, iterations + 1):
         flows = lookup(matrix, state, "entry")
         state = flows.groupBy(F.col("next_entry").alias("entry")).agg(F.expr("sum(factor * value) AS value"))
         if step % STEPS_PER_CUT == 0 or step == iterations:
-            state = materialize(state)
+            with iteration.next_pass():
+                state = materialize(state)
     received = state.select("entry.node", "value")
     base = received.where("node IS NULL").select("value").scalar()
     return nodes.join(received, "node", "left").select("node", (base + F.coalesce("value", F.lit(0.0))).alias("score"))

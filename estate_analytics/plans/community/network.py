@@ -14,7 +14,7 @@ from estate_analytics.operators.graph import name_groups, page_rank
 from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.similarity import overlapping_sets
 from estate_analytics.plans import facts
-from estate_analytics.sources.workspace import materialize, materialize_and_count
+from estate_analytics.sources.workspace import Iteration, materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,7 @@ def trace_exposure(attendee: DataFrame, person: DataFrame, event: DataFrame, sou
         reached.selectExpr("person_id", "event_date AS exposed_on", "date(NULL) AS known_before", "true AS at_source")
     )
     is_news = "exposed_on IS DISTINCT FROM known_before"
+    iteration = Iteration(visits.sparkSession)
     while improved:
         opened = lookup(visits, exposed.where(is_news), "person_id").where(
             "event_date > exposed_on AND (known_before IS NULL OR event_date <= known_before)"
@@ -70,7 +71,8 @@ def trace_exposure(attendee: DataFrame, person: DataFrame, event: DataFrame, sou
             .groupBy("person_id")
             .agg(F.min("exposed_on"), F.min("known_before"), F.max("at_source"))
         )
-        exposed, improved = materialize_and_count(earliest.toDF(*exposed.columns), is_news)
+        with iteration.next_pass():
+            exposed, improved = materialize_and_count(earliest.toDF(*exposed.columns), is_news)
         log.info("exposure dates improved for %d people", improved)
     return exposed.drop("known_before")
 
@@ -89,11 +91,13 @@ def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame) ->
     visits = materialize(lookup(pairs, weights, "event_key"))
     first_choice = _heaviest_label(visits.withColumn("label", F.xxhash64("event_key")), "person_id")
     members, moved = materialize_and_count(first_choice)
+    iteration = Iteration(visits.sparkSession)
     while moved:
         events = _heaviest_label(lookup(visits, members, "person_id"), "event_key")
         chosen = _heaviest_label(lookup(visits, events, "event_key"), "person_id")
         before = members.selectExpr("person_id", "label AS label_before")
-        members, moved = materialize_and_count(chosen.join(before, "person_id"), "label != label_before")
+        with iteration.next_pass():
+            members, moved = materialize_and_count(chosen.join(before, "person_id"), "label != label_before")
         log.info("%d people changed circle", moved)
     return name_groups(person, members, "person_id", "label").toDF("person_id", "community_id", "community_size")
 

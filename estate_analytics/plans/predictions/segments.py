@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estate_analytics.operators.joins import lookup
 from estate_analytics.plans import facts
 from estate_analytics.plans.predictions.features import kinds_by_popularity
-from estate_analytics.sources.workspace import materialize, materialize_and_count
+from estate_analytics.sources.workspace import Iteration, materialize, materialize_and_count
 
 SKETCH_SIZE = 128
 # Squared distances closer than this count as equal, so rounding cannot move an apartment to and fro.
@@ -27,9 +27,11 @@ def segment_apartments(
     counts = facts.bills_with_kind(bill, service).groupBy("apartment_key", "kind").count()
     usage = materialize(facts.of_known_apartments(counts, apartment, "apartment_no").drop("apartment_key"))
     assigned, apartments = materialize_and_count(_first_guess(usage, segments, seed))
+    iteration = Iteration(usage.sparkSession)
     while True:
         shares = lookup(usage, assigned, "apartment_no").withColumn("share", F.expr("count / bills"))
-        measured, moving = materialize_and_count(_measure(shares, assigned, segments), "nearest != segment")
+        with iteration.next_pass():
+            measured, moving = materialize_and_count(_measure(shares, assigned, segments), "nearest != segment")
         if moving <= unsettled * apartments:
             return measured.drop("nearest")
         assigned = measured.selectExpr("apartment_no", "bills", "nearest AS segment")

@@ -10,9 +10,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.sources.folders import Folder, ScratchFolder
+from estate_analytics.sources.folders import Folder, OwnFolder, ScratchFolder
 
-_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _by_application: dict[str, ScratchFolder] = {}
 
 
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     evaluation, and gives the optimizer the true size of the rows instead of an estimate.
     """
     spark = rows.sparkSession
-    path = ((_scope.get() or _application_scratch(spark)) / uuid.uuid4().hex).path
+    path = (_scratch(spark) / uuid.uuid4().hex).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -56,15 +56,43 @@ def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[Dat
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes inside the block when the block ends, as a long-running job must."""
     scratch = ScratchFolder(shared_root(spark))
-    token = _scope.set(scratch)
+    try:
+        with _materializing_into(scratch):
+            yield
+    finally:
+        scratch.remove()
+
+
+class Iteration:
+    """Working space for a loop in which each pass builds on the one before. At most two passes are on disk at once."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _scratch(spark)
+        self._previous: OwnFolder | None = None
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        """What is materialized inside the block lasts until the next such block has ended without an error."""
+        folder = OwnFolder(self._parent, "pass-")
+        with _materializing_into(folder):
+            yield
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+
+
+@contextmanager
+def _materializing_into(folder: OwnFolder) -> Iterator[None]:
+    token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        scratch.remove()
 
 
-def _application_scratch(spark: SparkSession) -> ScratchFolder:
+def _scratch(spark: SparkSession) -> OwnFolder:
+    if scope := _scope.get():
+        return scope
     application = spark.sparkContext.applicationId
     if application not in _by_application:
         _by_application[application] = ScratchFolder(shared_root(spark))

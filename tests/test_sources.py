@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -13,7 +14,7 @@ from estate_analytics.sources.database import Database
 from estate_analytics.sources.ledger import IntakeLedger, MergingLedger
 from estate_analytics.sources.raw import SchemaMismatch, verify_schemas
 from estate_analytics.sources.stored import IntakeTable, PartitionedTable, SnapshotTable
-from estate_analytics.sources.workspace import materialize, scratch_scope, shared_root
+from estate_analytics.sources.workspace import Iteration, materialize, scratch_scope, shared_root
 from tests.comparison import rows_of
 from tests.tables import frame, write_rows, write_tables
 
@@ -79,6 +80,19 @@ def test_ledger_writes_only_what_is_new_and_keeps_few_writes_live(spark, folder,
     assert rows_of(totals.read()) == [(0, 11), *((k, 1) for k in range(1, 1000))]
 
 
+def test_a_loop_keeps_only_its_latest_finished_pass(spark):
+    iteration, constant = Iteration(spark), materialize(spark.range(1))
+    state, files = constant, []
+    for _ in range(3):
+        with iteration.next_pass():
+            state = materialize(state.union(constant))
+        files.append(Path(urlparse(state.inputFiles()[0]).path))
+    with pytest.raises(InterruptedError), iteration.next_pass():
+        raise InterruptedError
+    assert [file.exists() for file in files] == [False, False, True]
+    assert (state.count(), constant.count()) == (4, 1)
+
+
 def test_ledger_searches_only_the_parts_of_a_delivery(spark, folder):
     log = IntakeLedger(folder, "id bigint", F.expr("id DIV 100"))
     log.append(spark.range(1000).selectExpr("id", "string(NULL) AS reason"))
