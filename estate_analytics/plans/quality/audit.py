@@ -1,6 +1,6 @@
 """How many rows break each rule, and so whether the rule could be enforced on the table as it is."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -19,9 +19,7 @@ from estate_analytics.sources.database import Database
 def audit(dataset: Mapping[str, DataFrame], as_of: date, tables: Mapping[str, Table] = RAW_TABLES) -> DataFrame:
     """One row per table and declared rule, zeros included. Each rule is judged on its own, with no cascade."""
     tallies = union_all(
-        tally.selectExpr("*", f"'{name}' AS table_name")
-        for name in dataset
-        for tally in _audit_one(tables[name], dataset, as_of)
+        _audit_one(tables[name], dataset, as_of).selectExpr("*", f"'{name}' AS table_name") for name in dataset
     )
     return tallies.selectExpr("table_name", "rule", "rows_checked", "rows_failing", "rows_failing = 0 AS can_add")
 
@@ -51,7 +49,8 @@ def count_failures(rows: DataFrame, failures: Mapping[str, Column], weight: str
     return totals.selectExpr("rows_checked", "explode(counts) AS (rule, rows_failing)")
 
 
-def _audit_one(table: Table, dataset: Mapping[str, DataFrame], as_of: date) -> list[DataFrame]:
+def _audit_one(table: Table, dataset: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """All rules of a table from one scan, whose rows are counted by their faults, by their key and by their secret."""
     rows = dataset[table.name]
     failures = {
         "required": rules.lacks_value(table.fields),
@@ -63,16 +62,19 @@ def _audit_one(table: Table, dataset: Mapping[str, DataFrame], as_of: date) -> l
         failures["phone"] = ~is_valid_phone(F.col(table.phone))
     if table.needs_contract:
         failures["contract"] = ~facts.contract_runs(as_of)
-    key, is_repeated = [field.name for field in table.key], F.expr("count > 1")
-    tallies = [
-        count_failures(rules.join_parents(rows, table, dataset), failures),
-        count_failures(_value_counts(rows, key), {"key": is_repeated | any_null(key)}, "count"),
-    ]
-    if table.secret:
-        is_shared = is_repeated & F.isnotnull(table.secret)
-        tallies.append(count_failures(_value_counts(rows, [table.secret]), {table.secret: is_shared}, "count"))
-    return tallies
-
-
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*(comparable(rows, column) for column in columns)).count()
+    key, secret = [field.name for field in table.key], [table.secret] if table.secret else []
+    faults = F.struct(*(fails.alias(rule) for rule, fails in failures.items())).alias("_faults")
+    judged = rules.join_parents(rows, table, dataset).select(faults, *(comparable(rows, name) for name in key + secret))
+    groupings = [columns for columns in (["_faults"], key, secret) if columns]
+    counts = judged.groupingSets(groupings, *judged.columns).agg(
+        F.count("*").alias("count"), (F.grouping(key[0]) == 0).alias("_by_key")
+    )
+    is_repeated = F.expr("count > 1")
+    failing_groups = {
+        **{rule: F.col("_faults")[rule] for rule in failures},
+        "key": F.col("_by_key") & (is_repeated | any_null(key)),
+        **{name: is_repeated & F.isnotnull(name) for name in secret},
+    }
+    # Each grouping has counted every row.
+    rows_checked = F.expr(f"rows_checked DIV {len(groupings)}")
+    return count_failures(counts, failing_groups, "count").withColumn("rows_checked", rows_checked)
