@@ -4,7 +4,7 @@ A token is a 64-bit hash of its lower-case spelling, with its type in the two lo
 :func:`readings` has used them, two flags above those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import starmap
 
 import numpy as np
@@ -38,24 +38,35 @@ COMMON_WORDS = frozenset(
     were do does did can will find calculate compute solve suppose given let""".split()
 )
 
+_SINGULARS = {unit + ending: unit for ending in ("s", "") for unit in UNIT_WORDS}
 _TOKEN = regex.compile(r"(\d+(?:[.,:/]\d+)*|\p{L}[\p{L}\p{M}]*|[$€£¥%°])(?=(.?))")
 
 
 def encode_words(words: list[str]) -> list[bytes]:
     """The tokens of each word, such as two for "5km," and none for a dash."""
-    return [_token(word) if word.isalpha() else b"".join(starmap(_token, _TOKEN.findall(word))) for word in words]
+    return [
+        _token(stem, word[len(stem) :])
+        if (stem := word.rstrip(".,")).isalpha()
+        else b"".join(starmap(_token, _TOKEN.findall(word)))
+        for word in words
+    ]
 
 
-def _token(spelling: str, following: str = "") -> bytes:
+def _token(spelling: str, following: str) -> bytes:
     lower = spelling.casefold()
-    if lower[0].isdigit() or lower in NUMBER_WORDS:
-        kind = NUMBER
-    elif (singular := lower.removesuffix("s")) in UNIT_WORDS or lower in UNIT_WORDS:
-        kind, lower = UNIT, lower if lower in UNIT_WORDS else singular
+    if lower in NUMBER_WORDS or lower[0].isdigit():
+        marks = NUMBER | _flags(lower, following)
+    elif lower in _SINGULARS:
+        marks, lower = UNIT, _SINGULARS[lower]
+    elif spelling.istitle() and len(spelling) > 1 and lower not in COMMON_WORDS:
+        marks = NAME | _flags(lower, following)
     else:
-        kind = NAME if len(spelling) > 1 and spelling.istitle() and lower not in COMMON_WORDS else WORD
-    flags = OPEN * (following in ("", "-")) | IN_LETTERS * lower[0].isalpha() if kind in (NUMBER, NAME) else 0
-    return (xxhash.xxh64_intdigest(lower) & ~15 | flags | kind).to_bytes(8, "little")
+        marks = WORD
+    return (xxhash.xxh64_intdigest(lower) & ~15 | marks).to_bytes(8, "little")
+
+
+def _flags(spelling: str, following: str) -> int:
+    return OPEN * (following in ("", "-")) | IN_LETTERS * spelling[0].isalpha()
 
 
 def readings(encoded: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,6 +110,22 @@ def window_hashes(tokens: np.ndarray, types: np.ndarray, width: int) -> np.ndarr
     return np.where(mostly_slots, np.correlate(tokens, powers), hashes) if mostly_slots.any() else hashes
 
 
+def screen(texts: list[bytes], widths: list[int], wanted: Callable[[np.ndarray], np.ndarray]) -> list[bytes]:
+    """The encoded texts, emptied where no window that starts in them is ``wanted`` in any reading.
+
+    Hashing many texts in one go costs far less than one by one. A plain word parts them, so that each has the slots
+    and windows that it has alone.
+    """
+    ends = np.cumsum([len(text) // TOKEN_TYPE.itemsize + 1 for text in texts])
+    promising = np.zeros(len(texts), bool)
+    for tokens, bounds in readings(bytes(TOKEN_TYPE.itemsize).join(texts)):
+        types = slot_types(tokens)
+        for width in widths:
+            starts = np.flatnonzero(wanted(window_hashes(tokens, types, width)))
+            promising[np.searchsorted(ends, bounds[starts], "right")] = True
+    return [text if keep else b"" for text, keep in zip(texts, promising)]
+
+
 def slot_roles(tokens: np.ndarray) -> np.ndarray:
     """For each token, where it first occurs. Two texts repeat their values alike if their slots have equal roles."""
     _, first, distinct = np.unique(tokens, return_index=True, return_inverse=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from estate_analytics.llm import canonical
-from estate_analytics.llm.batches import text_chunks, translate_words
+from estate_analytics.llm.batches import chunks_of, text_chunks, translate_words
 from estate_analytics.llm.documents import attach, document_key, free_name
 from estate_analytics.operators.joins import lookup
 from estate_analytics.sources.workspace import materialize
@@ -19,7 +19,7 @@ from estate_analytics.sources.workspace import materialize
 # The filter that spares the join most windows has 2^FILTER_BITS bits (8 MB), however large the benchmark is.
 FILTER_BITS = 26
 CHUNK_BYTES = 16 << 20
-TEXTS_PER_BATCH = 512
+BATCH_BYTES = 512 << 10
 WINDOWS = pa.list_(
     pa.struct(
         {
@@ -162,12 +162,20 @@ def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
         return (shared.value[bits >> 6] >> (bits & 63)) & 1
 
     keyed = docs.select(document_key().alias("document"), "text")
-    windows = _windows(lambda tokens: widths, may_be_indexed)
+    screen = partial(canonical.screen, widths=widths, wanted=may_be_indexed)
+    windows = _windows(lambda tokens: widths, may_be_indexed, screen)
     return keyed.select("document", F.inline(windows("text"))).drop("first", "last", "text")
 
 
-def _windows(widths: Callable[[int], list[int]], wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[..., Column]:
-    """A function that gives a text's windows whose hashes are ``wanted``; ``widths`` is told its number of tokens."""
+def _windows(
+    widths: Callable[[int], list[int]],
+    wanted: Callable[[np.ndarray], np.ndarray],
+    screen: Callable[[list[bytes]], list[bytes]] = list,
+) -> Callable[..., Column]:
+    """A function that gives a text's windows whose hashes are ``wanted``; ``widths`` is told its number of tokens.
+
+    ``screen`` sees each batch of encoded texts first, and may empty those that have no such window.
+    """
 
     def windows_of(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         types = canonical.slot_types(tokens)
@@ -188,7 +196,7 @@ def _windows(widths: Callable[[int], list[int]], wanted: Callable[[np.ndarray],
     @F.arrow_udf(from_arrow_type(WINDOWS))
     def template_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(batches, CHUNK_BYTES):
-            for encoded in batched(translate_words(texts, canonical.encode_words), TEXTS_PER_BATCH):
-                yield pa.array(list(map(in_all_readings, encoded)), WINDOWS)
+            for batch in chunks_of(translate_words(texts, canonical.encode_words), BATCH_BYTES):
+                yield pa.array([in_all_readings(encoded) if encoded else [] for encoded in screen(batch)], WINDOWS)
 
     return template_windows

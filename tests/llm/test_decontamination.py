@@ -1,6 +1,8 @@
 """Benchmark leaks. The questions are made up for the tests."""
 
-from estate_analytics.llm import jobs
+import random
+
+from estate_analytics.llm import canonical, jobs
 from estate_analytics.llm.decontamination import LeakRules, _matches, drop_contaminated, find_leaks, questions
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, prose, sample_rows, with_clashes
@@ -65,6 +67,24 @@ def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
     assert rows_of(found.where("reparameterised AND doc_id < 5").select("doc_id")) == [(1,), (2,)]
 
 
+def test_screening_many_texts_at_once_loses_none_with_a_wanted_window():
+    rng, words, widths = random.Random(1), "Tom Ann Berg, 3 two ten. km miles and walks".split(), [2, 4]
+    texts = [b"".join(canonical.encode_words(rng.choices(words, k=rng.randint(0, 9)))) for _ in range(3000)]
+
+    def wanted(hashes):
+        return hashes % 31 == 0
+
+    def has_window(text: bytes) -> bool:
+        typed = [(tokens, canonical.slot_types(tokens)) for tokens, _ in canonical.readings(text)]
+        return any(wanted(canonical.window_hashes(*reading, width)).any() for reading in typed for width in widths)
+
+    screened = canonical.screen(texts, widths, wanted)
+    needed = [at for at, text in enumerate(texts) if has_window(text)]
+    assert [screened[at] for at in needed] == [texts[at] for at in needed]
+    assert 100 < len(needed) <= sum(map(bool, screened)) < 0.6 * len(texts)
+    assert canonical.screen([b""], widths, wanted) == [b""]
+
+
 def test_job_finds_exactly_the_documents_that_share_thirteen_words(spark, sample_dir):
     def runs(text: str) -> set[tuple]:
         words = "".join(sign if sign.isalnum() else " " for sign in text.casefold()).split()
