@@ -1,6 +1,7 @@
 """Licence scans: passages of each text are compared with templates by the Dice coefficient of their word bigrams."""
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,9 @@ from estate_analytics.llm.license_templates import TEMPLATES
 from estate_analytics.sources.workspace import materialize
 
 NOT_WORD = r"[^\p{L}\p{N}]"
+SENTENCE_END = r"[.!?]\s|\n"
 # What ends a paragraph (a line without words, such as a bare comment sign), a line, and a sentence.
-PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n")
+PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", SENTENCE_END)
 # The templates are broadcast; this is room for several hundred whole licence texts.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 # Keeps a bound from excluding, through rounding, a passage that lies exactly on the threshold.
@@ -29,6 +31,11 @@ def scan_licenses(
     order. Case, punctuation, line wrapping and the spelling of "licence" are ignored. Without a match, as for a null
     or empty text, the first two columns are null and the list is empty.
 
+    Runs of consecutive sentences and lines are matched too, across paragraphs, which finds a licence inside a longer
+    text. A run may have (2 - d) / d times as many of them as the longest template has words, d being ``min_dice``, so
+    there is room even for one word on each line. Of overlapping runs, the one with the most shared bigrams net of
+    differing ones counts: a part of a licence is not taken for a shorter relative.
+
     Two bounds prune the work and lose no match. A passage of n bigrams can only reach a template of between
     n * d / (2 - d) and n * (2 - d) / d bigrams. And it must share so much with the template that it contains one of
     the template's signature bigrams, so texts without any are not cut into passages at all.
@@ -39,12 +46,12 @@ def scan_licenses(
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
     known = _template_table(docs.sparkSession, templates, min_dice)
     banded = known.withColumn("band", F.explode(F.sequence(_band(F.col("least_size")), _band(F.col("most_size")))))
-    passages = _passages(docs, _signatures(known)).withColumn("band", _band(F.size("bigrams")))
-    candidates = passages.join(F.broadcast(banded), "band").where("size(bigrams) BETWEEN least_size AND most_size")
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (F.size("bigrams") + F.size("template"))
-    matches = candidates.select("document", "passage", F.struct((-dice).alias("minus_dice"), "license").alias("match"))
-    closest = matches.where(-F.col("match.minus_dice") >= min_dice).groupBy("document", "passage")
-    findings = closest.agg(F.min("match").alias("match")).groupBy("document")
+    signatures = _signatures(known)
+    texts = docs.select(document_key().alias("document"), _normalised(text_or_empty()).alias("text"))
+    promising = materialize(texts.where(let(_words(F.col("text")), lambda words: _has_signature(words, signatures))))
+    passages = _closest(_passages(promising, signatures), banded, min_dice).select("document", "match")
+    runs = _without_overlaps(_closest(_runs(promising, known, min_dice), banded, min_dice))
+    findings = passages.unionByName(runs).groupBy("document")
     found = findings.agg(F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("all"))
 
     def report(finding: Column) -> dict[str, Column]:
@@ -76,11 +83,12 @@ def _band(size: Column) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> DataFrame:
-    """Each ``template`` as its bigrams, with the least and the most bigrams that a matching passage can have."""
+    """Each ``template`` as its bigrams, its number of ``words``, and the least and the most bigrams of a match."""
     listed = F.explode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
     entries = spark.range(1, numPartitions=1).select(listed.alias("entry"))
-    bigrams = let(_words(_normalised(entries.entry[1])), _bigrams)
-    table = entries.select(entries.entry[0].alias("license"), bigrams.alias("template"))
+    words = _words(_normalised(entries.entry[1]))
+    bigrams = let(words, _bigrams)
+    table = entries.select(entries.entry[0].alias("license"), bigrams.alias("template"), F.size(words).alias("words"))
     size, ratio = F.size("template"), min_dice / (2 - min_dice)
     bounds = {"least_size": F.ceil(size * ratio - ROUNDING), "most_size": F.floor(size / ratio + ROUNDING)}
     return table.where(size > 0).withColumns(bounds)
@@ -97,18 +105,98 @@ def _signatures(templates: DataFrame) -> list[str]:
     return templates.agg(F.array_distinct(F.flatten(F.collect_list(needed["bigram"])))).first()[0]
 
 
-def _passages(docs: DataFrame, signatures: list[str]) -> DataFrame:
-    """The ``bigrams`` of each ``document``'s distinct passages, of those that have a signature."""
+def _has_signature(words: Column, signatures: list[str]) -> Column:
     first_words = sorted({signature.split(" ")[0] for signature in signatures})
 
-    def has_signature(words: Column) -> Column:
-        def starts_one(word: Column, at: Column) -> Column:
-            return word.isin(first_words) & F.concat_ws(" ", word, F.get(words, at + 1)).isin(signatures)
+    def starts_one(word: Column, at: Column) -> Column:
+        return word.isin(first_words) & F.concat_ws(" ", word, F.get(words, at + 1)).isin(signatures)
 
-        return F.size(F.filter(words, starts_one)) > 0
+    return F.size(F.filter(words, starts_one)) > 0
 
-    texts = docs.select(document_key().alias("document"), _normalised(text_or_empty()).alias("text"))
-    promising = texts.where(let(_words(F.col("text")), has_signature))
+
+def _passages(texts: DataFrame, signatures: list[str]) -> DataFrame:
+    """The ``bigrams`` of each ``document``'s distinct passages, of those that have a signature."""
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", end) for end in PASSAGE_ENDS)))
-    bigrams = F.transform(F.filter(F.transform(cuts, _words), has_signature), _bigrams)
-    return promising.select("document", F.posexplode(bigrams).alias("passage", "bigrams"))
+    signed = F.filter(F.transform(cuts, _words), lambda words: _has_signature(words, signatures))
+    return texts.select("document", F.posexplode(F.transform(signed, _bigrams)).alias("passage", "bigrams"))
+
+
+def _sentences(text: Column, vocabulary: list[str]) -> Column:
+    """Each sentence's ``bigrams``, its ``link`` to the one before, and whether it ``opens`` one of ``vocabulary``."""
+
+    def described(sentences: Column) -> Column:
+        def link(at: Column) -> Column:
+            last_word = F.element_at(F.get(sentences, at - 1), -1)
+            return F.concat(last_word, F.lit(" "), F.get(sentences, at)[0])
+
+        def describe(bigrams: Column, at: Column) -> Column:
+            opens = F.exists(F.array_append(bigrams, link(at + 1)), lambda bigram: bigram.isin(vocabulary))
+            return F.struct(bigrams.alias("bigrams"), link(at).alias("link"), opens.alias("opens"))
+
+        return F.transform(F.transform(sentences, _bigrams), describe)
+
+    return let(F.filter(F.transform(F.split(text, SENTENCE_END), _words), lambda words: F.size(words) > 0), described)
+
+
+def _runs(texts: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
+    """The ``bigrams`` of each ``document``'s sentences from ``first`` to ``last``, for the runs that may match.
+
+    A run is left out if too few of its bigrams are in any template, or if its first or last sentence adds none that
+    is: it then matches at least as well without that sentence.
+    """
+    vocabulary, words = templates.agg(F.array_distinct(F.flatten(F.collect_list("template"))), F.max("words")).first()
+    share = min_dice / (2 - min_dice)
+    longest = math.ceil((words or 0) / share)
+
+    def state(last: Column, bigrams: Column, known: Column, runs: Column) -> Column:
+        return F.struct(last.alias("last"), bigrams.alias("bigrams"), known.alias("known"), runs.alias("runs"))
+
+    def extend(run: Column, sentence: Column) -> Column:
+        def extended(bigrams: Column, known: Column) -> Column:
+            may_match = (known > run["known"]) & (known >= F.size(bigrams) * share - ROUNDING)
+            listed = F.array_append(run["runs"], F.struct((run["last"] + 1).alias("last"), bigrams.alias("bigrams")))
+            return state(run["last"] + 1, bigrams, known, F.when(may_match, listed).otherwise(run["runs"]))
+
+        def counted(bigrams: Column) -> Column:
+            known = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+            return let(known, lambda count: extended(bigrams, count))
+
+        linked = F.array_append(sentence["bigrams"], sentence["link"])
+        added = F.when(run["last"] < F.col("first"), sentence["bigrams"]).otherwise(linked)
+        size = F.size(run["bigrams"])
+        hopeless = (size > longest) | (size - run["known"] > longest * (1 - share) + ROUNDING)
+        return F.when(hopeless, run).otherwise(let(F.array_union(run["bigrams"], added), counted))
+
+    cut = texts.select("document", _sentences(F.col("text"), vocabulary).alias("sentences"))
+    starts = cut.select("*", F.posexplode_outer("sentences.opens").alias("first", "opens")).where("opens")
+    ahead = starts.select("document", "first", F.slice("sentences", F.col("first") + 1, longest).alias("ahead"))
+    no_runs = F.array().cast("array<struct<last: int, bigrams: array<string>>>")
+    empty = state(F.col("first") - 1, F.array().cast("array<string>"), F.lit(0), no_runs)
+    return ahead.select("document", "first", F.inline(F.aggregate("ahead", empty, extend, lambda run: run["runs"])))
+
+
+def _closest(passages: DataFrame, banded: DataFrame, min_dice: float) -> DataFrame:
+    """The passages that reach a template, with the closest ``match`` and their best ``agreement``.
+
+    The agreement with a template is the number of bigrams in both, less the number in only one.
+    """
+    sized = passages.withColumn("band", _band(F.size("bigrams")))
+    candidates = sized.join(F.broadcast(banded), "band").where("size(bigrams) BETWEEN least_size AND most_size")
+    shared, total = F.size(F.array_intersect("bigrams", "template")), F.size("bigrams") + F.size("template")
+    dice = 2 * shared / total
+    matches = candidates.where(dice >= min_dice).groupBy(*passages.drop("bigrams").columns)
+    match = F.struct((-dice).alias("minus_dice"), "license")
+    return matches.agg(F.min(match).alias("match"), F.max(3 * shared - total).alias("agreement"))
+
+
+def _without_overlaps(runs: DataFrame) -> DataFrame:
+    """Each ``document``'s matches, taking runs by falling agreement and skipping those that overlap one taken."""
+
+    def take(taken: Column, run: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["first"] <= run["last"]) & (run["first"] <= other["last"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(run)))
+
+    run = F.struct(-F.col("agreement"), F.col("last") - F.col("first"), "first", "last", "match")
+    ranked = runs.groupBy("document").agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    matches = F.aggregate("runs", F.slice("runs", 1, 0), take, lambda taken: taken["match"])
+    return ranked.select("document", F.explode(matches).alias("match"))

@@ -20,6 +20,31 @@ def bigrams(text: str) -> set[tuple]:
     return set(zip(words, words[1:]))
 
 
+def plain_runs(text: str, templates: list[tuple], min_dice: float) -> list[tuple]:
+    sentences = [cut for cut in re.split(r"[.!?]\s|\n", text) if re.search(r"[^\W_]", cut)]
+    vocabulary, ranked = set().union(*(known for _, known in templates)), []
+    most = 2 * max(len(known) for _, known in templates) / min_dice
+    pairs = [bigrams(" ".join(sentences[max(at - 1, 0) : at + 1])) for at in range(len(sentences))]
+    for first in range(len(sentences)):
+        run = set()
+        for last in range(first, len(sentences)):
+            run |= pairs[last] if last > first else bigrams(sentences[first])
+            if len(run) > most:
+                break
+            if 2 * len(run & vocabulary) < min_dice * len(run):
+                continue
+            counts = [(len(run & known), len(run) + len(known), name) for name, known in templates]
+            if agreements := [3 * shared - total for shared, total, _ in counts if 2 * shared / total >= min_dice]:
+                closest = min((-2 * shared / total, name) for shared, total, name in counts)
+                ranked.append((-max(agreements), last - first, first, last, closest))
+    used, matches = set(), []
+    for *_, first, last, closest in sorted(ranked):
+        if used.isdisjoint(range(first, last + 1)):
+            used.update(range(first, last + 1))
+            matches.append(closest)
+    return matches
+
+
 def plain_scan(rows: list[tuple], min_dice: float = 0.8) -> list[tuple]:
     templates, result = [(name, bigrams(wording)) for name, wording in TEMPLATES], []
     for doc, text, *_ in rows:
@@ -28,6 +53,7 @@ def plain_scan(rows: list[tuple], min_dice: float = 0.8) -> list[tuple]:
             min((-2 * len(passage & known) / (len(passage) + len(known)), name) for name, known in templates)
             for passage in map(bigrams, cuts)
         ]
+        closest += plain_runs(text or "", templates, min_dice)
         found = sorted(match for match in closest if -match[0] >= min_dice)
         best = (found[0][1], -found[0][0]) if found else (None, None)
         result.append((doc, *best, sorted({name for _, name in found})))
@@ -61,6 +87,38 @@ def test_pruning_loses_no_match_among_garbled_templates(spark, min_dice):
     assert_same_rows(rows_of(found), plain_scan(rows, min_dice))
 
 
+def test_wrapped_and_multi_paragraph_licences_are_found_inside_long_texts(spark):
+    def longest(name: str) -> str:
+        return " ".join(max((text for each, text in TEMPLATES if each == name), key=len).split())
+
+    def in_paragraphs(text: str) -> str:
+        return "\n\n".join(textwrap.fill(part, 78) for part in re.split(r" (?=[123]\. |THIS SOFTWARE IS)", text))
+
+    mit, gpl = textwrap.fill(longest("MIT"), 78), textwrap.fill(longest("GPL-3.0"), 78)
+    cases = [
+        (in_paragraphs(longest("BSD-2-Clause")), ["BSD-2-Clause"]),
+        (in_paragraphs(longest("BSD-3-Clause")), ["BSD-3-Clause"]),
+        (mit, ["MIT"]),
+        (gpl, ["GPL-3.0"]),
+        (f"{mit}\n{gpl}", ["GPL-3.0", "MIT"]),
+        (longest("LGPL-3.0").replace(" ", "\n"), ["LGPL-3.0"]),
+        (f"{prose(1, 200, 200)}. {longest('MIT')} {prose(2, 200, 200)}", ["MIT"]),
+        (textwrap.fill(f"{prose(3, 25)}. {longest('CC-BY-4.0')}. {prose(4, 25)}", 78), ["CC-BY-4.0"]),
+    ]
+    rows = [(doc, f"{prose(5, 230)}\n{text}\n{prose(6, 230)}") for doc, (text, _) in enumerate(cases)]
+    found = scan_licenses(documents(spark, rows)).select(*RESULT)
+    assert rows_of(found) == [(doc, names[0], 1.0, names) for doc, (_, names) in enumerate(cases)]
+
+
+def test_pruning_loses_no_run_among_garbled_and_wrapped_templates(spark):
+    rng, rows = random.Random(2), []
+    for doc, (_, wording) in enumerate(TEMPLATES[:40]):
+        # The damage to the wordings is made up for the test.
+        words = [word if rng.random() < 0.95 else "xx" for word in f"{wording} {rng.choice(TEMPLATES)[1]}".split()]
+        rows.append((doc, textwrap.fill(f"{prose(doc, 90)} {' '.join(words)} {prose(99, 90)}", rng.randint(20, 90))))
+    assert_same_rows(rows_of(scan_licenses(documents(spark, rows)).select(*RESULT)), plain_scan(rows))
+
+
 def test_job_equals_the_plain_scan(spark, sample_dir):
     found = rows_of(jobs.document_licenses(spark, sample_dir))
     assert_same_rows(found, plain_scan(sample_rows(sample_dir)))
