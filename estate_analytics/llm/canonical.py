@@ -18,6 +18,7 @@ OPEN, IN_LETTERS = 4, 8
 SLOT_WORDS = 4
 TOKEN_TYPE = np.dtype("<i8")
 MULTIPLIER = 0x2545F4914F6CDD1D
+INVERSE = np.uint64(pow(MULTIPLIER, -1, 1 << 64)).astype(TOKEN_TYPE)
 
 # English numerals.
 NUMBER_WORDS = frozenset(
@@ -100,6 +101,7 @@ def window_hashes(tokens: np.ndarray, types: np.ndarray, width: int) -> np.ndarr
     """A hash of the template of every ``width`` consecutive tokens.
 
     A window that is mostly slots has too little wording to identify anything, and is hashed with its values.
+    :func:`widened_windows` finds it with other values.
     """
     if len(tokens) < width:
         return tokens[:0]
@@ -110,8 +112,50 @@ def window_hashes(tokens: np.ndarray, types: np.ndarray, width: int) -> np.ndarr
     return np.where(mostly_slots, np.correlate(tokens, powers), hashes) if mostly_slots.any() else hashes
 
 
-def screen(texts: list[bytes], widths: list[int], wanted: Callable[[np.ndarray], np.ndarray]) -> list[bytes]:
-    """The encoded texts, emptied where no window that starts in them is ``wanted`` in any reading.
+def widened_windows(types: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and exclusive ends of the mostly-slot windows, widened until they have half ``width`` in fixed words.
+
+    Each is widened once forwards and once backwards, where the text has the words, since a question may begin or end
+    with its slots. So they and the plain windows cover all of a text that has that many fixed words.
+    """
+    fixed, needed = np.flatnonzero(types == WORD), (width + 1) // 2
+    before = np.concatenate([[0], np.cumsum(types == WORD)])
+    starts = np.flatnonzero(before[width:] - before[:-width] < needed)
+    forwards = starts[before[starts] + needed <= len(fixed)]
+    backwards = starts[before[starts + width] >= needed] + width
+    return (
+        np.concatenate([forwards, fixed[before[backwards] - needed]]),
+        np.concatenate([fixed[before[forwards] + needed - 1] + 1, backwards]),
+    )
+
+
+def span_hashes(tokens: np.ndarray, types: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the template from each start up to its end, at a cost that does not depend on their distance."""
+    powers = np.full(len(tokens), MULTIPLIER, TOKEN_TYPE).cumprod()
+    sums = np.concatenate([[0], np.cumsum(np.where(types == WORD, tokens, types) * powers)])
+    return (sums[ends] - sums[starts]) * np.full(len(tokens), INVERSE).cumprod()[starts] * MULTIPLIER
+
+
+def wanted_windows(
+    tokens: np.ndarray, types: np.ndarray, width: int, wanted: Callable[[np.ndarray], np.ndarray], widest: float
+) -> list[tuple[int, int, int]]:
+    """Start, exclusive end and hash of the ``wanted`` windows: plain ones, and those widened to at most ``widest``."""
+    hashes = window_hashes(tokens, types, width)
+    starts = np.flatnonzero(wanted(hashes))
+    found = list(zip(starts.tolist(), (starts + width).tolist(), hashes[starts].tolist()))
+    if widest > width:
+        starts, ends = widened_windows(types, width)
+        if len(starts):
+            hashes = span_hashes(tokens, types, starts, ends)
+            kept = np.flatnonzero(wanted(hashes) & (ends - starts <= widest))
+            found += sorted(set(zip(starts[kept].tolist(), ends[kept].tolist(), hashes[kept].tolist())))
+    return found
+
+
+def screen(
+    texts: list[bytes], widths: list[int], wanted: Callable[[np.ndarray], np.ndarray], widest: float = 0
+) -> list[bytes]:
+    """The encoded texts, emptied where none of :func:`wanted_windows` starts in them in any reading.
 
     Hashing many texts in one go costs far less than one by one. A plain word parts them, so that each has the slots
     and windows that it has alone.
@@ -121,7 +165,7 @@ def screen(texts: list[bytes], widths: list[int], wanted: Callable[[np.ndarray],
     for tokens, bounds in readings(bytes(TOKEN_TYPE.itemsize).join(texts)):
         types = slot_types(tokens)
         for width in widths:
-            starts = np.flatnonzero(wanted(window_hashes(tokens, types, width)))
+            starts = [start for start, _, _ in wanted_windows(tokens, types, width, wanted, widest)]
             promising[np.searchsorted(ends, bounds[starts], "right")] = True
     return [text if keep else b"" for text, keep in zip(texts, promising)]
 
@@ -132,6 +176,12 @@ def slot_roles(tokens: np.ndarray) -> np.ndarray:
     return first[distinct]
 
 
+def shape_of(tokens: np.ndarray, types: np.ndarray, roles: np.ndarray, width: int) -> int:
+    """A hash of all of a text but its slots' values. With too few fixed words for any window, the values count too."""
+    fixed = types == WORD
+    return hash_of(np.where(fixed, tokens, types) if 2 * fixed.sum() >= width else tokens, roles[~fixed])
+
+
 def hash_of(*arrays: np.ndarray) -> int:
     """A hash of the arrays' contents that fits a signed long."""
     return xxhash.xxh64_intdigest(b"".join(array.tobytes() for array in arrays)) >> 1

@@ -1,5 +1,6 @@
 """Finding benchmark items in documents, word for word or asked again with other numbers, names and units."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -65,6 +66,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     alignment, which counts if its slots are consistent: where the item repeats a name or number, the document
     repeats its replacement. Windows whose values are unchanged count in any case. A name or number may be replaced by
     one of more or fewer words, up to four.
+
+    A window that is mostly slots is also widened until it holds half a window of fixed words. An item with fewer than
+    that in all is like any table of numbers or list of names, and is found only with its own values.
     """
 
     def report(leak: Column) -> dict[str, Column]:
@@ -133,8 +137,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
     windows = materialize(_item_windows(benchmark, rules))
     least = windows.groupBy("question").agg(F.min("item_id").alias("item_id"))
     index = materialize(lookup(windows.drop("item_id", "values").distinct(), least, "question"))
-    known = windows.select("question", "item_start", "values").distinct()
-    matched = lookup(_document_windows(docs, index), index, ["template", "width"])
+    known = windows.select("question", "item_start", "width", "values").distinct()
+    matched = lookup(_document_windows(docs, index, rules), index, ["template", "width"])
     return lookup(matched, known.withColumn("unchanged", F.lit(True)), known.columns, "left")
 
 
@@ -147,7 +151,7 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return listed.drop("text").withColumnsRenamed({"start": "item_start", "roles": "item_roles"})
 
 
-def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
+def _document_windows(docs: DataFrame, index: DataFrame, rules: LeakRules) -> DataFrame:
     """The documents' windows that may be in ``index``, by a bit filter that has no false negatives."""
     bit = F.shiftrightunsigned("template", 64 - FILTER_BITS)
     bits = index.select(F.shiftright(bit, 6).alias("cell"), (bit % 64).cast("int").alias("bit"))
@@ -155,15 +159,17 @@ def _document_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bitmap[cells[0].to_numpy()] = cells[1].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    widths = [width for (width,) in index.select("width").distinct().collect()]
+    indexed = [width for (width,) in index.select("width").distinct().collect()]
+    plain = max(rules.window, rules.min_item_tokens)
+    widths, widest = [width for width in indexed if width <= plain], max(indexed, default=0)
 
     def may_be_indexed(hashes: np.ndarray) -> np.ndarray:
         bits = (hashes >> (64 - FILTER_BITS)) & ((1 << FILTER_BITS) - 1)
         return (shared.value[bits >> 6] >> (bits & 63)) & 1
 
     keyed = docs.select(document_key().alias("document"), "text")
-    screen = partial(canonical.screen, widths=widths, wanted=may_be_indexed)
-    windows = _windows(lambda tokens: widths, may_be_indexed, screen)
+    screen = partial(canonical.screen, widths=widths, wanted=may_be_indexed, widest=widest)
+    windows = _windows(lambda tokens: widths, may_be_indexed, screen, widest)
     return keyed.select("document", F.inline(windows("text"))).drop("first", "last", "text")
 
 
@@ -171,24 +177,25 @@ def _windows(
     widths: Callable[[int], list[int]],
     wanted: Callable[[np.ndarray], np.ndarray],
     screen: Callable[[list[bytes]], list[bytes]] = list,
+    widest: float = math.inf,
 ) -> Callable[..., Column]:
     """A function that gives a text's windows whose hashes are ``wanted``; ``widths`` is told its number of tokens.
 
-    ``screen`` sees each batch of encoded texts first, and may empty those that have no such window.
+    ``screen`` sees each batch of encoded texts first, and may empty those that have no such window. ``widest`` is
+    the width beyond which no window is wanted.
     """
 
     def windows_of(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         types = canonical.slot_types(tokens)
         for width in widths(len(tokens)):
-            hashes = canonical.window_hashes(tokens, types, width)
-            if not (starts := np.flatnonzero(wanted(hashes)).tolist()):
+            if not (found := canonical.wanted_windows(tokens, types, width, wanted, widest)):
                 continue
             roles = bounds[canonical.slot_roles(tokens)]
-            text = (len(tokens), canonical.hash_of(hashes, roles[types != canonical.WORD]))
-            for start in starts:
-                slots = start + np.flatnonzero(types[start : start + width] != canonical.WORD)
-                content = int(hashes[start]), canonical.hash_of(tokens[slots]), roles[slots].tolist()
-                yield start, width, *content, int(bounds[start]), int(bounds[start + width]) - 1, text
+            text = (len(tokens), canonical.shape_of(tokens, types, roles, width))
+            for start, end, template in found:
+                slots = start + np.flatnonzero(types[start:end] != canonical.WORD)
+                content = template, canonical.hash_of(tokens[slots]), roles[slots].tolist()
+                yield start, end - start, *content, int(bounds[start]), int(bounds[end]) - 1, text
 
     def in_all_readings(encoded: bytes) -> list[tuple]:
         return [window for reading in canonical.readings(encoded) for window in windows_of(*reading)]

@@ -12,6 +12,7 @@ QUESTION = (
     "How far does {2} walk in all before {3} can sit down?"
 )
 ITEM = QUESTION.format("Tom", "Tom", "Tom", "Tom", 3, 5, "km", "km")
+RACE = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
 ITEMS = [
     (1, ITEM),
     (2, "Which planet has the most moons?"),
@@ -67,6 +68,38 @@ def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
     assert rows_of(found.where("reparameterised AND doc_id < 5").select("doc_id")) == [(1,), (2,)]
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    def numbers(first: int) -> str:
+        return ", ".join(map(str, range(first, first + 12)))
+
+    forms = ["Find the mean of {}", "{}: which one is the largest?", "Find among {} the smallest", "Add {}"]
+    items = list(enumerate([RACE.format("Tom", 3, 20, "Anna", 5, 30), *(form.format(numbers(1)) for form in forms)]))
+    texts = {
+        "verbatim": (items[0][1], [0], 1.0, False),
+        "other values": (RACE.format("Bob", 4, 25, "Eve", 6, 35), [0], 1.0, True),
+        "longer values": (RACE.format("Mary Jane", 4, "twenty-five", "Li Wei", 6, 35), [0], 1.0, True),
+        "inconsistent slots": (RACE.format("Bob", 4, 4, "Bob", 4, 4), [], 0.0, False),
+        "other wording": (RACE.format("Bob", 4, 25, "Eve", 6, 35).replace("runs", "swims"), [], 0.0, False),
+        "slots last": (forms[0].format(numbers(50)), [1], 1.0, True),
+        "slots first": (forms[1].format(numbers(50)), [2], 1.0, True),
+        "slots between": (forms[2].format(numbers(50)), [3], 1.0, True),
+        "hardly any wording": (forms[3].format(numbers(50)), [], 0.0, False),
+    }
+    rows = [(doc, f"{prose(doc, 30)} {text} {prose(99, 30)}") for doc, (text, *_) in enumerate(texts.values())]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    found = rows_of(leaks.select("doc_id", "item_ids", "coverage", "reparameterised"))
+    assert dict(zip(texts, (row[1:] for row in found))) == {name: case[1:] for name, case in texts.items()}
+    assert drop_contaminated(documents(spark, rows), benchmark(spark, items)).count() == 3
+
+
+def test_variants_of_a_dense_question_are_one_question(spark):
+    races = [(n, RACE.format("Tom", n, n + 20, "Anna", n + 10, n + 30)) for n in (1, 2, 3)]
+    variants = benchmark(spark, [*races, (4, "1 2 3 4 5 6 7 8 9"), (5, "11 12 13 14 15 16 17 18 19")])
+    assert rows_of(questions(variants)) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 5)]
+    found = find_leaks(documents(spark, [(1, races[2][1]), (2, RACE.format("Bob", 7, 55, "Eve", 8, 66))]), variants)
+    assert rows_of(found.select("doc_id", "item_ids", "reparameterised")) == [(1, [1], False), (2, [1], True)]
+
+
 def test_screening_many_texts_at_once_loses_none_with_a_wanted_window():
     rng, words, widths = random.Random(1), "Tom Ann Berg, 3 two ten. km miles and walks".split(), [2, 4]
     texts = [b"".join(canonical.encode_words(rng.choices(words, k=rng.randint(0, 9)))) for _ in range(3000)]
