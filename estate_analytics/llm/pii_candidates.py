@@ -19,7 +19,8 @@ _STRICT = {
 
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-# High-recall generators; the span is the first group. All repeats are bounded, so no text can make one slow.
+# High-recall generators; the span is the first group. No text can make one slow: repeats are bounded but for those of
+# secrets, which run to the value's end and can fail from only a few starts in it.
 _LOOSE = [
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in [
@@ -31,8 +32,8 @@ _LOOSE = [
         ("phone", r"\b(0\d{1,4}(?:[ ./-]\d{2,8}){1,4})\b"),
         ("national_id", r"\b(\d{3}([ -]?)\d{2}\2\d{4})\b"),
         ("iban", r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?)\b"),
-        ("secret", r"""[a-zA-Z]["']? ?[=:] ?["']?([^\s"',;]{5,200}[^\s"',;.])"""),
-        ("secret", r"(?<![\w-])((?=[\w-]{0,200}?\d|AKIA)[\w-]{20,200})(?![\w-])"),
+        ("secret", r"""[a-zA-Z]["']? ?[=:] ?["']?([^\s"',;]{5,}[^\s"',;.])"""),
+        ("secret", r"(?<![\w-])((?=[A-Za-z_-]*+\d|AKIA)[\w-]{20,}+)"),
     ]
 ]
 # No pattern crosses a line, and each needs one of these characters or words.

@@ -1,7 +1,9 @@
 """Personal data. Every address, number and credential here is made up for the tests."""
 
 import hashlib
+import random
 import re
+import string
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +78,16 @@ def test_context_and_checksums_decide_what_is_redacted(spark, model):
     assert dict(rows_of(found.select("text", "redacted"))) == expected
 
 
+def test_a_secret_of_any_length_is_redacted_whole(spark, model):
+    rng, signs = random.Random(1), string.ascii_letters + string.digits
+    forms = ['token = "{}" ends', "password={}.", "Authorization: Bearer {} ends"]
+    # Random tokens, made up for the test.
+    tokens = ["".join(rng.choices(signs + more, k=size)) for size in (202, 400, 50_000) for more in ("", "-_")]
+    cases = [(form.format(token), form.format("[SECRET]")) for form in forms for token in tokens]
+    found = pii.find_personal_data(documents(spark, [(doc, text) for doc, (text, _) in enumerate(cases)]), model)
+    assert rows_of(found.select("doc_id", "redacted")) == [(doc, clean) for doc, (_, clean) in enumerate(cases)]
+
+
 def test_job_keeps_every_base_span_and_leaves_plain_prose_alone(spark, sample_dir, model, monkeypatch):
     monkeypatch.setattr(pii, "train_span_model", lambda annotated: model)
     result = jobs.personal_data_spans(spark, sample_dir)
