@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from estate_analytics.operators.graph import name_groups, page_rank
 from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.numbering import number_rows
+from estate_analytics.operators.propagation import propagate_labels
 from estate_analytics.operators.similarity import overlapping_sets
 from estate_analytics.plans import facts
 from estate_analytics.sources.workspace import Iteration, materialize, materialize_and_count
@@ -86,23 +88,10 @@ def social_circles(attendee: DataFrame, person: DataFrame, event: DataFrame) ->
     which makes the result repeatable. The passes go on until nobody changes circle; they must end, since every change
     raises the weight of the attendances whose two sides agree, or keeps it and raises a label.
     """
-    pairs = facts.attendance(attendee, person, event)
-    weights = pairs.groupBy("event_key").agg(F.ceil(1000 / F.log2(F.count("*") + 1)).alias("weight"))
-    visits = materialize(lookup(pairs, weights, "event_key"))
-    first_choice = _heaviest_label(visits.withColumn("label", F.xxhash64("event_key")), "person_id")
-    members, moved = materialize_and_count(first_choice)
-    iteration = Iteration(visits.sparkSession)
-    while moved:
-        events = _heaviest_label(lookup(visits, members, "person_id"), "event_key")
-        chosen = _heaviest_label(lookup(visits, events, "event_key"), "person_id")
-        before = members.selectExpr("person_id", "label AS label_before")
-        with iteration.next_pass():
-            members, moved = materialize_and_count(chosen.join(before, "person_id"), "label != label_before")
-        log.info("%d people changed circle", moved)
+    pairs = materialize(facts.attendance(attendee, person, event))
+    weight = F.ceil(1000 / F.log2(F.count("*") + 1)).alias("weight")
+    weights, events = materialize_and_count(pairs.groupBy("event_key").agg(weight))
+    numbered = number_rows(weights, "group", [F.xxhash64("event_key"), "event_key"], start=0)
+    visits = lookup(pairs, numbered, "event_key").select(F.col("person_id").alias("member"), "group", "weight")
+    members = propagate_labels(materialize(visits), events).toDF("person_id", "label")
     return name_groups(person, members, "person_id", "label").toDF("person_id", "community_id", "community_size")
-
-
-def _heaviest_label(votes: DataFrame, voter: str) -> DataFrame:
-    """Weights are whole numbers, so a label's hash, scaled to under a half, breaks ties and nothing else."""
-    tallies = votes.groupBy(voter, "label").agg((F.sum("weight") + F.col("label") / 2.0**65).alias("weight"))
-    return tallies.groupBy(voter).agg(F.max_by("label", "weight").alias("label"))
