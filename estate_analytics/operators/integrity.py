@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.bitsets import bitset
 from estate_analytics.functions.keys import match_key
 from estate_analytics.operators.joins import lookup
 
@@ -46,6 +47,17 @@ def key_violations(batch: DataFrame, key: Sequence[str], stored: DataFrame | Non
     return judged.where("batch_rows > 0 AND rule IS NOT NULL")
 
 
+def are_unique_numbers(rows: DataFrame, column: str) -> bool:
+    """Whether a column of whole numbers has no null and no value twice.
+
+    Every 64 consecutive numbers share one bitset, so serial numbers shuffle far fewer rows than a count per value.
+    """
+    blocks = rows.groupBy(F.shiftright(column, 6)).agg(
+        F.count("*").alias("rows"), F.bit_count(bitset(F.col(column).bitwiseAND(63))).alias("numbers")
+    )
+    return not blocks.where("rows IS DISTINCT FROM numbers").count()
+
+
 def shared_values(rows: DataFrame, column: str, row_id: str) -> DataFrame:
     """Value and id of each row whose non-null value others have too, with their ``first_id`` and ``holders``."""
     values = rows.select(row_id, comparable(rows, column)).dropna(subset=column)

@@ -10,6 +10,8 @@ from estate_analytics.sources.workspace import materialize, materialize_and_coun
 
 TILE_ROWS = 500
 TILES_PER_PARTITION = 8
+# The most stored bytes of a table that one task is asked to hold as a hash table, which cannot spill.
+HASHED_BYTES = 16 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +30,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_hash")
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """Mark the table of a :func:`lookup` as the side to hold in memory, so that the many rows stream past it unsorted.
+
+    A table that Spark would broadcast stays as it is, and so does one whose partitions might not fit a task.
+    """
+    fits_tasks = _estimated_bytes(table) <= HASHED_BYTES * _partitions(table)
+    return table.hint("shuffle_hash") if fits_tasks and not is_broadcast(table) else table
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds the table small enough to join it without shuffling the other side."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def matching(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a long ``history`` whose key occurs in ``batch``.
 

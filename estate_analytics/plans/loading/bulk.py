@@ -13,7 +13,7 @@ from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.keys import match_key
 from estate_analytics.functions.parsing import conform
 from estate_analytics.model import Field, Table, sealed_names
-from estate_analytics.operators.integrity import key_violations
+from estate_analytics.operators.integrity import are_unique_numbers, key_violations
 from estate_analytics.operators.joins import union_all
 from estate_analytics.operators.numbering import next_number, number_rows
 from estate_analytics.plans.loading.screening import reject_repeats, screen
@@ -128,7 +128,11 @@ def _load_table(database: Database, name: str, rows: DataFrame, as_of: date, cip
 
 def _may_repeat_keys(rows: DataFrame, stored: DataFrame, table: Table) -> bool:
     key = [field.name for field in table.key]
-    return rows.select(key).dtypes != stored.select(key).dtypes or not key_violations(rows, key, stored).isEmpty()
+    if rows.select(key).dtypes != stored.select(key).dtypes:
+        return True
+    if table.identity:
+        return not are_unique_numbers(rows.select(key).union(stored.select(key)), key[0])
+    return not key_violations(rows, key, stored).isEmpty()
 
 
 def screen_against(

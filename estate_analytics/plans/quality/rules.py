@@ -11,7 +11,7 @@ from estate_analytics.functions.keys import significant_length
 from estate_analytics.functions.parsing import PARSERS
 from estate_analytics.model import STORED_TABLES, Field, Table
 from estate_analytics.operators.integrity import any_null, comparable
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.joins import hashed, lookup
 from estate_analytics.plans import facts
 
 
@@ -58,5 +58,5 @@ def join_parents(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
         if table.needs_contract and field.parent == "service":
             parent, extra = facts.terms_table(parent, parents["contractor"], key, "contract_end"), ["contract_end"]
         known = parent.select(comparable(parent, key), key, *extra).toDF("_key", f"_parent_{field.name}", *extra)
-        rows = lookup(rows.withColumn("_key", comparable(rows, field.name)), known, "_key", "left").drop("_key")
+        rows = lookup(rows.withColumn("_key", comparable(rows, field.name)), hashed(known), "_key", "left").drop("_key")
     return rows

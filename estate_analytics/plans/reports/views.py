@@ -62,14 +62,24 @@ _TOTALS = f"""
     FROM {{db}}.monthly_bill b JOIN {{db}}.service s ON {_same("b.service_id", "s.service_id")}
     GROUP BY 1
 """
+# The bills stream past hash tables of their parents and are never sorted. Every billed apartment has a total, so the
+# outer join changes no row; it lets Spark leave out the second pass over the bills when the total is not asked for.
 _BILL_DETAILS = f"""
-    SELECT b.receipt_no, b.bill_date, s.cost, a.apartment_no, CAST(t.total AS {TOTAL_TYPE}) AS total_so_far,
-           s.service_id, s.service_name, c.contractor_id, c.contract_end
-    FROM {{db}}.monthly_bill b
-    JOIN ({{db}}.apartment a JOIN ({_TOTALS}) t ON lower(rtrim(a.apartment_no)) = t.apartment_key)
-        ON {_same("b.apartment_no", "a.apartment_no")}
-    JOIN ({{db}}.service s JOIN {{db}}.contractor c ON {_same("s.contractor_id", "c.contractor_id")})
-        ON {_same("b.service_id", "s.service_id")}
+    SELECT /*+ SHUFFLE_HASH(homes, terms) */
+           b.receipt_no, b.bill_date, terms.cost, homes.apartment_no, CAST(homes.total AS {TOTAL_TYPE}) AS total_so_far,
+           terms.service_id, terms.service_name, terms.contractor_id, terms.contract_end
+    FROM (
+        SELECT *, lower(rtrim(apartment_no)) AS apartment_key, lower(rtrim(service_id)) AS service_key
+        FROM {{db}}.monthly_bill
+    ) b
+    JOIN (
+        SELECT a.apartment_no, t.total
+        FROM {{db}}.apartment a LEFT JOIN ({_TOTALS}) t ON lower(rtrim(a.apartment_no)) = t.apartment_key
+    ) homes ON {_equal("b.apartment_key", "lower(rtrim(homes.apartment_no))")}
+    JOIN (
+        SELECT s.service_id, s.service_name, s.cost, c.contractor_id, c.contract_end
+        FROM {{db}}.service s JOIN {{db}}.contractor c ON {_same("s.contractor_id", "c.contractor_id")}
+    ) terms ON {_equal("b.service_key", "lower(rtrim(terms.service_id))")}
 """
 _SPENDING = f"""
     SELECT s.service_id, s.service_name, s.contractor_id,

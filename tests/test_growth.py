@@ -1,12 +1,19 @@
 """What the jobs shuffle, write and hold in memory as their input grows."""
 
+import re
+
 import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from estate_analytics.operators import integrity, joins
 from estate_analytics.plans.community import jobs as community
+from estate_analytics.plans.loading import bulk
+from estate_analytics.plans.reports import views
+from estate_analytics.sources.database import Database
 from tests.comparison import rows_of
-from tests.tables import write_tables
+from tests.tables import frame, small_portfolio, write_tables
+from tests.test_plans import AS_IF_HUGE, executed_plan
 
 
 @pytest.fixture
@@ -33,3 +40,35 @@ def test_settled_circles_are_not_rewritten_while_one_is_still_forming(spark, tmp
     found = rows_of(community.resident_communities(spark, write_tables(tmp_path, tables)))
     assert found == [(n, 0, len(chain)) for n in chain] + [(n, n - n % 5, 5) for n in settled]
     assert sum(written) < 8 * len(settled)
+
+
+@pytest.fixture
+def database(spark, folder, cipher) -> Database:
+    database, tables = Database(folder, views.VIEW_TABLES).create(), small_portfolio()
+    bulk.copy_tables(database, {name: frame(spark, name, tables[name]) for name in database.tables}, cipher)
+    return database
+
+
+def test_detail_view_never_sorts_the_bills_and_totals_them_only_on_demand(database, configured):
+    views.create_report_views(database)
+    with configured(AS_IF_HUGE):
+        plan = executed_plan(database.read("monthly_bill_details").drop("total_so_far"))
+    assert len(re.findall(r"FileScan parquet \S+\.monthly_bill\[", plan)) == 1
+    assert plan.count("ShuffledHashJoin") == 2
+
+
+def test_table_is_hashed_only_if_too_large_to_broadcast_and_small_enough_to_hold(spark, configured, monkeypatch):
+    def plan() -> str:
+        return executed_plan(joins.lookup(spark.range(900), joins.hashed(spark.range(100)), "id", "left"))
+
+    assert "BroadcastHashJoin" in plan()
+    with configured(AS_IF_HUGE):
+        assert "ShuffledHashJoin" in plan()
+        monkeypatch.setattr(joins, "HASHED_BYTES", 1)
+        assert "SortMergeJoin" in plan()
+
+
+@pytest.mark.parametrize("extra", [[], [63], [-1], [-(2**63)], [None]])
+def test_any_repeated_or_missing_number_is_noticed(spark, extra):
+    numbers = frame(spark, "n bigint", [(n,) for n in (*range(-130, 130), -(2**63), 2**63 - 1, *extra)])
+    assert integrity.are_unique_numbers(numbers, "n") == (not extra)
