@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.sources.workspace import materialize, materialize_and_count
 
+TASK_ROWS = 1_000_000
 TILE_ROWS = 500
 TILES_PER_PARTITION = 8
 # The most stored bytes of a table that one task is asked to hold as a hash table, which cannot spill.
@@ -85,9 +87,13 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     return others.unionByName(tiled.drop("_rows", "_columns"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that costs far more than its input size suggests."""
-    return rows.repartition(_partitions(rows), *keys)
+def spread(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
+    """Hash rows over all shuffle partitions, ahead of a step that costs far more than its input size suggests.
+
+    ``size`` is the number of rows that the step will hold. More partitions are taken if that keeps a task's share of
+    them within ``TASK_ROWS``, so its memory does not grow with the input.
+    """
+    return rows.repartition(max(_partitions(rows), math.ceil(size / TASK_ROWS)), *keys)
 
 
 def _partitions(rows: DataFrame) -> int:

@@ -44,20 +44,55 @@ def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, small_
     up to ``small_group`` texts use k = 1. Larger ones use k = 2, which takes more signatures but matches far fewer
     strangers.
     """
-    distinct = rows.select(group, F.col(text).alias("_text")).dropna().distinct()
-    sizes = distinct.groupBy(group).agg((F.count("*") <= small_group).alias("_is_small"))
-    texts = materialize(spread(lookup(distinct, sizes, group, "left"), group, "_text"))
+    texts, count = materialize_and_count(rows.select(group, F.col(text).alias("_text")).dropna().distinct())
+    large, any_large = materialize_and_count(texts.groupBy(group).count().where(F.col("count") > small_group))
+    pairs = _candidates_in_small_groups(lookup(texts, large, group, "left_anti"), group, max_edits, count)
+    found = _within_edits(pairs, group, max_edits)
+    if any_large:
+        pairs = _candidates_in_large_groups(lookup(texts, large, group, "left_semi"), group, max_edits)
+        found = found.unionByName(_within_edits(pairs, group, max_edits))
+    return found
+
+
+def _candidates_in_small_groups(texts: DataFrame, group: str, max_edits: int, most_texts: int) -> DataFrame:
+    """A group's texts go to one task before they are signed, so the many signatures meet there without a shuffle."""
+    landings = _landings(max_edits, 1)
+    signed = _signed(spread(texts, group, size=most_texts * len(landings)), group, landings)
+    signers = signed.groupBy(group, "_signature").agg(
+        F.collect_list(F.when(F.col("_is_in_place"), F.col("_text"))).alias("_shorter"),
+        F.collect_list("_text").alias("_longer"),
+    )
+    return (
+        signers.where("size(_longer) > 1")
+        .select(group, F.array_distinct("_longer").alias("_longer"), F.explode("_shorter").alias("text_a"))
+        .select(group, "text_a", F.explode("_longer").alias("text_b"))
+    )
+
+
+def _candidates_in_large_groups(texts: DataFrame, group: str, max_edits: int) -> DataFrame:
+    """The signatures are shuffled and crowded ones tiled, so no task has to hold a whole group."""
+    texts, landings = materialize(spread(texts, group, "_text")), _landings(max_edits, 2)
+    shorter = _signed(texts, group, [landing for landing in landings if landing.is_in_place])
+    return tiled_join(
+        _signed(texts, group, landings).selectExpr(group, "_text AS text_b", "_signature"),
+        shorter.selectExpr(group, "_text AS text_a", "_signature"),
+        [group, "_signature"],
+    )
+
+
+def _signed(texts: DataFrame, group: str, landings: Iterable[Landing]) -> DataFrame:
+    """Each text with its ``_signature`` under each of the landings."""
+    return texts.select(group, "_text", F.inline(_as_array(landings))).selectExpr(
+        group,
+        "_text",
+        f"xxhash64(length(_text) - growth, {_piece('first')}, {_piece('last')}) AS _signature",
+        "growth = 0 AND first_shift = 0 AND last_shift = 0 AS _is_in_place",
+    )
 
-    def signed(name: str, applies: Callable[[Landing], bool]) -> DataFrame:
-        coarse, fine = (_as_array(filter(applies, _landings(max_edits, kept))) for kept in (1, 2))
-        landed = texts.select(group, "_text", F.inline(F.when(F.col("_is_small"), coarse).otherwise(fine)))
-        signature = f"xxhash64(length(_text) - growth, {_piece('first')}, {_piece('last')})"
-        return landed.selectExpr(group, f"_text AS {name}", f"{signature} AS _signature")
 
-    shorter, longer = signed("text_a", lambda landing: landing.is_in_place), signed("text_b", lambda landing: True)
+def _within_edits(candidates: DataFrame, group: str, max_edits: int) -> DataFrame:
     return (
-        tiled_join(longer, shorter, [group, "_signature"])
-        .where("length(text_a) < length(text_b) OR text_a < text_b")
+        candidates.where("length(text_a) < length(text_b) OR text_a < text_b")
         .select(group, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .where("distance >= 0")
         .distinct()

@@ -49,7 +49,7 @@ def similar_names(person: DataFrame, apartment: DataFrame, building: DataFrame,
     matches = similar_texts(bearers, "building_id", "name", max_edits).unionByName(
         namesakes.selectExpr("building_id", "name AS text_a", "name AS text_b", "0 AS distance")
     )
-    halves = lookup(bearers.toDF("building_id", "text_a", "a"), matches, ["building_id", "text_a"])
+    halves = materialize(lookup(bearers.toDF("building_id", "text_a", "a"), matches, ["building_id", "text_a"]))
     pairs = tiled_join(halves, bearers.toDF("building_id", "text_b", "b"), ["building_id", "text_b"])
     return pairs.where("distance > 0 OR a.person_id < b.person_id").selectExpr(
         "least(a.person_id, b.person_id) AS person_a",

@@ -6,7 +6,7 @@ import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from estate_analytics.operators import integrity, joins
+from estate_analytics.operators import integrity, joins, similarity
 from estate_analytics.plans.community import jobs as community
 from estate_analytics.plans.loading import bulk
 from estate_analytics.plans.reports import views
@@ -72,3 +72,11 @@ def test_table_is_hashed_only_if_too_large_to_broadcast_and_small_enough_to_hold
 def test_any_repeated_or_missing_number_is_noticed(spark, extra):
     numbers = frame(spark, "n bigint", [(n,) for n in (*range(-130, 130), -(2**63), 2**63 - 1, *extra)])
     assert integrity.are_unique_numbers(numbers, "n") == (not extra)
+
+
+def test_signatures_of_small_groups_are_never_shuffled(spark, configured):
+    texts = frame(spark, "g int, text string", [(g, text) for g in range(20) for text in ("maple", "maples", "oak")])
+    with configured(AS_IF_HUGE):
+        pairs = similarity.similar_texts(texts, "g", "text", 2)
+        assert not re.search(r"Exchange .*_signature", executed_plan(pairs))
+        assert rows_of(pairs) == [(g, "maple", "maples", 1) for g in range(20)]
