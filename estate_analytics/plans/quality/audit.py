@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.parsing import is_valid_phone
 from estate_analytics.model import RAW_TABLES, Table
+from estate_analytics.operators.counting import count_by
 from estate_analytics.operators.integrity import any_null, comparable
 from estate_analytics.operators.joins import union_all
 from estate_analytics.plans import facts
@@ -50,7 +51,7 @@ def count_failures(rows: DataFrame, failures: Mapping[str, Column], weight: str
 
 
 def _audit_one(table: Table, dataset: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """All rules of a table from one scan, whose rows are counted by their faults, by their key and by their secret."""
+    """The rules on single rows take one scan that holds only counters; the key and the secret are counted by value."""
     rows = dataset[table.name]
     failures = {
         "required": rules.lacks_value(table.fields),
@@ -62,19 +63,16 @@ def _audit_one(table: Table, dataset: Mapping[str, DataFrame], as_of: date) -> D
         failures["phone"] = ~is_valid_phone(F.col(table.phone))
     if table.needs_contract:
         failures["contract"] = ~facts.contract_runs(as_of)
-    key, secret = [field.name for field in table.key], [table.secret] if table.secret else []
-    faults = F.struct(*(fails.alias(rule) for rule, fails in failures.items())).alias("_faults")
-    judged = rules.join_parents(rows, table, dataset).select(faults, *(comparable(rows, name) for name in key + secret))
-    groupings = [columns for columns in (["_faults"], key, secret) if columns]
-    counts = judged.groupingSets(groupings, *judged.columns).agg(
-        F.count("*").alias("count"), (F.grouping(key[0]) == 0).alias("_by_key")
-    )
-    is_repeated = F.expr("count > 1")
-    failing_groups = {
-        **{rule: F.col("_faults")[rule] for rule in failures},
-        "key": F.col("_by_key") & (is_repeated | any_null(key)),
-        **{name: is_repeated & F.isnotnull(name) for name in secret},
-    }
-    # Each grouping has counted every row.
-    rows_checked = F.expr(f"rows_checked DIV {len(groupings)}")
-    return count_failures(counts, failing_groups, "count").withColumn("rows_checked", rows_checked)
+    key, is_repeated = [field.name for field in table.key], F.expr("count > 1")
+    tallies = [
+        count_failures(rules.join_parents(rows, table, dataset), failures),
+        count_failures(_holders(rows, key), {"key": is_repeated | any_null(key)}, "count"),
+    ]
+    if secret := table.secret:
+        tallies.append(count_failures(_holders(rows, [secret]), {secret: is_repeated & F.isnotnull(secret)}, "count"))
+    return union_all(tallies)
+
+
+def _holders(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``count`` of rows that hold each value of the columns."""
+    return count_by(rows.select(*(comparable(rows, name) for name in columns)), columns)

@@ -5,14 +5,17 @@ import re
 import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from estate_analytics.operators import integrity, joins, similarity
+from estate_analytics.operators import counting, integrity, joins, similarity
 from estate_analytics.plans.community import jobs as community
 from estate_analytics.plans.loading import bulk
+from estate_analytics.plans.quality.audit import audit
 from estate_analytics.plans.reports import views
 from estate_analytics.sources.database import Database
+from estate_analytics.sources.raw import read_dataset
 from tests.comparison import rows_of
-from tests.tables import frame, small_portfolio, write_tables
+from tests.tables import TODAY, frame, small_portfolio, write_tables
 from tests.test_plans import AS_IF_HUGE, executed_plan
 
 
@@ -80,3 +83,20 @@ def test_signatures_of_small_groups_are_never_shuffled(spark, configured):
         pairs = similarity.similar_texts(texts, "g", "text", 2)
         assert not re.search(r"Exchange .*_signature", executed_plan(pairs))
         assert rows_of(pairs) == [(g, "maple", "maples", 1) for g in range(20)]
+
+
+def test_counting_tasks_stay_small_and_hot_keys_are_combined_first(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    monkeypatch.setattr(counting, "CROWDED_ROWS", 100)
+    counts = counting.count_by(spark.range(30_000).selectExpr("if(id < 20000, id, NULL) AS k"), ["k"])
+    assert rows_of(counts) == [(None, 10_000), *((k, 1) for k in range(20_000))]
+    assert "partial_count" in executed_plan(counts)
+    assert max(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+
+
+def test_audit_counts_keys_in_as_many_tasks_as_the_table_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    data_dir = write_tables(tmp_path, {"building": [(n % 290, "1 Invented Row") for n in range(300)]})
+    tallies = audit(read_dataset(spark, data_dir, ["building"]), TODAY)
+    assert re.search(r"hashpartitioning\(building_id#\w+, 30\)", executed_plan(tallies))
+    assert ("building", "key", 300, 20, False) in rows_of(tallies)
