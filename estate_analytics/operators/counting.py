@@ -1,11 +1,11 @@
-"""Counting by keys that are mostly distinct, in bounded memory."""
+"""Counting and joining by keys that are mostly distinct, in tasks of a bounded size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import spread
+from estate_analytics.operators.joins import hashed, is_broadcast, lookup, spread
 
 BUCKETS = 4096
 CROWDED_ROWS = 100_000
@@ -18,11 +18,30 @@ def count_by(rows: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
     Here the rows are dealt to tasks of a fixed size and counted there. A first pass over hash buckets finds where the
     hot keys are; only the rows of those buckets are combined beforehand, so no task receives all rows of a hot key.
     """
-    columns, bucket = [*keys, *details], F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    total = sum(sizes.values())
+    columns, (total, is_crowded) = [*keys, *details], _crowding(rows, keys)
     counted = rows.select(*columns, F.lit(1).cast("bigint").alias("count"))
-    if crowded := [number for number, size in sizes.items() if size > CROWDED_ROWS + 2 * total / BUCKETS]:
-        combined = rows.where(bucket.isin(crowded)).groupBy(*columns).count()
-        counted = counted.where(~bucket.isin(crowded)).union(combined)
+    if is_crowded is not None:
+        counted = counted.where(~is_crowded).union(rows.where(is_crowded).groupBy(*columns).count())
     return spread(counted, *keys, size=total).groupBy(*columns).agg(F.sum("count").alias("count"))
+
+
+def sorted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` that, unless the table is broadcast, sorts the rows by ``key`` in tasks of a fixed size.
+
+    Sorted, the joined rows take about half the space in a later shuffle. The rows of hot keys take the usual join.
+    """
+    if is_broadcast(table):
+        return lookup(rows, table, key)
+    total, is_crowded = _crowding(rows, [key])
+    others = rows if is_crowded is None else rows.where(~is_crowded)
+    joined = spread(others, key, size=total).join(table.hint("merge"), key)
+    return joined if is_crowded is None else joined.unionByName(lookup(rows.where(is_crowded), hashed(table), key))
+
+
+def _crowding(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
+    """The number of rows, and whether a row's hash bucket holds a hot key; ``None`` if no bucket does."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = [number for number, size in sizes.items() if size > CROWDED_ROWS + 2 * total / BUCKETS]
+    return total, bucket.isin(crowded) if crowded else None

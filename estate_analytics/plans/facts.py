@@ -14,7 +14,7 @@ from estate_analytics.functions.money import sum_money
 from estate_analytics.functions.parsing import conform
 from estate_analytics.functions.periods import month_start
 from estate_analytics.model import COMMUNITY_EVENT
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.joins import hashed, lookup
 from estate_analytics.sources.workspace import materialize
 
 
@@ -68,7 +68,7 @@ def with_cost(rows: DataFrame, service: DataFrame) -> DataFrame:
 
     Bills store no amount, so a change of price reprices the whole history.
     """
-    return lookup(rows, keyed_services(service).select("service_key", "cost"), "service_key", "left")
+    return lookup(rows, hashed(keyed_services(service).select("service_key", "cost")), "service_key", "left")
 
 
 def priced_bills(bill: DataFrame, service: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.model import TOTAL_TYPE
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.counting import sorted_lookup
+from estate_analytics.operators.joins import hashed, lookup
 from estate_analytics.operators.ordering import rank_descending
 from estate_analytics.plans import facts
 from estate_analytics.plans.reports.computed import apartment_costs
@@ -21,7 +22,8 @@ def monthly_bill_details(bill: DataFrame, apartment: DataFrame, service: DataFra
     """
     totals = materialize(facts.of_known_apartments(apartment_costs(bill, service), apartment, "apartment_no"))
     terms = facts.terms_table(service, contractor, *SERVICE_COLUMNS, "cost", "contract_end", how="inner")
-    return lookup(lookup(facts.keyed_bills(bill), totals, "apartment_key"), terms, "service_key").select(
+    housed = sorted_lookup(facts.keyed_bills(bill), totals, "apartment_key")
+    return lookup(housed, hashed(terms), "service_key").select(
         "receipt_no",
         "bill_date",
         "cost",

@@ -11,11 +11,12 @@ from estate_analytics.operators import counting, integrity, joins, similarity
 from estate_analytics.plans.community import jobs as community
 from estate_analytics.plans.loading import bulk
 from estate_analytics.plans.quality.audit import audit
+from estate_analytics.plans.reports import jobs as reports
 from estate_analytics.plans.reports import views
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import read_dataset
-from tests.comparison import rows_of
-from tests.tables import TODAY, frame, small_portfolio, write_tables
+from tests.comparison import assert_meets_specification, rows_of
+from tests.tables import NOON, TODAY, frame, small_portfolio, write_tables
 from tests.test_plans import AS_IF_HUGE, executed_plan
 
 
@@ -100,3 +101,16 @@ def test_audit_counts_keys_in_as_many_tasks_as_the_table_needs(spark, tmp_path,
     tallies = audit(read_dataset(spark, data_dir, ["building"]), TODAY)
     assert re.search(r"hashpartitioning\(building_id#\w+, 30\)", executed_plan(tallies))
     assert ("building", "key", 300, 20, False) in rows_of(tallies)
+
+
+@pytest.mark.parametrize("crowded_rows", [100, 1000])
+def test_detail_report_sorts_the_bills_only_in_small_tasks(spark, tmp_path, configured, monkeypatch, crowded_rows):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    monkeypatch.setattr(counting, "CROWDED_ROWS", crowded_rows)
+    bills = [(n, TODAY, "a101 " if n % 2 else f"A10{n % 9}", "S01", 1, NOON) for n in range(400)]
+    data_dir = write_tables(tmp_path, small_portfolio() | {"monthly_bill": bills})
+    with configured(AS_IF_HUGE):
+        details = reports.monthly_bill_details(spark, data_dir)
+        plan = executed_plan(details)
+        assert assert_meets_specification(reports.monthly_bill_details, details, data_dir) > 300
+    assert plan.count("SortMergeJoin") == 1 and re.search(r"hashpartitioning\(apartment_key#\w+, 40\)", plan)
