@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.bitsets import bitset
 from estate_analytics.functions.keys import match_key
 from estate_analytics.operators.joins import lookup
+from estate_analytics.sources.workspace import materialize
 
 
 def comparable(rows: DataFrame, column: str) -> Column:
@@ -58,6 +59,16 @@ def are_unique_numbers(rows: DataFrame, column: str) -> bool:
     return not blocks.where("rows IS DISTINCT FROM numbers").count()
 
 
+def drop_copies(rows: DataFrame, number: str) -> DataFrame:
+    """The distinct rows. Only rows that share the whole ``number`` can be copies, so the others are not compared."""
+    if are_unique_numbers(rows, number):
+        return rows
+    repeated = materialize(rows.groupBy(number).count().where("count > 1").select(F.col(number).alias("_repeated")))
+    is_repeated = F.col(number).eqNullSafe(F.col("_repeated"))
+    compared = materialize(rows.join(repeated, is_repeated, "left_semi").distinct())
+    return rows.join(repeated, is_repeated, "left_anti").union(compared)
+
+
 def shared_values(rows: DataFrame, column: str, row_id: str) -> DataFrame:
     """Value and id of each row whose non-null value others have too, with their ``first_id`` and ``holders``."""
     values = rows.select(row_id, comparable(rows, column)).dropna(subset=column)

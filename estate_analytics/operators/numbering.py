@@ -12,16 +12,17 @@ from estate_analytics.sources.workspace import materialize
 SHIFTS = pa.schema({"_slice": pa.int32(), "_shift": pa.int64()})
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1, *, drop: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name`` = start, start + 1, ... in the given order, however the input is ordered or split.
 
     The rows are sorted across the cluster, counted off within each sorted slice, and materialized so that the
     slices cannot change. Each slice is then shifted by the number of rows in the slices before it. Rows that
-    tie in ``order_by`` get their numbers in any order.
+    tie in ``order_by`` get their numbers in any order. The columns in ``drop`` serve only the order and are not kept.
     """
-    sliced = materialize(
-        rows.orderBy(*order_by).withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    ordered = rows.orderBy(*order_by).drop(*drop)
+    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     # There is at most one slice per shuffle partition, whatever the number of rows.
     slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min(name)).collect())
     starts = accumulate((size for _, size, _ in slices), initial=start)

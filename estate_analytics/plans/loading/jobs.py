@@ -14,6 +14,7 @@ from estate_analytics.concurrency import run_together
 from estate_analytics.functions.crypto import Cipher
 from estate_analytics.functions.periods import is_before
 from estate_analytics.model import RAW_TABLES
+from estate_analytics.operators.integrity import drop_copies
 from estate_analytics.operators.joins import union_all
 from estate_analytics.operators.numbering import next_number
 from estate_analytics.plans.loading import bills, bulk, publish, residents, standing_charges
@@ -89,7 +90,7 @@ def insert_bills_and_visits(
 
     def fill(name: str) -> DataFrame:
         identity, is_history = database.tables[name].key[0].name, is_before("received_at", cutoff)
-        rows = read_table(spark, data_dir, name).distinct()
+        rows = drop_copies(read_table(spark, data_dir, name), identity)
         bulk.load_tables(database, {name: rows.where(is_history)}, today)
         first_new = next_number(database.read(name), identity)
         later = rows.where(~is_history).select(F.col(identity).alias("position"), *business_columns[name])

@@ -114,3 +114,30 @@ def test_detail_report_sorts_the_bills_only_in_small_tasks(spark, tmp_path, conf
         plan = executed_plan(details)
         assert assert_meets_specification(reports.monthly_bill_details, details, data_dir) > 300
     assert plan.count("SortMergeJoin") == 1 and re.search(r"hashpartitioning\(apartment_key#\w+, 40\)", plan)
+
+
+@pytest.mark.parametrize("extra", [[(1, "a")], [(1, "b")], [(None, "a"), (None, "a"), (None, "b")], [(None, None)]])
+def test_only_whole_copies_are_dropped(spark, extra):
+    rows = frame(spark, "n bigint, text string", [(1, "a"), (2, "a"), *extra])
+    assert rows_of(integrity.drop_copies(rows, "n")) == rows_of(rows.distinct())
+
+
+def test_rows_with_unique_numbers_are_not_shuffled_to_drop_copies(spark):
+    rows = frame(spark, "n bigint, text string", [(n, "a") for n in range(100)])
+    assert "Exchange" not in executed_plan(integrity.drop_copies(rows, "n"))
+
+
+def test_generated_keys_are_not_written_out_to_be_compared(spark, database, written):
+    charges = frame(spark, "monthly_bill", small_portfolio()["monthly_bill"]).drop("receipt_no")
+    added = bulk.insert_rows(database, "monthly_bill", charges, as_of=TODAY, order_by=["bill_date"])
+    assert written.count(added) == 2
+    assert rows_of(database.read("monthly_bill").select("receipt_no")) == [(n + 1,) for n in range(2 * added)]
+
+
+def test_rows_are_judged_once_if_that_takes_a_shuffle(spark, database, configured, written):
+    bills = [(100 + n, TODAY, "a101 " if n % 4 else "nowhere", "S01", 2, NOON) for n in range(40)]
+    with configured(AS_IF_HUGE):
+        bulk.load_tables(database, {"monthly_bill": frame(spark, "monthly_bill", bills)}, TODAY)
+    assert written.count(len(bills)) == 1
+    assert database.read("monthly_bill").where("batch_id = 2 AND apartment_no = 'A101'").count() == 30
+    assert rows_of(database.quarantine("monthly_bill").read().select("reason")) == [("unknown_apartment",)] * 10
