@@ -11,18 +11,23 @@ BUCKETS = 4096
 CROWDED_ROWS = 100_000
 
 
-def count_by(rows: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
-    """The ``count`` of rows for each value of ``keys`` and ``details``, partitioned by ``keys``. Nulls group together.
+def count_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows for each value of ``keys``. Nulls group together."""
+    return deal_by(rows, keys).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def deal_by(rows: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
+    """``keys`` and ``details``, partitioned by ``keys``, with the ``count`` of equal rows that each row stands for.
 
     A plain aggregate first holds every distinct value of an input partition, which gains nothing where few repeat.
-    Here the rows are dealt to tasks of a fixed size and counted there. A first pass over hash buckets finds where the
+    Here the rows are dealt as they are to tasks of a fixed size. A first pass over hash buckets finds where the
     hot keys are; only the rows of those buckets are combined beforehand, so no task receives all rows of a hot key.
     """
     columns, (total, is_crowded) = [*keys, *details], _crowding(rows, keys)
     counted = rows.select(*columns, F.lit(1).cast("bigint").alias("count"))
     if is_crowded is not None:
         counted = counted.where(~is_crowded).union(rows.where(is_crowded).groupBy(*columns).count())
-    return spread(counted, *keys, size=total).groupBy(*columns).agg(F.sum("count").alias("count"))
+    return spread(counted, *keys, size=total)
 
 
 def sorted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """How apartments take up, keep and combine services.
 
-Bills are first reduced to the months they fall in, so every window here is bounded by the calendar.
+The bills of a hot key are first reduced to the months they fall in, so no window here grows with them.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.bitsets import bitset, count_members
 from estate_analytics.functions.money import as_total
 from estate_analytics.functions.periods import month_from_number, month_number
+from estate_analytics.operators.counting import deal_by
 from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.similarity import overlapping_sets
 from estate_analytics.plans import facts
@@ -26,19 +27,17 @@ MERGE_LANES = 256
 def subscription_spells(bill: DataFrame, apartment: DataFrame, service: DataFrame) -> DataFrame:
     """Each maximal run of two or more consecutive months in which an apartment was billed for a service."""
     # Within a run, the month and its place among the billed months rise together, so their difference is constant.
-    run = month_number("bill_month") - F.row_number().over(Window.partitionBy(*SUBSCRIPTION).orderBy("bill_month"))
+    run = month_number("bill_month") - F.dense_rank().over(Window.partitionBy(*SUBSCRIPTION).orderBy("bill_month"))
     spells = (
-        facts.dated(facts.keyed_bills(bill))
-        .groupBy(*SUBSCRIPTION, "bill_month")
-        .agg(F.count("*").alias("bills"))
+        deal_by(facts.dated(facts.keyed_bills(bill)), SUBSCRIPTION, "bill_month")
         .withColumn("run", run)
         .groupBy(*SUBSCRIPTION, "run")
         .agg(
             F.min("bill_month").alias("first_month"),
             F.max("bill_month").alias("last_month"),
-            F.count("*").cast("int").alias("months"),
-            F.sum("bills").alias("bills"),
+            F.sum("count").alias("bills"),
         )
+        .withColumn("months", month_number("last_month") - month_number("first_month") + 1)
         .where("months >= 2")
     )
     amount = as_total(F.expr("bills * cost")).alias("amount")

@@ -95,12 +95,12 @@ def service_months(bills: DataFrame) -> DataFrame:
 
 def of_known_apartments(rows: DataFrame, apartment: DataFrame, *columns: str) -> DataFrame:
     """The rows whose ``apartment_key`` is known, with the named columns of the apartment."""
-    return lookup(rows, keyed_apartments(apartment).select("apartment_key", *columns), "apartment_key")
+    return lookup(rows, hashed(keyed_apartments(apartment).select("apartment_key", *columns)), "apartment_key")
 
 
 def of_known_services(rows: DataFrame, service: DataFrame, *columns: str) -> DataFrame:
     """The rows whose ``service_key`` is known, with the named columns of the service."""
-    return lookup(rows, keyed_services(service).select("service_key", *columns), "service_key")
+    return lookup(rows, hashed(keyed_services(service).select("service_key", *columns)), "service_key")
 
 
 def of_known_persons(rows: DataFrame, person: DataFrame) -> DataFrame:

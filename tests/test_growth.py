@@ -1,6 +1,7 @@
 """What the jobs shuffle, write and hold in memory as their input grows."""
 
 import re
+from datetime import date
 
 import pyarrow.dataset as ds
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import counting, integrity, joins, similarity
+from estate_analytics.plans.billing import jobs as billing
 from estate_analytics.plans.community import jobs as community
 from estate_analytics.plans.loading import bulk
 from estate_analytics.plans.quality.audit import audit
@@ -141,3 +143,11 @@ def test_rows_are_judged_once_if_that_takes_a_shuffle(spark, database, configure
     assert written.count(len(bills)) == 1
     assert database.read("monthly_bill").where("batch_id = 2 AND apartment_no = 'A101'").count() == 30
     assert rows_of(database.quarantine("monthly_bill").read().select("reason")) == [("unknown_apartment",)] * 10
+
+
+def test_spells_take_one_shuffle_with_as_many_tasks_as_the_bills_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    bills = [(n, date(2023, n % 3 + 1, 5), "A101", "S01", 1, NOON) for n in range(300)]
+    spells = billing.subscription_spells(spark, write_tables(tmp_path, small_portfolio() | {"monthly_bill": bills}))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", executed_plan(spells)) == ["30"]
+    assert [row[:6] for row in rows_of(spells)] == [("A101", "S01", date(2023, 1, 1), date(2023, 3, 1), 3, 300)]
