@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import lookup, tiled_join, union_all
+from estate_analytics.operators.joins import lookup, spread, tiled_join, union_all
 from estate_analytics.plans import facts
 from estate_analytics.plans.predictions.features import kinds_by_popularity
 from estate_analytics.sources.workspace import materialize, materialize_and_count
@@ -14,6 +14,8 @@ from estate_analytics.sources.workspace import materialize, materialize_and_coun
 PRIOR_TAKERS = 10
 # Two kinds count as independent while the observed number is within this factor of the expected one.
 NOTABLE_LIFT = 1.1
+# A model of up to this many pairs of kinds is sent to every task. It affects the speed, never the result.
+BROADCAST_PAIRS = 500_000
 
 
 def suggest_services(
@@ -35,12 +37,9 @@ def suggest_services(
     usage = materialize(facts.of_known_apartments(periods, apartment, "apartment_no").drop("apartment_key"))
     kinds, kind_count = materialize_and_count(kinds_by_popularity(usage.where("used")))
     used = materialize(lookup(usage.where("used"), kinds, "kind").select("apartment_no", "place"))
-    evidence = tiled_join(used.toDF("apartment_no", "own"), _lifts(used, kinds, kind_count), ["own"]).drop("own")
-    related = materialize(_add_up(union_all([evidence, used.withColumn("used", F.lit(True))])))
-    reach = related.groupBy("apartment_no").agg(F.least(F.count("*") + count, F.lit(kind_count)).alias("reach"))
-    popular = reach.select("apartment_no", F.explode(F.sequence(F.lit(1), "reach")).alias("place"))
-    candidates = lookup(_add_up(union_all([related, popular])).where("used IS NULL"), kinds, "place")
-    score = _logarithm(F.col("takers")) + F.zeroifnull("lift")
+    related = _related(used, _lifts(used, kinds, kind_count), kinds)
+    candidates = lookup(_shortlist(related, count, kind_count), kinds, "place")
+    score = _logarithm(F.col("takers")) + F.col("lift")
     best_first = F.row_number().over(Window.partitionBy("apartment_no").orderBy(score.desc(), "place"))
     best = candidates.withColumn("suggestion_no", best_first).where(F.col("suggestion_no") <= count)
     checked = best.join(usage.where("NOT used"), ["apartment_no", "kind"], "left")
@@ -52,8 +51,37 @@ def _logarithm(value: Column) -> Column:
     return F.round(F.log(value) * 1e6).cast("bigint")
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("apartment_no", "place").agg(F.sum("lift").alias("lift"), F.max("used").alias("used"))
+def _related(used: DataFrame, lifts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each apartment's own kinds, marked ``used``, and those that depend on them, with ``lift`` and ``popularity``.
+
+    There are many times more of these than of the uses. So the uses are dealt out by apartment and the model comes to
+    them, which leaves nothing to shuffle afterwards. Only a model too large for that is joined in tiles.
+    """
+    own = kinds.selectExpr("place AS own", "place", "true AS used", "takers AS own_takers")
+    popularity = kinds.select("place", _logarithm(F.col("takers")).alias("popularity"))
+    model = materialize(lookup(union_all([lifts, own]), popularity, "place"))
+    pairs, size = model.agg(F.count("*"), F.zeroifnull(F.sum("own_takers"))).first()
+    uses, model = used.toDF("apartment_no", "own"), model.drop("own_takers")
+    if pairs <= BROADCAST_PAIRS:
+        evidence = spread(uses, "apartment_no", size=size).join(F.broadcast(model), "own")
+    else:
+        evidence = tiled_join(uses, model, ["own"])
+    return evidence.groupBy("apartment_no", "place").agg(
+        F.sum("lift").alias("lift"), F.max("popularity").alias("popularity"), F.max("used").alias("used")
+    )
+
+
+def _shortlist(related: DataFrame, count: int, kind_count: int) -> DataFrame:
+    """``place`` and ``lift`` of each apartment's ``count`` best unused related kinds and ``count`` best other ones."""
+    standing = F.struct((-F.col("popularity") - F.col("lift")).alias("order"), "place", "lift")
+    gathered = related.groupBy("apartment_no").agg(
+        F.collect_list("place").alias("places"),
+        F.slice(F.sort_array(F.collect_list(F.when(F.isnull("used"), standing))), 1, count).alias("best"),
+    )
+    popular = F.sequence(F.lit(1).cast("bigint"), F.least(F.size("places") + count, F.lit(kind_count)))
+    independent = F.slice(F.array_except(popular, "places"), 1, count)
+    listed = gathered.select("apartment_no", "best.lift", F.posexplode(F.concat("best.place", independent)))
+    return listed.selectExpr("apartment_no", "col AS place", "zeroifnull(get(lift, pos)) AS lift")
 
 
 def _lifts(used: DataFrame, kinds: DataFrame, kind_count: int) -> DataFrame:
@@ -70,4 +98,4 @@ def _lifts(used: DataFrame, kinds: DataFrame, kind_count: int) -> DataFrame:
     sized = lookup(counted, kinds.selectExpr("place AS own", "takers AS own_takers"), "own")
     by_chance = F.col("takers") / apartments * F.col("own_takers")
     lift = _logarithm((F.col("together") + PRIOR_TAKERS) / (by_chance + PRIOR_TAKERS)).alias("lift")
-    return materialize(sized.select("own", "place", lift).where(F.abs("lift") >= _logarithm(F.lit(NOTABLE_LIFT))))
+    return sized.select("own", "own_takers", "place", lift).where(F.abs("lift") >= _logarithm(F.lit(NOTABLE_LIFT)))

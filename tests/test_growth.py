@@ -1,5 +1,6 @@
 """What the jobs shuffle, write and hold in memory as their input grows."""
 
+import random
 import re
 from datetime import date
 
@@ -12,6 +13,8 @@ from estate_analytics.operators import counting, integrity, joins, similarity
 from estate_analytics.plans.billing import jobs as billing
 from estate_analytics.plans.community import jobs as community
 from estate_analytics.plans.loading import bulk
+from estate_analytics.plans.predictions import jobs as predictions
+from estate_analytics.plans.predictions import suggestions
 from estate_analytics.plans.quality.audit import audit
 from estate_analytics.plans.reports import jobs as reports
 from estate_analytics.plans.reports import views
@@ -151,3 +154,18 @@ def test_spells_take_one_shuffle_with_as_many_tasks_as_the_bills_need(spark, tmp
     spells = billing.subscription_spells(spark, write_tables(tmp_path, small_portfolio() | {"monthly_bill": bills}))
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", executed_plan(spells)) == ["30"]
     assert [row[:6] for row in rows_of(spells)] == [("A101", "S01", date(2023, 1, 1), date(2023, 3, 1), 3, 300)]
+
+
+def test_suggestions_are_scored_without_storing_every_candidate(spark, tmp_path, written, monkeypatch):
+    chance, units = random.Random(5), range(400)
+    uses = [(f"A{unit}", f"K{kind}") for unit in units for kind in chance.sample(range(unit % 2, 30, 2), 4)]
+    tables = {
+        "apartment": [(f"A{unit}", 1, 1) for unit in units],
+        "service": [(f"K{kind}", f"K{kind}", None, None) for kind in range(30)],
+        "monthly_bill": [(n, date(2022, 5, 1), *use, 1, NOON) for n, use in enumerate(uses)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    found = rows_of(predictions.recommend_services(spark, data_dir))
+    assert len(found) == 3 * len(units) and max(written) <= len(uses)
+    monkeypatch.setattr(suggestions, "BROADCAST_PAIRS", 0)
+    assert rows_of(predictions.recommend_services(spark, data_dir)) == found
