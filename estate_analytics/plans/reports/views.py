@@ -5,11 +5,10 @@ list it was created with and go stale after the next insert.
 """
 
 import logging
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from estate_analytics.concurrency import run_together
 from estate_analytics.model import TOTAL_TYPE
 from estate_analytics.operators.joins import union_all
 from estate_analytics.operators.ordering import BANDS_PER_DOUBLING, LAST_BAND, LAST_TIER
@@ -41,11 +40,11 @@ def _ranked(query: str, measure: str, name: str) -> str:
             FROM measured GROUP BY {measure}
         ),
         bands AS (
-            SELECT band, sum(size) OVER (PARTITION BY tier ORDER BY band NULLS FIRST) - size AS above
+            SELECT band, sum(size) OVER (PARTITION BY counted_in ORDER BY band NULLS FIRST) - size AS above
             FROM (
-                SELECT tier, band, sum(tied) AS size FROM ties GROUP BY tier, band
-                UNION ALL
-                SELECT explode(sequence(tier + 1, {LAST_TIER + 1})), NULL, sum(tied) FROM ties GROUP BY tier
+                SELECT band, sum(tied) AS size,
+                       explode(if(band IS NULL, sequence(tier + 1, {LAST_TIER + 1}), array(tier))) AS counted_in
+                FROM ties GROUP BY GROUPING SETS ((tier, band), (tier))
             )
         ),
         ranks AS (
@@ -62,16 +61,19 @@ _TOTALS = f"""
     FROM {{db}}.monthly_bill b JOIN {{db}}.service s ON {_same("b.service_id", "s.service_id")}
     GROUP BY 1
 """
+# The detail and spending views join these to the apartments in the same way, so that a query that reads the same
+# columns of the bills through both scans and shuffles them only once.
+_KEYED_BILLS = """
+    SELECT *, lower(rtrim(apartment_no)) AS apartment_key, lower(rtrim(service_id)) AS service_key
+    FROM {db}.monthly_bill
+"""
 # The bills stream past hash tables of their parents and are never sorted. Every billed apartment has a total, so the
 # outer join changes no row; it lets Spark leave out the second pass over the bills when the total is not asked for.
 _BILL_DETAILS = f"""
     SELECT /*+ SHUFFLE_HASH(homes, terms) */
            b.receipt_no, b.bill_date, terms.cost, homes.apartment_no, CAST(homes.total AS {TOTAL_TYPE}) AS total_so_far,
            terms.service_id, terms.service_name, terms.contractor_id, terms.contract_end
-    FROM (
-        SELECT *, lower(rtrim(apartment_no)) AS apartment_key, lower(rtrim(service_id)) AS service_key
-        FROM {{db}}.monthly_bill
-    ) b
+    FROM ({_KEYED_BILLS}) b
     JOIN (
         SELECT a.apartment_no, t.total
         FROM {{db}}.apartment a LEFT JOIN ({_TOTALS}) t ON lower(rtrim(a.apartment_no)) = t.apartment_key
@@ -85,8 +87,9 @@ _SPENDING = f"""
     SELECT s.service_id, s.service_name, s.contractor_id,
            CAST(u.times_used * s.cost AS {TOTAL_TYPE}) AS total_amount, u.times_used
     FROM (
-        SELECT lower(rtrim(b.service_id)) AS service_key, count(*) AS times_used
-        FROM {{db}}.monthly_bill b LEFT SEMI JOIN {{db}}.apartment a ON {_same("b.apartment_no", "a.apartment_no")}
+        SELECT /*+ SHUFFLE_HASH(a) */ b.service_key, count(*) AS times_used
+        FROM ({_KEYED_BILLS}) b
+        LEFT SEMI JOIN {{db}}.apartment a ON {_equal("b.apartment_key", "lower(rtrim(a.apartment_no))")}
         GROUP BY 1
     ) u
     JOIN {{db}}.service s ON u.service_key = lower(rtrim(s.service_id))
@@ -130,12 +133,20 @@ def create_report_views(database: Database) -> None:
 
 
 def read_all(database: Database, wanted: DataFrame, *others: str) -> DataFrame:
-    """Keep what ``wanted`` shows now, and meanwhile log the size of the ``others`` among the views."""
+    """Keep what ``wanted`` shows now, and meanwhile log the size of the ``others`` among the views.
 
-    def log_size(name: str) -> None:
-        log.info("view %s has %d rows", name, database.read(name).count())
-
-    return run_together(database.spark, [partial(materialize, wanted), *(partial(log_size, n) for n in others)])[0]
+    All are read in one query, in which Spark runs the scans and shuffles that they have in common only once.
+    """
+    if not others:
+        return materialize(wanted)
+    counts = (database.read(name).selectExpr(f"'{name}' AS _view", "count(*) AS _size") for name in others)
+    sizes = (F.max(F.when(F.col("_view") == name, F.col("_size"))).alias(name) for name in others)
+    observation = Observation()
+    together = union_all([wanted, *counts]).observe(observation, *sizes)
+    kept = materialize(together.where("_view IS NULL").select(wanted.columns))
+    for name, size in observation.get.items():
+        log.info("view %s has %d rows", name, size)
+    return kept
 
 
 def snapshot(database: Database) -> DataFrame:
