apply_changes_and_report: repair the ranked views so they share a pass

Symptom: Creating the report views raised MISSING_ATTRIBUTES, so this query, load_and_report and register_views did not run at all. When it last ran, it scanned the bills three times after every change.
Evidence: Spark cannot resolve explode() in the same SELECT as GROUPING SETS. In the last working version (2190dc0), reading the views one by one took 50 of 91 million rows read on 4.9 million bills.
Fix: Sum the bands in a subquery and explode outside it. That lets the combined read of all four views run, in which the detail and spending views use one scan and one shuffle of the bills.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1776 -> 1529 s, shuffle 3.51 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 5.91 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 10032 -> 7436 s, shuffle 59.27 -> 54.21 GB, spill 3.44 -> 0.31 GB, read 42.07 -> 39.51 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1015 -> 906 MB; with hot keys, at 1 GB of input CPU 1650 -> 1609 s, shuffle 3.50 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 5.93 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 789 -> 789 MB.

@@ -42,9 +42,9 @@ def _ranked(query: str, measure: str, name: str) -> str:
         bands AS (
             SELECT band, sum(size) OVER (PARTITION BY counted_in ORDER BY band NULLS FIRST) - size AS above
             FROM (
-                SELECT band, sum(tied) AS size,
+                SELECT band, size,
                        explode(if(band IS NULL, sequence(tier + 1, {LAST_TIER + 1}), array(tier))) AS counted_in
-                FROM ties GROUP BY GROUPING SETS ((tier, band), (tier))
+                FROM (SELECT tier, band, sum(tied) AS size FROM ties GROUP BY GROUPING SETS ((tier, band), (tier)))
             )
         ),
         ranks AS (

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -12,6 +13,7 @@ from estate_analytics.plans.reports import views
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import read_dataset
 from tests.comparison import rows_of
+from tests.tables import NOON, TODAY, frame
 from tests.test_plans import AS_IF_HUGE
 
 
@@ -55,3 +57,21 @@ def test_views_that_are_read_together_share_a_pass_over_the_bills(
     spending = reports.highest_spending(spark, data_dir)
     expected = spending.selectExpr("'spending'", "service_id", "times_used", "total_amount", "spend_rank")
     assert rows_of(shown.where("report IS DISTINCT FROM 'attendance'")) == rows_of(expected)
+
+
+def test_views_rank_widely_spread_amounts_whatever_odd_bills_there_are(spark, folder):
+    costs = {"S1": 10**9, "S2": 1001, "S3": 1000, "S4": 1000, "S5": 1, "S6": 0, "S7": -300, "S8": None}
+    services = [(work, "Work", None if cost is None else Decimal(cost), None) for work, cost in costs.items()]
+    charges = [*(("A1", work) for work in costs), ("a1 ", "s5 "), (None, "S5"), ("unknown", "S6"), ("A1", None)]
+    tables = {
+        "apartment": [("A1", 1, 1), ("a1", 1, 1), (None, 1, 1)],
+        "service": services,
+        "monthly_bill": [(1, TODAY, unit, work, 1, NOON) for unit, work in charges],
+    }
+    database = Database(folder, views.VIEW_TABLES).create()
+    views.create_report_views(database)
+    bulk.copy_tables(database, {name: frame(spark, name, rows) for name, rows in tables.items()})
+    spend_ranks = dict(views.snapshot(database).select("row_key", "spend_rank").collect())
+    assert spend_ranks == dict(zip(costs, [1, 2, 3, 3, 5, 6, 7, 8]))
+    frequency_ranks = dict(database.read("service_frequency").select("service_id", "frequency_rank").collect())
+    assert frequency_ranks == dict.fromkeys(costs, 3) | {"S5": 1, "S6": 2}
