@@ -30,23 +30,27 @@ def deal_by(rows: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
     return spread(counted, *keys, size=total)
 
 
-def sorted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def sorted_lookup(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
     """An inner :func:`lookup` that, unless the table is broadcast, sorts the rows by ``key`` in tasks of a fixed size.
 
     Sorted, the joined rows take about half the space in a later shuffle. The rows of hot keys take the usual join.
+    Finding those takes a pass over the rows, unless ``counts`` is given: keys, each with a ``count`` of its rows.
     """
     if is_broadcast(table):
         return lookup(rows, table, key)
-    total, is_crowded = _crowding(rows, [key])
+    total, is_crowded = _crowding(rows, [key]) if counts is None else _crowding(counts, [key], weight="count")
     others = rows if is_crowded is None else rows.where(~is_crowded)
     joined = spread(others, key, size=total).join(table.hint("merge"), key)
     return joined if is_crowded is None else joined.unionByName(lookup(rows.where(is_crowded), hashed(table), key))
 
 
-def _crowding(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
-    """The number of rows, and whether a row's hash bucket holds a hot key; ``None`` if no bucket does."""
+def _crowding(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> tuple[int, Column | None]:
+    """The number of rows, and whether a row's hash bucket holds a hot key; ``None`` if no bucket does.
+
+    ``weight`` names a column that says how many rows each one stands for.
+    """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(rows.groupBy(bucket).agg(F.sum(weight) if weight else F.count("*")).collect())
     total = sum(sizes.values())
     crowded = [number for number, size in sizes.items() if size > CROWDED_ROWS + 2 * total / BUCKETS]
     return total, bucket.isin(crowded) if crowded else None

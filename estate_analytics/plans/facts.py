@@ -17,12 +17,32 @@ from estate_analytics.model import COMMUNITY_EVENT
 from estate_analytics.operators.joins import hashed, lookup
 from estate_analytics.sources.workspace import materialize
 
+TALLIED = "_tallied"
+
 
 def keyed_bills(bill: DataFrame) -> DataFrame:
     """Bills with ``apartment_key`` and ``service_key`` in place of their own spellings."""
     return to_keys(bill, "apartment_no", "service_id")
 
 
+def tally_bills(bill: DataFrame) -> DataFrame:
+    """One row for all bills of an ``apartment_no`` and ``service_id``, which recur month after month.
+
+    It can stand in for the bills wherever they only go into :func:`count_bills` and :func:`sum_costs`.
+    """
+    return bill.groupBy("apartment_no", "service_id").agg(F.count("*").alias(TALLIED))
+
+
+def count_bills(bills: DataFrame) -> Column:
+    """Aggregate: the number of single or tallied bills."""
+    return F.sum(TALLIED) if TALLIED in bills.columns else F.count("*")
+
+
+def sum_costs(priced: DataFrame) -> Column:
+    """Aggregate: the money that single or tallied bills stand for at their ``cost``."""
+    return sum_money(F.col("cost") * F.col(TALLIED) if TALLIED in priced.columns else "cost")
+
+
 def dated(bills: DataFrame) -> DataFrame:
     """The bills that have a date, with the first day of its month as ``bill_month``."""
     return bills.where("bill_date IS NOT NULL").withColumn("bill_month", month_start("bill_date"))

@@ -7,21 +7,16 @@ from pyspark.sql import DataFrame
 
 from estate_analytics.concurrency import run_together
 from estate_analytics.functions.crypto import Cipher
+from estate_analytics.plans import facts
 from estate_analytics.plans.loading.bulk import reload
 from estate_analytics.plans.reports import computed, routines, standing, views
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.raw import read_dataset, verify_schemas
 from estate_analytics.sources.stored import SnapshotTable
+from estate_analytics.sources.workspace import materialize
 
 REPORTING_TABLES = ("building", *views.VIEW_TABLES)
-REPORTS = {
-    "monthly_bill_details": (standing.monthly_bill_details, ("monthly_bill", "apartment", "service", "contractor")),
-    "highest_spending": (standing.highest_spending, ("monthly_bill", "apartment", "service")),
-    "service_frequency": (standing.service_frequency, ("monthly_bill", "service")),
-    "event_attendance": (standing.event_attendance, ("event_attendee", "person", "community_event", "apartment")),
-    "apartment_totals": (computed.with_service_total, ("apartment", "monthly_bill", "service")),
-}
 
 
 def load_and_publish(data_dir: str, output: Folder, as_of: date, cipher: Cipher) -> dict[str, DataFrame]:
@@ -39,13 +34,28 @@ def load_and_publish(data_dir: str, output: Folder, as_of: date, cipher: Cipher)
 
 
 def publish_reports(database: Database, folder: Folder) -> dict[str, DataFrame]:
-    """Write every report from the stored tables, and return them as read back."""
+    """Write every report from the stored tables, and return them as read back.
+
+    Only the detail report needs single bills. All counts and totals come from one tally of them.
+    """
+    bill, apartment, service, contractor = map(database.read, ("monthly_bill", "apartment", "service", "contractor"))
+    attendee, person, event = map(database.read, ("event_attendee", "person", "community_event"))
+    tally = materialize(facts.tally_bills(bill))
+    costs = materialize(computed.apartment_costs(tally, service))
+    reports = {
+        "monthly_bill_details": partial(
+            standing.monthly_bill_details, bill, apartment, service, contractor, costs=costs, tally=tally
+        ),
+        "highest_spending": partial(standing.highest_spending, tally, apartment, service),
+        "service_frequency": partial(standing.service_frequency, tally, service),
+        "event_attendance": partial(standing.event_attendance, attendee, person, event, apartment),
+        "apartment_totals": partial(computed.with_service_total, apartment, tally, service, costs=costs),
+    }
 
     def publish(name: str) -> DataFrame:
-        build, inputs = REPORTS[name]
-        report = build(*map(database.read, inputs))
+        report = reports[name]()
         published = SnapshotTable(folder / name, report.schema)
         published.replace(report)
         return published.read()
 
-    return dict(zip(REPORTS, run_together(database.spark, [partial(publish, name) for name in REPORTS])))
+    return dict(zip(reports, run_together(database.spark, [partial(publish, name) for name in reports])))

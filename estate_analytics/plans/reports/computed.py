@@ -14,13 +14,20 @@ from estate_analytics.sources.workspace import materialize
 
 
 def apartment_costs(bill: DataFrame, service: DataFrame) -> DataFrame:
-    """The all-time ``service_total`` of every billed ``apartment_key``, known or not."""
-    return facts.priced_bills(bill, service).groupBy("apartment_key").agg(sum_money("cost").alias("service_total"))
+    """The all-time ``service_total`` of every billed ``apartment_key``, known or not. The bills may be tallied."""
+    priced = facts.priced_bills(bill, service)
+    return priced.groupBy("apartment_key").agg(facts.sum_costs(priced).alias("service_total"))
 
 
-def with_service_total(rows: DataFrame, bill: DataFrame, service: DataFrame) -> DataFrame:
-    """Add ``service_total``, the all-time spend of each row's ``apartment_no``; 0 if there is nothing to add."""
-    totals = lookup(with_keys(rows, "apartment_no"), apartment_costs(bill, service), "apartment_key", "left")
+def with_service_total(
+    rows: DataFrame, bill: DataFrame, service: DataFrame, *, costs: DataFrame | None = None
+) -> DataFrame:
+    """Add ``service_total``, the all-time spend of each row's ``apartment_no``; 0 if there is nothing to add.
+
+    ``costs`` takes the bills' :func:`apartment_costs` from a caller that has them already.
+    """
+    costs = apartment_costs(bill, service) if costs is None else costs
+    totals = lookup(with_keys(rows, "apartment_no"), costs, "apartment_key", "left")
     return totals.select(*rows.columns, as_total("service_total").alias("service_total"))
 
 

@@ -1,4 +1,4 @@
-"""The four standing reports."""
+"""The four standing reports. The two rankings take single or tallied bills."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,27 @@ from estate_analytics.sources.workspace import materialize
 SERVICE_COLUMNS = ("service_id", "service_name", "contractor_id")
 
 
-def monthly_bill_details(bill: DataFrame, apartment: DataFrame, service: DataFrame, contractor: DataFrame) -> DataFrame:
+def monthly_bill_details(
+    bill: DataFrame,
+    apartment: DataFrame,
+    service: DataFrame,
+    contractor: DataFrame,
+    *,
+    costs: DataFrame | None = None,
+    tally: DataFrame | None = None,
+) -> DataFrame:
     """One row per bill whose apartment, service and contractor exist, even if the contract has ended.
 
     ``total_so_far`` is the apartment's all-time total and the same on each of its rows; for a running total see
     the monthly statements.
+
+    A caller that already has the bills' ``costs`` by apartment, or their ``tally``, spares a pass over them with each.
     """
-    totals = materialize(facts.of_known_apartments(apartment_costs(bill, service), apartment, "apartment_no"))
+    costs = apartment_costs(bill, service) if costs is None else costs
+    counts = None if tally is None else facts.keyed_bills(tally).withColumnRenamed(facts.TALLIED, "count")
+    totals = materialize(facts.of_known_apartments(costs, apartment, "apartment_no"))
     terms = facts.terms_table(service, contractor, *SERVICE_COLUMNS, "cost", "contract_end", how="inner")
-    housed = sorted_lookup(facts.keyed_bills(bill), totals, "apartment_key")
+    housed = sorted_lookup(facts.keyed_bills(bill), totals, "apartment_key", counts)
     return lookup(housed, hashed(terms), "service_key").select(
         "receipt_no",
         "bill_date",
@@ -50,7 +62,7 @@ def service_frequency(bill: DataFrame, service: DataFrame) -> DataFrame:
 
 def _times_used(bills: DataFrame, service: DataFrame) -> DataFrame:
     """Count first and join after: a service has one price, so the bills need never meet the service table."""
-    counts = bills.groupBy("service_key").agg(F.count("*").alias("times_used"))
+    counts = bills.groupBy("service_key").agg(facts.count_bills(bills).alias("times_used"))
     return facts.of_known_services(counts, service, *SERVICE_COLUMNS, "cost")
 
 

@@ -7,12 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from estate_analytics.plans.loading import bulk
+from estate_analytics.operators import counting
+from estate_analytics.plans.loading import bulk, publish
 from estate_analytics.plans.reports import jobs as reports
 from estate_analytics.plans.reports import views
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.raw import read_dataset
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.tables import NOON, TODAY, frame
 from tests.test_plans import AS_IF_HUGE
 
@@ -75,3 +76,29 @@ def test_views_rank_widely_spread_amounts_whatever_odd_bills_there_are(spark, fo
     assert spend_ranks == dict(zip(costs, [1, 2, 3, 3, 5, 6, 7, 8]))
     frequency_ranks = dict(database.read("service_frequency").select("service_id", "frequency_rank").collect())
     assert frequency_ranks == dict.fromkeys(costs, 3) | {"S5": 1, "S6": 2}
+
+
+@pytest.mark.parametrize(("dataset", "settings"), [("awkward_dir", AS_IF_HUGE), ("empty_dir", {})])
+def test_published_reports_take_two_passes_over_the_bills_and_equal_the_single_reports(
+    spark, folder, cipher, configured, plans, request, dataset, settings
+):
+    data_dir, database = request.getfixturevalue(dataset), Database(folder / "tables", views.VIEW_TABLES).create()
+    bulk.copy_tables(database, read_dataset(spark, data_dir, views.VIEW_TABLES), cipher)
+    with configured(settings):
+        published = publish.publish_reports(database, folder / "reports")
+    assert bill_scans(plans) <= 2
+    assert rows_of(published.pop("apartment_totals")) == rows_of(reports.apartment_service_total(spark, data_dir))
+    for name, report in published.items():
+        alone = getattr(reports, name)(spark, data_dir)
+        assert report.dtypes == alone.dtypes
+        assert rows_of(report) == rows_of(alone)
+
+
+def test_sorted_lookup_finds_a_hot_key_from_counts(spark, configured, monkeypatch):
+    monkeypatch.setattr(counting, "CROWDED_ROWS", 50)
+    rows, table = frame(spark, "id int", [(1,)] * 200 + [(2,), (None,)]), frame(spark, "id int", [(1,), (2,), (2,)])
+    counts = frame(spark, "id int, count bigint", [(1, 40), (1, 160), (2, 1), (None, 1)])
+    with configured(AS_IF_HUGE):
+        joined = counting.sorted_lookup(rows, table, "id", counts)
+        assert "Union" in physical_plan(joined)
+        assert rows_of(joined) == rows_of(rows.join(table, "id"))
