@@ -50,13 +50,19 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def matching(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+def matching(history: DataFrame, batch: DataFrame, on: Sequence[str], *, exact: bool = True) -> DataFrame:
     """The rows of a long ``history`` whose key occurs in ``batch``.
 
     An anti or outer join from the batch would shuffle the whole history. Asking this first lets Spark broadcast a
     small batch's keys, and then the history is only scanned.
+
+    Unless ``exact``, the other rows stay too if Spark's estimate of the keys is too large to broadcast: sorting them
+    out would take another pass over the batch, and the very shuffle that this is meant to spare.
     """
-    return history.join(materialize(batch.select(*on).distinct()), list(on), "left_semi")
+    keys = batch.select(*on)
+    if not exact and not is_broadcast(keys):
+        return history
+    return history.join(materialize(keys.distinct()), list(on), "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

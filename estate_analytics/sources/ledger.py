@@ -111,10 +111,15 @@ class IntakeLedger(Ledger):
         found = ((write, name) for write in self._in_use() for name in (self.folder / write).names())
         return self._scan([f"{write}/{name}" for write, name in found if name in touched]).drop("label", "part")
 
-    def unseen(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row for each ``key`` of ``batch`` that is not in the log."""
+    def unseen(self, batch: DataFrame, key: Sequence[str], *, from_files: bool = False) -> DataFrame:
+        """One row for each ``key`` of ``batch`` that is not in the log.
+
+        Spark knows the size of a batch that comes straight ``from_files``, so a large one is not read to measure it.
+        """
         distinct = batch.dropDuplicates(list(key))
-        return distinct.join(matching(self.near(batch), batch, key), list(key), "anti") if self.writes() else distinct
+        if not self.writes():
+            return distinct
+        return distinct.join(matching(self.near(batch), batch, key, exact=not from_files), list(key), "anti")
 
     def read_both(self, label: str | None = None) -> DataFrame:
         """Every row taken in, or only those of the latest write if its ``label`` is given."""

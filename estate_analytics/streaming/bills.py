@@ -31,7 +31,7 @@ class BillIngest(Feed):
 
         The stored table itself is the memory of what was seen, and only the batch's ranges of receipts are read.
         """
-        new = self.bills.unseen(batch, ["receipt_no"])
+        new = self.bills.unseen(batch, ["receipt_no"], from_files=True)
         self.bills.append(screen_on_arrival(new, self.parents, waived=["too_long"]), label)
 
     def result(self) -> DataFrame:

@@ -1,12 +1,15 @@
 """Streams across deliveries, restarts and crashes."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from estate_analytics.operators import joins
 from estate_analytics.sources.folders import Folder
 from estate_analytics.streaming.bills import ApartmentTotals, BillIngest, ServiceLeaderboard
 from estate_analytics.streaming.feed import Feed
@@ -68,6 +71,23 @@ def test_each_bill_is_taken_in_once(folder):
     ]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "key_tables"), [("10m", 1), ("1", 0)])
+def test_delivered_keys_are_listed_only_to_broadcast(folder, configured, monkeypatch, broadcast_limit, key_tables):
+    monkeypatch.setattr(joins, "materialize", Mock(wraps=joins.materialize))
+    stream, unnumbered = Harness(folder, BillIngest), bill(None, MAY, "A101", "S01")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        stream.deliver([bill(1, MAY, "A101", "S01"), bill(2, MAY, None, "S01"), unnumbered])
+        again = [bill(1, JUNE, "Z", "S01"), bill(2, MAY, "A101", "S01"), bill(4, MAY, "a102", "S01"), unnumbered]
+        taken_in = stream.deliver(again * 2)
+    assert joins.materialize.call_count == key_tables
+    assert Counter(taken_in) == {
+        (None, MAY, "A101", "S01", "missing_value"): 2,
+        (1, MAY, "A101", "S01", "stored"): 1,
+        (2, MAY, None, "S01", "missing_value"): 1,
+        (4, MAY, "A102", "S01", "stored"): 1,
+    }
+
+
 def test_totals_count_no_bill_twice(folder):
     stream = Harness(folder, ApartmentTotals)
     assert stream.deliver([bill(1, JUNE, "A101", "S01"), bill(2, MAY, None, "S01")])[0] == ("A101", 1, 50, JUNE)
