@@ -14,6 +14,8 @@ from estate_analytics.operators.integrity import any_null, comparable
 from estate_analytics.operators.joins import hashed, lookup
 from estate_analytics.plans import facts
 
+TERMS = "service_terms"
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any of the conditions holds; false if there are none."""
@@ -51,12 +53,20 @@ def is_orphan(field: Field) -> Column:
     return F.col(field.name).isNotNull() & parent_spelling(field).isNull()
 
 
+def with_terms(parents: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The parents of bills with each service's ``contract_end`` worked out, so that many batches can share it."""
+    if TERMS in parents:
+        return parents
+    terms = facts.terms_table(parents["service"], parents["contractor"], "service_id", "contract_end")
+    return {**parents, TERMS: terms}
+
+
 def join_parents(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Look up each of the table's foreign keys in its parent; bills also get their service's ``contract_end``."""
     for field in table.foreign_keys:
         parent, key, extra = parents[field.parent], parent_key(field), []
         if table.needs_contract and field.parent == "service":
-            parent, extra = facts.terms_table(parent, parents["contractor"], key, "contract_end"), ["contract_end"]
+            parent, extra = with_terms(parents)[TERMS], ["contract_end"]
         known = parent.select(comparable(parent, key), key, *extra).toDF("_key", f"_parent_{field.name}", *extra)
         rows = lookup(rows.withColumn("_key", comparable(rows, field.name)), hashed(known), "_key", "left").drop("_key")
     return rows

@@ -8,6 +8,7 @@ from estate_analytics.model import MONTHLY_BILL, TOTAL_TYPE, ddl
 from estate_analytics.operators.ordering import top_ranks
 from estate_analytics.plans import facts
 from estate_analytics.plans.loading.bills import screen_on_arrival
+from estate_analytics.plans.quality.rules import with_terms
 from estate_analytics.sources.folders import Folder
 from estate_analytics.sources.ledger import IntakeLedger, MergingLedger, SnapshotLedger, id_range
 from estate_analytics.sources.stored import REASON
@@ -23,7 +24,7 @@ class BillIngest(Feed):
 
     def __init__(self, inbox: Folder, output: Folder, apartment: DataFrame, service: DataFrame, contractor: DataFrame):
         super().__init__(inbox, output)
-        self.parents = {"apartment": apartment, "service": service, "contractor": contractor}
+        self.parents = with_terms({"apartment": apartment, "service": service, "contractor": contractor})
         self.bills = IntakeLedger(output / "bills", ddl(MONTHLY_BILL.stored_types), id_range("receipt_no"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:

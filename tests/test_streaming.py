@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from estate_analytics.operators import joins
+from estate_analytics.plans import facts
 from estate_analytics.sources.folders import Folder
 from estate_analytics.streaming.bills import ApartmentTotals, BillIngest, ServiceLeaderboard
 from estate_analytics.streaming.feed import Feed
@@ -88,6 +89,20 @@ def test_delivered_keys_are_listed_only_to_broadcast(folder, configured, monkeyp
     }
 
 
+def test_contract_terms_are_worked_out_once_for_all_deliveries(spark, folder, monkeypatch):
+    monkeypatch.setattr(facts, "terms_table", Mock(wraps=facts.terms_table))
+    portfolio = small_portfolio()
+    portfolio["service"] += [("S11", "Work 11", None, None), (None, "Work 12", None, "Brushworks")]
+    static = [frame(spark, name, portfolio[name]) for name in BillIngest.static_tables]
+    feed = BillIngest(folder / "inbox", folder / "output", *static)
+    for number, work in enumerate(["s01", "S11", None]):
+        write_rows(Path(feed.inbox.path, f"{number}.parquet"), "monthly_bill", [bill(number, MAY, "A101", work)])
+        feed.catch_up()
+    assert facts.terms_table.call_count == 1
+    statuses = feed.result().select("receipt_no", "status")
+    assert rows_of(statuses) == [(0, "stored"), (1, "inactive_contract"), (2, "missing_value")]
+
+
 def test_totals_count_no_bill_twice(folder):
     stream = Harness(folder, ApartmentTotals)
     assert stream.deliver([bill(1, JUNE, "A101", "S01"), bill(2, MAY, None, "S01")])[0] == ("A101", 1, 50, JUNE)
